@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from asterism.sources.folders import work_folder
 
 # A summary of at most this many rows is collected at once. A longer one is measured first.
-PROBE_ROWS = 1024
+PROBE_ROWS = 4096
 # The most that is collected, or sent to every executor, in one piece.
 MAX_BROADCAST_BYTES = 32 << 20
 

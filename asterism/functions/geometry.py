@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 # Points are taken in slices whose distance matrix has about this many cells and stays in cache.
-_CELLS_PER_SLICE = 1 << 17
+_CELLS_PER_SLICE = 1 << 16
 # A generous bound on the relative error of a squared distance obtained by matrix product.
 _PRODUCT_ERROR = 1e-11
 
@@ -22,9 +22,9 @@ def as_columns(vectors: pa.Array) -> np.ndarray:
     return np.ascontiguousarray(vectors.flatten().to_numpy().reshape(len(vectors), -1).T, float)
 
 
-def slices(n_points: int, n_targets: int) -> Iterator[slice]:
+def slices(n_points: int, cells_per_point: int) -> Iterator[slice]:
     """Cut a batch so that memory use does not grow with the number of targets."""
-    width = max(16, _CELLS_PER_SLICE // n_targets)
+    width = max(16, _CELLS_PER_SLICE // cells_per_point)
     return (slice(start, start + width) for start in range(0, n_points, width))
 
 
@@ -44,20 +44,26 @@ class Targets:
     def distances(self, points: np.ndarray) -> np.ndarray:
         """The distance to every target: one row per target, one column per point."""
         squares = np.zeros((len(self.centers), points.shape[1]))
+        gaps = np.empty_like(squares)
         for point_axis, center_axis in zip(points, self.centers.T, strict=True):
-            gaps = point_axis - center_axis[:, None]
+            np.subtract(point_axis, center_axis[:, None], out=gaps)
             squares += np.square(gaps, out=gaps)
-        return self.weights[:, None] * squares + self.offsets[:, None]
+        squares *= self.weights[:, None]
+        squares += self.offsets[:, None]
+        return squares
 
     def distance_to(self, points: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """The distance from each point to the one target that ``slots`` names for it."""
-        gaps = points - self.centers.T.take(slots, axis=1)
-        return self.weights[slots] * np.einsum("ij,ij->j", gaps, gaps) + self.offsets[slots]
+        squares = np.zeros(points.shape[1])
+        for point_axis, center_axis in zip(points, self.centers.T, strict=True):
+            gaps = point_axis - center_axis.take(slots)
+            squares += np.square(gaps, out=gaps)
+        return self.weights.take(slots) * squares + self.offsets.take(slots)
 
     def nearest(self, points: np.ndarray, skip: np.ndarray | None = None) -> np.ndarray:
         """Each point's nearest target, the first on a tie, other than its ``skip`` (-1: none)."""
         skip = np.full(points.shape[1], -1) if skip is None else skip
-        parts = slices(points.shape[1], len(self.centers))
+        parts = slices(points.shape[1], sum(self.centers.shape))
         return np.concatenate([self._nearest(points[:, part], skip[part]) for part in parts])
 
     def own_and_nearest(self, points: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -4,56 +4,77 @@ The model is ``rating = user's level + product's effect``. A single normalizatio
 bought only good products for a lenient one; fitting levels and effects in turn corrects that.
 """
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from asterism import frames
 from asterism.arguments import require_at_least
-from asterism.frames import cached, materialize
 from asterism.operators.ratings import rating_totals
 from asterism.operators.skew import SALT, heavy_keys, repeat_per_salt, salt_rows
 
-# The effects are stored this often, which keeps plans short and limits what a failure repeats.
-ITERATIONS_PER_CHECKPOINT = 2
-
 
 def fit_product_effects(reviews: DataFrame, iterations: int) -> DataFrame:
     """One row per product: ``n_reviews``, and ``adjusted_rating``, its effect plus the mean rating.
 
-    Effects start at 0. Each iteration first fits every user's level, then every product's effect.
-    The reviews are laid out once by user and once by product, with heavy keys salted, so that an
-    iteration shuffles only levels, effects and their partial sums.
+    Effects start at 0. Each iteration first fits every user's level, then every product's effect,
+    and stores the effects so that plans stay short and a failure repeats little.
+
+    The reviews are partitioned once by user, and once by product unless the effects are small
+    enough to broadcast. An iteration then shuffles only levels, effects and their partial sums.
     """
     require_at_least(1, iterations=iterations)
-    pairs = materialize(reviews.groupBy("user_id", "product_id").agg(*rating_totals()))
-    overall_mean = pairs.agg(F.sum("rating_sum") / F.sum("rating_count")).first()[0]
+    pairs = frames.materialize(reviews.groupBy("user_id", "product_id").agg(*rating_totals()))
+    overall_mean = pairs.selectExpr("sum(rating_sum) / sum(rating_count)").first()[0]
 
-    with (
-        cached(_lay_out(pairs, "user_id")) as by_user,
-        cached(_lay_out(pairs, "product_id")) as by_product,
-    ):
-        # Spark makes use of a cached table's partitioning only once the table is filled.
-        by_user.unionByName(by_product).count()
-        with_effects = pairs.withColumn("bias", F.lit(0.0))
-        for iteration in range(1, iterations + 1):
+    with ExitStack() as caches:
+        by_user = caches.enter_context(_partition(pairs, "user_id"))
+
+        def refit(with_effects: DataFrame) -> DataFrame:
             levels = _mean_residual(with_effects, "user_id")
-            effects = _mean_residual(_attach(by_user, levels, "user_id"), "product_id")
-            if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-                effects = materialize(effects)
-            with_effects = _attach(by_product, effects, "product_id")
+            return frames.materialize(_mean_residual(by_user.attach(levels), "product_id"))
+
+        def attach_by_broadcast(effects: DataFrame) -> DataFrame:
+            return by_user.pairs.join(F.broadcast(effects), "product_id")
+
+        effects = refit(by_user.pairs.withColumn("bias", F.lit(0.0)))
+        n_bytes = effects.selectExpr("nvl(sum(octet_length(product_id) + 16), 0)").first()[0]
+        attach = attach_by_broadcast
+        if n_bytes > frames.MAX_BROADCAST_BYTES:
+            attach = caches.enter_context(_partition(pairs, "product_id")).attach
+        for _ in range(iterations - 1):
+            effects = refit(attach(effects))
 
     adjusted_rating = F.col("bias") + F.lit(overall_mean)
     return effects.select("product_id", "n_reviews", adjusted_rating.alias("adjusted_rating"))
 
 
-def _lay_out(pairs: DataFrame, key: str) -> DataFrame:
-    heavy = heavy_keys(pairs.groupBy(key).count(), [key], "count")
-    salted = salt_rows(pairs, heavy, [key], spread_by=["user_id", "product_id"])
-    return salted.repartition(key, SALT).sortWithinPartitions(key, SALT)
+class _Partitioned(NamedTuple):
+    """User-product pairs that are cached in the order in which a merge join on ``key`` reads."""
+
+    pairs: DataFrame
+    key: str
 
+    def attach(self, biases: DataFrame) -> DataFrame:
+        keys = [self.key]
+        if SALT in self.pairs.columns:
+            biases, keys = repeat_per_salt(biases, "n_reviews"), [self.key, SALT]
+        return self.pairs.join(biases.select(*keys, "bias").hint("merge"), keys)
 
-def _attach(laid_out: DataFrame, biases: DataFrame, key: str) -> DataFrame:
-    repeated = repeat_per_salt(biases, "n_reviews").select(key, SALT, "bias")
-    return laid_out.join(repeated.hint("merge"), [key, SALT])
+
+@contextmanager
+def _partition(pairs: DataFrame, key: str) -> Iterator[_Partitioned]:
+    keys = [key]
+    heavy = frames.hold(heavy_keys(pairs.groupBy(key).count(), keys, "count"))
+    if not heavy.isEmpty():
+        pairs, keys = salt_rows(pairs, heavy, keys, ["user_id", "product_id"]), [key, SALT]
+    with frames.cached(pairs.repartition(*keys).sortWithinPartitions(*keys)) as laid_out:
+        # Spark makes use of a cached table's partitioning only once the table is filled.
+        laid_out.count()
+        yield _Partitioned(laid_out, key)
 
 
 def _mean_residual(pairs: DataFrame, key: str) -> DataFrame:

@@ -93,19 +93,20 @@ def distance_table(points: DataFrame, targets: DataFrame) -> DataFrame:
     def against(piece: pa.Table) -> DataFrame:
         groups = _split_groups(piece, ())
         if not groups:
-            measured = points.withColumn("_distances", F.array().cast("array<double>"))
+            frame, distances = points, F.array().cast("array<double>")
         elif _can_compile(groups):
             frame, _, names = _compile_distances(points, groups, ())
-            measured = frame.withColumn("_distances", F.array(*names))
+            distances = F.array(*names)
         else:
-            measured = points.withColumn("_distances", _all_distances(groups[0])("features"))
+            frame = points.withColumn("_distances", _all_distances(groups[0])("features"))
+            distances = F.col("_distances")
         labels = (
             piece.drop_columns(["center", "weight", "offset"])
             .rename_columns({"cluster_id": "to_cluster_id"})
             .append_column("_slot", pa.array(range(piece.num_rows), pa.int32()))
         )
         return (
-            measured.select(*points.columns, F.posexplode("_distances").alias("_slot", "distance"))
+            frame.select(*points.columns, F.posexplode(distances).alias("_slot", "distance"))
             .join(F.broadcast(points.sparkSession.createDataFrame(labels)), "_slot", "left")
             .drop("_slot", "features")
         )
@@ -199,7 +200,8 @@ def _compile_distances(
         values = [[f"double('{number!r}')" for number in target] for target in groups[0].rows()]
 
     def distance(_id: str, weight: str, offset: str, *center: str) -> str:
-        squares = " + ".join(f"pow(_x{axis} - {at}, 2)" for axis, at in enumerate(center))
+        gaps = (f"(_x{axis} - {at})" for axis, at in enumerate(center))
+        squares = " + ".join(f"{gap} * {gap}" for gap in gaps)
         return f"{weight} * ({squares or 0}) + {offset}"
 
     checked = f"if(size(features) = {dimension}, features, raise_error('wrong dimension'))"

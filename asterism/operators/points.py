@@ -21,10 +21,17 @@ def is_sound(dimension: int, vector_col: str = "features") -> Column:
     return (F.size(vector) == dimension) & is_finite(vector)
 
 
+def has_cluster_id(k: int | None = None) -> Column:
+    """True if there is a ``cluster_id``, which must lie in 0..k-1 if ``k`` is given."""
+    if k is None:
+        return F.col("cluster_id").isNotNull()
+    require_at_least(1, k=k)
+    return F.col("cluster_id").between(0, k - 1)
+
+
 def is_sound_member(dimension: int, k: int | None = None) -> Column:
-    """True for a sound point with a ``cluster_id``, which must lie in 0..k-1 if ``k`` is given."""
-    label = F.col("cluster_id")
-    return (label.isNotNull() if k is None else label.between(0, k - 1)) & is_sound(dimension)
+    """True for a sound point that has a cluster."""
+    return has_cluster_id(k) & is_sound(dimension)
 
 
 def sound_points(points: DataFrame, dimension: int, vector_col: str = "features") -> DataFrame:

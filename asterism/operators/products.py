@@ -8,13 +8,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from asterism.frames import materialize
+from asterism.arguments import require_at_least
+from asterism.frames import hold, materialize
 from asterism.functions.scores import billionths, utc_day
 from asterism.operators.ranking import top_ranks, top_rows, top_rows_per_group, with_ranks
-from asterism.operators.ratings import normalize_ratings
+from asterism.operators.ratings import (
+    attach_user_stats,
+    normalize_ratings,
+    rating_totals,
+    with_avg_rating,
+    with_norm_rating,
+)
 
-# Adjusted ratings lie between -3 and 9, so their billionths fit this many bits.
-_RATING_BITS = 35
+# How many users are tried first when looking for the best products. Their means are broadcast.
+SHORTLIST_USERS = 2000
 
 
 def product_scores(normalized: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -34,14 +41,41 @@ def max_normalized_ratings(reviews: DataFrame) -> DataFrame:
     return product_scores(normalize_ratings(reviews))
 
 
+def leading_scores(reviews: DataFrame, n: int, totals: Sequence[Column] = ()) -> DataFrame:
+    """The scores of at least the ``n`` best products and of all that tie with them.
+
+    No review scores above its user's *peak*, their highest rating minus their mean. So any score
+    above the lowest peak on a shortlist of the highest peaks is set by a user on that list, and is
+    found without shuffling the reviews. If fewer than ``n`` scores are, all products are scored.
+
+    ``totals`` replaces the aggregates ``rating_sum`` and ``rating_count`` when each row stands for
+    several reviews, of which ``rating`` is the highest.
+    """
+    require_at_least(1, n=n)
+    users = reviews.groupBy("user_id").agg(*(totals or rating_totals()), F.max("rating").alias("top"))
+    peak = billionths(F.expr("top - avg_rating")).alias("peak")
+    stats = with_avg_rating(users).select("user_id", "rating_count", "avg_rating", peak)
+    ratings = reviews.select("product_id", "user_id", "rating")
+
+    shortlist = stats.orderBy(F.desc("peak")).limit(SHORTLIST_USERS).toArrow()
+    listed = F.broadcast(reviews.sparkSession.createDataFrame(shortlist, stats.schema))
+    scores = product_scores(with_norm_rating(ratings.join(listed, "user_id")))
+    if shortlist.num_rows < SHORTLIST_USERS:
+        return scores
+    certain = hold(scores.where(_compared_score() > min(shortlist["peak"].to_pylist())))
+    if len(certain.head(n)) == n:
+        return certain
+    return product_scores(with_norm_rating(attach_user_stats(ratings, stats.drop("peak"))))
+
+
 def top_products(reviews: DataFrame, n: int) -> DataFrame:
     """The ``n`` best products: ``position``, ``product_id`` and ``max_norm_rating``."""
-    return best_products(max_normalized_ratings(reviews), n)
+    return best_products(leading_scores(reviews, n), n)
 
 
 def top_products_with_ties(reviews: DataFrame, n: int) -> DataFrame:
     """Every product with a ``score_rank`` of ``n`` or better; tied products share a rank."""
-    ranked = top_ranks(max_normalized_ratings(reviews), _compared_score(), n, "score_rank")
+    ranked = top_ranks(leading_scores(reviews, n), _compared_score(), n, "score_rank")
     return ranked.select("product_id", "score_rank", "max_norm_rating")
 
 
@@ -95,7 +129,7 @@ def adjusted_ranking(reviews: DataFrame) -> DataFrame:
         (F.col("effect") + F.lit(overall_mean)).alias("adjusted_rating"),
     )
     values = {f"{kind}_rank": billionths(F.col(f"{kind}_rating")) for kind in ("raw", "adjusted")}
-    return with_ranks(rated, values, _RATING_BITS)
+    return with_ranks(rated, values)
 
 
 def _compared_score() -> Column:

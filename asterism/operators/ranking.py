@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from asterism.arguments import require_at_least
+from asterism.frames import materialize
 from asterism.operators.skew import salted_join
 
-# A window of running totals covers at most 2^BLOCK_BITS consecutive positions.
-BLOCK_BITS = 18
+# Running totals are taken over blocks of 2^BLOCK_BITS positions, which bounds every window.
+BLOCK_BITS = 17
+MAX_WINDOW_ROWS = 1 << BLOCK_BITS
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
@@ -52,18 +54,13 @@ def top_ranks(rows: DataFrame, value: Column, n: int, rank_col: str) -> DataFram
 
 
 def running_totals(
-    totals: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    amounts: Sequence[str],
-    position_bits: int = 64,
+    totals: DataFrame, keys: Sequence[str], position: str, amounts: Sequence[str]
 ) -> DataFrame:
     """Add ``running_<amount>``: the key's total over all positions up to and including the row's.
 
-    ``totals`` has one row per key and integer ``position``, none of them null. Positions are cut
-    into blocks that are summed side by side, and each block is then raised by the total of the
-    blocks before it, found in the same way. ``position_bits`` tells how wide positions can be,
-    which decides how many such levels are needed to keep every window small.
+    ``totals`` is a stored table with one row per key and integer ``position``, none of them null.
+    If it is too long for one window, positions are cut into blocks that are summed side by side.
+    Each block is then raised by the total of the blocks before it, which is found in the same way.
     """
 
     def accumulate(frame: DataFrame, *group: str) -> DataFrame:
@@ -71,14 +68,13 @@ def running_totals(
         window = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return frame.withColumns({f"running_{name}": F.sum(name).over(window) for name in amounts})
 
-    if position_bits <= BLOCK_BITS:
+    if totals.groupBy(*keys).count().where(f"count > {MAX_WINDOW_ROWS}").isEmpty():
         return accumulate(totals, *keys)
 
     block = f"{position}_block"
     blocked = totals.withColumn(block, F.shiftright(position, BLOCK_BITS))
     block_totals = blocked.groupBy(*keys, block).agg(*(F.sum(name).alias(name) for name in amounts))
-    earlier = running_totals(block_totals, keys, block, amounts, position_bits - BLOCK_BITS)
-    earlier = earlier.selectExpr(
+    earlier = running_totals(materialize(block_totals), keys, block, amounts).selectExpr(
         *keys, block, *(f"running_{name} - {name} AS earlier_{name}" for name in amounts)
     )
     return (
@@ -91,18 +87,25 @@ def running_totals(
     )
 
 
-def with_ranks(rows: DataFrame, values: dict[str, Column], value_bits: int = 64) -> DataFrame:
+def with_ranks(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
     """Add, for each named integer value, 1 plus the number of rows in which it is higher.
 
-    ``rows`` is read several times, so pass a stored table.
+    Ranks are running totals over the distinct values, joined back with salts because any number of
+    rows may tie. ``rows`` is read twice, so pass a stored table.
     """
+    keys = ["_ranking", "_place"]
+    places = rows.select(F.posexplode(F.array(*(-value for value in values.values()))).alias(*keys))
+    counts = materialize(places.groupBy(*keys).agg(F.count("*").alias("n_tied")))
+    totals = running_totals(counts, ["_ranking"], "_place", ["n_tied"])
+
     ranked = rows
-    for rank_col, value in values.items():
-        counts = rows.groupBy((-value).alias("_place")).agg(F.count("*").alias("n_tied"))
-        ranks = running_totals(counts, [], "_place", ["n_tied"], value_bits).selectExpr(
+    for ranking, (rank_col, value) in enumerate(values.items()):
+        is_this = f"_ranking = {ranking}"
+        ranks = totals.where(is_this).selectExpr(
             "_place", "n_tied", f"running_n_tied - n_tied + 1 AS {rank_col}"
         )
         placed = ranked.withColumn("_place", -value)
-        ranked = salted_join(placed, ranks, ["_place"], "n_tied", spread_by=rows.columns)
-        ranked = ranked.drop("_place", "n_tied")
+        ranked = salted_join(
+            placed, ranks, ["_place"], "n_tied", rows.columns, counts.where(is_this)
+        ).drop("_place", "n_tied")
     return ranked

@@ -11,17 +11,16 @@ first and joined back with salts.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from asterism.frames import hold
+from asterism.frames import hold, materialize
 from asterism.operators.ranking import running_totals
 from asterism.operators.skew import heavy_keys, salted_join
 
-STARS = (1.0, 2.0, 3.0, 4.0, 5.0)
+STARS = (1, 2, 3, 4, 5)
 
 
 def is_usable_review() -> Column:
     """True for a review with both ids and a whole rating from 1 to 5."""
-    has_ids = F.col("product_id").isNotNull() & F.col("user_id").isNotNull()
-    return has_ids & F.col("rating").isin(*STARS)
+    return F.expr(f"product_id IS NOT NULL AND user_id IS NOT NULL AND rating IN {STARS}")
 
 
 def usable_reviews(reviews: DataFrame) -> DataFrame:
@@ -110,13 +109,11 @@ def normalized_rating_quantiles(
 
 
 def _with_totals_so_far(reviews: DataFrame) -> DataFrame:
-    instants = reviews.groupBy("user_id", "ts").agg(*rating_totals())
-    totals = running_totals(instants, ["user_id"], "ts", ["rating_sum", "rating_count"]).selectExpr(
-        "user_id",
-        "ts",
-        "rating_count AS n_at_once",
-        "running_rating_sum AS rating_sum",
-        "running_rating_count AS rating_count",
+    keys = ["user_id", "ts"]
+    instants = materialize(
+        reviews.groupBy(*keys).agg(F.sum("rating").alias("stars"), F.count("*").alias("n"))
     )
-    joined = salted_join(reviews, totals, ["user_id", "ts"], "n_at_once", ["product_id"])
-    return joined.drop("n_at_once")
+    totals = running_totals(instants, ["user_id"], "ts", ["stars", "n"]).selectExpr(
+        *keys, "n", "running_stars AS rating_sum", "running_n AS rating_count"
+    )
+    return salted_join(reviews, totals, keys, "n", ["product_id"], counts=instants).drop("n")

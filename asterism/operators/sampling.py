@@ -4,11 +4,13 @@ With an id column a sample is a pure function of the ids, the cluster sizes and
 larger ``t`` only adds points. The points themselves are not shuffled.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from asterism.arguments import require_at_least
-from asterism.frames import hold
+from asterism.frames import hold, materialize
 from asterism.functions.draws import draw, draw_limit
 from asterism.operators.ranking import top_rows_per_group
 from asterism.operators.skew import salted_join
@@ -92,13 +94,18 @@ def fixed_size_sample(
 ) -> DataFrame:
     """The ``t`` points of each cluster with the lowest draws, or all of a smaller cluster.
 
-    Adds ``draw_no``, from 1, and ``weight``, the number of points that each stands for.
+    Adds ``draw_no``, from 1, and ``weight``, the number of points that each stands for. Only a
+    generous Poisson sample is sorted, since it consists of the lowest draws. A cluster for which
+    that falls short, by a chance of less than one in a billion, is sorted whole.
     """
-    drawn = clustering.withColumn("_draw", draw(id_col, seed))
-    lowest = top_rows_per_group(drawn, ["cluster_id"], ["_draw", id_col], t)
-    size = F.col("cluster_size")
-    return lowest.join(cluster_sizes(clustering), "cluster_id").select(
-        *clustering.columns,
-        F.col("position").alias("draw_no"),
-        (size / F.least(size, F.lit(t))).alias("weight"),
-    )
+    require_at_least(1, t=t)
+    rates = hold(sampling_rates(clustering, t + 7 * math.isqrt(t) + 25))
+    candidates = materialize(sample_at_rates(clustering, rates, seed, id_col).hint("rebalance"))
+    found = rates.join(candidates.groupBy("cluster_id").count(), "cluster_id", "left")
+    short = hold(found.where(f"nvl(count, 0) < least(cluster_size, {t})").select(*rates.columns))
+    if not short.isEmpty():
+        others = candidates.join(short, "cluster_id", "anti")
+        candidates = others.unionByName(attach_cluster_stats(clustering, short))
+    lowest = top_rows_per_group(candidates, ["cluster_id"], [draw(id_col, seed), id_col], t)
+    weight = F.expr(f"cluster_size / least(cluster_size, {t}) AS weight")
+    return lowest.select(*clustering.columns, F.col("position").alias("draw_no"), weight)

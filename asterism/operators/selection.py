@@ -39,10 +39,11 @@ class SweepRow(NamedTuple):
     silhouette_ms: int
 
 
-def sweep_range(k_start: int, n_values: int, max_iter: int, budget: int) -> range:
+def sweep_range(k_start: int, n_values: int, max_iter: int, budget: int, seed: int) -> range:
     """The values of k in a sweep, after checking that each of them can be scored."""
     require_at_least(2, k_start=k_start)
     require_at_least(1, n_values=n_values, max_iter=max_iter)
+    require_at_least(0, seed=seed)
     ks = range(k_start, k_start + n_values)
     budget_per_cluster(budget, ks[-1])
     return ks
@@ -111,7 +112,7 @@ def kmeans_sweep(
 
     Each estimate samples about ``budget // k`` points per cluster.
     """
-    ks = sweep_range(k_start, n_values, max_iter, budget)
+    ks = sweep_range(k_start, n_values, max_iter, budget, seed)
     with cached_blocks(points, num_partitions=num_partitions) as blocks:
         rows = sweep_blocks(blocks, ks, max_iter, budget, seed)
     return local_frame(points.sparkSession, rows, SWEEP_SCHEMA)

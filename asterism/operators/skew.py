@@ -6,11 +6,13 @@ repeated once per salt, and every other key keeps the single salt 0, so the look
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
-ROWS_PER_SALT = 20_000
+# A key with more rows than this is heavy, and is cut into shares of about ROWS_PER_SALT rows.
+HEAVY_ROWS = 50_000
+ROWS_PER_SALT = 10_000
 MAX_SALTS = 1 << 16
 # Bounds the broadcast list of heavy keys. A key left off it holds under 1/10,000 of the rows; it
 # is joined unsplit, with the same result.
@@ -22,10 +24,10 @@ def heavy_keys(lookup: DataFrame, keys: Sequence[str], count_col: str) -> DataFr
     # Sorting by every column makes the cut repeatable. It also keeps this branch's aggregation
     # equal to that of the whole lookup, so Spark runs it once for both.
     return (
-        lookup.where(F.col(count_col) > ROWS_PER_SALT)
+        lookup.where(f"`{count_col}` > {HEAVY_ROWS}")
         .orderBy(F.desc(count_col), *lookup.columns)
         .limit(MAX_HEAVY_KEYS)
-        .select(*keys, _salt_count(count_col).alias("n_salts"))
+        .selectExpr(*keys, f"{_salt_count(count_col)} AS n_salts")
     )
 
 
@@ -37,17 +39,17 @@ def salt_rows(
     The salt depends on the row's partition, which also spreads exact copies, and on the
     ``spread_by`` columns. It does not depend on row order, so a retried task repeats it.
     """
-    mixed = F.xxhash64(F.spark_partition_id(), *spread_by)
+    mixed = f"xxhash64({', '.join(['spark_partition_id()', *spread_by])})"
     return (
         rows.join(F.broadcast(heavy), list(keys), "left")
-        .withColumn(SALT, F.coalesce(F.pmod(mixed, F.col("n_salts")).cast("int"), F.lit(0)))
+        .selectExpr("*", f"nvl(int(pmod({mixed}, n_salts)), 0) AS {SALT}")
         .drop("n_salts")
     )
 
 
 def repeat_per_salt(lookup: DataFrame, count_col: str) -> DataFrame:
     """Repeat each row of a lookup table for every salt that :func:`salt_rows` may give its key."""
-    return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), _salt_count(count_col) - 1)))
+    return lookup.selectExpr("*", f"explode(sequence(0, {_salt_count(count_col)} - 1)) AS {SALT}")
 
 
 def salted_join(
@@ -56,18 +58,22 @@ def salted_join(
     keys: Sequence[str],
     count_col: str,
     spread_by: Sequence[str] = (),
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Inner-join ``rows`` to a lookup table with one row per key. Neither side has to be small.
 
     The lookup's ``count_col`` tells about how many of ``rows`` have the key. It steers only the
-    balance of the join, never its result.
+    balance of the join, never its result. If the lookup is costly to compute, ``counts`` names a
+    cheaper table with the same keys and the same ``count_col`` in which to find the heavy keys.
     """
     for key in keys:
-        lookup = lookup.where(F.col(key).isNotNull())
-    salted = salt_rows(rows, heavy_keys(lookup, keys, count_col), keys, spread_by)
+        lookup = lookup.where(f"`{key}` IS NOT NULL")
+    heavy = heavy_keys(lookup if counts is None else counts, keys, count_col)
+    salted = salt_rows(rows, heavy, keys, spread_by)
     joined = salted.join(repeat_per_salt(lookup, count_col), [*keys, SALT])
     return joined.select(*rows.columns, *(name for name in lookup.columns if name not in keys))
 
 
-def _salt_count(count_col: str) -> Column:
-    return F.expr(f"int(greatest(1, least(ceil(`{count_col}` / {ROWS_PER_SALT}), {MAX_SALTS})))")
+def _salt_count(count_col: str) -> str:
+    shares = f"least(ceil(`{count_col}` / {ROWS_PER_SALT}), {MAX_SALTS})"
+    return f"if(`{count_col}` > {HEAVY_ROWS}, int({shares}), 1)"

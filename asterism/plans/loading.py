@@ -3,20 +3,28 @@
 Each job publishes ``<output>/table`` and ``<output>/quarantine``, whose rows add up to the lines
 read. In ``strict`` mode a bad line fails the job: the quarantine is published to show why, and the
 table stays as it was.
+
+The text is scanned twice, first for the bad lines and then for the good ones. Parsing again costs
+less than caching the parsed lines, and needs no room on the executors.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from statistics import mode
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from asterism.frames import cached
+from asterism.frames import materialize
 from asterism.sources import text
 from asterism.sources.stored import write_result
 
 logger = logging.getLogger(__name__)
 
+_LINES_FOR_GUESS = 25
+
 
 class MalformedInputError(ValueError):
     """A strict load met lines that it could not use."""
@@ -40,9 +48,8 @@ def load_review_files(
     strict: bool = False,
 ) -> Load:
     """Load ``product,user,rating,timestamp`` lines."""
-    lines = text.read_lines(spark, path, num_partitions)
-    with cached(text.parse_review_lines(lines)) as parsed:
-        return _publish(parsed, text.REVIEW_COLUMNS, output, strict)
+    parsed = text.parse_review_lines(text.read_lines(spark, path, num_partitions))
+    return _publish(_screen(parsed), text.REVIEW_COLUMNS, output, strict)
 
 
 def load_clustered_files(
@@ -54,9 +61,8 @@ def load_clustered_files(
     strict: bool = False,
 ) -> Load:
     """Load ``x1,...,xd,cluster`` lines of the commonest dimension, with clusters in 0..k-1."""
-    lines = text.read_lines(spark, path, num_partitions)
-    with cached(text.parse_clustered_lines(lines, k)) as parsed:
-        return _publish(text.with_one_dimension(parsed), text.CLUSTERING_COLUMNS, output, strict)
+    parsed = text.parse_clustered_lines(text.read_lines(spark, path, num_partitions), k)
+    return _publish(_screen_points(parsed), text.CLUSTERING_COLUMNS, output, strict)
 
 
 def load_point_files(
@@ -67,16 +73,48 @@ def load_point_files(
     strict: bool = False,
 ) -> Load:
     """Load plain or gzipped ``x1 x2 ... xd`` lines of the commonest dimension."""
-    lines = text.read_lines(spark, path, num_partitions)
-    with cached(text.parse_point_lines(lines)) as parsed:
-        return _publish(text.with_one_dimension(parsed), text.POINT_COLUMNS, output, strict)
+    parsed = text.parse_point_lines(text.read_lines(spark, path, num_partitions))
+    return _publish(_screen_points(parsed), text.POINT_COLUMNS, output, strict)
+
+
+class _Screening(NamedTuple):
+    """The outcome of the first scan."""
+
+    parsed: DataFrame
+    rejects: DataFrame
+    n_valid: int
+    n_rejected: int
+    n_wrong_dimension: int
+
+
+def _screen(parsed: DataFrame) -> _Screening:
+    counts = Observation()
+    observed = parsed.observe(
+        counts,
+        F.expr("count_if(reason IS NULL) AS n_valid"),
+        F.expr("count(reason) AS n_rejected"),
+        F.expr("count_if(reason = 'wrong_dimension') AS n_wrong_dimension"),
+    )
+    return _Screening(parsed, materialize(text.rejected(observed)), **counts.get)
+
+
+def _screen_points(parsed: DataFrame) -> _Screening:
+    """Screen for the commonest dimension, which is nearly always that of the first valid lines.
+
+    An absolute majority proves that guess right. Only without one are all dimensions counted.
+    """
+    first = text.accepted(parsed).select(F.size("features")).head(_LINES_FOR_GUESS)
+    screening = _screen(text.with_one_dimension(parsed, mode(first)[0] if first else 1))
+    if not first or screening.n_valid > screening.n_wrong_dimension:
+        return screening
+    return _screen(text.with_one_dimension(parsed))
 
 
-def _publish(parsed: DataFrame, columns: Sequence[str], output: str, strict: bool) -> Load:
-    n_lines, n_rejected = parsed.selectExpr("count(*)", "count(reason)").first()
-    logger.info("read %d lines, of which %d are malformed", n_lines, n_rejected)
-    quarantine = write_result(text.rejected(parsed), f"{output}/quarantine")
+def _publish(screening: _Screening, columns: Sequence[str], output: str, strict: bool) -> Load:
+    parsed, rejects, n_valid, n_rejected, _ = screening
+    logger.info("read %d lines, of which %d are malformed", n_valid + n_rejected, n_rejected)
+    quarantine = write_result(rejects, f"{output}/quarantine")
     if strict and n_rejected:
         raise MalformedInputError(f"{n_rejected} malformed lines; see {output}/quarantine")
     table = write_result(text.accepted(parsed).select(*columns), f"{output}/table")
-    return Load(table, quarantine, n_lines - n_rejected, n_rejected)
+    return Load(table, quarantine, n_valid, n_rejected)

@@ -45,7 +45,7 @@ def run_kmeans_sweep(
     Each silhouette is estimated from about ``budget`` sampled points. Publishes under ``output``:
     ``input``, ``summary`` (line counts and reading time), and ``sweep`` as JSON.
     """
-    ks = sweep_range(k_start, n_values, max_iter, budget)
+    ks = sweep_range(k_start, n_values, max_iter, budget, seed)
     with _read_point_files(spark, path, output, num_partitions) as (_, blocks):
         rows = sweep_blocks(blocks, ks, max_iter, budget, seed)
     return write_result(local_frame(spark, rows, SWEEP_SCHEMA), f"{output}/sweep", "json")
@@ -68,7 +68,7 @@ def run_choose_k(
     luck of the draw out of the comparison. Publishes under ``output``: ``input``, ``summary``,
     ``models`` (every k) and ``clustering``, the winner as text that the silhouette report reads.
     """
-    ks = sweep_range(k_start, n_values, max_iter, budget)
+    ks = sweep_range(k_start, n_values, max_iter, budget, seed)
     with _read_point_files(spark, path, output, num_partitions) as (points, blocks):
         fits = fit_models(blocks, ks, max_iter, seed)
         sample_sizes = [budget_per_cluster(budget, k) for k in ks]

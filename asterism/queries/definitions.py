@@ -165,7 +165,7 @@ exact AS (
     SELECT *, {score()} AS silhouette FROM (
         SELECT grp, point_id, cluster_id, min(d) FILTER (other = cluster_id) AS a,
                min(d) FILTER (other <> cluster_id) AS b,
-               first(other ORDER BY d, other) FILTER (other <> cluster_id) AS nearest_id
+               first(other ORDER BY round(d, 11), other) FILTER (other <> cluster_id) AS nearest_id
         FROM pair_means GROUP BY ALL))"""
 
 

@@ -4,11 +4,24 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+RECOMMENDED_SETTINGS = {
+    # Joins skip sorting whenever the measured partitions of the smaller side fit in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Iterative jobs reuse more generated classes than the default of 100 keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Without this, each streaming query compiles all of its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column makes building plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def create_session(
     app_name: str = "asterism", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Master, memory and ``spark.checkpoint.dir`` come from the deployment."""
-    defaults = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
-    builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
-    return builder.getOrCreate()
+    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()

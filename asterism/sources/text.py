@@ -13,7 +13,7 @@ for a valid line. They work alike on tables and streams.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asterism.arguments import require_at_least, require_partition_count
+from asterism.arguments import require_partition_count
 from asterism.functions.barrier import computed_once
 from asterism.functions.parsing import (
     is_blank,
@@ -23,6 +23,7 @@ from asterism.functions.parsing import (
     split_fields,
 )
 from asterism.functions.vectors import is_finite
+from asterism.operators.points import has_cluster_id
 from asterism.operators.ratings import STARS
 from asterism.sources.stored import StoredTable
 
@@ -31,8 +32,6 @@ CLUSTERING_COLUMNS = ("features", "cluster_id")
 POINT_COLUMNS = ("features",)
 QUARANTINE_SCHEMA = "file_name string, raw_line string, reason string"
 
-_ANY_K = 2**31
-
 
 def read_lines(spark: SparkSession, path: str, num_partitions: int | None = None) -> DataFrame:
     """``file_name`` and ``raw_line`` of a file, a glob, a folder tree or a published result.
@@ -71,10 +70,9 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     return _with_reason(typed, reason).drop("_fields")
 
 
-def parse_clustered_lines(lines: DataFrame, k: int = _ANY_K) -> DataFrame:
-    """A valid line is finite coordinates and a cluster id in 0..k-1."""
-    require_at_least(1, k=k)
-    line, numbers, label = F.col("raw_line"), F.col("_numbers"), F.col("cluster_id")
+def parse_clustered_lines(lines: DataFrame, k: int | None = None) -> DataFrame:
+    """A valid line is finite coordinates and an integer cluster id, in 0..k-1 if ``k`` is given."""
+    line, numbers = F.col("raw_line"), F.col("_numbers")
     typed = lines.withColumn("_numbers", parse_numbers(line, ",")).withColumns(
         {
             "features": F.slice(numbers, 1, F.array_size(numbers) - 1),
@@ -83,7 +81,7 @@ def parse_clustered_lines(lines: DataFrame, k: int = _ANY_K) -> DataFrame:
     )
     reason = (
         F.when(~line.contains(","), F.when(is_blank(line), "blank").otherwise("too_few_fields"))
-        .when(~label.between(0, k - 1).eqNullSafe(True), "bad_cluster_id")
+        .when(~has_cluster_id(k).eqNullSafe(True), "bad_cluster_id")
         .when(~is_finite(F.col("features")), "bad_number")
     )
     return _with_reason(typed, reason).drop("_numbers")

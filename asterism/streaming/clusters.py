@@ -44,9 +44,9 @@ class ClusterMoments:
         """Follow a stream of labelled points."""
         return start_stream(axis_moments(clustering), self.apply, self.output, interval, "complete")
 
-    def apply(self, axes: DataFrame, batch_id: int) -> None:
-        """Store the state after one micro-batch."""
-        self.moments.replace(assemble_moments(axes), batch_id)
+    def apply(self, axes: DataFrame, batch_id: int) -> bool:
+        """Store the state after one micro-batch, unless it is stored already."""
+        return self.moments.replace(assemble_moments(axes), batch_id)
 
 
 class StratifiedSample:
@@ -99,10 +99,9 @@ class PointFileLabeller:
 
     def apply(self, parsed: DataFrame, batch_id: int) -> None:
         """Store one micro-batch."""
-        with cached(parsed):
-            self.quarantine.append(text.rejected(parsed), batch_id)
-            points = text.accepted(parsed).select("features")
-            self.points.append(assign_clusters(points, self.model), batch_id)
+        self.quarantine.append(text.rejected(parsed), batch_id)
+        points = text.accepted(parsed).select("features")
+        self.points.append(assign_clusters(points, self.model), batch_id)
         singles = self.points.read_label(batch_id).selectExpr(
             "cluster_id",
             "1L AS cluster_size",

@@ -5,19 +5,16 @@ the input stream; starting again on the same folder resumes with no row lost or
 Reviews are never dropped for being late, so there are no watermarks.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from asterism.arguments import require_at_least
-from asterism.frames import cached
 from asterism.functions.scores import utc_day
-from asterism.operators.products import best_products, product_scores
+from asterism.operators.products import best_products, leading_scores
 from asterism.operators.ratings import (
-    attach_user_stats,
     rating_totals,
     usable_reviews,
-    user_rating_stats,
     with_avg_rating,
     with_norm_rating,
 )
@@ -45,11 +42,9 @@ class ReviewIngest:
 
     def apply(self, parsed: DataFrame, batch_id: int) -> None:
         """Store one micro-batch."""
-        with cached(parsed):
-            reviews = text.accepted(parsed).select(*text.REVIEW_COLUMNS)
-            self.quarantine.append(text.rejected(parsed), batch_id)
-            self.reviews.append(reviews, batch_id)
-            self.user_stats.merge(user_rating_stats(reviews), batch_id)
+        self.quarantine.append(text.rejected(parsed), batch_id)
+        self.reviews.append(text.accepted(parsed).select(*text.REVIEW_COLUMNS), batch_id)
+        self.user_stats.merge(_as_user_stats(self.reviews.read_label(batch_id)), batch_id)
 
 
 class TopProducts:
@@ -82,10 +77,8 @@ class TopProducts:
         """Store one micro-batch."""
         singles = reviews.selectExpr("*", "rating AS rating_sum", "1L AS rating_count")
         self.pairs.merge(singles, batch_id)
-        pairs = self.pairs.read()
-        stats = _combine_user_stats(pairs).drop("rating_sum")
-        highest = attach_user_stats(pairs.select("user_id", "product_id", "rating"), stats)
-        self.top.replace(best_products(product_scores(with_norm_rating(highest)), self.n), batch_id)
+        scores = leading_scores(self.pairs.read(), self.n, _summed_totals())
+        self.top.replace(best_products(scores, self.n), batch_id)
 
 
 class NormalizedReviews:
@@ -109,9 +102,8 @@ class NormalizedReviews:
 
         The statistics move last, so a repeated micro-batch is normalized by the same history.
         """
-        with cached(reviews):
-            self.normalized.append(self._normalize(reviews), batch_id)
-            self.user_stats.merge(user_rating_stats(reviews), batch_id)
+        self.normalized.append(self._normalize(reviews), batch_id)
+        self.user_stats.merge(_as_user_stats(reviews), batch_id)
 
     def _normalize(self, reviews: DataFrame) -> DataFrame:
         arrived = reviews.groupBy("user_id", "batch_no").agg(*rating_totals())
@@ -167,11 +159,20 @@ def _user_stats_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/user_stats", _USER_STATS_SCHEMA, _combine_user_stats)
 
 
-def _combine_user_stats(totals: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("rating_sum", "rating_count"))
-    return with_avg_rating(totals.groupBy("user_id").agg(*sums))
+def _as_user_stats(reviews: DataFrame) -> DataFrame:
+    return reviews.selectExpr(
+        "user_id", "rating AS rating_sum", "1L AS rating_count", "rating AS avg_rating"
+    )
+
+
+def _summed_totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("rating_sum", "rating_count")]
+
+
+def _combine_user_stats(stats: DataFrame) -> DataFrame:
+    return with_avg_rating(stats.groupBy("user_id").agg(*_summed_totals()))
 
 
 def _combine_pairs(pairs: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("rating_sum", "rating_count"))
-    return pairs.groupBy("user_id", "product_id").agg(F.max("rating").alias("rating"), *sums)
+    highest = F.max("rating").alias("rating")
+    return pairs.groupBy("user_id", "product_id").agg(highest, *_summed_totals())

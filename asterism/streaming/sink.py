@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 def start_stream(
     stream: DataFrame,
-    apply_batch: Callable[[DataFrame, int], object],
+    apply_batch: Callable[[DataFrame, int], bool | None],
     output: str,
     interval: str | None = None,
     output_mode: str = "append",
@@ -17,12 +17,19 @@ def start_stream(
 
     With an ``interval`` such as ``"5 minutes"`` the query keeps running; without one it works off
     what has arrived and ends. After a failure Spark offers the last micro-batch again under the
-    same id, so a write labelled with that id takes effect exactly once.
+    same id, so a write labelled with that id takes effect exactly once. For a streaming aggregation,
+    ``apply_batch`` must return ``False`` when it has skipped such a repeat.
     """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if apply_batch(batch, batch_id) is False:
+            # Spark's own state only advances when the micro-batch is computed.
+            batch.write.format("noop").mode("append").save()
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(apply_batch)
+        .foreachBatch(process)
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**trigger)
         .start()
