@@ -59,18 +59,17 @@ def hold(summary: DataFrame) -> DataFrame:
     return summary.sparkSession.createDataFrame(content, summary.schema)
 
 
-def broadcast_pieces(summary: DataFrame, keys: Sequence[str]) -> Iterator[pa.Table]:
+def broadcast_pieces(summary: DataFrame, key: str) -> Iterator[pa.Table]:
     """Yield a table of equally wide rows in pieces small enough to send to every executor.
 
-    There is one piece unless the table fails the size check. Rows with equal ``keys`` stay
-    together.
+    There is one piece unless the table fails the size check. Rows with one ``key`` stay together.
     """
     content, n_pieces = _collect_or_store(summary)
     if isinstance(content, pa.Table):
         yield content
         return
     for piece in range(n_pieces):
-        yield content.where(F.pmod(F.xxhash64(*keys), n_pieces) == piece).toArrow()
+        yield content.where(F.pmod(F.xxhash64(key), n_pieces) == piece).toArrow()
 
 
 def collect_at_most(frame: DataFrame, max_rows: int, what: str) -> pa.Table:

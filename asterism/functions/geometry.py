@@ -79,6 +79,11 @@ class Targets:
             other,
         )
 
+    def silhouettes(self, points: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Each point's silhouette when the targets are clusters; NaN if it cannot be scored."""
+        a, b, _ = self.own_and_nearest(points, own)
+        return np.divide(b - a, np.maximum(a, b), out=np.zeros_like(a), where=a != b)
+
     def _nearest(self, points: np.ndarray, skip: np.ndarray) -> np.ndarray:
         """One matrix product decides the clear cases; near-ties are measured term by term."""
         origin = self.centers.mean(axis=0)

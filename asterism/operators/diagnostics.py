@@ -9,9 +9,18 @@ from asterism.arguments import require_at_least
 from asterism.frames import hold
 from asterism.operators.deliveries import delivery_numbers
 from asterism.operators.distances import distance_table
-from asterism.operators.moments import cluster_moments, summarize_sample, summarize_whole
+from asterism.operators.moments import (
+    as_whole_summary,
+    assemble_moments,
+    axis_moments,
+    cluster_moments,
+    pool_axis_moments,
+    summarize_sample,
+    summarize_whole,
+)
 from asterism.operators.sampling import DEFAULT_SEED, sample_at_rates, with_probability
 from asterism.operators.silhouette import exact_silhouettes, with_silhouette
+from asterism.operators.variants import variant_silhouettes
 
 
 def cluster_profile(clustering: DataFrame) -> DataFrame:
@@ -135,21 +144,24 @@ def best_k(sweep: DataFrame) -> DataFrame:
 def silhouette_by_delivery(clustering: DataFrame) -> DataFrame:
     """Per ``batch_no``, the exact silhouette of that delivery alone and of all points so far.
 
-    Each point is scored once within its own delivery, and once as of every delivery since.
+    Two scans: one for each delivery's moments, which are then pooled, and one that scores each
+    point within its own delivery and as of every delivery since.
     """
-    numbers = F.lit(delivery_numbers(clustering)).cast("array<int>")
-    own = F.col("batch_no")
-    since = F.slice(numbers, F.array_position(numbers, own).cast("int"), F.size(numbers))
-    views = clustering.select(
-        "cluster_id", "features", F.posexplode(F.array_prepend(since, own)).alias("at", "batch_no")
-    ).withColumn("so_far", F.col("at") > 0)
+    axes = hold(axis_moments(clustering, ["batch_no"]))
+    # Variant 2n is delivery n alone, and variant 2n + 1 everything up to it.
+    totals = f"array({', '.join(f'{2 * number + 1}L' for number in delivery_numbers(axes))})"
+    since = f"slice({totals}, int(array_position({totals}, 2L * batch_no + 1)), size({totals}))"
+    variants = F.expr(f"array_append({since}, 2L * batch_no)")
+    pooled = pool_axis_moments(axes.withColumn("variant", F.explode(variants)), ["variant"])
+    summaries = as_whole_summary(assemble_moments(pooled, ["variant"]))
     return (
-        exact_silhouettes(views, by=["batch_no", "so_far"])
+        variant_silhouettes(clustering, summaries, variants)
+        .selectExpr("*", "int(shiftright(variant, 1)) AS batch_no", "variant & 1 = 1 AS so_far")
         .groupBy("batch_no")
         .agg(
-            F.expr("count_if(NOT so_far) AS n_points"),
-            F.expr("avg(silhouette) FILTER (WHERE NOT so_far) AS silhouette"),
-            F.expr("count_if(so_far) AS n_points_so_far"),
-            F.expr("avg(silhouette) FILTER (WHERE so_far) AS silhouette_so_far"),
+            F.expr("max(n_points) FILTER (WHERE NOT so_far) AS n_points"),
+            F.expr("max(silhouette) FILTER (WHERE NOT so_far) AS silhouette"),
+            F.expr("max(n_points) FILTER (WHERE so_far) AS n_points_so_far"),
+            F.expr("max(silhouette) FILTER (WHERE so_far) AS silhouette_so_far"),
         )
     )

@@ -11,283 +11,219 @@ The size of the table decides how it is applied:
 * a table too large to broadcast is applied one bounded piece at a time, with the same result.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 from functools import reduce
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from asterism.frames import broadcast_pieces, local_frame, materialize
+from asterism.frames import broadcast_pieces, materialize
 from asterism.functions.barrier import computed_once
 from asterism.functions.geometry import Targets, as_columns, slices
 
-# The most target values that are compiled; longer code would not reach the JVM's optimizer.
+# The most numbers that are compiled into a scan; longer code would not reach the JVM's optimizer.
 MAX_COMPILED_VALUES = 80
 
 _MEASURES = {"own_distance": "double", "nearest_distance": "double", "nearest_id": "int"}
 
 
-class _Group(NamedTuple):
-    """The targets that share one ``by`` key, in order of id."""
+class TargetSet(NamedTuple):
+    """Collected targets, in ascending order of id."""
 
-    key: tuple
     ids: np.ndarray
     targets: Targets
 
+    @classmethod
+    def of(cls, rows: pa.Table) -> "TargetSet":
+        """From one or more collected target rows."""
+        rows = rows.sort_by("cluster_id")
+        present = rows["center"].combine_chunks().drop_null()
+        known = as_columns(present).T if len(present) else np.empty((0, 0))
+        centers = np.zeros((rows.num_rows, known.shape[1]))
+        centers[rows["center"].is_valid().to_numpy()] = known
+        targets = Targets(centers, rows["weight"].to_numpy(), rows["offset"].to_numpy())
+        return cls(rows["cluster_id"].to_numpy(), targets)
+
     @property
     def dimension(self) -> int:
+        """The length of the centres; 0 if no target has one."""
         return self.targets.centers.shape[1]
 
-    def rows(self) -> list[list[float]]:
-        """Per target: id, weight, offset and the coordinates."""
-        targets = self.targets
-        return np.c_[self.ids, targets.weights, targets.offsets, targets.centers].tolist()
-
     def coordinates(self, features: pa.Array) -> np.ndarray:
-        """The points as a matrix, of no coordinates if no target has a centre."""
+        """A batch of points in the form that ``targets`` measures."""
         return as_columns(features) if self.dimension else np.empty((0, len(features)))
 
-
-_Kernel = Callable[[_Group, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
+    def slots_of(self, labels: np.ndarray) -> np.ndarray:
+        """The position of each label among the ids, or -1."""
+        slots = np.searchsorted(self.ids, labels).clip(max=len(self.ids) - 1)
+        return np.where(self.ids[slots] == labels, slots, -1)
 
 
-def measure(
-    points: DataFrame, targets: DataFrame, own_col: str | None = None, by: Sequence[str] = ()
-) -> DataFrame:
+def measure(points: DataFrame, targets: DataFrame, own_col: str | None = None) -> DataFrame:
     """Add ``own_distance``, ``nearest_distance`` and ``nearest_id`` to each point.
 
     The own target is the one that ``own_col`` names. The nearest is sought among all others, ties
-    going to the lowest id. A point meets only the targets that equal it in the ``by`` columns.
-    What does not exist is null.
+    going to the lowest id. What does not exist is null.
     """
     own = f"`{own_col}`" if own_col else "int(NULL)"
 
-    def apply(frame: DataFrame, groups: list[_Group]) -> DataFrame:
-        if _can_compile(groups):
-            return _measure_compiled(frame, groups, own, by)
-        return _measure_in_arrow(frame, groups, own, by, _nearest_target)
+    def apply(frame: DataFrame, piece: TargetSet) -> DataFrame:
+        if _can_compile(piece):
+            return _measure_compiled(frame, piece, own)
+        return _measure_in_arrow(frame, piece, own, _nearest_target)
 
-    return _measure_in_pieces(points, targets, by, apply)
+    return _measure_in_pieces(points, targets, apply)
 
 
-def measure_unsquared(points: DataFrame, members: DataFrame) -> DataFrame:
+def measure_unsquared(clustering: DataFrame, members: DataFrame) -> DataFrame:
     """Like :func:`measure` for a clustering, with several target rows per cluster.
 
     The distance to a cluster is the sum of the square roots of the distances to its rows. Roots
     have no closed form, so the work grows with the number of rows.
     """
 
-    def apply(frame: DataFrame, groups: list[_Group]) -> DataFrame:
-        return _measure_in_arrow(frame, groups, "cluster_id", (), _nearest_sum_of_roots)
+    def apply(frame: DataFrame, piece: TargetSet) -> DataFrame:
+        return _measure_in_arrow(frame, piece, "cluster_id", _nearest_sum_of_roots)
 
-    return _measure_in_pieces(points, members, (), apply)
+    return _measure_in_pieces(clustering, members, apply)
 
 
 def distance_table(points: DataFrame, targets: DataFrame) -> DataFrame:
-    """One row per point and target, with ``to_cluster_id``, ``distance`` and the target's extras."""
-
-    def against(piece: pa.Table) -> DataFrame:
-        groups = _split_groups(piece, ())
-        if not groups:
-            frame, distances = points, F.array().cast("array<double>")
-        elif _can_compile(groups):
-            frame, _, names = _compile_distances(points, groups, ())
-            distances = F.array(*names)
-        else:
-            frame = points.withColumn("_distances", _all_distances(groups[0])("features"))
-            distances = F.col("_distances")
-        labels = (
-            piece.drop_columns(["center", "weight", "offset"])
-            .rename_columns({"cluster_id": "to_cluster_id"})
-            .append_column("_slot", pa.array(range(piece.num_rows), pa.int32()))
-        )
-        return (
-            frame.select(*points.columns, F.posexplode(distances).alias("_slot", "distance"))
-            .join(F.broadcast(points.sparkSession.createDataFrame(labels)), "_slot", "left")
-            .drop("_slot", "features")
-        )
-
+    """One row per point and target: ``to_cluster_id``, ``distance`` and both sides' other columns."""
     first, *others = (
-        materialize(against(piece)) if index else against(piece)
-        for index, piece in enumerate(_sorted_pieces(targets, ()))
+        materialize(_distance_rows(points, rows)) if index else _distance_rows(points, rows)
+        for index, rows in enumerate(broadcast_pieces(targets, "cluster_id"))
     )
     return reduce(DataFrame.unionByName, others, first)
 
 
 def _measure_in_pieces(
-    points: DataFrame,
-    targets: DataFrame,
-    by: Sequence[str],
-    apply: Callable[[DataFrame, list[_Group]], DataFrame],
+    points: DataFrame, targets: DataFrame, apply: Callable[[DataFrame, TargetSet], DataFrame]
 ) -> DataFrame:
     """Apply each piece of the targets in turn, keeping the best found so far."""
-    measured = None
-    for piece in _sorted_pieces(targets, by):
-        groups = _split_groups(piece, by)
-        if groups and measured is None:
-            measured = apply(points, groups)
-        elif groups:
-            # Finishing the previous pass means that an executor holds one piece at a time.
-            so_far = measured if measured.isStreaming else materialize(measured)
-            so_far = so_far.select(*points.columns, F.struct(*_MEASURES).alias("_old"))
-            keep_old = (
-                "nearest_id IS NULL OR _old.nearest_distance < nearest_distance"
-                " OR (_old.nearest_distance = nearest_distance AND _old.nearest_id < nearest_id)"
-            )
-            best = {name: F.expr(f"if({keep_old}, _old.{name}, {name})") for name in _MEASURES}
-            best["own_distance"] = F.coalesce("own_distance", "_old.own_distance")
-            measured = apply(so_far, groups).withColumns(best).drop("_old")
-    if measured is None:
+    pieces = (TargetSet.of(rows) for rows in broadcast_pieces(targets, "cluster_id") if len(rows))
+    first = next(pieces, None)
+    if first is None:
         return points.withColumns({name: F.lit(None).cast(of) for name, of in _MEASURES.items()})
+
+    old_is_nearer = (
+        "nearest_id IS NULL OR _old.nearest_distance < nearest_distance"
+        " OR (_old.nearest_distance = nearest_distance AND _old.nearest_id < nearest_id)"
+    )
+    measured = apply(points, first)
+    for piece in pieces:
+        # Finishing the previous pass means that an executor holds one piece at a time.
+        so_far = measured if measured.isStreaming else materialize(measured)
+        so_far = so_far.select(*points.columns, F.struct(*_MEASURES).alias("_old"))
+        best = {name: F.expr(f"if({old_is_nearer}, _old.{name}, {name})") for name in _MEASURES}
+        best["own_distance"] = F.coalesce("own_distance", "_old.own_distance")
+        measured = apply(so_far, piece).withColumns(best).drop("_old")
     return measured
 
 
-def _sorted_pieces(targets: DataFrame, by: Sequence[str]) -> Iterator[pa.Table]:
-    keys = [*by, "cluster_id"]
-    for piece in broadcast_pieces(targets, keys):
-        yield piece.sort_by([(key, "ascending") for key in keys])
+def _distance_rows(points: DataFrame, rows: pa.Table) -> DataFrame:
+    piece = TargetSet.of(rows)
+    if _can_compile(piece):
+        frame, names = _with_compiled_distances(points, piece)
+        distances = F.array(*names).cast("array<double>")
+    else:
+        frame, distances = points.withColumn("_all", _all_distances(piece)), F.col("_all")
+    labels = (
+        rows.sort_by("cluster_id")
+        .drop_columns(["center", "weight", "offset"])
+        .rename_columns({"cluster_id": "to_cluster_id"})
+        .append_column("_slot", pa.array(range(len(rows)), pa.int32()))
+    )
+    return (
+        frame.select(*points.columns, F.posexplode(distances).alias("_slot", "distance"))
+        .join(F.broadcast(points.sparkSession.createDataFrame(labels)), "_slot", "left")
+        .drop("_slot", "features")
+    )
 
 
-def _split_groups(piece: pa.Table, by: Sequence[str]) -> list[_Group]:
-    if not piece.num_rows:
-        return []
-    present = piece["center"].combine_chunks().drop_null()
-    known = as_columns(present).T if len(present) else np.empty((0, 0))
-    centers = np.zeros((piece.num_rows, known.shape[1]))
-    centers[piece["center"].is_valid().to_numpy()] = known
-    ids, weights, offsets = (piece[name].to_numpy() for name in ("cluster_id", "weight", "offset"))
-    keys = [piece[name].to_pylist() for name in by]
-    groups = []
-    for key, run in groupby(range(piece.num_rows), lambda row: tuple(of[row] for of in keys)):
-        rows = list(run)
-        groups.append(_Group(key, ids[rows], Targets(centers[rows], weights[rows], offsets[rows])))
-    return groups
+def _can_compile(piece: TargetSet) -> bool:
+    return len(piece.ids) * (piece.dimension + 3) <= MAX_COMPILED_VALUES
 
 
-def _attach_group_rows(
-    points: DataFrame, by: Sequence[str], rows: list[tuple], fields: str
-) -> DataFrame:
-    """Broadcast-join one row per group of the current piece: its key, then ``fields``."""
-    types = dict(points.dtypes)
-    schema = ", ".join([*(f"`{name}` {types[name]}" for name in by), fields])
-    table = local_frame(points.sparkSession, rows, schema)
-    return points.join(F.broadcast(table), list(by), "left")
-
-
-def _can_compile(groups: list[_Group]) -> bool:
-    return all(len(group.ids) * (group.dimension + 3) <= MAX_COMPILED_VALUES for group in groups)
-
-
-def _compile_distances(
-    points: DataFrame, groups: list[_Group], by: Sequence[str]
-) -> tuple[DataFrame, list[str], list[str]]:
-    """Add one distance column per target. Also returns SQL for the ids, and the columns' names."""
-    dimension = groups[0].dimension
-    if by:
-        # Groups differ, so their numbers are joined to the points, padded with nulls.
-        n_slots = max(len(group.ids) for group in groups)
-        values = [[f"_t{slot}_{at}" for at in range(dimension + 3)] for slot in range(n_slots)]
-        names = [name for target in values for name in target]
-        numbers = ([number for target in group.rows() for number in target] for group in groups)
-        padded = [flat + [None] * (len(names) - len(flat)) for flat in numbers]
-        rows = [(*group.key, *flat) for group, flat in zip(groups, padded, strict=True)]
-        points = _attach_group_rows(points, by, rows, ", ".join(f"{name} double" for name in names))
-    else:
-        values = [[f"double('{number!r}')" for number in target] for target in groups[0].rows()]
+def _with_compiled_distances(points: DataFrame, piece: TargetSet) -> tuple[DataFrame, list[str]]:
+    """Add one distance column per target, and tell their names."""
 
-    def distance(_id: str, weight: str, offset: str, *center: str) -> str:
-        gaps = (f"(_x{axis} - {at})" for axis, at in enumerate(center))
+    def distance(center: np.ndarray, weight: float, offset: float) -> str:
+        gaps = (f"(_x{axis} - double('{at}'))" for axis, at in enumerate(center))
         squares = " + ".join(f"{gap} * {gap}" for gap in gaps)
-        return f"{weight} * ({squares or 0}) + {offset}"
-
-    checked = f"if(size(features) = {dimension}, features, raise_error('wrong dimension'))"
-    axes = (f"nvl({checked}[{axis}], double('nan')) AS _x{axis}" for axis in range(dimension))
-    distances = {f"_d{slot}": distance(*target) for slot, target in enumerate(values)}
-    measured = points.selectExpr("*", *axes).selectExpr(
-        "*", *(f"{sql} AS {name}" for name, sql in distances.items())
-    )
-    return measured, [target[0] for target in values], list(distances)
-
-
-def _measure_compiled(
-    points: DataFrame, groups: list[_Group], own: str, by: Sequence[str]
-) -> DataFrame:
-    measured, ids, distances = _compile_distances(points, groups, by)
-    targets = list(zip(ids, distances, strict=True))
-    to_others = ", ".join(f"if({own} = {id_}, NULL, {name})" for id_, name in targets)
-    own_cases = " ".join(f"WHEN {own} = {id_} THEN {name}" for id_, name in targets)
+        return f"double('{weight}') * ({squares or 0}) + double('{offset}')"
+
+    # Coordinates that cannot be null keep null checks out of the generated code.
+    checked = f"if(size(features) = {piece.dimension}, features, raise_error('wrong dimension'))"
+    axes = (f"nvl({checked}[{axis}], double('nan')) AS _x{axis}" for axis in range(piece.dimension))
+    targets = piece.targets
+    distances = map(distance, targets.centers, targets.weights, targets.offsets)
+    named = {f"_d{slot}": sql for slot, sql in enumerate(distances)}
+    columns = (f"{sql} AS {name}" for name, sql in named.items())
+    return points.selectExpr("*", *axes).selectExpr("*", *columns), list(named)
+
+
+def _measure_compiled(points: DataFrame, piece: TargetSet, own: str) -> DataFrame:
+    measured, names = _with_compiled_distances(points, piece)
+    distances = dict(zip(piece.ids, names, strict=True)).items()
+    to_others = ", ".join(f"if({own} = {label}, NULL, {name})" for label, name in distances)
+    own_cases = " ".join(f"WHEN {own} = {label} THEN {name}" for label, name in distances)
     nearest_cases = " ".join(
-        f"WHEN {name} = nearest_distance AND NOT {own} <=> {id_} THEN {id_}"
-        for id_, name in targets
+        f"WHEN {name} = nearest_distance AND NOT {own} <=> {label} THEN {label}"
+        for label, name in distances
     )
-    return measured.selectExpr("*", f"least({to_others}, NULL) AS nearest_distance").select(
-        *points.columns,
-        computed_once(
-            F.expr(f"CASE {own_cases} END AS own_distance"),
-            "nearest_distance",
-            F.expr(f"int(CASE {nearest_cases} END) AS nearest_id"),
-        ),
+    measures = computed_once(
+        F.expr(f"CASE {own_cases} END AS own_distance"),
+        "nearest_distance",
+        F.expr(f"int(CASE {nearest_cases} END) AS nearest_id"),
     )
+    nearest = measured.selectExpr("*", f"least({to_others}, NULL) AS nearest_distance")
+    return nearest.select(*points.columns, measures)
 
 
-def _measure_in_arrow(
-    points: DataFrame, groups: list[_Group], own: str, by: Sequence[str], kernel: _Kernel
-) -> DataFrame:
+def _measure_in_arrow(points: DataFrame, piece: TargetSet, own: str, kernel: Callable) -> DataFrame:
     @F.arrow_udf(", ".join(f"{name} {of}" for name, of in _MEASURES.items()))
-    def measures(features: pa.Array, own_ids: pa.Array, group_nos: pa.Array) -> pa.Array:
+    def measures(features: pa.Array, own_ids: pa.Array) -> pa.Array:
         labels = own_ids.to_numpy(zero_copy_only=False)
-        numbers = group_nos.fill_null(-1).to_numpy()
-        found = np.full((len(_MEASURES), len(features)), np.nan)
-        for number in np.unique(numbers[numbers >= 0]):
-            group, rows = groups[number], np.flatnonzero(numbers == number)
-            found[:, rows] = kernel(group, group.coordinates(features.take(rows)), labels[rows])
-        found[2, np.isnan(found[1])] = np.nan
-        *distances, ids = (pa.array(values, from_pandas=True) for values in found)
-        return pa.StructArray.from_arrays([*distances, ids.cast(pa.int32())], list(_MEASURES))
-
-    if by:
-        rows = [(*group.key, number) for number, group in enumerate(groups)]
-        numbered = _attach_group_rows(points, by, rows, "_group_no int")
-    else:
-        numbered = points.withColumn("_group_no", F.lit(0))
+        to_own, to_nearest, nearest_ids = kernel(piece, piece.coordinates(features), labels)
+        fields = [
+            pa.array(to_own, mask=np.isnan(to_own)),
+            pa.array(to_nearest, mask=np.isnan(to_nearest)),
+            pa.array(nearest_ids, pa.int32(), mask=np.isnan(to_nearest)),
+        ]
+        return pa.StructArray.from_arrays(fields, list(_MEASURES))
+
     # Declared non-deterministic only so that Spark does not copy the call into later filters.
-    found = measures.asNondeterministic()("features", F.expr(own), "_group_no")
-    return numbered.withColumn("_found", found).select(*points.columns, "_found.*")
+    found = measures.asNondeterministic()("features", F.expr(own))
+    return points.withColumn("_found", found).select(*points.columns, "_found.*")
 
 
-def _all_distances(group: _Group) -> Callable:
+def _all_distances(piece: TargetSet) -> Column:
     @F.arrow_udf("array<double>")
     def distances(features: pa.Array) -> pa.Array:
-        points, width = group.coordinates(features), len(group.ids)
-        parts = [group.targets.distances(points[:, part]).T for part in slices(len(features), width)]
-        starts = np.arange(len(features) + 1, dtype=np.int32) * width
+        points, width = piece.coordinates(features), len(piece.ids)
+        parts = [piece.targets.distances(points[:, at]).T for at in slices(len(features), width)]
+        starts = pa.array(np.arange(len(features) + 1) * width, pa.int32())
         return pa.ListArray.from_arrays(starts, np.concatenate(parts).ravel())
 
-    return distances.asNondeterministic()
-
-
-def _slots_of(ids: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The position of each label among the sorted ids, or -1."""
-    slots = np.searchsorted(ids, labels).clip(max=len(ids) - 1)
-    return np.where(ids[slots] == labels, slots, -1)
+    return distances.asNondeterministic()("features")
 
 
-def _nearest_target(group: _Group, points: np.ndarray, labels: np.ndarray) -> tuple:
-    own, nearest, slots = group.targets.own_and_nearest(points, _slots_of(group.ids, labels))
-    return own, nearest, group.ids[slots]
+def _nearest_target(piece: TargetSet, points: np.ndarray, labels: np.ndarray) -> tuple:
+    to_own, to_nearest, slots = piece.targets.own_and_nearest(points, piece.slots_of(labels))
+    return to_own, to_nearest, piece.ids[slots]
 
 
-def _nearest_sum_of_roots(group: _Group, points: np.ndarray, labels: np.ndarray) -> tuple:
-    ids, starts = np.unique(group.ids, return_index=True)
+def _nearest_sum_of_roots(piece: TargetSet, points: np.ndarray, labels: np.ndarray) -> tuple:
+    ids, starts = np.unique(piece.ids, return_index=True)
     found = []
-    for part in slices(len(labels), len(group.ids)):
-        sums = np.add.reduceat(np.sqrt(group.targets.distances(points[:, part])), starts)
-        is_own = ids[:, None] == labels[part]
-        own = np.fmin.reduce(np.where(is_own, sums, np.nan))
-        nearest = np.fmin.reduce(np.where(is_own, np.nan, sums))
-        found.append([own, nearest, ids[np.where(is_own, np.inf, sums).argmin(axis=0)]])
-    return tuple(np.hstack(found))
+    for at in slices(len(labels), len(piece.ids)):
+        sums = np.add.reduceat(np.sqrt(piece.targets.distances(points[:, at])), starts)
+        is_own = ids[:, None] == labels[at]
+        to_own = np.fmin.reduce(np.where(is_own, sums, np.nan))
+        to_nearest = np.fmin.reduce(np.where(is_own, np.nan, sums))
+        found.append((to_own, to_nearest, ids[np.where(is_own, np.inf, sums).argmin(axis=0)]))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))

@@ -10,7 +10,7 @@ A *summary* has one row per cluster: ``cluster_size`` and ``probability``, and t
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from asterism.frames import hold
@@ -38,6 +38,23 @@ def axis_moments(clustering: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def pool_axis_moments(axes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Combine the :func:`axis_moments` of disjoint parts of the clusters, such as deliveries."""
+    keys = [*by, "cluster_id", "axis"]
+    parts = Window.partitionBy(*keys)
+    mean, is_constant = F.col("mean"), F.min("mean").over(parts) == F.max("mean").over(parts)
+    weighted = F.sum(F.col("n") * mean).over(parts) / F.sum("n").over(parts)
+    return (
+        axes.withColumn("pooled", F.when(is_constant, mean).otherwise(weighted))
+        .groupBy(*keys)
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("min(pooled) AS mean"),
+            F.expr("sum(scatter + n * pow(mean - pooled, 2)) AS scatter"),
+        )
+    )
+
+
 def assemble_moments(axes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Gather :func:`axis_moments` into ``cluster_size``, ``centroid`` and ``scatter``."""
     return axes.groupBy(*by, "cluster_id").agg(
@@ -66,10 +83,14 @@ def cluster_extents(clustering: DataFrame, dimension: int | None = None) -> Data
     return moments.join(farthest, "cluster_id")
 
 
+def as_whole_summary(moments: DataFrame) -> DataFrame:
+    """The moments of whole clusters as a summary in which every point is sampled."""
+    return moments.selectExpr("*", "1D AS probability", "cluster_size AS n_sampled")
+
+
 def summarize_whole(clustering: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The summary in which every point is sampled."""
-    whole = {"probability": F.lit(1.0), "n_sampled": F.col("cluster_size")}
-    return cluster_moments(clustering, by).withColumns(whole)
+    return as_whole_summary(cluster_moments(clustering, by))
 
 
 def summarize_sample(sample: DataFrame, rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:

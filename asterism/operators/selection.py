@@ -169,7 +169,5 @@ class _Scorer:
         if len(self.clusters.centers) < 2:
             return 0.0, 0.0
         own = self.cluster_of_center[self.centers.nearest(block.points)]
-        a, b, _ = self.clusters.own_and_nearest(block.points, own)
-        scored = own >= 0
-        scores = np.divide(b - a, np.maximum(a, b), out=np.zeros_like(a), where=scored & (a != b))
-        return scores @ block.copies, scored @ block.copies
+        scores = self.clusters.silhouettes(block.points, own)
+        return np.nansum(scores * block.copies), (own >= 0) @ block.copies

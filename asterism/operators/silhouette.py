@@ -51,27 +51,27 @@ def distance_sums(points: DataFrame, summary: DataFrame) -> DataFrame:
     return distance_table(points, targets).withColumnRenamed("distance", "dist_sum")
 
 
-def point_silhouettes(
-    points: DataFrame,
-    summary: DataFrame,
-    denominator: str = "expected",
-    by: Sequence[str] = (),
-    label_col: str = "cluster_id",
-) -> DataFrame:
-    """Score points against a summary: adds ``a``, ``b``, ``nearest_id`` and ``silhouette``.
-
-    With ``by``, points and summary fall into groups that are scored separately, in the same scan.
-    """
+def silhouette_targets(summary: DataFrame, denominator: str, *kept: str) -> DataFrame:
+    """The clusters of a summary as distance targets, with the ``kept`` columns."""
     require_one_of(DENOMINATORS, denominator=denominator)
     divisor = _EXPECTED_SIZE if denominator == "expected" else "n_sampled"
-    targets = summary.where(f"{divisor} > 0").selectExpr(
-        *by,
+    return summary.where(f"{divisor} > 0").selectExpr(
+        *kept,
         "cluster_id",
         "centroid AS center",
         f"n_sampled / {divisor} AS weight",
         f"scatter / {divisor} AS offset",
     )
-    return _with_score(measure(points, targets, label_col, by))
+
+
+def point_silhouettes(
+    points: DataFrame,
+    summary: DataFrame,
+    denominator: str = "expected",
+    label_col: str = "cluster_id",
+) -> DataFrame:
+    """Score points against a summary: adds ``a``, ``b``, ``nearest_id`` and ``silhouette``."""
+    return _with_score(measure(points, silhouette_targets(summary, denominator), label_col))
 
 
 def with_silhouette(
@@ -82,13 +82,13 @@ def with_silhouette(
     label_col: str = "cluster_id",
 ) -> DataFrame:
     """Add only the score, as ``name``, so that one scan can compute several."""
-    scored = point_silhouettes(points, summary, denominator, label_col=label_col)
+    scored = point_silhouettes(points, summary, denominator, label_col)
     return scored.select(*points.columns, F.col("silhouette").alias(name))
 
 
-def exact_silhouettes(clustering: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def exact_silhouettes(clustering: DataFrame) -> DataFrame:
     """:func:`point_silhouettes` of a whole clustering, with nothing sampled."""
-    return point_silhouettes(clustering, summarize_whole(clustering, by), "realized", by)
+    return point_silhouettes(clustering, summarize_whole(clustering))
 
 
 def mean_silhouette(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -137,7 +137,7 @@ def full_silhouette(clustering: DataFrame) -> DataFrame:
     in its cluster scores 0. That is also what Spark's ``ClusteringEvaluator`` reports.
     """
     summary = hold(summarize_whole(clustering))
-    scored = point_silhouettes(clustering.select("cluster_id", "features"), summary, "realized")
+    scored = point_silhouettes(clustering.select("cluster_id", "features"), summary)
     size, b = F.col("cluster_size"), F.col("b")
     textbook_a = F.when(size > 1, F.col("a") * size / (size - 1)).otherwise(b)
     per_cluster = (

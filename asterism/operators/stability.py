@@ -5,7 +5,7 @@ The variants of an experiment share their scans of the points instead of running
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from asterism.arguments import require_at_least
@@ -19,7 +19,7 @@ from asterism.operators.sampling import (
     sampling_rates,
     with_probability,
 )
-from asterism.operators.silhouette import point_silhouettes
+from asterism.operators.variants import variant_silhouettes
 
 # How many doublings of t are evaluated by one pair of scans.
 DOUBLINGS_PER_SCAN = 5
@@ -30,10 +30,14 @@ def silhouette_seed_spread(
 ) -> DataFrame:
     """Per ``seed``: ``n_sampled`` and ``silhouette``, with the mean and deviation over all seeds."""
     require_at_least(1, seeds=len(seeds))
-    each_seed = F.explode(F.lit(sorted(set(seeds))))
+    variants = F.lit(sorted(set(seeds)))
     rates = hold(sampling_rates(clustering, t))
-    sample = sample_at_rates(clustering.withColumn("seed", each_seed), rates, F.col("seed"), id_col)
-    estimates = _estimates(clustering, sample, rates.withColumn("seed", each_seed), "seed", seeds)
+    samples = sample_at_rates(_per_variant(clustering, variants), rates, F.col("variant"), id_col)
+    found = _estimates(clustering, samples, _per_variant(rates, variants), variants)
+    listed = local_frame(clustering.sparkSession, zip(set(seeds)), "seed int")
+    estimates = listed.join(found, F.expr("seed = variant"), "left").selectExpr(
+        "seed", "nvl(n_sampled, 0) AS n_sampled", "silhouette"
+    )
     all_seeds = Window.partitionBy()
     return estimates.withColumns(
         {
@@ -79,26 +83,23 @@ def _growing_estimates(
     """The estimate for each ``t``, computed on demand. Smaller samples are cut from the largest."""
     for start in range(0, len(schedule), DOUBLINGS_PER_SCAN):
         values = schedule[start : start + DOUBLINGS_PER_SCAN]
-        each_t = F.explode(F.lit(values))
+        variants, t = F.lit(values), F.col("variant")
         largest = sample_at_rates(clustering, with_probability(sizes, values[-1]), seed, id_col)
-        samples = with_probability(largest.withColumn("t", each_t), F.col("t"))
+        samples = with_probability(_per_variant(largest, variants), t)
         samples = samples.where(draw(id_col, seed) < draw_limit(F.col("probability")))
-        rates = with_probability(sizes.withColumn("t", each_t), F.col("t"))
-        yield from sorted(_estimates(clustering, samples, rates, "t", values).collect())
+        rates = with_probability(_per_variant(sizes, variants), t)
+        yield from sorted(_estimates(clustering, samples, rates, variants).collect())
+
+
+def _per_variant(rows: DataFrame, variants: Column) -> DataFrame:
+    return rows.withColumn("variant", F.explode(variants))
 
 
 def _estimates(
-    clustering: DataFrame, samples: DataFrame, rates: DataFrame, variant: str, values: Sequence[int]
+    clustering: DataFrame, samples: DataFrame, rates: DataFrame, variants: Column
 ) -> DataFrame:
-    """``n_sampled`` and the mean ``silhouette`` for each value of the ``variant`` column."""
-    each_value = F.explode(F.lit(sorted(set(values)))).alias(variant)
-    summary = hold(summarize_sample(samples, rates, [variant]))
-    points = clustering.select("cluster_id", "features", each_value)
-    scores = point_silhouettes(points, summary, by=[variant]).select(variant, "silhouette")
-    listed = clustering.sparkSession.range(0, 1, 1, 1).select(each_value, F.lit(0))
-    sizes = summary.select(variant, "n_sampled").union(listed)
-    return (
-        scores.unionByName(sizes, allowMissingColumns=True)
-        .groupBy(variant)
-        .agg(F.sum("n_sampled").alias("n_sampled"), F.avg("silhouette").alias("silhouette"))
-    )
+    """Per ``variant``: ``n_sampled``, and the mean ``silhouette`` of all points."""
+    summaries = hold(summarize_sample(samples, rates, ["variant"]))
+    sizes = summaries.groupBy("variant").agg(F.sum("n_sampled").alias("n_sampled"))
+    means = variant_silhouettes(clustering, summaries, variants).drop("n_points")
+    return sizes.join(means, "variant")

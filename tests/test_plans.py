@@ -35,7 +35,7 @@ def test_points_are_scored_in_one_scan_without_a_shuffle_or_cross_join(spark, da
         files.review_file_audit,
         files.point_file_audit,
         silhouettes.point_silhouettes,
-        silhouettes.silhouette_by_delivery,
+        silhouettes.compare_clusterings,
     ],
 )
 def test_ratings_parsing_and_narrow_clusterings_stay_in_compiled_code(spark, data_dir, query):

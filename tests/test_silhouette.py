@@ -80,16 +80,16 @@ def test_scores_survive_a_far_shift_scaling_and_relabelling(spark):
 
 
 @pytest.mark.usefixtures("each_distance_path")
-def test_groups_are_scored_apart(spark):
-    groups = [TWO_CLUSTERS, {3: [0, 1], 4: [1.5], 9: [5, 6]}, {3: [8]}]
-    first, second, third = (
-        on_a_line(spark, clusters).withColumn("run", F.lit(at)) for at, clusters in enumerate(groups)
+def test_deliveries_are_scored_alone_and_pooled(spark):
+    clusters = {3: [0.1, 0.1, 0.1, 2, 4], 7: [0.1, 0.1, 12, 14], 9: [5]}
+    batch_no = F.lit([-2, 0, 0, 6, 6, 0, 0, 6, 6, 6])[F.col("point_id").cast("int")]
+    points = on_a_line(spark, clusters).withColumn("batch_no", batch_no)
+    alone, pooled = (
+        brute_force.silhouettes(*brute_force.columns(part, "features", "cluster_id")).mean()
+        for part in (points.where("batch_no = 6"), points)
     )
-    scored = silhouette.exact_silhouettes(first.union(second).union(third), by=["run"])
-    for run, alone in enumerate([first, second]):
-        expected = brute_force.silhouettes(*brute_force.columns(alone, "features", "cluster_id"))
-        assert scores(scored.where(F.col("run") == run)) == pytest.approx(expected)
-    assert scores(scored.where("run = 2")) == [None]
+    expected = [(-2, 1, None, 1, None), (0, 4, 0, 5, 0), pytest.approx((6, 5, alone, 10, pooled))]
+    assert sorted(diagnostics.silhouette_by_delivery(points).collect()) == expected
 
 
 @pytest.mark.usefixtures("each_distance_path")
