@@ -52,9 +52,9 @@ class TargetSet(NamedTuple):
         """The length of the centres; 0 if no target has one."""
         return self.targets.centers.shape[1]
 
-    def coordinates(self, features: pa.Array) -> np.ndarray:
-        """A batch of points in the form that ``targets`` measures."""
-        return as_columns(features) if self.dimension else np.empty((0, len(features)))
+    def project(self, points: np.ndarray) -> np.ndarray:
+        """The coordinates that matter to these targets: all, or none if no target has a centre."""
+        return points if self.dimension else points[:0]
 
     def slots_of(self, labels: np.ndarray) -> np.ndarray:
         """The position of each label among the ids, or -1."""
@@ -187,8 +187,8 @@ def _measure_compiled(points: DataFrame, piece: TargetSet, own: str) -> DataFram
 def _measure_in_arrow(points: DataFrame, piece: TargetSet, own: str, kernel: Callable) -> DataFrame:
     @F.arrow_udf(", ".join(f"{name} {of}" for name, of in _MEASURES.items()))
     def measures(features: pa.Array, own_ids: pa.Array) -> pa.Array:
-        labels = own_ids.to_numpy(zero_copy_only=False)
-        to_own, to_nearest, nearest_ids = kernel(piece, piece.coordinates(features), labels)
+        columns, labels = piece.project(as_columns(features)), np.asarray(own_ids)
+        to_own, to_nearest, nearest_ids = kernel(piece, columns, labels)
         fields = [
             pa.array(to_own, mask=np.isnan(to_own)),
             pa.array(to_nearest, mask=np.isnan(to_nearest)),
@@ -204,7 +204,7 @@ def _measure_in_arrow(points: DataFrame, piece: TargetSet, own: str, kernel: Cal
 def _all_distances(piece: TargetSet) -> Column:
     @F.arrow_udf("array<double>")
     def distances(features: pa.Array) -> pa.Array:
-        points, width = piece.coordinates(features), len(piece.ids)
+        points, width = piece.project(as_columns(features)), len(piece.ids)
         parts = [piece.targets.distances(points[:, at]).T for at in slices(len(features), width)]
         starts = pa.array(np.arange(len(features) + 1) * width, pa.int32())
         return pa.ListArray.from_arrays(starts, np.concatenate(parts).ravel())

@@ -20,8 +20,9 @@ from asterism.operators.ratings import (
     with_norm_rating,
 )
 
-# How many users are tried first when looking for the best products. Their means are broadcast.
-SHORTLIST_USERS = 2000
+# How many users are tried first for each product wanted, and in all; their means are broadcast.
+SHORTLIST_PER_PRODUCT = 25
+MAX_SHORTLIST = 10_000
 
 
 def product_scores(normalized: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -52,15 +53,17 @@ def leading_scores(reviews: DataFrame, n: int, totals: Sequence[Column] = ()) ->
     several reviews, of which ``rating`` is the highest.
     """
     require_at_least(1, n=n)
-    users = reviews.groupBy("user_id").agg(*(totals or rating_totals()), F.max("rating").alias("top"))
-    peak = billionths(F.expr("top - avg_rating")).alias("peak")
+    highest = F.max("rating").alias("highest")
+    users = reviews.groupBy("user_id").agg(highest, *(totals or rating_totals()))
+    peak = billionths(F.expr("highest - avg_rating")).alias("peak")
     stats = with_avg_rating(users).select("user_id", "rating_count", "avg_rating", peak)
     ratings = reviews.select("product_id", "user_id", "rating")
 
-    shortlist = stats.orderBy(F.desc("peak")).limit(SHORTLIST_USERS).toArrow()
+    length = min(n * SHORTLIST_PER_PRODUCT, MAX_SHORTLIST)
+    shortlist = stats.orderBy(F.desc("peak")).limit(length).toArrow()
     listed = F.broadcast(reviews.sparkSession.createDataFrame(shortlist, stats.schema))
     scores = product_scores(with_norm_rating(ratings.join(listed, "user_id")))
-    if shortlist.num_rows < SHORTLIST_USERS:
+    if shortlist.num_rows < length:
         return scores
     certain = hold(scores.where(_compared_score() > min(shortlist["peak"].to_pylist())))
     if len(certain.head(n)) == n:

@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from asterism.frames import collect_at_most, hold, local_frame
+from asterism.functions.geometry import as_columns
 from asterism.operators.distances import TargetSet
 from asterism.operators.silhouette import mean_silhouette, point_silhouettes, silhouette_targets
 
 MAX_VARIANTS = 200_000
 
+_TOTALS = {"variant": "bigint", "n_points": "bigint", "n_scored": "bigint", "total": "double"}
+
 
 def variant_silhouettes(clustering: DataFrame, summaries: DataFrame, variants: Column) -> DataFrame:
     """Per ``variant`` of ``summaries``: ``n_points`` and their mean ``silhouette``.
@@ -37,19 +40,12 @@ def variant_silhouettes(clustering: DataFrame, summaries: DataFrame, variants: C
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points, memberships = batch.drop_columns("variants"), batch["variants"]
-            owners = memberships.value_parent_indices().to_numpy()
-            found = [
-                _total(variant, target_sets[variant], points.take(owners[at]))
-                for variant, at in _positions_by_value(memberships.flatten().to_numpy())
-                if variant in target_sets
-            ]
-            if found:
-                yield pa.RecordBatch.from_pylist(found)
+            if found := list(_batch_totals(batch, target_sets)):
+                yield pa.record_batch(list(zip(*found, strict=True)), list(_TOTALS))
 
     return (
         clustering.select("features", "cluster_id", variants.alias("variants"))
-        .mapInArrow(totals, "variant bigint, n_points bigint, n_scored bigint, total double")
+        .mapInArrow(totals, ", ".join(f"{name} {of}" for name, of in _TOTALS.items()))
         .groupBy("variant")
         .agg(
             F.expr("sum(n_points) AS n_points"),
@@ -64,11 +60,17 @@ def _positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(distinct.tolist(), np.split(order, starts)[1:], strict=True)
 
 
-def _total(variant: int, clusters: TargetSet, points: pa.RecordBatch) -> dict:
-    own = clusters.slots_of(points["cluster_id"].to_numpy())
-    scores = clusters.targets.silhouettes(clusters.coordinates(points["features"]), own)
-    known = scores[~np.isnan(scores)]
-    return {"variant": variant, "n_points": len(own), "n_scored": len(known), "total": known.sum()}
+def _batch_totals(batch: pa.RecordBatch, target_sets: dict[int, TargetSet]) -> Iterator[tuple]:
+    points, labels = as_columns(batch["features"]), batch["cluster_id"].to_numpy()
+    owners = batch["variants"].value_parent_indices().to_numpy()
+    for variant, positions in _positions_by_value(batch["variants"].flatten().to_numpy()):
+        if clusters := target_sets.get(variant):
+            members = owners[positions]
+            own = clusters.slots_of(labels[members])
+            coordinates = clusters.project(points).take(members, axis=1)
+            scores = clusters.targets.silhouettes(coordinates, own)
+            known = scores[~np.isnan(scores)]
+            yield variant, len(members), len(known), known.sum()
 
 
 def _one_by_one(clustering: DataFrame, summaries: DataFrame, variants: Column) -> DataFrame:

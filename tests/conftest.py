@@ -57,7 +57,7 @@ def as_if_huge(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 4)
     monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", 3)
     monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 8)
-    monkeypatch.setattr(products, "SHORTLIST_USERS", 4)
+    monkeypatch.setattr(products, "MAX_SHORTLIST", 4)
     monkeypatch.setattr(blocks, "MIN_ROWS_PER_TASK", 50)
     monkeypatch.setattr(blocks, "MAX_COLLECTED_PARTIALS", 1)
     monkeypatch.setattr(stored, "SMALL_TABLE_BYTES", 0)

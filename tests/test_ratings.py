@@ -51,7 +51,7 @@ def test_ties_at_the_cut_are_all_kept(reviews):
 
 @pytest.mark.parametrize("shortlist", [1, 11, 40, 80])
 def test_the_length_of_the_shortlist_never_changes_the_top(spark, odd_dir, monkeypatch, shortlist):
-    monkeypatch.setattr(products, "SHORTLIST_USERS", shortlist)
+    monkeypatch.setattr(products, "MAX_SHORTLIST", shortlist)
     assert_matches_sql(queries.top_products(spark, odd_dir), queries.TOP_PRODUCTS_SQL, odd_dir)
     with_ties = queries.top_products_with_ties(spark, odd_dir)
     assert_matches_sql(with_ties, queries.TOP_PRODUCTS_WITH_TIES_SQL, odd_dir)
