@@ -40,6 +40,11 @@ class Targets:
         self.centers = centers
         self.weights = np.ones(len(centers)) if weights is None else weights
         self.offsets = np.zeros(len(centers)) if offsets is None else offsets
+        # Seen from the centres' mean, a distance is a row of factors times (p, |p|^2, 1).
+        self._origin = centers.sum(axis=0) / max(1, len(centers))
+        shifted = centers - self._origin
+        constants = self.weights * np.square(shifted).sum(axis=1) + self.offsets
+        self._factors = np.c_[-2 * self.weights[:, None] * shifted, self.weights, constants]
 
     def distances(self, points: np.ndarray) -> np.ndarray:
         """The distance to every target: one row per target, one column per point."""
@@ -86,15 +91,12 @@ class Targets:
 
     def _nearest(self, points: np.ndarray, skip: np.ndarray) -> np.ndarray:
         """One matrix product decides the clear cases; near-ties are measured term by term."""
-        origin = self.centers.mean(axis=0)
-        centers, shifted = self.centers - origin, points - origin[:, None]
-        point_norms = np.einsum("ij,ij->j", shifted, shifted)
-        constants = self.weights * np.einsum("ij,ij->i", centers, centers) + self.offsets
-        factors = np.column_stack([-2 * self.weights[:, None] * centers, self.weights, constants])
-        terms = np.vstack([shifted, point_norms, np.ones_like(point_norms)])
-        estimates = _without(factors @ terms, skip)
-
-        error = _PRODUCT_ERROR * (self.weights.max() * point_norms + constants.max())
+        shifted = points - self._origin[:, None]
+        norms = np.einsum("ij,ij->j", shifted, shifted)
+        terms = np.vstack([shifted, norms, np.ones_like(norms)])
+        estimates = _without(self._factors @ terms, skip)
+
+        error = _PRODUCT_ERROR * self._factors[:, -2:].max(axis=0) @ terms[-2:]
         candidates = estimates <= estimates.min(axis=0) + error
         slots = candidates.argmax(axis=0)
         unclear = np.flatnonzero(candidates.sum(axis=0, dtype=np.int32) != 1)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from asterism.functions.vectors import is_finite
 
 _BLANKS = r" \t"
-_INTEGER_CHARACTERS = r"0-9+\-" + _BLANKS
+_INTEGER_CHARACTERS = r"0123456789+\-" + _BLANKS
 _DECIMAL_CHARACTERS = _INTEGER_CHARACTERS + ".eE"
 
 

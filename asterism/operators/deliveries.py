@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from asterism.frames import collect_at_most
-from asterism.operators.ratings import is_usable_review
+from asterism.functions.validity import is_usable_review
 
 # More than ten years of hourly deliveries.
 MAX_DELIVERIES = 100_000

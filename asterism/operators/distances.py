@@ -11,14 +11,15 @@ The size of the table decides how it is applied:
 * a table too large to broadcast is applied one bounded piece at a time, with the same result.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from asterism.frames import broadcast_pieces, materialize
 from asterism.functions.barrier import computed_once
@@ -92,7 +93,7 @@ def measure_unsquared(clustering: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def distance_table(points: DataFrame, targets: DataFrame) -> DataFrame:
-    """One row per point and target: ``to_cluster_id``, ``distance`` and both sides' other columns."""
+    """Per point and target: ``to_cluster_id``, ``distance``, and the other columns of both."""
     first, *others = (
         materialize(_distance_rows(points, rows)) if index else _distance_rows(points, rows)
         for index, rows in enumerate(broadcast_pieces(targets, "cluster_id"))
@@ -130,17 +131,18 @@ def _distance_rows(points: DataFrame, rows: pa.Table) -> DataFrame:
         frame, names = _with_compiled_distances(points, piece)
         distances = F.array(*names).cast("array<double>")
     else:
-        frame, distances = points.withColumn("_all", _all_distances(piece)), F.col("_all")
+        frame, distances = _with_all_distances(points, piece), F.col("_all")
     labels = (
         rows.sort_by("cluster_id")
         .drop_columns(["center", "weight", "offset"])
         .rename_columns({"cluster_id": "to_cluster_id"})
         .append_column("_slot", pa.array(range(len(rows)), pa.int32()))
     )
+    kept = (name for name in points.columns if name != "features")
     return (
-        frame.select(*points.columns, F.posexplode(distances).alias("_slot", "distance"))
+        frame.select(*kept, F.posexplode(distances).alias("_slot", "distance"))
         .join(F.broadcast(points.sparkSession.createDataFrame(labels)), "_slot", "left")
-        .drop("_slot", "features")
+        .drop("_slot")
     )
 
 
@@ -201,15 +203,20 @@ def _measure_in_arrow(points: DataFrame, piece: TargetSet, own: str, kernel: Cal
     return points.withColumn("_found", found).select(*points.columns, "_found.*")
 
 
-def _all_distances(piece: TargetSet) -> Column:
-    @F.arrow_udf("array<double>")
-    def distances(features: pa.Array) -> pa.Array:
-        points, width = piece.project(as_columns(features)), len(piece.ids)
-        parts = [piece.targets.distances(points[:, at]).T for at in slices(len(features), width)]
-        starts = pa.array(np.arange(len(features) + 1) * width, pa.int32())
-        return pa.ListArray.from_arrays(starts, np.concatenate(parts).ravel())
+def _with_all_distances(points: DataFrame, piece: TargetSet) -> DataFrame:
+    """Replace ``features`` by the array ``_all``, a few points at a time to bound the memory."""
 
-    return distances.asNondeterministic()("features")
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = piece.project(as_columns(batch["features"]))
+            kept = batch.drop_columns("features")
+            for at in slices(len(batch), len(piece.ids)):
+                distances = piece.targets.distances(columns[:, at]).T.ravel()
+                starts = np.arange(0, len(distances) + 1, len(piece.ids), np.int32)
+                yield kept[at].append_column("_all", pa.ListArray.from_arrays(starts, distances))
+
+    fields = [field for field in points.schema if field.name != "features"]
+    return points.mapInArrow(measured, StructType(fields).add("_all", ArrayType(DoubleType())))
 
 
 def _nearest_target(piece: TargetSet, points: np.ndarray, labels: np.ndarray) -> tuple:

@@ -19,7 +19,7 @@ DEFAULT_MAX_ITER = 20
 # A fit ends once moving the centres would save no more than this share of the cost.
 FIT_TOLERANCE = 1e-4
 # Centres that are being fitted travel with every task, which limits how many there can be.
-MAX_CENTERS = 50_000
+MAX_CENTERS = 10_000
 
 MODEL_SCHEMA = "cluster_id int, center array<double>, cluster_size bigint, cost double"
 

@@ -5,35 +5,16 @@ A point set has a ``features`` column of ``array<double>``; a clustering also ha
 let through. Equal points always count separately.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asterism.arguments import require_at_least
-from asterism.functions.vectors import is_finite, vector_condition
+from asterism.functions.validity import has_cluster_id, is_sound, is_sound_member
+from asterism.functions.vectors import vector_condition
 
 _CONDITIONS = ("missing", "wrong_dimension", "not_finite", "sound")
 
 
-def is_sound(dimension: int, vector_col: str = "features") -> Column:
-    """True if the vector is exactly ``dimension`` finite numbers."""
-    require_at_least(1, dimension=dimension)
-    vector = F.col(vector_col)
-    return (F.size(vector) == dimension) & is_finite(vector)
-
-
-def has_cluster_id(k: int | None = None) -> Column:
-    """True if there is a ``cluster_id``, which must lie in 0..k-1 if ``k`` is given."""
-    if k is None:
-        return F.col("cluster_id").isNotNull()
-    require_at_least(1, k=k)
-    return F.col("cluster_id").between(0, k - 1)
-
-
-def is_sound_member(dimension: int, k: int | None = None) -> Column:
-    """True for a sound point that has a cluster."""
-    return has_cluster_id(k) & is_sound(dimension)
-
-
 def sound_points(points: DataFrame, dimension: int, vector_col: str = "features") -> DataFrame:
     """The usable rows of a point set."""
     return points.where(is_sound(dimension, vector_col))
@@ -64,7 +45,7 @@ def validate_clustering(points: DataFrame, k: int, dimension: int) -> DataFrame:
     )
     status = (
         F.when(label.isNull(), "unlabelled")
-        .when(~label.between(0, k - 1), "out_of_range")
+        .when(~has_cluster_id(k), "out_of_range")
         .when(F.col("n_sound") == 0, "empty")
         .otherwise("ok")
     )

@@ -12,16 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from asterism.frames import hold, materialize
+from asterism.functions.validity import is_usable_review
 from asterism.operators.ranking import running_totals
 from asterism.operators.skew import heavy_keys, salted_join
 
-STARS = (1, 2, 3, 4, 5)
-
-
-def is_usable_review() -> Column:
-    """True for a review with both ids and a whole rating from 1 to 5."""
-    return F.expr(f"product_id IS NOT NULL AND user_id IS NOT NULL AND rating IN {STARS}")
-
 
 def usable_reviews(reviews: DataFrame) -> DataFrame:
     """The reviews that the other operators expect."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from asterism.arguments import require_at_least
 from asterism.frames import local_frame, materialize
+from asterism.functions.validity import STARS
 from asterism.operators.blocks import cached_blocks
 from asterism.operators.kmeans import (
     DEFAULT_MAX_ITER,
@@ -21,7 +22,7 @@ from asterism.operators.kmeans import (
     with_centers,
 )
 from asterism.operators.products import best_products, product_scores
-from asterism.operators.ratings import STARS, attach_user_stats, user_rating_stats, with_norm_rating
+from asterism.operators.ratings import attach_user_stats, user_rating_stats, with_norm_rating
 from asterism.operators.sampling import DEFAULT_SEED
 from asterism.operators.selection import best_index, model_silhouettes
 
@@ -47,7 +48,7 @@ def segment_users(
     ks = sorted(ks)
     require_at_least(2, k=ks[0])
     users = materialize(star_profiles(reviews))
-    with cached_blocks(users.groupBy("features").count(), "count") as blocks:
+    with cached_blocks(_count_copies(users), "count") as blocks:
         fits = fit_models(blocks, ks, max_iter, seed)
         silhouettes = model_silhouettes(blocks, fits)
     best = best_index(silhouettes)
@@ -74,7 +75,7 @@ def top_products_by_leniency(
         [(segment, [mean]) for segment, mean in enumerate(start_means)],
         "cluster_id int, center array<double>",
     )
-    distinct_means = users.groupBy("avg_rating").count().withColumn("features", as_point)
+    distinct_means = _count_copies(users.withColumn("features", as_point))
     model = lloyd_from_centers(distinct_means, start, iterations, "count")
 
     normalized = with_norm_rating(attach_user_stats(reviews, users))
@@ -88,3 +89,8 @@ def top_products_by_leniency(
         "center[0] AS center",
         "cluster_size AS n_users",
     )
+
+
+def _count_copies(points: DataFrame) -> DataFrame:
+    """The distinct points with their ``count``, stored so that they fill few, large blocks."""
+    return materialize(points.groupBy("features").count())

@@ -135,7 +135,7 @@ def models_frame(
 def fit_and_score(
     points: DataFrame, ks: Sequence[int], max_iter: int = DEFAULT_MAX_ITER, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Fit every k and score it exactly, in shared scans: the fastest sweep when times don't matter."""
+    """Fit every k and score it exactly, in shared scans. This is the fastest way to sweep."""
     require_at_least(2, k=min(ks))
     with cached_blocks(points) as blocks:
         fits = fit_models(blocks, ks, max_iter, seed)

@@ -127,7 +127,9 @@ def sample_distance_sums(
 ) -> DataFrame:
     """:func:`distance_sums` from the points of a sample to that same sample."""
     sample, rates = _stored_sample(clustering, t, seed, id_col)
-    return distance_sums(sample, summarize_sample(sample, rates))
+    # The sample is small, but each of its points turns into a row per cluster.
+    spread = sample.repartition(clustering.sparkSession.sparkContext.defaultParallelism)
+    return distance_sums(spread, summarize_sample(sample, rates))
 
 
 def full_silhouette(clustering: DataFrame) -> DataFrame:

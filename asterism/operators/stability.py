@@ -28,7 +28,7 @@ DOUBLINGS_PER_SCAN = 5
 def silhouette_seed_spread(
     clustering: DataFrame, t: int, seeds: Sequence[int], id_col: str = "point_id"
 ) -> DataFrame:
-    """Per ``seed``: ``n_sampled`` and ``silhouette``, with the mean and deviation over all seeds."""
+    """Per ``seed``: ``n_sampled`` and ``silhouette``, with their overall mean and deviation."""
     require_at_least(1, seeds=len(seeds))
     variants = F.lit(sorted(set(seeds)))
     rates = hold(sampling_rates(clustering, t))

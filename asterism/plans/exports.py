@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from asterism.frames import cached, local_frame
-from asterism.operators.points import is_sound_member, sound_clustering
+from asterism.frames import local_frame, materialize
+from asterism.functions.validity import is_sound_member
+from asterism.operators.points import sound_clustering
 from asterism.operators.products import max_normalized_ratings
 from asterism.sources.stored import write_result
 from asterism.sources.text import format_clustered_lines
@@ -29,8 +30,8 @@ def export_product_scores(
     reviews: DataFrame, output: str, file_formats: Sequence[str]
 ) -> dict[str, DataFrame]:
     """Publish every product's score in ``<output>/<format>``; returns each copy as read back."""
-    with cached(max_normalized_ratings(reviews)) as scores:
-        return {name: write_result(scores, f"{output}/{name}", name) for name in file_formats}
+    scores = materialize(max_normalized_ratings(reviews))
+    return {name: write_result(scores, f"{output}/{name}", name) for name in file_formats}
 
 
 def export_clustering(points: DataFrame, dimension: int, output: str) -> ClusteringExport:

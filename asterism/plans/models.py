@@ -18,6 +18,10 @@ from asterism.operators.kmeans import (
 from asterism.operators.sampling import DEFAULT_SEED
 from asterism.sources.stored import read_result, write_result
 
+_RUNS_SCHEMA = (
+    "run_no int, n_points bigint, centers array<array<double>>, cost double, is_best boolean"
+)
+
 
 def train_model(
     points: DataFrame,
@@ -59,8 +63,7 @@ def train_with_restarts(
         (run_no, blocks.n_points, fit.centers.tolist(), fit.cost, fit is best)
         for run_no, fit in enumerate(fits, start=1)
     ]
-    schema = "run_no int, n_points bigint, centers array<array<double>>, cost double, is_best boolean"
-    return local_frame(spark, rows, schema)
+    return local_frame(spark, rows, _RUNS_SCHEMA)
 
 
 def load_model(spark: SparkSession, model_folder: str) -> DataFrame:

@@ -39,7 +39,8 @@ def silhouette_report(
 
     def score(points: DataFrame, denominator: str) -> tuple[int, float | None, int]:
         with Stopwatch() as scoring:
-            n_points, mean = mean_silhouette(point_silhouettes(points, summary, denominator)).first()
+            scores = point_silhouettes(points, summary, denominator)
+            n_points, mean = mean_silhouette(scores).first()
         return n_points, mean, summarizing.milliseconds + scoring.milliseconds
 
     n_points, *of_all = score(clustering, "expected")

@@ -97,10 +97,10 @@ def fixed_size_cluster_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FIXED_SIZE_CLUSTER_SAMPLE_SQL = f"""
 WITH {sql.PICKUPS}
-SELECT point_id, cluster_id, features,
-       (row_number() OVER (PARTITION BY cluster_id ORDER BY {sql.draw()}, point_id))::INT AS draw_no,
+SELECT point_id, cluster_id, features, (row_number() OVER by_draw)::INT AS draw_no,
        cluster_size / least(cluster_size, 100) AS weight
-FROM points QUALIFY draw_no <= 100"""
+FROM points WINDOW by_draw AS (PARTITION BY cluster_id ORDER BY {sql.draw()}, point_id)
+QUALIFY draw_no <= 100"""
 
 
 def cluster_distance_sums(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asterism.functions import parsing
+from asterism.functions.validity import is_sound, is_sound_member, is_usable_review
 from asterism.operators import audit
-from asterism.operators.points import is_sound, is_sound_member
-from asterism.operators.ratings import is_usable_review
 from asterism.plans import exports, loading
 from asterism.queries import definitions as sql
 from asterism.queries import inputs

@@ -50,7 +50,8 @@ def feature_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_centers(spark: SparkSession, data_dir: str, *ks: int) -> DataFrame:
     """The stored sets of centres for the unlabelled points: those named, or else all."""
-    centers = sound_points(read_table(spark, data_dir, "start_centers"), FEATURE_DIMENSION, "center")
+    table = read_table(spark, data_dir, "start_centers")
+    centers = sound_points(table, FEATURE_DIMENSION, "center")
     return centers.where(F.col("k").isin(*ks)) if ks else centers
 
 

@@ -42,7 +42,9 @@ def lloyd_convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return kmeans.convergence_trace(inputs.feature_points(spark, data_dir), start, max_iter=20)
 
 
-_ALL_LABELS = " UNION ALL ".join(f"SELECT {i + 1} AS round_no, * FROM labels_{i}" for i in range(20))
+_ALL_LABELS = " UNION ALL ".join(
+    f"SELECT {i + 1} AS round_no, * FROM labels_{i}" for i in range(20)
+)
 LLOYD_CONVERGENCE_TRACE_SQL = f"""
 WITH {sql.FEATURE_POINTS}, {sql.start_centers("k = 7")}, {sql.lloyd(19)},
 history AS (

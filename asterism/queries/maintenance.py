@@ -59,7 +59,8 @@ WITH earlier AS (
         WHERE {sql.USABLE_REVIEW} AND batch_no < (SELECT max(batch_no) FROM reviews)),
     {sql.NORMALIZED} SELECT product_id, max_norm_rating AS old_score FROM scores),
 latest AS (
-    WITH {sql.COUNTED}, {sql.NORMALIZED} SELECT product_id, max_norm_rating AS new_score FROM scores)
+    WITH {sql.COUNTED}, {sql.NORMALIZED}
+    SELECT product_id, max_norm_rating AS new_score FROM scores)
 SELECT product_id, old_score, new_score,
        if(old_score IS NULL, 'new', if(new_score > old_score, 'up', 'down')) AS change
 FROM latest LEFT JOIN earlier USING (product_id)

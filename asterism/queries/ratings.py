@@ -179,7 +179,8 @@ def top_products_by_leniency(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_PRODUCTS_BY_LENIENCY_SQL = f"""{_WITH_NORMALIZED},
 points AS MATERIALIZED (
     SELECT user_id AS point_id, [avg(rating)] AS features FROM counted GROUP BY user_id),
-centers_0 AS (SELECT 3 AS k, i::INT AS cluster_id, [2 * i + 1::DOUBLE] AS center FROM range(3) r(i)),
+centers_0 AS (
+    SELECT 3 AS k, i::INT AS cluster_id, [2 * i + 1::DOUBLE] AS center FROM range(3) r(i)),
 {sql.lloyd(10)},
 segments AS (
     SELECT cluster_id AS segment_id, center[1] AS center, count(*) AS n_users

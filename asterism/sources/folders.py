@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -23,13 +24,22 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """False for a file, a glob, or a path that does not exist."""
+    file_system, path = _locate(spark, location)
+    return file_system.isDirectory(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if it is not a folder."""
     file_system, path = _locate(spark, folder)
     if not file_system.isDirectory(path):
         return []
+    # The paths are joined in the JVM, because fetching each would be a call of its own.
     statuses = file_system.listStatus(path)
-    names = (statuses[index].getPath().getName() for index in range(len(statuses)))
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    names = (line.rpartition("/")[2] for line in joined.split("\n") if line)
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
@@ -54,6 +64,10 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not move {source} to {destination}")
 
 
-def _locate(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -21,7 +21,7 @@ from asterism.sources import folders
 from asterism.sources.formats import FILE_FORMATS, read_files, write_files
 
 # A table up to this size is rewritten by every merge.
-SMALL_TABLE_BYTES = 64 << 20
+SMALL_TABLE_BYTES = 1 << 20
 # A larger one is rewritten once the changes kept beside it reach this share of its size.
 MAX_PENDING_SHARE = 0.5
 
@@ -65,13 +65,16 @@ class StoredTable:
         current = self.paths()
         return [commit.path for commit in self._commits() if current and commit.path < current[0]]
 
-    def read(self) -> DataFrame:
-        """The table as of now. Before the first write it is empty, which takes a ``schema``."""
+    def read(self, combined: bool = True) -> DataFrame:
+        """The table as of now. Before the first write it is empty, which takes a ``schema``.
+
+        A caller that aggregates anyway can save a shuffle by accepting several rows per key.
+        """
         paths = self.paths()
         if not paths:
             return local_frame(self.spark, [], self.schema)
         rows = self._read(paths)
-        return self.combine(rows) if self.combine and len(paths) > 1 else rows
+        return self.combine(rows) if combined and self.combine and len(paths) > 1 else rows
 
     def read_label(self, label: int) -> DataFrame:
         """What the write with this label stored."""

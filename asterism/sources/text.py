@@ -22,9 +22,9 @@ from asterism.functions.parsing import (
     parse_numbers,
     split_fields,
 )
+from asterism.functions.validity import STARS, has_cluster_id
 from asterism.functions.vectors import is_finite
-from asterism.operators.points import has_cluster_id
-from asterism.operators.ratings import STARS
+from asterism.sources.folders import is_folder
 from asterism.sources.stored import StoredTable
 
 REVIEW_COLUMNS = ("product_id", "user_id", "rating", "ts")
@@ -40,8 +40,8 @@ def read_lines(spark: SparkSession, path: str, num_partitions: int | None = None
     give ``num_partitions`` if there are few of them.
     """
     require_partition_count(num_partitions)
-    paths = StoredTable(spark, path).paths() or [path]
-    lines = _named_lines(spark.read.text(paths, recursiveFileLookup=True))
+    published = StoredTable(spark, path).paths() if is_folder(spark, path) else []
+    lines = _named_lines(spark.read.text(published or path, recursiveFileLookup=True))
     return lines.repartition(num_partitions) if num_partitions else lines
 
 

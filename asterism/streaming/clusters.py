@@ -26,7 +26,7 @@ from asterism.operators.sampling import (
 from asterism.operators.silhouette import point_silhouettes
 from asterism.sources import text
 from asterism.sources.stored import StoredTable, keep_greatest
-from asterism.streaming.sink import start_stream
+from asterism.streaming.sink import start_aggregation, start_stream
 
 
 class ClusterMoments:
@@ -42,7 +42,8 @@ class ClusterMoments:
 
     def start(self, clustering: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of labelled points."""
-        return start_stream(axis_moments(clustering), self.apply, self.output, interval, "complete")
+        axes = axis_moments(clustering)
+        return start_aggregation(axes, self.apply, self.output, interval, "complete")
 
     def apply(self, axes: DataFrame, batch_id: int) -> bool:
         """Store the state after one micro-batch, unless it is stored already."""
@@ -143,7 +144,7 @@ class SilhouetteDrift:
                 F.count_if(F.col("silhouette") < 0).alias("n_negative"),
             )
         )
-        return start_stream(drift, self.drift.merge, self.output, interval, "update")
+        return start_aggregation(drift, self.drift.merge, self.output, interval, "update")
 
 
 class StreamingKMeans:
@@ -164,7 +165,8 @@ class StreamingKMeans:
 
     def start(self, points: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of points with a ``batch_no``."""
-        return start_stream(points.select("batch_no", "features"), self.apply, self.output, interval)
+        needed = points.select("batch_no", "features")
+        return start_stream(needed, self.apply, self.output, interval)
 
     def apply(self, points: DataFrame, _batch_id: int) -> None:
         """Apply those deliveries of a micro-batch that the stored model has not seen."""

@@ -21,7 +21,7 @@ from asterism.operators.ratings import (
 from asterism.operators.skew import salted_join
 from asterism.sources import text
 from asterism.sources.stored import StoredTable, keep_greatest
-from asterism.streaming.sink import start_stream
+from asterism.streaming.sink import start_aggregation, start_stream
 
 _REVIEW_SCHEMA = "product_id string, user_id string, rating double, ts bigint"
 _USER_STATS_SCHEMA = "user_id string, rating_sum double, rating_count bigint, avg_rating double"
@@ -77,7 +77,7 @@ class TopProducts:
         """Store one micro-batch."""
         singles = reviews.selectExpr("*", "rating AS rating_sum", "1L AS rating_count")
         self.pairs.merge(singles, batch_id)
-        scores = leading_scores(self.pairs.read(), self.n, _summed_totals())
+        scores = leading_scores(self.pairs.read(combined=False), self.n, _summed_totals())
         self.top.replace(best_products(scores, self.n), batch_id)
 
 
@@ -103,12 +103,12 @@ class NormalizedReviews:
         The statistics move last, so a repeated micro-batch is normalized by the same history.
         """
         self.normalized.append(self._normalize(reviews), batch_id)
-        self.user_stats.merge(_as_user_stats(reviews), batch_id)
+        self.user_stats.merge(_as_user_stats(self.normalized.read_label(batch_id)), batch_id)
 
     def _normalize(self, reviews: DataFrame) -> DataFrame:
         arrived = reviews.groupBy("user_id", "batch_no").agg(*rating_totals())
-        history = self.user_stats.read().drop("avg_rating")
-        # A user's window holds one row per delivery, after one for the history with no batch_no.
+        history = self.user_stats.read(combined=False).drop("avg_rating")
+        # A user's window holds one row per delivery, after the history, which has no batch_no.
         so_far = Window.partitionBy("user_id").orderBy(F.asc_nulls_first("batch_no"))
         totals = history.unionByName(arrived, allowMissingColumns=True).select(
             "user_id",
@@ -152,7 +152,7 @@ class DailyRatings:
                 F.max("batch_no").alias("last_batch_no"),
             )
         )
-        return start_stream(days, self.days.merge, self.output, interval, "update")
+        return start_aggregation(days, self.days.merge, self.output, interval, "update")
 
 
 def _user_stats_table(spark: SparkSession, output: str) -> StoredTable:

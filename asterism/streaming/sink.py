@@ -5,10 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+# Aggregations keep one state store per this many cores, and at least two.
+CORES_PER_STATE_STORE = 4
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def start_stream(
     stream: DataFrame,
-    apply_batch: Callable[[DataFrame, int], bool | None],
+    apply_batch: Callable[[DataFrame, int], None],
     output: str,
     interval: str | None = None,
     output_mode: str = "append",
@@ -17,20 +22,42 @@ def start_stream(
 
     With an ``interval`` such as ``"5 minutes"`` the query keeps running; without one it works off
     what has arrived and ends. After a failure Spark offers the last micro-batch again under the
-    same id, so a write labelled with that id takes effect exactly once. For a streaming aggregation,
-    ``apply_batch`` must return ``False`` when it has skipped such a repeat.
+    same id, so a write labelled with that id takes effect exactly once.
     """
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if apply_batch(batch, batch_id) is False:
-            # Spark's own state only advances when the micro-batch is computed.
-            batch.write.format("noop").mode("append").save()
-
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(process)
+        .foreachBatch(apply_batch)
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**trigger)
         .start()
     )
+
+
+def start_aggregation(
+    totals: DataFrame,
+    write: Callable[[DataFrame, int], bool],
+    output: str,
+    interval: str | None,
+    output_mode: str,
+) -> StreamingQuery:
+    """:func:`start_stream` for per-day or per-cluster totals that Spark keeps as state.
+
+    ``write`` tells whether it stored the micro-batch or skipped it as a repeat. Every state store
+    writes files in every micro-batch, so these few totals get far fewer of them than the shuffle
+    partitions that the session has for whole tables.
+    """
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if not write(batch, batch_id):
+            # Spark's state only advances when the micro-batch is computed.
+            batch.write.format("noop").mode("append").save()
+
+    spark = totals.sparkSession
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    n_stores = max(2, spark.sparkContext.defaultParallelism // CORES_PER_STATE_STORE)
+    spark.conf.set(_SHUFFLE_PARTITIONS, n_stores)
+    try:
+        return start_stream(totals, apply_batch, output, interval, output_mode)
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

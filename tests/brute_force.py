@@ -26,10 +26,10 @@ def cost(points: np.ndarray, centers: np.ndarray) -> float:
 
 
 def lloyd_step(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    labels = nearest(points, centers)
-    return np.array(
-        [points[labels == at].mean(axis=0) if at in labels else old for at, old in enumerate(centers)]
-    )
+    labels, moved = nearest(points, centers), np.array(centers)
+    for label in set(labels):
+        moved[label] = points[labels == label].mean(axis=0)
+    return moved
 
 
 def next_saving(points: np.ndarray, centers: np.ndarray) -> float:
@@ -46,7 +46,7 @@ def is_sampled(ids: np.ndarray, labels: np.ndarray, t: int, seed: int = 42) -> n
 def silhouettes(
     points: np.ndarray, labels: np.ndarray, sample: tuple | None = None, t: int | None = None
 ) -> np.ndarray:
-    """Each point's score against a ``(points, labels)`` sample, by expected sizes if ``t`` is set."""
+    """The scores against a ``(points, labels)`` sample, by expected sizes if ``t`` is given."""
     sampled_points, sampled_labels = sample or (points, labels)
     clusters, sizes = np.unique(labels, return_counts=True)
     membership = sampled_labels[:, None] == clusters

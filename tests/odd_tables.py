@@ -121,7 +121,8 @@ def _review_lines(random) -> list[tuple]:
         for _ in range(200)
     ]
     odd = [f"P1,U1,{value},7" for value in ODD_NUMBERS] + [f"P2,U2,1,{ts}" for ts in ODD_NUMBERS]
-    odd += ["P1,U1,5", "P1,U1,5,6,7", "P1,U1", ",U1,5", "P1,,5", " , ,5", '"P,1",U1,5', "\u00e9,\u00df,2"]
+    odd += ["P1,U1,5", "P1,U1,5,6,7", "P1,U1", ",U1,5", "P1,,5"]
+    odd += [" , ,5", '"P,1",U1,5', "\u00e9,\u00df,2"]
     return _lines(usual, odd)
 
 

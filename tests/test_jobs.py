@@ -71,7 +71,8 @@ def test_the_chosen_clustering_feeds_the_report(spark, point_files, tmp_path):
     assert [row.silhouette for row in models] == silhouettes
 
     lines = f"{tmp_path}/clustering"
-    points, labels = brute_force.columns(read_clustered_points(spark, lines), "features", "cluster_id")
+    written = read_clustered_points(spark, lines)
+    points, labels = brute_force.columns(written, "features", "cluster_id")
     assert brute_force.nearest(points, [row.center for row in winner]).tolist() == labels.tolist()
     assert np.bincount(labels).tolist() == [row.cluster_size for row in winner]
     report = run_silhouette_report(spark, lines, f"{tmp_path}/check", best_k, t=3000).first()

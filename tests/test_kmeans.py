@@ -80,13 +80,15 @@ def test_counted_copies_act_like_repeated_rows(spark):
     for frame, copies_col in ((points, None), (points.groupBy("features").count(), "count")):
         with cached_blocks(frame, copies_col) as blocks:
             fits = kmeans.fit_models(blocks, [3])
-            outcomes.append((blocks.n_points, fits[0].cost, *selection.model_silhouettes(blocks, fits)))
+            (score,) = selection.model_silhouettes(blocks, fits)
+            outcomes.append((blocks.n_points, fits[0].cost, score))
     assert outcomes[0] == pytest.approx(outcomes[1])
 
 
 def test_fits_are_as_cheap_as_those_of_spark_ml(spark, data_dir):
     points = inputs.pickups(spark, data_dir)
-    theirs = KMeans(k=10, seed=1, tol=0).fit(points.select(array_to_vector("features").alias("features")))
+    vectors = points.withColumn("features", array_to_vector("features"))
+    theirs = KMeans(k=10, seed=1, tol=0).fit(vectors)
     ours = sum(row.cost for row in kmeans.fit_kmeans(points, 10).collect())
     assert ours <= 1.1 * theirs.summary.trainingCost
 

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from asterism.queries import inputs
 from asterism.queries import streams as queries
 from asterism.sources.text import stream_lines
-from asterism.streaming import clusters, reviews
+from asterism.streaming import clusters, reviews, sink
 from tests import brute_force
 from tests.comparison import assert_matches_sql
 from tests.failures import stopping_at
@@ -16,7 +16,7 @@ from tests.failures import stopping_at
 @pytest.fixture
 def restarts(monkeypatch):
     """Start any stream again after it fails; the list holds the failures."""
-    failures, start_stream = [], reviews.start_stream
+    failures, start_stream = [], sink.start_stream
 
     def start_until_done(*arguments):
         query = start_stream(*arguments)
@@ -27,7 +27,7 @@ def restarts(monkeypatch):
             return start_stream(*arguments)
         return query
 
-    for module in (reviews, clusters):
+    for module in (reviews, clusters, sink):
         monkeypatch.setattr(module, "start_stream", start_until_done)
     return failures
 
