@@ -12,8 +12,10 @@ from asterism.operators.sampling import DEFAULT_SEED
 from asterism.plans import experiments, loading, sweeps
 from asterism.plans.silhouette_report import run_silhouette_report
 from asterism.plans.top_products import run_top_products
+from asterism.queries.catalog import all_queries
 from asterism.session import create_session
-from asterism.sources.stored import StoredTable
+from asterism.sources.formats import FILE_FORMATS
+from asterism.sources.stored import StoredTable, write_result
 from asterism.sources.text import stream_lines
 from asterism.streaming.reviews import ReviewIngest
 
@@ -74,6 +76,18 @@ def build_parser() -> argparse.ArgumentParser:
     add("load-points", loading.load_point_files, "load point files", *load_options)
     add("watch-reviews", _watch_reviews, "ingest review files as they arrive", "--interval")
 
+    query = commands.add_parser(
+        "query",
+        help="run a ready-made analysis of Parquet tables",
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+        epilog="\n".join(f"{name}\n    {run.__doc__}" for name, run in all_queries().items()),
+    )
+    query.set_defaults(job=_run_query)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")
+    query.add_argument("data_dir", help="folder of input tables")
+    query.add_argument("output", help="folder to publish in")
+    query.add_argument("--format", dest="file_format", choices=FILE_FORMATS, default="parquet")
+
     locate = commands.add_parser("locate", help="list the current files of a published result")
     locate.set_defaults(job=_locate)
     locate.add_argument("folder")
@@ -99,6 +113,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(MAX_ROWS_SHOWN, truncate=60)
 
 
+def _run_query(
+    spark: SparkSession, name: str, data_dir: str, output: str, file_format: str
+) -> DataFrame:
+    return write_result(all_queries()[name](spark, data_dir), output, file_format)
+
+
 def _watch_reviews(spark: SparkSession, path: str, output: str, interval: str | None) -> None:
     ReviewIngest(spark, output).start(stream_lines(spark, path), interval).awaitTermination()
 

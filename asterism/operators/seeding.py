@@ -2,6 +2,7 @@
 
 A few scans draw a pool of candidates, a small multiple of k, favouring points far from those drawn
 so far. Each candidate is weighted by the points nearest to it, and k-means++ picks from that pool.
+Trying several picks on the pool costs nothing beside a scan, and avoids most poor local optima.
 """
 
 import math
@@ -13,11 +14,16 @@ import numpy as np
 from asterism.arguments import require_at_least
 from asterism.functions.geometry import Targets
 from asterism.operators.blocks import Block, PointBlocks
-from asterism.operators.lloyd import Tally, tally
+from asterism.operators.lloyd import Tally, tally, tally_block
 
 # Each step draws about OVERSAMPLING * k candidates, and never aims at fewer than MIN_DRAWS.
 OVERSAMPLING = 2
 MIN_DRAWS = 32
+# Picks are repeated until this many centres have been tried, but at most MAX_ATTEMPTS times.
+CENTERS_TRIED = 100
+MAX_ATTEMPTS = 8
+# Lloyd iterations that each pick gets on the pool.
+POOL_ITERATIONS = 4
 
 
 def seed_centers(
@@ -29,10 +35,7 @@ def seed_centers(
     if not blocks.n_points:
         return [np.empty((0, 0)) for _ in ks]
     pool = _candidate_pool(blocks, max(ks), seed, steps)
-    return [
-        _pick(pool.means, pool.sizes, k, np.random.default_rng([seed, index]))
-        for index, k in enumerate(ks)
-    ]
+    return [_best_pick(pool, k, np.random.default_rng([seed, at])) for at, k in enumerate(ks)]
 
 
 def _candidate_pool(blocks: PointBlocks, k: int, seed: int, steps: int) -> Tally:
@@ -67,6 +70,22 @@ def _draw(
     return blocks.draw(probability, seed, step)
 
 
+def _best_pick(pool: Tally, k: int, random: np.random.Generator) -> np.ndarray:
+    """The cheapest of several picks, each settled on the pool as if that were all the points."""
+    weighted = Block(0, pool.means.T, pool.sizes)
+
+    def attempt() -> Tally:
+        centers = _pick(pool.means, pool.sizes, k, random)
+        for _ in range(POOL_ITERATIONS):
+            slots = Targets(centers).nearest(weighted.points)
+            fit = Tally.of(centers, tally_block(weighted, centers, slots))
+            centers = fit.means
+        return fit
+
+    attempts = (attempt() for _ in range(min(math.ceil(CENTERS_TRIED / k), MAX_ATTEMPTS)))
+    return min(attempts, key=lambda fit: fit.cost).means
+
+
 def _pick(
     candidates: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:

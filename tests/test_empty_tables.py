@@ -1,18 +1,10 @@
 """No query fails on tables without rows, and none leaves anything cached."""
 
-import inspect
-
 import pytest
 
-from tests.test_queries_against_sql import MODULES
+from asterism.queries.catalog import all_queries
 
-QUERIES = {
-    name: function
-    for module in MODULES
-    if not module.__name__.endswith("inputs")
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-}
+QUERIES = all_queries()
 # Reports that have a row per setting, whatever the data.
 ROW_COUNTS = {
     "approx_silhouette": 2,

@@ -1,22 +1,16 @@
 """Every query that has SQL gives the rows that DuckDB computes from the plain definition."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
-from asterism import queries
+from asterism.queries.catalog import all_queries
 from tests.comparison import assert_matches_sql
 
-MODULES = [
-    importlib.import_module(f"{queries.__name__}.{module.name}")
-    for module in pkgutil.iter_modules(queries.__path__)
-]
 QUERIES = {
-    name: (getattr(module, name), sql)
-    for module in MODULES
-    for constant, sql in vars(module).items()
-    if constant.endswith("_SQL") and (name := constant.removesuffix("_SQL").lower())
+    name: (query, sql)
+    for name, query in all_queries().items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 ON_SUPPLIED_TABLES = [
     "top_products_job",
