@@ -3,12 +3,13 @@
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from asterism.sources.folders import work_folder
 
@@ -18,13 +19,24 @@ PROBE_ROWS = 4096
 MAX_BROADCAST_BYTES = 32 << 20
 
 
+class Sized(NamedTuple):
+    """A stored table, and the bytes that its rows take in memory."""
+
+    frame: DataFrame
+    n_bytes: int
+
+    @property
+    def can_broadcast(self) -> bool:
+        """Whether every executor may be sent a copy."""
+        return self.n_bytes <= MAX_BROADCAST_BYTES
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
     """A few rows as a local relation, which Spark reads without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(_as_table(rows, struct), struct)
 
 
 @contextmanager
@@ -45,46 +57,67 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_sized(frame: DataFrame) -> Sized:
+    """:func:`materialize`, measuring the rows as they are written."""
+    size, row_bytes = Observation(), " + ".join(map(_bytes_sql, frame.schema))
+    stored = materialize(frame.observe(size, F.expr(f"nvl(sum({row_bytes}), 0) AS n_bytes")))
+    return Sized(stored, size.get["n_bytes"])
+
+
 def hold(summary: DataFrame) -> DataFrame:
-    """Compute a table of equally wide rows once, for repeated use.
+    """Compute a table that is usually small once, for repeated use.
 
     The result ``isLocal()``, and may be broadcast, only if it passed the size check. Otherwise it
     is a table in the shared folder.
     """
     if summary.isLocal():
         return summary
-    content, _ = _collect_or_store(summary)
-    if isinstance(content, DataFrame):
-        return content
+    content = _collect_or_store(summary)
+    if isinstance(content, Sized):
+        return content.frame
     return summary.sparkSession.createDataFrame(content, summary.schema)
 
 
 def broadcast_pieces(summary: DataFrame, key: str) -> Iterator[pa.Table]:
-    """Yield a table of equally wide rows in pieces small enough to send to every executor.
+    """Yield a table in pieces small enough to send to every executor.
 
     There is one piece unless the table fails the size check. Rows with one ``key`` stay together.
     """
-    content, n_pieces = _collect_or_store(summary)
+    content = _collect_or_store(summary)
     if isinstance(content, pa.Table):
         yield content
         return
+    n_pieces = math.ceil(content.n_bytes / MAX_BROADCAST_BYTES)
     for piece in range(n_pieces):
-        yield content.where(F.pmod(F.xxhash64(key), n_pieces) == piece).toArrow()
+        yield content.frame.where(F.pmod(F.xxhash64(key), n_pieces) == piece).toArrow()
 
 
 def collect_at_most(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
     """All rows of a table of job parameters, such as centres; refuses more than ``max_rows``."""
-    table = frame.limit(max_rows + 1).toArrow()
-    if table.num_rows > max_rows:
+    rows = frame.head(max_rows + 1)
+    if len(rows) > max_rows:
         raise ValueError(f"more than {max_rows} {what}")
-    return table
+    return _as_table(rows, frame.schema)
+
+
+def _as_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def _collect_or_store(summary: DataFrame) -> pa.Table | Sized:
+    """The collected rows if they fit one broadcast, else a stored copy."""
+    head = summary.head(PROBE_ROWS + 1)
+    if len(head) <= PROBE_ROWS:
+        return _as_table(head, summary.schema)
+    stored = materialize_sized(summary)
+    return stored.frame.toArrow() if stored.can_broadcast else stored
 
 
-def _collect_or_store(summary: DataFrame) -> tuple[pa.Table | DataFrame, int]:
-    """The collected rows if they fit one broadcast, else a stored copy; and how many they fill."""
-    head = summary.limit(PROBE_ROWS + 1).toArrow()
-    if head.num_rows <= PROBE_ROWS:
-        return head, 1
-    stored = materialize(summary)
-    n_pieces = math.ceil(stored.count() * head.nbytes / head.num_rows / MAX_BROADCAST_BYTES)
-    return (stored.toArrow() if n_pieces == 1 else stored), n_pieces
+def _bytes_sql(field: StructField) -> str:
+    """SQL for the room that a number, a string or an array of numbers takes in a row."""
+    if isinstance(field.dataType, StringType):
+        return f"12L + nvl(octet_length(`{field.name}`), 0)"
+    if isinstance(field.dataType, ArrayType):
+        return f"24L + 8L * nvl(array_size(`{field.name}`), 0)"
+    return "8L"

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from asterism import frames
 from asterism.arguments import require_at_least
 from asterism.operators.ratings import rating_totals
-from asterism.operators.skew import SALT, heavy_keys, repeat_per_salt, salt_rows
+from asterism.operators.skew import SALT, heavy_keys, repeat_per_salt, salt_rows, shuffle_partitions
+
+MIN_PARTITION_BYTES = 1 << 20
 
 
 def fit_product_effects(reviews: DataFrame, iterations: int) -> DataFrame:
@@ -27,29 +29,28 @@ def fit_product_effects(reviews: DataFrame, iterations: int) -> DataFrame:
     enough to broadcast. An iteration then shuffles only levels, effects and their partial sums.
     """
     require_at_least(1, iterations=iterations)
-    pairs = frames.materialize(reviews.groupBy("user_id", "product_id").agg(*rating_totals()))
-    overall_mean = pairs.selectExpr("sum(rating_sum) / sum(rating_count)").first()[0]
+    pairs = frames.materialize_sized(reviews.groupBy("user_id", "product_id").agg(*rating_totals()))
+    overall_mean = pairs.frame.selectExpr("sum(rating_sum) / sum(rating_count)").first()[0]
 
     with ExitStack() as caches:
         by_user = caches.enter_context(_partition(pairs, "user_id"))
 
-        def refit(with_effects: DataFrame) -> DataFrame:
+        def refit(with_effects: DataFrame) -> frames.Sized:
             levels = _mean_residual(with_effects, "user_id")
-            return frames.materialize(_mean_residual(by_user.attach(levels), "product_id"))
+            return frames.materialize_sized(_mean_residual(by_user.attach(levels), "product_id"))
 
         def attach_by_broadcast(effects: DataFrame) -> DataFrame:
             return by_user.pairs.join(F.broadcast(effects), "product_id")
 
         effects = refit(by_user.pairs.withColumn("bias", F.lit(0.0)))
-        n_bytes = effects.selectExpr("nvl(sum(octet_length(product_id) + 16), 0)").first()[0]
         attach = attach_by_broadcast
-        if n_bytes > frames.MAX_BROADCAST_BYTES:
+        if not effects.can_broadcast:
             attach = caches.enter_context(_partition(pairs, "product_id")).attach
         for _ in range(iterations - 1):
-            effects = refit(attach(effects))
+            effects = refit(attach(effects.frame))
 
     adjusted_rating = F.col("bias") + F.lit(overall_mean)
-    return effects.select("product_id", "n_reviews", adjusted_rating.alias("adjusted_rating"))
+    return effects.frame.select("product_id", "n_reviews", adjusted_rating.alias("adjusted_rating"))
 
 
 class _Partitioned(NamedTuple):
@@ -66,12 +67,15 @@ class _Partitioned(NamedTuple):
 
 
 @contextmanager
-def _partition(pairs: DataFrame, key: str) -> Iterator[_Partitioned]:
-    keys = [key]
+def _partition(stored: frames.Sized, key: str) -> Iterator[_Partitioned]:
+    pairs, keys = stored.frame, [key]
+    # Spark does not merge the small partitions of a cached table, as it does for other shuffles.
+    n_partitions = min(shuffle_partitions(pairs), 1 + stored.n_bytes // MIN_PARTITION_BYTES)
     heavy = frames.hold(heavy_keys(pairs.groupBy(key).count(), keys, "count"))
     if not heavy.isEmpty():
         pairs, keys = salt_rows(pairs, heavy, keys, ["user_id", "product_id"]), [key, SALT]
-    with frames.cached(pairs.repartition(*keys).sortWithinPartitions(*keys)) as laid_out:
+    laid_out = pairs.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
+    with frames.cached(laid_out):
         # Spark makes use of a cached table's partitioning only once the table is filled.
         laid_out.count()
         yield _Partitioned(laid_out, key)

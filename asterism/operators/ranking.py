@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from asterism.arguments import require_at_least
 from asterism.frames import materialize
-from asterism.operators.skew import salted_join
+from asterism.operators.skew import lookup_join
 
 # Running totals are taken over blocks of 2^BLOCK_BITS positions, which bounds every window.
 BLOCK_BITS = 17
@@ -90,8 +90,8 @@ def running_totals(
 def with_ranks(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
     """Add, for each named integer value, 1 plus the number of rows in which it is higher.
 
-    Ranks are running totals over the distinct values, joined back with salts because any number of
-    rows may tie. ``rows`` is read twice, so pass a stored table.
+    Ranks are running totals over the distinct values, so any number of rows may tie.
+    ``rows`` is read twice, so pass a stored table.
     """
     keys = ["_ranking", "_place"]
     places = rows.select(F.posexplode(F.array(*(-value for value in values.values()))).alias(*keys))
@@ -100,12 +100,10 @@ def with_ranks(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
 
     ranked = rows
     for ranking, (rank_col, value) in enumerate(values.items()):
-        is_this = f"_ranking = {ranking}"
-        ranks = totals.where(is_this).selectExpr(
+        ranks = totals.where(f"_ranking = {ranking}").selectExpr(
             "_place", "n_tied", f"running_n_tied - n_tied + 1 AS {rank_col}"
         )
         placed = ranked.withColumn("_place", -value)
-        ranked = salted_join(
-            placed, ranks, ["_place"], "n_tied", rows.columns, counts.where(is_this)
-        ).drop("_place", "n_tied")
+        joined = lookup_join(placed, ranks, ["_place"], "n_tied", spread_by=rows.columns)
+        ranked = joined.drop("_place", "n_tied")
     return ranked

@@ -4,8 +4,8 @@ A review has ``product_id``, ``user_id`` and ``rating``. Its normalized rating i
 its user's mean rating. Repeated reviews all count, and ids are compared exactly.
 
 User statistics grow with the data and one shared account may hold a third of all reviews, so the
-statistics are neither broadcast nor computed by a window over the user: they are aggregated
-first and joined back with salts.
+statistics are not computed by a window over the user. They are aggregated first and measured,
+then broadcast if small and otherwise joined back with salts.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from asterism.frames import hold, materialize
 from asterism.functions.validity import is_usable_review
 from asterism.operators.ranking import running_totals
-from asterism.operators.skew import heavy_keys, salted_join
+from asterism.operators.skew import heavy_keys, lookup_join
 
 
 def usable_reviews(reviews: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def user_rating_stats(reviews: DataFrame) -> DataFrame:
 
 def attach_user_stats(reviews: DataFrame, stats: DataFrame) -> DataFrame:
     """Add the user's statistics to each review, leaving out users who have none."""
-    return salted_join(reviews, stats, ["user_id"], "rating_count", spread_by=["product_id"])
+    return lookup_join(reviews, stats, ["user_id"], "rating_count", spread_by=["product_id"])
 
 
 def normalize_ratings(reviews: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def normalize_against_history(reviews: DataFrame, is_new: Column) -> DataFrame:
         F.count_if(is_new).alias("n_new"),
     )
     stats = with_avg_rating(totals.where("rating_count > 0 AND n_new > 0")).drop("rating_sum")
-    joined = salted_join(reviews.where(is_new), stats, ["user_id"], "n_new", ["product_id"])
+    joined = lookup_join(reviews.where(is_new), stats, ["user_id"], "n_new", ["product_id"])
     return with_norm_rating(joined.drop("n_new"))
 
 
@@ -110,4 +110,4 @@ def _with_totals_so_far(reviews: DataFrame) -> DataFrame:
     totals = running_totals(instants, ["user_id"], "ts", ["stars", "n"]).selectExpr(
         *keys, "n", "running_stars AS rating_sum", "running_n AS rating_count"
     )
-    return salted_join(reviews, totals, keys, "n", ["product_id"], counts=instants).drop("n")
+    return lookup_join(reviews, totals, keys, "n", ["product_id"]).drop("n")

@@ -13,7 +13,7 @@ from asterism.arguments import require_at_least
 from asterism.frames import hold, materialize
 from asterism.functions.draws import draw, draw_limit
 from asterism.operators.ranking import top_rows_per_group
-from asterism.operators.skew import salted_join
+from asterism.operators.skew import lookup_join
 
 DEFAULT_SEED = 42
 
@@ -42,7 +42,7 @@ def attach_cluster_stats(clustering: DataFrame, stats: DataFrame) -> DataFrame:
     """
     stats = hold(stats)
     if not stats.isLocal():
-        return salted_join(clustering, stats, ["cluster_id"], "cluster_size")
+        return lookup_join(clustering, stats, ["cluster_id"], "cluster_size")
     added = [name for name in stats.columns if name != "cluster_id"]
     return clustering.join(F.broadcast(stats), "cluster_id").select(*clustering.columns, *added)
 

@@ -68,18 +68,17 @@ def top_products_by_leniency(
     reviews: DataFrame, start_means: Sequence[float], iterations: int, n: int
 ) -> DataFrame:
     """Cluster users by mean rating, from given centres, and list each segment's best products."""
-    users = materialize(user_rating_stats(reviews).drop("rating_sum"))
-    as_point = F.array("avg_rating")
+    stats = materialize(user_rating_stats(reviews).drop("rating_sum"))
+    users = stats.withColumn("features", F.array("avg_rating"))
     start = local_frame(
         reviews.sparkSession,
         [(segment, [mean]) for segment, mean in enumerate(start_means)],
         "cluster_id int, center array<double>",
     )
-    distinct_means = _count_copies(users.withColumn("features", as_point))
-    model = lloyd_from_centers(distinct_means, start, iterations, "count")
+    model = lloyd_from_centers(_count_copies(users), start, iterations, "count")
 
-    normalized = with_norm_rating(attach_user_stats(reviews, users))
-    segmented = assign_clusters(normalized.withColumn("features", as_point), model)
+    members = assign_clusters(users, model).drop("features", "sq_distance")
+    segmented = with_norm_rating(attach_user_stats(reviews, members))
     best = best_products(product_scores(segmented, ["cluster_id"]), n, ["cluster_id"])
     return best.join(F.broadcast(model), "cluster_id", "left").selectExpr(
         "cluster_id AS segment_id",

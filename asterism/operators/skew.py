@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from asterism.frames import materialize_sized
+
 SALT = "_salt"
 # A key with more rows than this is heavy, and is cut into shares of about ROWS_PER_SALT rows.
 HEAVY_ROWS = 50_000
@@ -17,15 +19,15 @@ MAX_SALTS = 1 << 16
 # Bounds the broadcast list of heavy keys. A key left off it holds under 1/10,000 of the rows; it
 # is joined unsplit, with the same result.
 MAX_HEAVY_KEYS = 10_000
+# The most of a lookup table that one task is asked to keep in a hash table.
+MAX_HASHED_BYTES = 32 << 20
 
 
 def heavy_keys(lookup: DataFrame, keys: Sequence[str], count_col: str) -> DataFrame:
     """The keys that are too large for one task, with their ``n_salts``; safe to broadcast."""
-    # Sorting by every column makes the cut repeatable. It also keeps this branch's aggregation
-    # equal to that of the whole lookup, so Spark runs it once for both.
     return (
         lookup.where(f"`{count_col}` > {HEAVY_ROWS}")
-        .orderBy(F.desc(count_col), *lookup.columns)
+        .orderBy(F.desc(count_col), *keys)
         .limit(MAX_HEAVY_KEYS)
         .selectExpr(*keys, f"{_salt_count(count_col)} AS n_salts")
     )
@@ -52,28 +54,37 @@ def repeat_per_salt(lookup: DataFrame, count_col: str) -> DataFrame:
     return lookup.selectExpr("*", f"explode(sequence(0, {_salt_count(count_col)} - 1)) AS {SALT}")
 
 
-def salted_join(
+def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     count_col: str,
     spread_by: Sequence[str] = (),
-    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Inner-join ``rows`` to a lookup table with one row per key. Neither side has to be small.
 
+    The lookup is stored and measured at once. A small one is broadcast. Any other is joined with
+    salts: by hashing if its partitions fit in memory, and by sorting if not.
+
     The lookup's ``count_col`` tells about how many of ``rows`` have the key. It steers only the
-    balance of the join, never its result. If the lookup is costly to compute, ``counts`` names a
-    cheaper table with the same keys and the same ``count_col`` in which to find the heavy keys.
+    balance of the join, never its result.
     """
-    for key in keys:
-        lookup = lookup.where(f"`{key}` IS NOT NULL")
-    heavy = heavy_keys(lookup if counts is None else counts, keys, count_col)
-    salted = salt_rows(rows, heavy, keys, spread_by)
-    joined = salted.join(repeat_per_salt(lookup, count_col), [*keys, SALT])
+    stored = materialize_sized(lookup)
+    if stored.can_broadcast:
+        joined = rows.join(F.broadcast(stored.frame), list(keys))
+    else:
+        can_hash = stored.n_bytes / shuffle_partitions(rows) <= MAX_HASHED_BYTES
+        strategy = "shuffle_hash" if can_hash else "merge"
+        salted = salt_rows(rows, heavy_keys(stored.frame, keys, count_col), keys, spread_by)
+        joined = salted.join(repeat_per_salt(stored.frame, count_col).hint(strategy), [*keys, SALT])
     return joined.select(*rows.columns, *(name for name in lookup.columns if name not in keys))
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of partitions that the frame's session shuffles into."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _salt_count(count_col: str) -> str:
     shares = f"least(ceil(`{count_col}` / {ROWS_PER_SALT}), {MAX_SALTS})"
     return f"if(`{count_col}` > {HEAVY_ROWS}, int({shares}), 1)"

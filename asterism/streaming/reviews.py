@@ -18,7 +18,7 @@ from asterism.operators.ratings import (
     with_avg_rating,
     with_norm_rating,
 )
-from asterism.operators.skew import salted_join
+from asterism.operators.skew import lookup_join
 from asterism.sources import text
 from asterism.sources.stored import StoredTable, keep_greatest
 from asterism.streaming.sink import start_aggregation, start_stream
@@ -118,7 +118,7 @@ class NormalizedReviews:
             F.sum("rating_count").over(so_far).alias("rating_count"),
         )
         keys = ["user_id", "batch_no"]
-        joined = salted_join(reviews, with_avg_rating(totals), keys, "n_arrived", ["product_id"])
+        joined = lookup_join(reviews, with_avg_rating(totals), keys, "n_arrived", ["product_id"])
         return with_norm_rating(joined).select(*reviews.columns, "rating_count", "norm_rating")
 
 

@@ -1,8 +1,13 @@
 """The physical plans keep the properties that let the jobs scale."""
 
+import re
+
 import pytest
 
+from asterism import frames
+from asterism.operators import skew
 from asterism.queries import clusters, files, kmeans, ratings, silhouettes
+from tests.comparison import assert_matches_sql
 
 
 def plan_of(frame):
@@ -43,11 +48,20 @@ def test_ratings_parsing_and_narrow_clusterings_stay_in_compiled_code(spark, dat
     assert "Python" not in plan and "lambdafunction" not in plan
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_user_statistics_are_aggregated_once_and_never_windowed(spark, data_dir):
-    plan = plan_of(ratings.normalized_ratings(spark, data_dir))
-    assert plan.count("FileScan") == 2
-    assert "ReusedExchange" in plan and "Window" not in plan
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "hashed_bytes", "join"),
+    [(10**6, 0, "BroadcastHashJoin"), (0, 10**6, "ShuffledHashJoin"), (0, 0, "SortMergeJoin")],
+)
+def test_the_measured_size_of_the_user_statistics_decides_the_join(
+    spark, data_dir, monkeypatch, broadcast_bytes, hashed_bytes, join
+):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(skew, "MAX_HASHED_BYTES", hashed_bytes)
+    normalized = ratings.normalized_ratings(spark, data_dir)
+    plan = plan_of(normalized)
+    assert re.search(r"\w+Join", plan).group() == join
+    assert "Window" not in plan
+    assert_matches_sql(normalized, ratings.NORMALIZED_RATINGS_SQL, data_dir)
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, data_dir):
