@@ -41,10 +41,13 @@ _SWEEP = ("--k-start", "--n-values", "--max-iter", "--budget", "--partitions", "
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser whose results are a ``job`` and that job's keyword arguments."""
+    """A parser whose results are ``conf``, a ``job`` and that job's keyword arguments."""
     parser = argparse.ArgumentParser(
         prog="asterism", description="Rating analytics and clustering evaluation on Apache Spark."
     )
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
     def add(name: str, job: Callable, summary: str, *options: str) -> None:
@@ -100,11 +103,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
     job = arguments.pop("job")
+    pairs = (setting.partition("=") for setting in arguments.pop("conf"))
+    settings = {key: value for key, _, value in pairs}
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("asterism").setLevel(logging.INFO)
     try:
-        result = job(create_session(), **arguments)
-    except ValueError as error:
+        result = job(create_session(settings=settings), **arguments)
+    except (FileNotFoundError, ValueError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
     if isinstance(result, loading.Load):
         counts = [(result.n_loaded, result.n_rejected)]

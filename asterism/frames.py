@@ -65,7 +65,7 @@ def materialize_sized(frame: DataFrame) -> Sized:
 
 
 def hold(summary: DataFrame) -> DataFrame:
-    """Compute a table that is usually small once, for repeated use.
+    """Compute a usually small table of numbers, strings and arrays once, for repeated use.
 
     The result ``isLocal()``, and may be broadcast, only if it passed the size check. Otherwise it
     is a table in the shared folder.

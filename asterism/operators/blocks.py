@@ -25,7 +25,7 @@ MIN_ROWS_PER_TASK = 25_000
 # If all tasks together return more numbers than this, a shuffle adds them up before collection.
 MAX_COLLECTED_PARTIALS = 1 << 20
 
-_SCHEMA = "block_id bigint, n_rows int, n_points bigint, coordinates binary, copies binary"
+_SCHEMA = "block_id bigint, n_rows bigint, n_points bigint, coordinates binary, copies binary"
 
 
 class Block(NamedTuple):
@@ -59,7 +59,7 @@ class PointBlocks:
         size = math.prod(shape)
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum(map(summand, _unpack(batches)), np.zeros(shape))
+            total = sum(map(summand, _read_blocks(batches)), np.zeros(shape))
             yield pa.record_batch({"cell": np.arange(size), "value": total.ravel()})
 
         partials = self.frame.mapInArrow(partial_sums, "cell bigint, value double")
@@ -72,7 +72,7 @@ class PointBlocks:
         """One scan: collect each point with its probability. Their sum must be small."""
 
         def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _unpack(batches):
+            for block in _read_blocks(batches):
                 kept = block.random(*seed).random(len(block.copies)) < probability(block)
                 if kept.any():
                     yield pa.record_batch({"point": block.points[:, kept].T.tolist()})
@@ -81,8 +81,8 @@ class PointBlocks:
 
 
 def blocks_for_one_scan(points: DataFrame) -> PointBlocks:
-    """Blocks that are packed on the fly, and neither cached nor counted."""
-    frame = points.select("features").mapInArrow(_pack, _SCHEMA)
+    """Blocks that are formed on the fly, and neither cached nor counted."""
+    frame = points.select("features")
     return PointBlocks(frame, None, frame.rdd.getNumPartitions())
 
 
@@ -114,28 +114,38 @@ def cached_blocks(
                 yield PointBlocks(spread, n_points, wanted)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """The blocks of one task, from plain rows or from packed ones."""
     first_id = TaskContext.get().partitionId() << 32
-    for index, batch in enumerate(batches):
-        if not batch.num_rows:
-            continue
-        features, *counted = batch.columns
-        copies = counted[0].cast(pa.int64()).to_numpy() if counted else None
+    for block_id, batch in enumerate(filter(len, batches), start=first_id):
+        if "features" in batch.column_names:
+            features, *counted = batch.columns
+            copies = counted[0].cast(pa.int64()).to_numpy() if counted else None
+            yield _block(block_id, as_columns(features), copies)
+        else:
+            yield from map(_unpack, *batch.columns)
+
+
+def _block(block_id: int, points: np.ndarray, copies: np.ndarray | None) -> Block:
+    return Block(block_id, points, np.ones(points.shape[1], np.int64) if copies is None else copies)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block_id, points, copies in _read_blocks(batches):
+        counts = None if (copies == 1).all() else copies.tobytes()
         yield pa.record_batch(
             {
-                "block_id": [first_id + index],
-                "n_rows": pa.array([batch.num_rows], pa.int32()),
-                "n_points": [copies.sum() if counted else batch.num_rows],
-                "coordinates": [as_columns(features).tobytes()],
-                "copies": [copies.tobytes() if counted else b""],
+                "block_id": [block_id],
+                "n_rows": [len(copies)],
+                "n_points": [copies.sum()],
+                "coordinates": [points.tobytes()],
+                "copies": pa.array([counts], pa.binary()),
             }
         )
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    for batch in batches:
-        for block_id, n_rows, _, coordinates, copies in zip(*batch.columns, strict=True):
-            points = np.frombuffer(coordinates.as_buffer()).reshape(-1, n_rows.as_py())
-            counts = np.frombuffer(copies.as_buffer(), np.int64)
-            counts = counts if counts.size else np.ones(n_rows.as_py(), np.int64)
-            yield Block(block_id.as_py(), points, counts)
+def _unpack(*row: pa.Scalar) -> Block:
+    block_id, n_rows, _, coordinates, copies = row
+    points = np.frombuffer(coordinates.as_buffer()).reshape(-1, n_rows.as_py())
+    counts = np.frombuffer(copies.as_buffer(), np.int64) if copies.is_valid else None
+    return _block(block_id.as_py(), points, counts)

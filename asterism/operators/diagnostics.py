@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from asterism.arguments import require_at_least
 from asterism.frames import hold
+from asterism.functions.vectors import squared_distance
 from asterism.operators.deliveries import delivery_numbers
 from asterism.operators.distances import distance_table
 from asterism.operators.moments import (
@@ -18,8 +19,14 @@ from asterism.operators.moments import (
     summarize_sample,
     summarize_whole,
 )
-from asterism.operators.sampling import DEFAULT_SEED, sample_at_rates, with_probability
-from asterism.operators.silhouette import exact_silhouettes, with_silhouette
+from asterism.operators.ranking import top_rows_per_group
+from asterism.operators.sampling import (
+    DEFAULT_SEED,
+    attach_cluster_stats,
+    sample_at_rates,
+    with_probability,
+)
+from asterism.operators.silhouette import exact_silhouettes, silhouette_totals, with_silhouette
 from asterism.operators.variants import variant_silhouettes
 
 
@@ -60,6 +67,56 @@ def misplaced_points(clustering: DataFrame) -> DataFrame:
     )
 
 
+def cluster_neighbours(clustering: DataFrame) -> DataFrame:
+    """Split each cluster's exact silhouettes by the ``neighbour_id`` that gives its points' ``b``.
+
+    A pair with many points and a low ``mean_silhouette`` is a candidate for merging.
+    """
+    return (
+        exact_silhouettes(clustering)
+        .groupBy("cluster_id", F.col("nearest_id").alias("neighbour_id"))
+        .agg(*silhouette_totals())
+    )
+
+
+def cluster_representatives(
+    clustering: DataFrame, n: int, dimension: int | None = None, id_col: str = "point_id"
+) -> DataFrame:
+    """The ``n`` points of each cluster nearest to its centroid, with their ``position`` from 1.
+
+    These have the least ``a`` in their cluster, so the first is its medoid under squared distance.
+    """
+    distance = squared_distance("features", "centroid", dimension).alias("sq_distance")
+    with_centroid = attach_cluster_stats(clustering, cluster_moments(clustering))
+    measured = with_centroid.select(*clustering.columns, distance)
+    # Single precision lets equally distant points tie despite rounding, and go by id.
+    return top_rows_per_group(measured, ["cluster_id"], [F.expr("float(sq_distance)"), id_col], n)
+
+
+def centroid_drift(clustering: DataFrame) -> DataFrame:
+    """How far each delivery's points of a cluster lie from that cluster's overall centroid.
+
+    ``sq_shift`` is the squared distance between the two centroids. ``drift_ratio`` divides it by
+    what chance would give for so many points, the cluster's variance over ``n_points``: it stays
+    near 1 in a steady cluster, and is null in one without scatter. Takes one scan.
+    """
+    axes = hold(axis_moments(clustering, ["batch_no"]))
+    overall = pool_axis_moments(axes).selectExpr(
+        "cluster_id", "axis", "mean AS overall_mean", "scatter / n AS variance"
+    )
+    return (
+        axes.join(overall, ["cluster_id", "axis"])
+        .groupBy("cluster_id", "batch_no")
+        .agg(
+            F.expr("max(n) AS n_points"),
+            F.expr("sum(pow(mean - overall_mean, 2)) AS sq_shift"),
+            F.expr("sum(variance) AS variance"),
+        )
+        .withColumn("drift_ratio", F.expr("try_divide(sq_shift * n_points, variance)"))
+        .drop("variance")
+    )
+
+
 def cluster_distance_matrix(clustering: DataFrame) -> DataFrame:
     """``mean_sq_distance`` between the points of every two clusters, in both directions.
 

@@ -17,7 +17,7 @@ costs the same for any sample size. A point that lacks ``a`` or ``b`` has a null
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from asterism.arguments import require_one_of
@@ -98,6 +98,15 @@ def mean_silhouette(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def silhouette_totals() -> list[Column]:
+    """The aggregates ``n_points``, ``mean_silhouette`` and ``n_negative`` of scored points."""
+    return [
+        F.expr("count(*) AS n_points"),
+        F.expr("avg(silhouette) AS mean_silhouette"),
+        F.expr("count_if(silhouette < 0) AS n_negative"),
+    ]
+
+
 def approx_silhouette(
     clustering: DataFrame,
     t: int,

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from asterism.frames import local_frame, materialize
@@ -36,12 +36,14 @@ def export_product_scores(
 
 def export_clustering(points: DataFrame, dimension: int, output: str) -> ClusteringExport:
     """Publish the usable rows as text in ``<output>/lines``, and their counts in ``summary``."""
-    n_rows, n_written = points.select(F.count("*"), F.count_if(is_sound_member(dimension))).first()
-    export = ClusteringExport(f"{output}/lines", n_written, n_rows - n_written)
-    write_result(format_clustered_lines(sound_clustering(points, dimension)), export.folder, "text")
+    seen = Observation()
+    n_usable = F.count_if(is_sound_member(dimension))
+    observed = points.observe(seen, F.count("*").alias("rows"), n_usable.alias("usable"))
+    lines = format_clustered_lines(sound_clustering(observed, dimension))
+    write_result(lines, f"{output}/lines", "text")
 
-    counts = (export.n_written, export.n_left_out)
+    counts = (seen.get["usable"], seen.get["rows"] - seen.get["usable"])
     summary = local_frame(points.sparkSession, [counts], "n_written bigint, n_left_out bigint")
     write_result(summary, f"{output}/summary", "json")
     logger.info("wrote %d points and left out %d rows", *counts)
-    return export
+    return ClusteringExport(f"{output}/lines", *counts)

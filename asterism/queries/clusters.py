@@ -149,6 +149,33 @@ SQUARED_DISTANCE_SQL = f"""
 WITH {sql.PICKUPS}, {sql.CENTERED} SELECT point_id, cluster_id, sq_distance FROM centered"""
 
 
+def cluster_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most typical pickups of each cluster."""
+    pickups = inputs.pickups(spark, data_dir).select("point_id", "cluster_id", "features")
+    return diagnostics.cluster_representatives(pickups, 5, inputs.PICKUP_DIMENSION)
+
+
+CLUSTER_REPRESENTATIVES_SQL = f"""
+WITH {sql.PICKUPS}, {sql.CENTERED}
+SELECT point_id, cluster_id, features, sq_distance, (row_number() OVER nearest)::INT AS position
+FROM centered WINDOW nearest AS (PARTITION BY cluster_id ORDER BY sq_distance::FLOAT, point_id)
+QUALIFY position <= 5"""
+
+
+def centroid_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pickup clusters move from delivery to delivery by more than chance explains."""
+    return diagnostics.centroid_drift(inputs.pickups(spark, data_dir))
+
+
+CENTROID_DRIFT_SQL = f"""
+WITH {sql.PICKUPS}, {sql.CENTERED},
+spread AS (SELECT *, avg(sq_distance) OVER (PARTITION BY cluster_id) AS variance FROM centered)
+SELECT cluster_id, batch_no, count(*) AS n_points,
+       {sql.squared("[avg(features[1]), avg(features[2])]", "centroid")} AS sq_shift,
+       sq_shift * n_points / nullif(variance, 0) AS drift_ratio
+FROM spread GROUP BY cluster_id, batch_no, centroid, variance"""
+
+
 def cluster_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean squared distance between every two clusters, which shows those barely apart."""
     return diagnostics.cluster_distance_matrix(inputs.wide_clustering(spark, data_dir))

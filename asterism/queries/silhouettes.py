@@ -161,6 +161,18 @@ WITH {sql.PICKUPS}, {sql.exact_scores()}
 SELECT point_id, cluster_id, nearest_id AS better_cluster_id, silhouette FROM exact WHERE b < a"""
 
 
+def cluster_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pickup clusters border on each other, and how weak each border is."""
+    return diagnostics.cluster_neighbours(inputs.pickups(spark, data_dir))
+
+
+CLUSTER_NEIGHBOURS_SQL = f"""
+WITH {sql.PICKUPS}, {sql.exact_scores()}
+SELECT cluster_id, nearest_id AS neighbour_id, count(*) AS n_points,
+       avg(silhouette) AS mean_silhouette, count(*) FILTER (silhouette < 0) AS n_negative
+FROM exact GROUP BY ALL"""
+
+
 def silhouette_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of the silhouettes in each high-dimensional cluster."""
     quantiles = {"p10": 0.1, "p50": 0.5, "p90": 0.9}

@@ -10,6 +10,7 @@ The ``parse_*`` functions keep every line and add its typed columns and a ``reas
 for a valid line. They work alike on tables and streams.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +42,12 @@ def read_lines(spark: SparkSession, path: str, num_partitions: int | None = None
     """
     require_partition_count(num_partitions)
     published = StoredTable(spark, path).paths() if is_folder(spark, path) else []
-    lines = _named_lines(spark.read.text(published or path, recursiveFileLookup=True))
+    try:
+        lines = _named_lines(spark.read.text(published or path, recursiveFileLookup=True))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"there is no input at {path}") from error
     return lines.repartition(num_partitions) if num_partitions else lines
 
 

@@ -23,7 +23,7 @@ from asterism.operators.sampling import (
     sample_at_rates,
     with_probability,
 )
-from asterism.operators.silhouette import point_silhouettes
+from asterism.operators.silhouette import point_silhouettes, silhouette_totals
 from asterism.sources import text
 from asterism.sources.stored import StoredTable, keep_greatest
 from asterism.streaming.sink import start_aggregation, start_stream
@@ -135,15 +135,8 @@ class SilhouetteDrift:
 
     def start(self, clustering: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of labelled points with a ``batch_no``."""
-        drift = (
-            point_silhouettes(clustering, self.baseline.read(), "realized")
-            .groupBy("batch_no", "cluster_id")
-            .agg(
-                F.count("*").alias("n_points"),
-                F.avg("silhouette").alias("mean_silhouette"),
-                F.count_if(F.col("silhouette") < 0).alias("n_negative"),
-            )
-        )
+        scored = point_silhouettes(clustering, self.baseline.read())
+        drift = scored.groupBy("batch_no", "cluster_id").agg(*silhouette_totals())
         return start_aggregation(drift, self.drift.merge, self.output, interval, "update")
 
 

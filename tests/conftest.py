@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from asterism import frames
-from asterism.operators import blocks, distances, products, ranking, skew
+from asterism.operators import bias, blocks, distances, products, ranking, skew
 from asterism.session import create_session
 from asterism.sources import stored
 from tests import odd_tables
@@ -58,6 +58,7 @@ def as_if_huge(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", 3)
     monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 8)
     monkeypatch.setattr(products, "MAX_SHORTLIST", 4)
+    monkeypatch.setattr(bias, "MIN_PARTITION_BYTES", 1)
     monkeypatch.setattr(blocks, "MIN_ROWS_PER_TASK", 50)
     monkeypatch.setattr(blocks, "MAX_COLLECTED_PARTIALS", 1)
     monkeypatch.setattr(stored, "SMALL_TABLE_BYTES", 0)

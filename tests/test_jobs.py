@@ -105,6 +105,7 @@ def test_scalability_table_has_a_row_per_setting(spark, odd_dir):
 @pytest.mark.parametrize(
     ("command", "complaint"),
     [
+        ("top-products", "there is no input"),
         ("top-products --top 0", "n must be"),
         ("top-products --partitions 0", "num_partitions must be"),
         ("silhouette-report --k 0 --t 5", "k must be"),

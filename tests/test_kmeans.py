@@ -85,6 +85,14 @@ def test_counted_copies_act_like_repeated_rows(spark):
     assert outcomes[0] == pytest.approx(outcomes[1])
 
 
+def test_a_fit_goes_on_unchanged_when_the_cached_points_are_lost(spark, odd_dir):
+    with cached_blocks(inputs.feature_points(spark, odd_dir), num_partitions=3) as blocks:
+        (before,) = kmeans.fit_models(blocks, [4])
+        spark.catalog.clearCache()
+        (after,) = kmeans.fit_models(blocks, [4])
+    assert after.centers == pytest.approx(before.centers)
+
+
 def test_fits_are_as_cheap_as_those_of_spark_ml(spark, data_dir):
     points = inputs.pickups(spark, data_dir)
     vectors = points.withColumn("features", array_to_vector("features"))
