@@ -22,6 +22,10 @@ from asterism.operators.sampling import (
     sampling_rates,
 )
 
+# Splits off the leading 24 bits of a double (Dekker, 1971). Those add up without rounding, whereas
+# a plain sum of millions of equal coordinates rounds the same way each time and shifts the mean.
+_SPLITTER = 2**29 + 1
+
 
 def axis_moments(clustering: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count, mean and scatter of each cluster along each axis; also works on a stream."""
@@ -29,10 +33,11 @@ def axis_moments(clustering: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     # error, and a silhouette that divides one such trace by another would be arbitrary.
     return (
         clustering.select(*by, "cluster_id", F.posexplode("features").alias("axis", "x"))
+        .selectExpr("*", f"x * {_SPLITTER} - (x * {_SPLITTER} - x) AS high")
         .groupBy(*by, "cluster_id", "axis")
         .agg(
             F.expr("count(*) AS n"),
-            F.expr("if(min(x) = max(x), min(x), sum(x) / count(*)) AS mean"),
+            F.expr("if(min(x) = max(x), min(x), (sum(high) + sum(x - high)) / count(*)) AS mean"),
             F.expr("if(min(x) = max(x), 0D, var_pop(x) * count(*)) AS scatter"),
         )
     )

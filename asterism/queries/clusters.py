@@ -171,7 +171,7 @@ CENTROID_DRIFT_SQL = f"""
 WITH {sql.PICKUPS}, {sql.CENTERED},
 spread AS (SELECT *, avg(sq_distance) OVER (PARTITION BY cluster_id) AS variance FROM centered)
 SELECT cluster_id, batch_no, count(*) AS n_points,
-       {sql.squared("[avg(features[1]), avg(features[2])]", "centroid")} AS sq_shift,
+       {sql.squared("[favg(features[1]), favg(features[2])]", "centroid")} AS sq_shift,
        sq_shift * n_points / nullif(variance, 0) AS drift_ratio
 FROM spread GROUP BY cluster_id, batch_no, centroid, variance"""
 

@@ -113,7 +113,7 @@ points AS MATERIALIZED (SELECT * FROM feature_points WHERE {sound("features", 8)
 CENTERED = f"""
 centroids AS (
     SELECT cluster_id, list(mean ORDER BY axis) AS centroid FROM (
-        SELECT cluster_id, axis, avg(x) AS mean FROM (
+        SELECT cluster_id, axis, favg(x) AS mean FROM (
             SELECT cluster_id, unnest(features) AS x, generate_subscripts(features, 1) AS axis
             FROM points) GROUP BY ALL) GROUP BY ALL),
 centered AS (

@@ -62,6 +62,16 @@ def test_exact_means(spark, clusters, expected):
     assert tuple(found) == pytest.approx(expected, abs=1e-6)
 
 
+def test_millions_of_equal_points_do_not_shift_the_centroid(spark):
+    n = 3_000_000
+    copies = spark.range(0, n, 1, 1).selectExpr(
+        "0 AS cluster_id", "array(if(id = 0, 119.3668D, 118.3668D)) AS features"
+    )
+    found = moments.cluster_moments(copies).first()
+    assert found.centroid[0] == pytest.approx(118.3668 + 1 / n, abs=1e-13)
+    assert found.scatter == pytest.approx(1 - 1 / n, abs=1e-9)
+
+
 def test_the_textbook_rule_is_that_of_spark_ml(spark, odd_dir):
     pickups = inputs.pickups(spark, odd_dir)
     evaluator = ClusteringEvaluator(predictionCol="cluster_id")
