@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from asterism.sources.folders import work_folder
+from asterism.sources.formats import PARQUET_OPTIONS
 
 # A summary of at most this many rows is collected at once. A longer one is measured first.
 PROBE_ROWS = 4096
@@ -53,7 +54,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` into the shared folder, which cuts its lineage and outlives executors."""
     spark = frame.sparkSession
     path = work_folder(spark, "intermediate")
-    frame.write.parquet(path)
+    frame.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

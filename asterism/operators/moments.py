@@ -23,7 +23,7 @@ from asterism.operators.sampling import (
 )
 
 # Splits off the leading 24 bits of a double (Dekker, 1971). Those add up without rounding, whereas
-# a plain sum of millions of equal coordinates rounds the same way each time and shifts the mean.
+# a plain sum of millions of equal coordinates errs the same way each time and shifts the mean.
 _SPLITTER = 2**29 + 1
 
 

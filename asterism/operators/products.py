@@ -42,21 +42,24 @@ def max_normalized_ratings(reviews: DataFrame) -> DataFrame:
     return product_scores(normalize_ratings(reviews))
 
 
-def leading_scores(reviews: DataFrame, n: int, totals: Sequence[Column] = ()) -> DataFrame:
+def user_extremes(reviews: DataFrame) -> DataFrame:
+    """One row per user: ``rating_sum``, ``rating_count`` and ``max_rating``."""
+    return reviews.groupBy("user_id").agg(*rating_totals(), F.max("rating").alias("max_rating"))
+
+
+def leading_scores(reviews: DataFrame, n: int, extremes: DataFrame | None = None) -> DataFrame:
     """The scores of at least the ``n`` best products and of all that tie with them.
 
     No review scores above its user's *peak*, their highest rating minus their mean. So any score
     above the lowest peak on a shortlist of the highest peaks is set by a user on that list, and is
     found without shuffling the reviews. If fewer than ``n`` scores are, all products are scored.
 
-    ``totals`` replaces the aggregates ``rating_sum`` and ``rating_count`` when each row stands for
-    several reviews, of which ``rating`` is the highest.
+    Pass the :func:`user_extremes` of the reviews if they are already stored.
     """
     require_at_least(1, n=n)
-    highest = F.max("rating").alias("highest")
-    users = reviews.groupBy("user_id").agg(highest, *(totals or rating_totals()))
-    peak = billionths(F.expr("highest - avg_rating")).alias("peak")
-    stats = with_avg_rating(users).select("user_id", "rating_count", "avg_rating", peak)
+    users = with_avg_rating(user_extremes(reviews) if extremes is None else extremes)
+    peak = billionths(F.expr("max_rating - avg_rating")).alias("peak")
+    stats = users.select("user_id", "rating_count", "avg_rating", peak)
     ratings = reviews.select("product_id", "user_id", "rating")
 
     length = min(n * SHORTLIST_PER_PRODUCT, MAX_SHORTLIST)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from asterism.sources.folders import list_names, work_folder
+from asterism.sources.formats import PARQUET_OPTIONS
 
 
 def restore_text_files(lines: DataFrame) -> str:
@@ -27,6 +28,7 @@ def split_deliveries(rows: DataFrame, delivery: Column) -> dict[int, str]:
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "deliveries")
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)
+    writer = rows.withColumn("delivery", delivery).write.options(**PARQUET_OPTIONS)
+    writer.partitionBy("delivery").parquet(folder)
     numbers = sorted(int(name.removeprefix("delivery=")) for name in list_names(spark, folder))
     return {number: f"{folder}/delivery={number}" for number in numbers}

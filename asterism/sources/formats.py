@@ -8,6 +8,10 @@ from pyspark.sql.types import StructType
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv", "text")
 
+# A row group is the least that one task can read. At the default of 128 MB, a table of a few
+# million rows would go through a single task in the next stage.
+PARQUET_OPTIONS = {"parquet.block.size": 8 << 20}
+
 # Quotes are doubled, so backslashes mean nothing; padding is kept; and with a fixed line
 # separator the line breaks inside values are not rewritten.
 _CSV_DIALECT = {
@@ -21,7 +25,7 @@ _CSV_DIALECT = {
 
 def write_files(rows: DataFrame, path: str, file_format: str) -> None:
     """Write ``rows`` to a folder that does not exist yet. Local rows make a single file."""
-    options = _CSV_DIALECT if file_format == "csv" else {}
+    options = {"csv": _CSV_DIALECT, "parquet": PARQUET_OPTIONS}.get(file_format, {})
     if rows.isLocal():
         rows = rows.coalesce(1)
     rows.write.format(file_format).options(**options).save(path)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from asterism.arguments import require_at_least
 from asterism.functions.scores import utc_day
-from asterism.operators.products import best_products, leading_scores
+from asterism.operators.products import best_products, leading_scores, user_extremes
 from asterism.operators.ratings import (
     rating_totals,
     usable_reviews,
@@ -50,19 +50,22 @@ class ReviewIngest:
 class TopProducts:
     """Republishes the ``n`` best products after each micro-batch.
 
-    A new review moves its user's mean, so any earlier score can fall or rise. The state is the
-    least from which all scores follow: per user and product, the highest rating and the totals.
+    A new review moves its user's mean, so any earlier score can fall or rise and no rating can be
+    forgotten. Ratings are only appended, though. The users' totals tell whose ratings can reach the
+    top, and those are picked out by a scan, without shuffling the history.
     """
 
     def __init__(self, spark: SparkSession, output: str, n: int) -> None:
         require_at_least(1, n=n)
         self.output, self.n = output, n
-        self.pairs = StoredTable(
+        self.ratings = StoredTable(
+            spark, f"{output}/ratings", "product_id string, user_id string, rating double"
+        )
+        self.users = StoredTable(
             spark,
-            f"{output}/pairs",
-            "user_id string, product_id string, rating double, rating_sum double,"
-            " rating_count bigint",
-            _combine_pairs,
+            f"{output}/users",
+            "user_id string, rating_sum double, rating_count bigint, max_rating double",
+            _combine_extremes,
         )
         self.top = StoredTable(
             spark, f"{output}/top", "position int, product_id string, max_norm_rating double"
@@ -70,14 +73,14 @@ class TopProducts:
 
     def start(self, reviews: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of reviews."""
-        usable = usable_reviews(reviews).select("user_id", "product_id", "rating")
-        return start_stream(usable, self.apply, self.output, interval)
+        ratings = usable_reviews(reviews).select("product_id", "user_id", "rating")
+        return start_stream(ratings, self.apply, self.output, interval)
 
-    def apply(self, reviews: DataFrame, batch_id: int) -> None:
+    def apply(self, ratings: DataFrame, batch_id: int) -> None:
         """Store one micro-batch."""
-        singles = reviews.selectExpr("*", "rating AS rating_sum", "1L AS rating_count")
-        self.pairs.merge(singles, batch_id)
-        scores = leading_scores(self.pairs.read(combined=False), self.n, _summed_totals())
+        self.ratings.append(ratings, batch_id)
+        self.users.merge(user_extremes(self.ratings.read_label(batch_id)), batch_id)
+        scores = leading_scores(self.ratings.read(), self.n, self.users.read())
         self.top.replace(best_products(scores, self.n), batch_id)
 
 
@@ -173,6 +176,6 @@ def _combine_user_stats(stats: DataFrame) -> DataFrame:
     return with_avg_rating(stats.groupBy("user_id").agg(*_summed_totals()))
 
 
-def _combine_pairs(pairs: DataFrame) -> DataFrame:
-    highest = F.max("rating").alias("rating")
-    return pairs.groupBy("user_id", "product_id").agg(highest, *_summed_totals())
+def _combine_extremes(extremes: DataFrame) -> DataFrame:
+    highest = F.max("max_rating").alias("max_rating")
+    return extremes.groupBy("user_id").agg(*_summed_totals(), highest)
