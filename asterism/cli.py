@@ -2,14 +2,17 @@
 
 import argparse
 import logging
+import math
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from asterism.frames import local_frame
 from asterism.operators.kmeans import DEFAULT_MAX_ITER
+from asterism.operators.points import sound_points
 from asterism.operators.sampling import DEFAULT_SEED
-from asterism.plans import experiments, loading, sweeps
+from asterism.plans import experiments, loading, maintenance, sweeps
 from asterism.plans.silhouette_report import run_silhouette_report
 from asterism.plans.top_products import run_top_products
 from asterism.queries.catalog import all_queries
@@ -33,6 +36,9 @@ _OPTIONS = {
     "--partition-counts": {"type": int, "nargs": "+", "required": True},
     "--executor-counts": {"type": int, "nargs": "+", "required": True},
     "--partitions": {"dest": "num_partitions", "type": int, "help": "by default Spark chooses"},
+    "--starts": {"required": True, "help": "Parquet table of k, cluster_id and center"},
+    "--dimension": {"type": int, "required": True, "help": "length of a usable vector"},
+    "--minutes": {"type": float, "default": math.inf, "help": "start no further k after this"},
     "--seed": {"type": int, "default": DEFAULT_SEED},
     "--strict": {"action": "store_true", "help": "fail if any line is malformed"},
     "--interval": {"help": "keep running, looking for files this often, such as '1 minute'"},
@@ -67,6 +73,12 @@ def build_parser() -> argparse.ArgumentParser:
     )
     add("kmeans-sweep", sweeps.run_kmeans_sweep, "fit, score and time a range of k", *_SWEEP)
     add("choose-k", sweeps.run_choose_k, "write the best clustering in a range of k", *_SWEEP)
+    add(
+        "resumable-sweep",
+        _resumable_sweep,
+        "fit Parquet points from stored centres, continuing an earlier run",
+        *("--starts", "--dimension", "--max-iter", "--minutes"),
+    )
     add(
         "scalability",
         experiments.run_scalability_experiment,
@@ -77,6 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("load-reviews", loading.load_review_files, "load review files", *load_options)
     add("load-clustering", loading.load_clustered_files, "load a clustering", "--k", *load_options)
     add("load-points", loading.load_point_files, "load point files", *load_options)
+    add("merge-deliveries", maintenance.run_merge_deliveries, "apply new deliveries of reviews")
     add("watch-reviews", _watch_reviews, "ingest review files as they arrive", "--interval")
 
     query = commands.add_parser(
@@ -124,6 +137,23 @@ def _run_query(
     return write_result(all_queries()[name](spark, data_dir), output, file_format)
 
 
+def _resumable_sweep(
+    spark: SparkSession,
+    path: str,
+    output: str,
+    starts: str,
+    dimension: int,
+    max_iter: int,
+    minutes: float,
+) -> DataFrame:
+    deadline = time.monotonic() + 60 * minutes
+    points = sound_points(spark.read.parquet(path), dimension)
+    centers = sound_points(spark.read.parquet(starts), dimension, "center")
+    return sweeps.run_resumable_sweep(
+        points, centers, output, max_iter, should_stop=lambda _: time.monotonic() >= deadline
+    )
+
+
 def _watch_reviews(spark: SparkSession, path: str, output: str, interval: str | None) -> None:
     ReviewIngest(spark, output).start(stream_lines(spark, path), interval).awaitTermination()
 

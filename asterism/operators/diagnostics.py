@@ -193,11 +193,6 @@ def with_is_best(sweep: DataFrame) -> DataFrame:
     return sweep.withColumn("is_best", place == 1)
 
 
-def best_k(sweep: DataFrame) -> DataFrame:
-    """The best of one row per ``k``."""
-    return sweep.orderBy(F.desc_nulls_last("silhouette"), "k").limit(1)
-
-
 def silhouette_by_delivery(clustering: DataFrame) -> DataFrame:
     """Per ``batch_no``, the exact silhouette of that delivery alone and of all points so far.
 
@@ -206,9 +201,10 @@ def silhouette_by_delivery(clustering: DataFrame) -> DataFrame:
     """
     axes = hold(axis_moments(clustering, ["batch_no"]))
     # Variant 2n is delivery n alone, and variant 2n + 1 everything up to it.
-    totals = f"array({', '.join(f'{2 * number + 1}L' for number in delivery_numbers(axes))})"
-    since = f"slice({totals}, int(array_position({totals}, 2L * batch_no + 1)), size({totals}))"
-    variants = F.expr(f"array_append({since}, 2L * batch_no)")
+    alone = 2 * F.col("batch_no").cast("bigint")
+    up_to = F.lit([2 * number + 1 for number in delivery_numbers(axes)]).cast("array<bigint>")
+    since = F.slice(up_to, F.array_position(up_to, alone + 1).cast("int"), F.size(up_to))
+    variants = F.array_append(since, alone)
     pooled = pool_axis_moments(axes.withColumn("variant", F.explode(variants)), ["variant"])
     summaries = as_whole_summary(assemble_moments(pooled, ["variant"]))
     return (

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from asterism.arguments import require_at_least, require_one_of
 from asterism.frames import local_frame
@@ -84,6 +85,11 @@ def best_index(silhouettes: Sequence[float | None]) -> int:
     return int(np.argmax([-np.inf if value is None else value for value in silhouettes]))
 
 
+def best_k(sweep: DataFrame) -> DataFrame:
+    """The row of a sweep with the highest ``silhouette``, and the smallest ``k`` on a tie."""
+    return sweep.orderBy(F.desc_nulls_last("silhouette"), "k").limit(1)
+
+
 def sweep_blocks(
     blocks: PointBlocks, ks: Sequence[int], max_iter: int, budget: int, seed: int = DEFAULT_SEED
 ) -> list[SweepRow]:

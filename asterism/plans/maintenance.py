@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asterism.operators.products import max_normalized_ratings
+from asterism.operators.ratings import usable_reviews
+from asterism.sources.archive import delivery_folders
 from asterism.sources.stored import StoredTable, keep_greatest
+from asterism.sources.tables import SCHEMAS
 
 logger = logging.getLogger(__name__)
 
@@ -60,6 +63,23 @@ def upsert_latest_reviews(table: StoredTable, deliveries: Mapping[int, DataFrame
     return _merge_new(table, deliveries, as_rows)
 
 
+def run_merge_deliveries(spark: SparkSession, path: str, output: str) -> None:
+    """Apply the new ``batch_no=N`` Parquet folders of ``path``, which must appear complete.
+
+    Maintains ``user_stats`` and ``latest_reviews`` under ``output``.
+    """
+    reader = spark.read.schema(SCHEMAS["reviews"])
+    folders = delivery_folders(spark, path)
+    if not folders:
+        raise FileNotFoundError(f"there are no batch_no=N folders in {path}")
+    for table, merge in (
+        (user_stats_table(spark, f"{output}/user_stats"), merge_user_stats),
+        (latest_reviews_table(spark, f"{output}/latest_reviews"), upsert_latest_reviews),
+    ):
+        new = set(folders) - set(table.labels())
+        merge(table, {number: usable_reviews(reader.parquet(folders[number])) for number in new})
+
+
 def product_scores_table(spark: SparkSession, output: str) -> StoredTable:
     """The scores that :func:`refresh_product_scores` maintains under ``output``."""
     schema = "product_id string, max_norm_rating double, batch_no int"

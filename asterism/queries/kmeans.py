@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asterism.operators import diagnostics, kmeans, selection
+from asterism.operators import kmeans, selection
 from asterism.operators.deliveries import newest_delivery
 from asterism.plans import models, sweeps
 from asterism.queries import definitions as sql
@@ -94,7 +94,7 @@ def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of 2 to 10 clusters suits the unlabelled points best, by exact silhouette."""
     scored = selection.fit_and_score(inputs.feature_points(spark, data_dir), ks=range(2, 11))
-    return diagnostics.best_k(scored).select("k", "silhouette")
+    return selection.best_k(scored).select("k", "silhouette")
 
 
 def kmeans_parallel_seeding(spark: SparkSession, data_dir: str) -> DataFrame:

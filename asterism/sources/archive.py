@@ -1,6 +1,8 @@
 """Turning archived tables back into the files and deliveries they arrived as, for reprocessing."""
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asterism.sources.folders import list_names, work_folder
@@ -30,5 +32,10 @@ def split_deliveries(rows: DataFrame, delivery: Column) -> dict[int, str]:
     folder = work_folder(spark, "deliveries")
     writer = rows.withColumn("delivery", delivery).write.options(**PARQUET_OPTIONS)
     writer.partitionBy("delivery").parquet(folder)
-    numbers = sorted(int(name.removeprefix("delivery=")) for name in list_names(spark, folder))
-    return {number: f"{folder}/delivery={number}" for number in numbers}
+    return delivery_folders(spark, folder, "delivery")
+
+
+def delivery_folders(spark: SparkSession, folder: str, column: str = "batch_no") -> dict[int, str]:
+    """The ``<column>=N`` subfolders of a partitioned table, in ascending order of N."""
+    matches = (re.fullmatch(rf"{column}=(-?\d+)", name) for name in list_names(spark, folder))
+    return dict(sorted((int(match[1]), f"{folder}/{match[0]}") for match in matches if match))

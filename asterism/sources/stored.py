@@ -25,10 +25,13 @@ SMALL_TABLE_BYTES = 1 << 20
 # A larger one is rewritten once the changes kept beside it reach this share of its size.
 MAX_PENDING_SHARE = 0.5
 
+# What a write holds: the whole table, further rows, or changes still to be combined with it.
+_WHOLE, _ADDED, _CHANGES = "whole", "added", "changes"
+
 
 class _Commit(NamedTuple):
     path: str
-    is_whole: bool
+    kind: str
     label: int | None
 
 
@@ -56,9 +59,7 @@ class StoredTable:
 
     def paths(self) -> list[str]:
         """The folders that make up the table: its last whole copy, then the later additions."""
-        commits = self._commits()
-        start = max((index for index, commit in enumerate(commits) if commit.is_whole), default=0)
-        return [commit.path for commit in commits[start:]]
+        return [commit.path for commit in self._current()]
 
     def superseded_paths(self) -> list[str]:
         """Earlier copies, which a retention policy may remove once nothing is reading them."""
@@ -70,11 +71,15 @@ class StoredTable:
 
         A caller that aggregates anyway can save a shuffle by accepting several rows per key.
         """
-        paths = self.paths()
-        if not paths:
+        commits = self._current()
+        if not commits:
             return local_frame(self.spark, [], self.schema)
-        rows = self._read(paths)
-        return self.combine(rows) if combined and self.combine and len(paths) > 1 else rows
+        rows = self._read([commit.path for commit in commits])
+        if not combined or all(commit.kind != _CHANGES for commit in commits):
+            return rows
+        if self.combine is None:
+            raise ValueError(f"{self.folder} has pending changes; read it through its job's table")
+        return self.combine(rows)
 
     def read_label(self, label: int) -> DataFrame:
         """What the write with this label stored."""
@@ -83,11 +88,11 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, label: int | None = None) -> bool:
         """Make ``rows`` the whole table."""
-        return self._write(rows, label, is_whole=True)
+        return self._write(rows, label, _WHOLE)
 
     def append(self, rows: DataFrame, label: int | None = None) -> bool:
         """Add ``rows`` to the table."""
-        return self._write(rows, label, is_whole=False)
+        return self._write(rows, label, _ADDED)
 
     def merge(self, changes: DataFrame, label: int) -> bool:
         """Combine ``changes``, which have the table's columns, into the table.
@@ -102,29 +107,33 @@ class StoredTable:
             return self.replace(self.combine(changes), label)
         whole, *pending = (folders.size_in_bytes(self.spark, path) for path in paths)
         if whole > SMALL_TABLE_BYTES and sum(pending) < MAX_PENDING_SHARE * whole:
-            return self.append(self.combine(changes), label)
+            return self._write(self.combine(changes), label, _CHANGES)
         return self.replace(self.combine(self._read(paths).unionByName(changes)), label)
 
     def _read(self, paths: list[str]) -> DataFrame:
         return read_files(self.spark, paths, self.file_format, self.schema)
 
-    def _write(self, rows: DataFrame, label: int | None, is_whole: bool) -> bool:
+    def _write(self, rows: DataFrame, label: int | None, kind: str) -> bool:
         commits = self._commits()
         if label is not None and any(commit.label == label for commit in commits):
             return False
-        kind = "whole" if is_whole else "added"
         tag = "run" if label is None else label
         name = f"{len(commits) + 1:08d}_{kind}_{tag}_{uuid.uuid4().hex[:8]}"
         write_files(rows, f"{self.folder}/{name}", self.file_format)
         folders.create_marker(self.spark, f"{self.folder}/_commits/{name}")
         return True
 
+    def _current(self) -> list[_Commit]:
+        commits = self._commits()
+        start = max((at for at, commit in enumerate(commits) if commit.kind == _WHOLE), default=0)
+        return commits[start:]
+
     def _commits(self) -> list[_Commit]:
         commits = []
         for name in folders.list_names(self.spark, f"{self.folder}/_commits"):
             _, kind, tag, _ = name.split("_")
             label = None if tag == "run" else int(tag)
-            commits.append(_Commit(f"{self.folder}/{name}", kind == "whole", label))
+            commits.append(_Commit(f"{self.folder}/{name}", kind, label))
         return commits
 
 

@@ -1,14 +1,17 @@
 """Starting a stream whose micro-batches update stored tables."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 # Aggregations keep one state store per this many cores, and at least two.
 CORES_PER_STATE_STORE = 4
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTING_LOCK = threading.Lock()
 
 
 def start_stream(
@@ -54,10 +57,18 @@ def start_aggregation(
             batch.write.format("noop").mode("append").save()
 
     spark = totals.sparkSession
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
     n_stores = max(2, spark.sparkContext.defaultParallelism // CORES_PER_STATE_STORE)
-    spark.conf.set(_SHUFFLE_PARTITIONS, n_stores)
-    try:
+    with _shuffle_partitions(spark, n_stores):
         return start_stream(totals, apply_batch, output, interval, output_mode)
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n: int) -> Iterator[None]:
+    """Change the setting just long enough for a starting query to copy it."""
+    with _SETTING_LOCK:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, n)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 
 from asterism import cli
-from asterism.plans import sweeps
+from asterism.plans import maintenance, sweeps
 from asterism.plans.silhouette_report import run_silhouette_report
 from asterism.plans.top_products import run_top_products
 from asterism.queries import inputs, jobs
+from asterism.queries.clusters import CLUSTER_SIZES_SQL
 from asterism.queries.kmeans import KMEANS_SWEEP_RESUME_SQL
+from asterism.queries.maintenance import MERGE_USER_STATS_SQL, UPSERT_LATEST_REVIEWS_SQL
 from asterism.sources.stored import StoredTable, read_result
 from asterism.sources.tables import read_table
 from asterism.sources.text import read_clustered_points
@@ -133,3 +135,30 @@ def test_the_command_line_runs_a_job_and_locates_its_result(tmp_path, capsys):
     cli.main(["locate", f"{tmp_path}/output/top_products"])
     (file,) = tmp_path.joinpath(capsys.readouterr().out.strip()).glob("*.csv")
     assert file.read_text() == "position,product_id,max_norm_rating\n1,good,2.0\n"
+
+
+def test_a_sweep_that_is_out_of_time_stores_one_k_per_run(spark, odd_dir, tmp_path):
+    command = ["resumable-sweep", f"{odd_dir}/feature_points.parquet", str(tmp_path)]
+    command += ["--starts", f"{odd_dir}/start_centers.parquet", "--dimension=8", "--minutes=0"]
+    for finished in ([2], [2, 4]):
+        cli.main(command)
+        assert StoredTable(spark, str(tmp_path)).labels() == finished
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_delivery_folders_are_merged_as_they_appear(spark, odd_dir, tmp_path):
+    reviews, inbox = read_table(spark, odd_dir, "reviews"), f"{tmp_path}/inbox"
+    for arrived in ("batch_no > 0", "batch_no <= 0"):
+        reviews.where(arrived).write.partitionBy("batch_no").parquet(inbox, mode="append")
+        cli.main(["merge-deliveries", inbox, str(tmp_path)])
+    stats = maintenance.user_stats_table(spark, f"{tmp_path}/user_stats")
+    latest = maintenance.latest_reviews_table(spark, f"{tmp_path}/latest_reviews")
+    assert_matches_sql(stats.read(), MERGE_USER_STATS_SQL, odd_dir)
+    assert_matches_sql(latest.read(), UPSERT_LATEST_REVIEWS_SQL, odd_dir)
+    with pytest.raises(ValueError, match="pending changes"):
+        read_result(spark, stats.folder)
+
+
+def test_a_ready_made_query_is_published(spark, odd_dir, tmp_path):
+    cli.main(["query", "cluster_sizes", odd_dir, str(tmp_path)])
+    assert_matches_sql(read_result(spark, str(tmp_path)), CLUSTER_SIZES_SQL, odd_dir)
