@@ -2,26 +2,27 @@
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from asterism.sources.folders import work_folder
 from asterism.sources.formats import PARQUET_OPTIONS
 
-# A summary of at most this many rows is collected at once. A longer one is measured first.
+# A summary is collected at once if it has at most this many rows, each within an equal share of
+# the broadcast limit. Any other is stored and measured first.
 PROBE_ROWS = 4096
 # The most that is collected, or sent to every executor, in one piece.
 MAX_BROADCAST_BYTES = 32 << 20
 
 
 class Sized(NamedTuple):
-    """A stored table, and the bytes that its rows take in memory."""
+    """A stored or cached table, and the bytes that its rows take in memory."""
 
     frame: DataFrame
     n_bytes: int
@@ -31,6 +32,11 @@ class Sized(NamedTuple):
         """Whether every executor may be sent a copy."""
         return self.n_bytes <= MAX_BROADCAST_BYTES
 
+    @property
+    def joinable(self) -> DataFrame:
+        """The table, marked for broadcast if it is small enough and otherwise left to shuffle."""
+        return F.broadcast(self.frame) if self.can_broadcast else self.frame
+
 
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
@@ -60,11 +66,18 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def materialize_sized(frame: DataFrame) -> Sized:
     """:func:`materialize`, measuring the rows as they are written."""
-    size, row_bytes = Observation(), " + ".join(map(_bytes_sql, frame.schema))
-    stored = materialize(frame.observe(size, F.expr(f"nvl(sum({row_bytes}), 0) AS n_bytes")))
+    size = Observation()
+    stored = materialize(frame.observe(size, _total_bytes(frame)))
     return Sized(stored, size.get["n_bytes"])
 
 
+@contextmanager
+def cached_sized(frame: DataFrame) -> Iterator[Sized]:
+    """:func:`cached` and measured. Unlike a stored table, it leaves nothing behind."""
+    with cached(frame):
+        yield Sized(frame, frame.agg(_total_bytes(frame)).first().n_bytes)
+
+
 def hold(summary: DataFrame) -> DataFrame:
     """Compute a usually small table of numbers, strings and arrays once, for repeated use.
 
@@ -73,22 +86,25 @@ def hold(summary: DataFrame) -> DataFrame:
     """
     if summary.isLocal():
         return summary
-    content = _collect_or_store(summary)
+    content = _collect_or_store(summary, MAX_BROADCAST_BYTES)
     if isinstance(content, Sized):
         return content.frame
     return summary.sparkSession.createDataFrame(content, summary.schema)
 
 
-def broadcast_pieces(summary: DataFrame, key: str) -> Iterator[pa.Table]:
-    """Yield a table in pieces small enough to send to every executor.
+def broadcast_pieces(
+    summary: DataFrame, key: str, max_bytes: int | None = None
+) -> Iterator[pa.Table]:
+    """Yield a table in pieces small enough to send to every executor, or of about ``max_bytes``.
 
     There is one piece unless the table fails the size check. Rows with one ``key`` stay together.
     """
-    content = _collect_or_store(summary)
+    max_bytes = max_bytes or MAX_BROADCAST_BYTES
+    content = _collect_or_store(summary, max_bytes)
     if isinstance(content, pa.Table):
         yield content
         return
-    n_pieces = math.ceil(content.n_bytes / MAX_BROADCAST_BYTES)
+    n_pieces = math.ceil(content.n_bytes / max_bytes)
     for piece in range(n_pieces):
         yield content.frame.where(F.pmod(F.xxhash64(key), n_pieces) == piece).toArrow()
 
@@ -106,19 +122,32 @@ def _as_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
-def _collect_or_store(summary: DataFrame) -> pa.Table | Sized:
-    """The collected rows if they fit one broadcast, else a stored copy."""
-    head = summary.head(PROBE_ROWS + 1)
-    if len(head) <= PROBE_ROWS:
-        return _as_table(head, summary.schema)
-    stored = materialize_sized(summary)
-    return stored.frame.toArrow() if stored.can_broadcast else stored
+def _collect_or_store(summary: DataFrame, max_bytes: int) -> pa.Table | Sized:
+    """The collected rows if they fit in ``max_bytes``, else a stored copy. Computes them once."""
+    is_narrow = F.expr(_row_bytes_sql(summary)) <= max_bytes // PROBE_ROWS
+    with nullcontext() if summary.isLocal() or summary.is_cached else cached(summary):
+        narrow_rows = summary.select(F.when(is_narrow, F.struct("*")))
+        head = [row for (row,) in narrow_rows.head(PROBE_ROWS + 1)]
+        if len(head) <= PROBE_ROWS and None not in head:
+            return _as_table(head, summary.schema)
+        stored = materialize_sized(summary)
+    return stored.frame.toArrow() if stored.n_bytes <= max_bytes else stored
+
+
+def _total_bytes(frame: DataFrame) -> Column:
+    return F.expr(f"nvl(sum({_row_bytes_sql(frame)}), 0) AS n_bytes")
+
+
+def _row_bytes_sql(frame: DataFrame) -> str:
+    return " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
 
 
-def _bytes_sql(field: StructField) -> str:
-    """SQL for the room that a number, a string or an array of numbers takes in a row."""
-    if isinstance(field.dataType, StringType):
-        return f"12L + nvl(octet_length(`{field.name}`), 0)"
-    if isinstance(field.dataType, ArrayType):
-        return f"24L + 8L * nvl(array_size(`{field.name}`), 0)"
+def _bytes_sql(value: str, kind: DataType) -> str:
+    """SQL for the room taken by a number, a string, an array of numbers, or a struct of these."""
+    if isinstance(kind, StringType):
+        return f"12L + nvl(octet_length({value}), 0)"
+    if isinstance(kind, ArrayType):
+        return f"24L + 8L * nvl(array_size({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(_bytes_sql(f"{value}.`{field.name}`", field.dataType) for field in kind)
     return "8L"

@@ -60,8 +60,9 @@ def lookup_join(
     keys: Sequence[str],
     count_col: str,
     spread_by: Sequence[str] = (),
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner-join ``rows`` to a lookup table with one row per key. Neither side has to be small.
+    """Join ``rows``, inner or left, to a table with one row per key. Neither has to be small.
 
     The lookup is stored and measured at once. A small one is broadcast. Any other is joined with
     salts: by hashing if its partitions fit in memory, and by sorting if not.
@@ -71,12 +72,13 @@ def lookup_join(
     """
     stored = materialize_sized(lookup)
     if stored.can_broadcast:
-        joined = rows.join(F.broadcast(stored.frame), list(keys))
+        joined = rows.join(F.broadcast(stored.frame), list(keys), how)
     else:
         can_hash = stored.n_bytes / shuffle_partitions(rows) <= MAX_HASHED_BYTES
         strategy = "shuffle_hash" if can_hash else "merge"
         salted = salt_rows(rows, heavy_keys(stored.frame, keys, count_col), keys, spread_by)
-        joined = salted.join(repeat_per_salt(stored.frame, count_col).hint(strategy), [*keys, SALT])
+        repeated = repeat_per_salt(stored.frame, count_col)
+        joined = salted.join(repeated.hint(strategy), [*keys, SALT], how)
     return joined.select(*rows.columns, *(name for name in lookup.columns if name not in keys))
 
 

@@ -24,6 +24,12 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and full path, so that it means the same on every machine."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     """False for a file, a glob, or a path that does not exist."""
     file_system, path = _locate(spark, location)
