@@ -1,0 +1,55 @@
+"""Binary files that tasks write and read, in any store that PyArrow can reach.
+
+Every task attempt writes under a new name, and a file counts only if the manifest that Spark
+commits lists it. Retried and speculative tasks therefore cannot damage a result.
+"""
+
+import shutil
+import tempfile
+import uuid
+
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs
+
+
+def new_name(stem: str, suffix: str) -> str:
+    """A file name that no other attempt uses."""
+    return f"{stem}-{uuid.uuid4().hex}.{suffix}"
+
+
+def create(location: str) -> pa.NativeFile:
+    """Open a new file for writing, making its folder if need be."""
+    file_system, path = _locate(location)
+    file_system.create_dir(path.rpartition("/")[0])
+    return file_system.open_output_stream(path, compression=None)
+
+
+def open_seekable(location: str) -> pa.NativeFile:
+    """Open a file for reading byte ranges."""
+    file_system, path = _locate(location)
+    return file_system.open_input_file(path)
+
+
+def memory_map(location: str) -> np.ndarray:
+    """A file's bytes, paged in on demand. A remote file is mapped through a private copy."""
+    file_system, path = _locate(location)
+    if isinstance(file_system, fs.LocalFileSystem):
+        return np.memmap(path, mode="r")
+    with open_seekable(location) as remote, tempfile.TemporaryFile() as copy:
+        shutil.copyfileobj(remote, copy)
+        copy.flush()
+        return np.memmap(copy, mode="r")
+
+
+def _locate(location: str) -> tuple[fs.FileSystem, str]:
+    """Split a location as Hadoop writes it, which unlike a URI escapes no characters."""
+    scheme, _, rest = location.partition(":")
+    if location.startswith("/"):
+        return fs.LocalFileSystem(), location
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    authority, _, path = rest.removeprefix("//").partition("/")
+    scheme = "s3" if scheme == "s3a" else scheme
+    file_system, root = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    return file_system, f"{root.rstrip('/')}/{path}"
