@@ -1,19 +1,21 @@
 """Token ids from a ``tokenizers`` file, for many texts at once."""
 
 import json
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from asterism.llm.arrays import offsets_of
-from asterism.llm.word_cache import WordCache, cut_before_spaces
+from asterism.llm.texts import text_bytes
+from asterism.llm.word_cache import WordCache, cut_before_spaces, follows_any
 
 # The characters that the byte-level split pattern may take for white space.
 UNICODE_BLANKS = "".join(filter(str.isspace, map(chr, range(0x3001))))
-# The most words whose encodings are alive at once.
-_WORDS_PER_CALL = 4096
+# New words are encoded as one text of up to this many, since a call costs more than a word.
+_WORDS_PER_CALL = 128
 
 
 class Encoder:
@@ -29,6 +31,7 @@ class Encoder:
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = special_tokens_as_text
         self.blanks = UNICODE_BLANKS if _splits_at_spaces(json.loads(definition)) else None
+        self.token_bytes = _token_lengths(self.tokenizer)
         self.cache = WordCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -38,23 +41,45 @@ class Encoder:
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.offsets]
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
-        ids = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            batch = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encodings = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            ids += [encoding.ids for encoding in encodings]
-        offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
-        return pa.LargeListArray.from_arrays(offsets, np.fromiter(chain(*ids), np.uint32))
+        data, offsets = text_bytes(words)
+        joins = np.zeros(len(offsets), bool)
+        if self.blanks and len(words):
+            starts = offsets[:-1]
+            joins[:-1] = (data[starts] == ord(" ")) & ~follows_any(data, starts, self.blanks)
+            joins[::_WORDS_PER_CALL] = False
+        runs = [self._ids(str(data[start:end], "utf-8")) for start, end in pairwise(offsets[~joins])]
+        ids = np.concatenate([np.empty(0, np.uint32), *runs])
+        if joins.any():
+            cuts = np.searchsorted(offsets_of(self.token_bytes[ids]), offsets)
+        else:
+            cuts = offsets_of(np.fromiter(map(len, runs), np.int64))
+        return pa.LargeListArray.from_arrays(cuts, ids)
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
+
+def _token_lengths(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text that each id of a byte-level tokenizer stands for."""
+    vocabulary = tokenizer.get_vocab()
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    for token_id, token in tokenizer.get_added_tokens_decoder().items():
+        lengths[token_id] = len(token.content.encode())
+    return lengths
 
 
 def _splits_at_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not definition["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
         and not any(
             " " in token["content"] or token["lstrip"] or token["rstrip"]
             for token in definition.get("added_tokens", [])
