@@ -1,6 +1,7 @@
 """Each text operator applied to a folder of tables, as a function of ``(spark, data_dir)``."""
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ URL_RULES = (
     Rule(BLOCK, "net", "/fr/"),
 )
 
+_LOWER_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 13-word windows of the benchmark, and of which items."""
@@ -51,11 +54,56 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = rf"""
+WITH texts AS (
+    SELECT id, is_item, regexp_extract_all({_LOWER_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w
+    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents
+          UNION ALL SELECT item_id, true, text FROM benchmark)),
+windows AS (
+    SELECT id::VARCHAR AS item, w[i : i + 12] AS run
+    FROM texts, generate_series(1, greatest(len(w) - 12, 1)) s(i) WHERE is_item AND len(w) > 0),
+runs AS (
+    SELECT id, i, w[i : i + n - 1] AS run
+    FROM texts, (SELECT DISTINCT len(run) AS n FROM windows), range(1, len(w) - n + 2) s(i)
+    WHERE NOT is_item),
+hits AS (
+    SELECT id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item)) AS items
+    FROM (SELECT id, item, unnest(range(i, i + len(run))) AS word FROM runs NATURAL JOIN windows)
+    GROUP BY id)
+SELECT id AS doc_id, len(w) AS n_words, coalesce(n_hit, 0) AS n_hit,
+       coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
+       coalesce(20 * hits.n_hit >= len(w), false) AS contaminated
+FROM texts LEFT JOIN hits USING (id) WHERE NOT is_item"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group and links, at a Jaccard similarity of 0.8 on five-word shingles."""
     return jaccard_join(read_table(spark, data_dir, "documents"))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_SQL}, '[^\x20\x09-\x0D]+') AS w FROM documents),
+sets AS (
+    SELECT doc_id, list_distinct([
+        array_to_string(w[i : i + 4], ' ')
+        FOR i IN generate_series(1, greatest(len(w) - 4, least(len(w), 1)))]) AS s
+    FROM words),
+shingles AS (SELECT doc_id, len(s) AS n, unnest(s) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other FROM shingles a JOIN shingles b USING (shingle)
+    WHERE a.doc_id <> b.doc_id GROUP BY a.doc_id, b.doc_id, a.n, b.n
+    HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))),
+reach AS (
+    SELECT doc_id, doc_id AS other FROM sets
+    UNION SELECT reach.doc_id, links.other FROM reach JOIN links ON reach.other = links.doc_id)
+SELECT doc_id, len(s) AS n_shingles,
+       (SELECT min(other) FROM reach WHERE reach.doc_id = sets.doc_id) AS component_id,
+       (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
+FROM sets"""
+
+
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens under unigram segmentation with 32,000 scored pieces."""
     vocabulary = UnigramVocabulary.from_sentencepiece(tokenizer_file(PIECE_VOCABULARY))

@@ -49,13 +49,14 @@ def cut_before_spaces(texts: pa.Array, blanks: str | None) -> Words:
     is_cut = np.zeros(len(data) + 1, bool)
     if blanks is not None:
         spaces = np.flatnonzero(data == ord(" "))
-        is_cut[spaces[~_follows_any(data, spaces, blanks)]] = True
+        is_cut[spaces[~follows_any(data, spaces, blanks)]] = True
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     return Words.cut(data, cuts, np.searchsorted(cuts, text_offsets))
 
 
-def _follows_any(data: np.ndarray, positions: np.ndarray, characters: str) -> np.ndarray:
+def follows_any(data: np.ndarray, positions: np.ndarray, characters: str) -> np.ndarray:
+    """Whether one of ``characters`` ends just before each position in UTF-8 bytes."""
     spellings = [character.encode() for character in characters]
     follows, before = np.zeros(len(positions), bool), np.zeros(len(positions), np.uint32)
     for width in range(1, max(map(len, spellings)) + 1):
