@@ -75,7 +75,12 @@ def materialize_sized(frame: DataFrame) -> Sized:
 def cached_sized(frame: DataFrame) -> Iterator[Sized]:
     """:func:`cached` and measured. Unlike a stored table, it leaves nothing behind."""
     with cached(frame):
-        yield Sized(frame, frame.agg(_total_bytes(frame)).first().n_bytes)
+        yield measured(frame)
+
+
+def measured(frame: DataFrame) -> Sized:
+    """A frame that is cheap to read again, with its size."""
+    return Sized(frame, frame.agg(_total_bytes(frame)).first().n_bytes)
 
 
 def hold(summary: DataFrame) -> DataFrame:
@@ -92,6 +97,11 @@ def hold(summary: DataFrame) -> DataFrame:
     return summary.sparkSession.createDataFrame(content, summary.schema)
 
 
+def broadcast_if_held(summary: DataFrame) -> DataFrame:
+    """A result of :func:`hold`, marked for broadcast if it passed the size check."""
+    return F.broadcast(summary) if summary.isLocal() else summary
+
+
 def broadcast_pieces(
     summary: DataFrame, key: str, max_bytes: int | None = None
 ) -> Iterator[pa.Table]:

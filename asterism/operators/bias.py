@@ -58,11 +58,12 @@ class _Partitioned(NamedTuple):
 
     pairs: DataFrame
     key: str
+    heavy: DataFrame
 
     def attach(self, biases: DataFrame) -> DataFrame:
         keys = [self.key]
         if SALT in self.pairs.columns:
-            biases, keys = repeat_per_salt(biases, "n_reviews"), [self.key, SALT]
+            biases, keys = repeat_per_salt(biases, self.heavy, keys), [self.key, SALT]
         return self.pairs.join(biases.select(*keys, "bias").hint("merge"), keys)
 
 
@@ -71,14 +72,14 @@ def _partition(stored: frames.Sized, key: str) -> Iterator[_Partitioned]:
     pairs, keys = stored.frame, [key]
     # Spark does not merge the small partitions of a cached table, as it does for other shuffles.
     n_partitions = min(shuffle_partitions(pairs), 1 + stored.n_bytes // MIN_PARTITION_BYTES)
-    heavy = frames.hold(heavy_keys(pairs.groupBy(key).count(), keys, "count"))
+    heavy = heavy_keys(pairs.groupBy(key).count(), keys, "count")
     if not heavy.isEmpty():
         pairs, keys = salt_rows(pairs, heavy, keys, ["user_id", "product_id"]), [key, SALT]
     laid_out = pairs.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
     with frames.cached(laid_out):
         # Spark makes use of a cached table's partitioning only once the table is filled.
         laid_out.count()
-        yield _Partitioned(laid_out, key)
+        yield _Partitioned(laid_out, key, heavy)
 
 
 def _mean_residual(pairs: DataFrame, key: str) -> DataFrame:

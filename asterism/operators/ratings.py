@@ -11,7 +11,7 @@ then broadcast if small and otherwise joined back with salts.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from asterism.frames import hold, materialize
+from asterism.frames import broadcast_if_held, materialize
 from asterism.functions.validity import is_usable_review
 from asterism.operators.ranking import running_totals
 from asterism.operators.skew import heavy_keys, lookup_join
@@ -76,14 +76,14 @@ def normalize_at_time_of_writing(reviews: DataFrame) -> DataFrame:
     accounts are totalled per timestamp and accumulated in blocks of time instead.
     """
     timed = reviews.where(F.col("ts").isNotNull())
-    heavy = hold(heavy_keys(timed.groupBy("user_id").count(), ["user_id"], "count"))
+    heavy = heavy_keys(timed.groupBy("user_id").count(), ["user_id"], "count")
 
     so_far = Window.partitionBy("user_id").orderBy("ts")
-    totalled = timed.join(F.broadcast(heavy), "user_id", "anti").withColumns(
+    totalled = timed.join(broadcast_if_held(heavy), "user_id", "anti").withColumns(
         {"rating_sum": F.sum("rating").over(so_far), "rating_count": F.count("*").over(so_far)}
     )
     if not heavy.isEmpty():
-        of_heavy_users = timed.join(F.broadcast(heavy), "user_id", "semi")
+        of_heavy_users = timed.join(broadcast_if_held(heavy), "user_id", "semi")
         totalled = totalled.unionByName(_with_totals_so_far(of_heavy_users))
     return with_norm_rating(
         with_avg_rating(totalled).select(*reviews.columns, "rating_count", "avg_rating")

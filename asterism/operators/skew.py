@@ -9,28 +9,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from asterism.frames import materialize_sized
+from asterism.frames import Sized, broadcast_if_held, hold, materialize_sized
 
 SALT = "_salt"
-# A key with more rows than this is heavy, and is cut into shares of about ROWS_PER_SALT rows.
+# A key with more rows than this is heavy, and is cut into shares of about ROWS_PER_SALT rows. In
+# a large table both grow, so that a heavy key is one that fills 1/KEYS_PER_TASK of a task.
 HEAVY_ROWS = 50_000
 ROWS_PER_SALT = 10_000
-MAX_SALTS = 1 << 16
-# Bounds the broadcast list of heavy keys. A key left off it holds under 1/10,000 of the rows; it
-# is joined unsplit, with the same result.
-MAX_HEAVY_KEYS = 10_000
+KEYS_PER_TASK = 4
 # The most of a lookup table that one task is asked to keep in a hash table.
 MAX_HASHED_BYTES = 32 << 20
 
 
 def heavy_keys(lookup: DataFrame, keys: Sequence[str], count_col: str) -> DataFrame:
-    """The keys that are too large for one task, with their ``n_salts``; safe to broadcast."""
-    return (
-        lookup.where(f"`{count_col}` > {HEAVY_ROWS}")
-        .orderBy(F.desc(count_col), *keys)
-        .limit(MAX_HEAVY_KEYS)
-        .selectExpr(*keys, f"{_salt_count(count_col)} AS n_salts")
-    )
+    """Every key that could unbalance a task, with its ``n_salts``, as :func:`hold` returns it.
+
+    There are at most ``KEYS_PER_TASK`` of them per shuffle partition, however large the table is.
+    """
+    large = hold(lookup.where(F.col(count_col) > HEAVY_ROWS).select(*keys, count_col))
+    total = 0 if large.isEmpty() else large.agg(F.sum(count_col)).first()[0]
+    scale = max(1, total / (KEYS_PER_TASK * shuffle_partitions(lookup) * HEAVY_ROWS))
+    n_salts = F.ceil(F.col(count_col) / (scale * ROWS_PER_SALT)).cast("int").alias("n_salts")
+    return hold(large.where(F.col(count_col) > scale * HEAVY_ROWS).select(*keys, n_salts))
 
 
 def salt_rows(
@@ -43,20 +43,24 @@ def salt_rows(
     """
     mixed = f"xxhash64({', '.join(['spark_partition_id()', *spread_by])})"
     return (
-        rows.join(F.broadcast(heavy), list(keys), "left")
+        rows.join(broadcast_if_held(heavy), list(keys), "left")
         .selectExpr("*", f"nvl(int(pmod({mixed}, n_salts)), 0) AS {SALT}")
         .drop("n_salts")
     )
 
 
-def repeat_per_salt(lookup: DataFrame, count_col: str) -> DataFrame:
+def repeat_per_salt(lookup: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Repeat each row of a lookup table for every salt that :func:`salt_rows` may give its key."""
-    return lookup.selectExpr("*", f"explode(sequence(0, {_salt_count(count_col)} - 1)) AS {SALT}")
+    return (
+        lookup.join(broadcast_if_held(heavy), list(keys), "left")
+        .selectExpr("*", f"explode(sequence(0, nvl(n_salts, 1) - 1)) AS {SALT}")
+        .drop("n_salts")
+    )
 
 
 def lookup_join(
     rows: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | Sized,
     keys: Sequence[str],
     count_col: str,
     spread_by: Sequence[str] = (),
@@ -64,29 +68,30 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, inner or left, to a table with one row per key. Neither has to be small.
 
-    The lookup is stored and measured at once. A small one is broadcast. Any other is joined with
-    salts: by hashing if its partitions fit in memory, and by sorting if not.
+    A lookup that is not measured yet is stored and measured at once. A small one is broadcast.
+    Any other is joined with salts, as :func:`with_join_hint` says.
 
     The lookup's ``count_col`` tells about how many of ``rows`` have the key. It steers only the
     balance of the join, never its result.
     """
-    stored = materialize_sized(lookup)
-    if stored.can_broadcast:
-        joined = rows.join(F.broadcast(stored.frame), list(keys), how)
+    sized = lookup if isinstance(lookup, Sized) else materialize_sized(lookup)
+    if sized.can_broadcast:
+        joined = rows.join(with_join_hint(sized), list(keys), how)
     else:
-        can_hash = stored.n_bytes / shuffle_partitions(rows) <= MAX_HASHED_BYTES
-        strategy = "shuffle_hash" if can_hash else "merge"
-        salted = salt_rows(rows, heavy_keys(stored.frame, keys, count_col), keys, spread_by)
-        repeated = repeat_per_salt(stored.frame, count_col)
-        joined = salted.join(repeated.hint(strategy), [*keys, SALT], how)
-    return joined.select(*rows.columns, *(name for name in lookup.columns if name not in keys))
+        heavy = heavy_keys(sized.frame, keys, count_col)
+        repeated = with_join_hint(sized._replace(frame=repeat_per_salt(sized.frame, heavy, keys)))
+        joined = salt_rows(rows, heavy, keys, spread_by).join(repeated, [*keys, SALT], how)
+    return joined.select(*rows.columns, *(name for name in sized.frame.columns if name not in keys))
+
+
+def with_join_hint(table: Sized) -> DataFrame:
+    """Broadcast a small table, hash one whose partitions fit in memory, and sort any other."""
+    if table.can_broadcast:
+        return F.broadcast(table.frame)
+    can_hash = table.n_bytes / shuffle_partitions(table.frame) <= MAX_HASHED_BYTES
+    return table.frame.hint("shuffle_hash" if can_hash else "merge")
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of partitions that the frame's session shuffles into."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _salt_count(count_col: str) -> str:
-    shares = f"least(ceil(`{count_col}` / {ROWS_PER_SALT}), {MAX_SALTS})"
-    return f"if(`{count_col}` > {HEAVY_ROWS}, int({shares}), 1)"

@@ -33,7 +33,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The smallest set of supplied tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _supplied_tables("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_data_dir() -> str:
+    """The supplied tables at ten times that size."""
+    return _supplied_tables("sf0.01")
+
+
+def _supplied_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")
@@ -55,7 +67,6 @@ def as_if_huge(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 150)
     monkeypatch.setattr(skew, "HEAVY_ROWS", 5)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 4)
-    monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", 3)
     monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", 8)
     monkeypatch.setattr(products, "MAX_SHORTLIST", 4)
     monkeypatch.setattr(bias, "MIN_PARTITION_BYTES", 1)

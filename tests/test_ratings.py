@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from asterism.frames import local_frame
-from asterism.operators import products, ranking, ratings, skew
+from asterism.operators import bias, products, ranking, ratings, skew
 from asterism.queries import inputs
 from asterism.queries import ratings as queries
 from asterism.sources.tables import read_table
@@ -98,6 +98,18 @@ def test_a_heavy_key_is_spread_even_if_its_rows_are_copies(spark):
     assert shares.agg(F.max("count")).first()[0] <= skew.HEAVY_ROWS
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_every_heavy_key_is_salted_even_if_their_list_is_too_long_to_broadcast(spark):
+    rows = spark.range(0, 3000, 1, 4).selectExpr("if(id < 2900, id % 29, id) AS key", "id")
+    counts = rows.groupBy("key").count()
+    heavy = skew.heavy_keys(counts, ["key"], "count")
+    assert not heavy.isLocal() and {row.key for row in heavy.collect()} == set(range(29))
+    used = skew.salt_rows(rows, heavy, ["key"], ["id"]).select("key", skew.SALT).distinct()
+    offered = skew.repeat_per_salt(counts, heavy, ["key"]).select("key", skew.SALT)
+    assert_same_rows(offered.collect(), used.collect())
+    assert skew.lookup_join(rows, counts, ["key"], "count", ["id"]).count() == 3000
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_running_totals_span_blocks_and_the_whole_integer_range(spark):
     positions = sorted({sign * 2**bit - 1 for bit in range(63) for sign in (1, -1)} | {-(2**63)})
@@ -113,3 +125,11 @@ def test_top_rows_per_group_for_short_and_long_lists(spark, n):
     top = ranking.top_rows_per_group(rows, ["is_rare"], [F.desc("id")], n)
     expected = [(True, 1, 1), (True, 0, 2), *((False, 5999 - at, at + 1) for at in range(n))]
     assert_same_rows(top.collect(), expected)
+
+
+def test_product_effects_worked_by_hand(spark):
+    rows = [("A", "U", 5.0), ("B", "U", 3.0), ("B", "V", 1.0)]
+    frame = local_frame(spark, rows, "product_id string, user_id string, rating double")
+    # Levels 4 and 1 give effects 1 and -1/2; then levels 15/4 and 3/2 give 5/4 and -5/8.
+    found = bias.fit_product_effects(frame, iterations=2)
+    assert_same_rows(found.collect(), [("A", 1, 3 + 5 / 4), ("B", 2, 3 - 5 / 8)])
