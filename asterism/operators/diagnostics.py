@@ -27,7 +27,7 @@ from asterism.operators.sampling import (
     with_probability,
 )
 from asterism.operators.silhouette import exact_silhouettes, silhouette_totals, with_silhouette
-from asterism.operators.variants import variant_silhouettes
+from asterism.operators.variants import Values, variant_silhouettes
 
 
 def cluster_profile(clustering: DataFrame) -> DataFrame:
@@ -208,7 +208,7 @@ def silhouette_by_delivery(clustering: DataFrame) -> DataFrame:
     pooled = pool_axis_moments(axes.withColumn("variant", F.explode(variants)), ["variant"])
     summaries = as_whole_summary(assemble_moments(pooled, ["variant"]))
     return (
-        variant_silhouettes(clustering, summaries, variants)
+        variant_silhouettes(clustering, summaries, "batch_no", _is_in_period)
         .selectExpr("*", "int(shiftright(variant, 1)) AS batch_no", "variant & 1 = 1 AS so_far")
         .groupBy("batch_no")
         .agg(
@@ -218,3 +218,7 @@ def silhouette_by_delivery(clustering: DataFrame) -> DataFrame:
             F.expr("max(silhouette) FILTER (WHERE so_far) AS silhouette_so_far"),
         )
     )
+
+
+def _is_in_period(variant: int, batch_no: Values) -> Values:
+    return batch_no <= variant >> 1 if variant & 1 else batch_no == variant >> 1

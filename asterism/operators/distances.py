@@ -12,7 +12,8 @@ The size of the table decides how it is applied:
 """
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
+from asterism import frames
 from asterism.frames import broadcast_pieces, materialize
 from asterism.functions.barrier import computed_once
 from asterism.functions.geometry import Targets, as_columns, slices
@@ -71,25 +73,34 @@ def measure(points: DataFrame, targets: DataFrame, own_col: str | None = None) -
     """
     own = f"`{own_col}`" if own_col else "int(NULL)"
 
-    def apply(frame: DataFrame, piece: TargetSet) -> DataFrame:
+    def apply(piece: TargetSet, frame: DataFrame) -> DataFrame:
         if _can_compile(piece):
             return _measure_compiled(frame, piece, own)
         return _measure_in_arrow(frame, piece, own, _nearest_target)
 
-    return _measure_in_pieces(points, targets, apply)
+    return _measure_in_steps(points, (partial(apply, piece) for piece in _pieces(targets)))
 
 
 def measure_unsquared(clustering: DataFrame, members: DataFrame) -> DataFrame:
     """Like :func:`measure` for a clustering, with several target rows per cluster.
 
     The distance to a cluster is the sum of the square roots of the distances to its rows. Roots
-    have no closed form, so the work grows with the number of rows.
+    have no closed form, so the work grows with the number of rows. The sum for a cluster whose
+    rows exceed one broadcast is added up piece by piece.
     """
+    large = oversized(members, "cluster_id")
+    whole = _pieces(members.where(~F.col("cluster_id").isin(large)))
+    steps = chain(
+        (partial(_measure_roots, piece, "cluster_id") for piece in whole),
+        (partial(_measure_large_cluster, members, label) for label in large),
+    )
+    return _measure_in_steps(clustering, steps)
 
-    def apply(frame: DataFrame, piece: TargetSet) -> DataFrame:
-        return _measure_in_arrow(frame, piece, "cluster_id", _nearest_sum_of_roots)
 
-    return _measure_in_pieces(clustering, members, apply)
+def oversized(targets: DataFrame, key: str) -> list[int]:
+    """The values of ``key`` whose target rows alone are too much for one broadcast."""
+    sizes = targets.groupBy(key).agg(F.expr("sum(48 + 8 * nvl(array_size(center), 0)) AS n_bytes"))
+    return [row[key] for row in sizes.where(sizes.n_bytes > frames.MAX_BROADCAST_BYTES).collect()]
 
 
 def distance_table(points: DataFrame, targets: DataFrame) -> DataFrame:
@@ -101,12 +112,36 @@ def distance_table(points: DataFrame, targets: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, others, first)
 
 
-def _measure_in_pieces(
-    points: DataFrame, targets: DataFrame, apply: Callable[[DataFrame, TargetSet], DataFrame]
+def _pieces(targets: DataFrame, key: str = "cluster_id") -> Iterator[TargetSet]:
+    return (TargetSet.of(rows) for rows in broadcast_pieces(targets, key) if len(rows))
+
+
+def _measure_roots(piece: TargetSet, own: str, points: DataFrame) -> DataFrame:
+    return _measure_in_arrow(points, piece, own, _nearest_sum_of_roots)
+
+
+def _measure_large_cluster(members: DataFrame, label: int, points: DataFrame) -> DataFrame:
+    # Equal rows become one, so that they cannot overfill a piece: n roots are the root of n^2.
+    distinct = members.where(F.col("cluster_id") == label).groupBy(*members.columns).count()
+    scaled = {name: F.col(name) * F.pow("count", 2) for name in ("weight", "offset")}
+    summed = points.withColumn("_sum", F.lit(0.0))
+    for piece in _pieces(distinct.withColumns(scaled).drop("count"), "center"):
+        added = _measure_roots(piece, f"int({label})", summed)
+        summed = materialize(added.select(*points.columns, F.expr("_sum + own_distance AS _sum")))
+    is_own = F.col("cluster_id") == label
+    return summed.select(
+        *points.columns,
+        F.when(is_own, F.col("_sum")).alias("own_distance"),
+        F.when(~is_own, F.col("_sum")).alias("nearest_distance"),
+        F.when(~is_own, label).alias("nearest_id"),
+    )
+
+
+def _measure_in_steps(
+    points: DataFrame, steps: Iterator[Callable[[DataFrame], DataFrame]]
 ) -> DataFrame:
-    """Apply each piece of the targets in turn, keeping the best found so far."""
-    pieces = (TargetSet.of(rows) for rows in broadcast_pieces(targets, "cluster_id") if len(rows))
-    first = next(pieces, None)
+    """Measure against each share of the targets in turn, keeping the best found so far."""
+    first = next(steps, None)
     if first is None:
         return points.withColumns({name: F.lit(None).cast(of) for name, of in _MEASURES.items()})
 
@@ -114,14 +149,14 @@ def _measure_in_pieces(
         "nearest_id IS NULL OR _old.nearest_distance < nearest_distance"
         " OR (_old.nearest_distance = nearest_distance AND _old.nearest_id < nearest_id)"
     )
-    measured = apply(points, first)
-    for piece in pieces:
+    measured = first(points)
+    for step in steps:
         # Finishing the previous pass means that an executor holds one piece at a time.
         so_far = measured if measured.isStreaming else materialize(measured)
         so_far = so_far.select(*points.columns, F.struct(*_MEASURES).alias("_old"))
         best = {name: F.expr(f"if({old_is_nearer}, _old.{name}, {name})") for name in _MEASURES}
         best["own_distance"] = F.coalesce("own_distance", "_old.own_distance")
-        measured = apply(so_far, piece).withColumns(best).drop("_old")
+        measured = step(so_far).withColumns(best).drop("_old")
     return measured
 
 

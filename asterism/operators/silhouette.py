@@ -33,8 +33,6 @@ from asterism.operators.sampling import (
 )
 
 DENOMINATORS = ("expected", "realized")
-# Under plain Euclidean distance a cluster's whole sample has to fit into one broadcast.
-MAX_UNSQUARED_SAMPLE = 20_000
 
 _EXPECTED_SIZE = "round(cluster_size * probability)"
 
@@ -176,8 +174,6 @@ def euclidean_silhouette(
     Moments do not apply here: each point is measured against every sampled point, so the cost
     grows with ``t``. Sums are divided by the expected sample size.
     """
-    if t > MAX_UNSQUARED_SAMPLE:
-        raise ValueError(f"t must be at most {MAX_UNSQUARED_SAMPLE}, not {t}")
     sample, rates = _stored_sample(clustering, t, seed, id_col)
     members = rates.join(sample.select("cluster_id", "features"), "cluster_id", "left")
     targets = members.selectExpr(

@@ -33,7 +33,7 @@ def silhouette_seed_spread(
     variants = F.lit(sorted(set(seeds)))
     rates = hold(sampling_rates(clustering, t))
     samples = sample_at_rates(_per_variant(clustering, variants), rates, F.col("variant"), id_col)
-    found = _estimates(clustering, samples, _per_variant(rates, variants), variants)
+    found = _estimates(clustering, samples, _per_variant(rates, variants))
     listed = local_frame(clustering.sparkSession, zip(set(seeds)), "seed int")
     estimates = listed.join(found, F.expr("seed = variant"), "left").selectExpr(
         "seed", "nvl(n_sampled, 0) AS n_sampled", "silhouette"
@@ -88,18 +88,16 @@ def _growing_estimates(
         samples = with_probability(_per_variant(largest, variants), t)
         samples = samples.where(draw(id_col, seed) < draw_limit(F.col("probability")))
         rates = with_probability(_per_variant(sizes, variants), t)
-        yield from sorted(_estimates(clustering, samples, rates, variants).collect())
+        yield from sorted(_estimates(clustering, samples, rates).collect())
 
 
 def _per_variant(rows: DataFrame, variants: Column) -> DataFrame:
     return rows.withColumn("variant", F.explode(variants))
 
 
-def _estimates(
-    clustering: DataFrame, samples: DataFrame, rates: DataFrame, variants: Column
-) -> DataFrame:
+def _estimates(clustering: DataFrame, samples: DataFrame, rates: DataFrame) -> DataFrame:
     """Per ``variant``: ``n_sampled``, and the mean ``silhouette`` of all points."""
     summaries = hold(summarize_sample(samples, rates, ["variant"]))
     sizes = summaries.groupBy("variant").agg(F.sum("n_sampled").alias("n_sampled"))
-    means = variant_silhouettes(clustering, summaries, variants).drop("n_points")
+    means = variant_silhouettes(clustering, summaries).drop("n_points")
     return sizes.join(means, "variant")

@@ -5,80 +5,85 @@ numbered by an integer column. The points are not repeated per variant; each tas
 under every variant that the points take part in, and passes on only totals.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from asterism.frames import collect_at_most, hold, local_frame
+from asterism.frames import broadcast_pieces, hold, local_frame
 from asterism.functions.geometry import as_columns
-from asterism.operators.distances import TargetSet
+from asterism.operators.distances import TargetSet, oversized
 from asterism.operators.silhouette import mean_silhouette, point_silhouettes, silhouette_targets
 
-MAX_VARIANTS = 200_000
+Values = TypeVar("Values")
+TakesPart = Callable[[int, Values], Values]
 
 _TOTALS = {"variant": "bigint", "n_points": "bigint", "n_scored": "bigint", "total": "double"}
 
 
-def variant_silhouettes(clustering: DataFrame, summaries: DataFrame, variants: Column) -> DataFrame:
+def variant_silhouettes(
+    clustering: DataFrame,
+    summaries: DataFrame,
+    by: str = "cluster_id",
+    takes_part: TakesPart | None = None,
+) -> DataFrame:
     """Per ``variant`` of ``summaries``: ``n_points`` and their mean ``silhouette``.
 
-    ``variants`` is the array of variants that a point takes part in. Distances are divided by
-    expected sample sizes. Summaries too large to broadcast together are scored one by one.
+    ``takes_part(variant, values)`` picks a variant's points by comparing their column ``by``,
+    which it gets as a NumPy array or a Spark column. By default all points take part. Distances
+    are divided by expected sample sizes. There is one scan for each group of variants that fits in
+    a broadcast.
     """
     summaries = hold(summaries)
-    if not summaries.isLocal():
-        return _one_by_one(clustering, summaries, variants)
+    targets = silhouette_targets(summaries, "expected", "variant")
+    large = [] if summaries.isLocal() else oversized(targets, "variant")
+    points = clustering.select("features", "cluster_id", F.col(by).alias("by"))
 
-    rows = silhouette_targets(summaries, "expected", "variant").toArrow()
+    rows = []
+    for piece in broadcast_pieces(targets.where(~F.col("variant").isin(large)), "variant"):
+        rows += _score_together(points, piece, takes_part) if len(piece) else []
+    for variant in large:
+        members = points.where(takes_part(variant, F.col("by"))) if takes_part else points
+        scored = point_silhouettes(members, summaries.where(F.col("variant") == variant))
+        rows.append((variant, *mean_silhouette(scored).first()))
+    schema = "variant bigint, n_points bigint, silhouette double"
+    return local_frame(clustering.sparkSession, rows, schema)
+
+
+def _score_together(points: DataFrame, targets: pa.Table, takes_part: TakesPart | None) -> list:
+    targets = targets.sort_by("variant")
+    runs = np.unique(targets["variant"].to_numpy(), return_index=True, return_counts=True)
     target_sets = {
-        variant: TargetSet.of(rows.take(positions))
-        for variant, positions in _positions_by_value(rows["variant"].to_numpy())
+        int(variant): TargetSet.of(targets.slice(start, length))
+        for variant, start, length in zip(*runs, strict=True)
     }
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if found := list(_batch_totals(batch, target_sets)):
+            if found := list(_batch_totals(batch, target_sets, takes_part)):
                 yield pa.record_batch(list(zip(*found, strict=True)), list(_TOTALS))
 
     return (
-        clustering.select("features", "cluster_id", variants.alias("variants"))
-        .mapInArrow(totals, ", ".join(f"{name} {of}" for name, of in _TOTALS.items()))
+        points.mapInArrow(totals, ", ".join(f"{name} {of}" for name, of in _TOTALS.items()))
         .groupBy("variant")
-        .agg(
-            F.expr("sum(n_points) AS n_points"),
-            F.expr("try_divide(sum(total), sum(n_scored)) AS silhouette"),
-        )
+        .agg(F.sum("n_points"), F.expr("try_divide(sum(total), sum(n_scored))"))
+        .collect()
     )
 
 
-def _positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = values.argsort(kind="stable")
-    distinct, starts = np.unique(values[order], return_index=True)
-    return zip(distinct.tolist(), np.split(order, starts)[1:], strict=True)
-
-
-def _batch_totals(batch: pa.RecordBatch, target_sets: dict[int, TargetSet]) -> Iterator[tuple]:
+def _batch_totals(
+    batch: pa.RecordBatch, target_sets: dict[int, TargetSet], takes_part: TakesPart | None
+) -> Iterator[tuple]:
     points, labels = as_columns(batch["features"]), batch["cluster_id"].to_numpy()
-    owners = batch["variants"].value_parent_indices().to_numpy()
-    for variant, positions in _positions_by_value(batch["variants"].flatten().to_numpy()):
-        if clusters := target_sets.get(variant):
-            members = owners[positions]
+    values, everyone = batch["by"].to_numpy(), np.arange(len(batch))
+    for variant, clusters in target_sets.items():
+        members = everyone[takes_part(variant, values)] if takes_part else everyone
+        if len(members):
             own = clusters.slots_of(labels[members])
             coordinates = clusters.project(points).take(members, axis=1)
             scores = clusters.targets.silhouettes(coordinates, own)
             known = scores[~np.isnan(scores)]
             yield variant, len(members), len(known), known.sum()
-
-
-def _one_by_one(clustering: DataFrame, summaries: DataFrame, variants: Column) -> DataFrame:
-    numbers = collect_at_most(summaries.select("variant").distinct(), MAX_VARIANTS, "variants")
-    rows = []
-    for number in numbers["variant"].to_pylist():
-        members = clustering.where(F.array_contains(variants, number))
-        scored = point_silhouettes(members, summaries.where(f"variant = {number}"))
-        rows.append((number, *mean_silhouette(scored).first()))
-    schema = "variant bigint, n_points bigint, silhouette double"
-    return local_frame(clustering.sparkSession, rows, schema)

@@ -6,12 +6,14 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from asterism import frames
 from asterism.frames import local_frame
 from asterism.functions.vectors import squared_distance
 from asterism.operators import diagnostics, moments, sampling, silhouette, stability
 from asterism.queries import inputs, jobs
 from asterism.queries import silhouettes as queries
 from tests import brute_force
+from tests.comparison import assert_same_rows
 
 TWO_CLUSTERS = {3: [0, 2, 4], 7: [10, 12, 14]}
 
@@ -177,3 +179,44 @@ def test_report_on_a_typed_table(spark, odd_dir):
     arrays = brute_force.columns(pickups, "point_id", "features", "cluster_id")
     expected = brute_force.estimate(*arrays, 500)
     assert (report.n_sampled, report.approx_silhouette) == pytest.approx(expected)
+
+
+def test_an_unsquared_sample_may_exceed_a_broadcast(spark, monkeypatch):
+    clustering = on_a_line(spark, {1: [0, 1, 1, 1, 3, 4, 6], 2: [9, 11], 3: [20, 21, 25, 26, 30]})
+    whole = silhouette.euclidean_silhouette(clustering, t=10).collect()
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 150)
+    assert_same_rows(silhouette.euclidean_silhouette(clustering, t=50_000).collect(), whole)
+
+
+@pytest.mark.parametrize("max_bytes", [100, 300, 10**6])
+def test_deliveries_score_alike_one_by_one_and_in_groups(spark, monkeypatch, max_bytes):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", max_bytes)
+    clustering = on_a_line(spark, {1: [0, 2], 2: [10, 12]})
+    found = diagnostics.silhouette_by_delivery(
+        clustering.withColumn("batch_no", F.expr("int(point_id % 2 - 1)"))
+    )
+    both = 1 - (2 / 122 + 2 / 82) / 2
+    assert_same_rows(found.collect(), [(-1, 2, 1.0, 2, 1.0), (0, 2, 1.0, 4, both)])
+
+
+def test_neighbours_and_representatives_worked_by_hand(spark):
+    clustering = on_a_line(spark, {1: [0], 2: [4, 6, 11], 3: [16]})
+    # The point at 4 has a = (0 + 4 + 49) / 3 and b = 16, the one at 6 has a = 29 / 3 and b = 36.
+    towards_first = ((16 - 53 / 3) / (53 / 3) + (36 - 29 / 3) / 36) / 2
+    assert_same_rows(
+        diagnostics.cluster_neighbours(clustering).collect(),
+        [(1, 2, 1, 1.0, 0), (2, 1, 2, towards_first, 1), (2, 3, 1, 1 / 75, 0), (3, 2, 1, 1.0, 0)],
+    )
+    nearest = diagnostics.cluster_representatives(clustering, n=2)
+    assert_same_rows(
+        nearest.select("cluster_id", "position", "features", "sq_distance").collect(),
+        [(1, 1, [0.0], 0.0), (2, 1, [6.0], 1.0), (2, 2, [4.0], 9.0), (3, 1, [16.0], 0.0)],
+    )
+
+
+def test_centroid_drift_worked_by_hand(spark):
+    clustering = on_a_line(spark, {1: [0, 2, 4, 6], 2: [9, 9]})
+    drift = diagnostics.centroid_drift(clustering.selectExpr("*", "int(point_id / 2) AS batch_no"))
+    # The first cluster has mean 3 and variance 5; its deliveries have means 1 and 5.
+    expected = [(1, 0, 2, 4.0, 1.6), (1, 1, 2, 4.0, 1.6), (2, 2, 2, 0.0, None)]
+    assert_same_rows(drift.collect(), expected)
