@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from asterism.frames import local_frame
 from asterism.operators.kmeans import DEFAULT_MAX_ITER
-from asterism.operators.points import sound_points
+from asterism.operators.points import sound_clustering, sound_points
 from asterism.operators.sampling import DEFAULT_SEED
-from asterism.plans import experiments, loading, maintenance, sweeps
+from asterism.plans import experiments, loading, maintenance, models, sweeps
+from asterism.plans.merge_clusters import run_merge_clusters
 from asterism.plans.silhouette_report import run_silhouette_report
 from asterism.plans.top_products import run_top_products
 from asterism.queries.catalog import all_queries
 from asterism.session import create_session
 from asterism.sources.formats import FILE_FORMATS
-from asterism.sources.stored import StoredTable, write_result
+from asterism.sources.results import published_paths, superseded_paths, write_result
 from asterism.sources.text import stream_lines
 from asterism.streaming.reviews import ReviewIngest
 
@@ -34,8 +35,8 @@ _OPTIONS = {
     "--budget": {"type": int, "default": 3000, "help": "points to sample for each silhouette"},
     "--budgets": {"type": int, "nargs": "+", "required": True},
     "--partition-counts": {"type": int, "nargs": "+", "required": True},
-    "--executor-counts": {"type": int, "nargs": "+", "required": True},
     "--partitions": {"dest": "num_partitions", "type": int, "help": "by default Spark chooses"},
+    "--model": {"required": True, "help": "folder that the fit job published in"},
     "--starts": {"required": True, "help": "Parquet table of k, cluster_id and center"},
     "--dimension": {"type": int, "required": True, "help": "length of a usable vector"},
     "--minutes": {"type": float, "default": math.inf, "help": "start no further k after this"},
@@ -64,7 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
 
-    add("top-products", run_top_products, "rank products by reviews", "--top", "--partitions")
+    add("top-products", _top_products, "rank products by reviews", "--top", "--partitions")
     add(
         "silhouette-report",
         run_silhouette_report,
@@ -82,9 +83,17 @@ def build_parser() -> argparse.ArgumentParser:
     add(
         "scalability",
         experiments.run_scalability_experiment,
-        "time one sweep step under several settings",
-        *("--k", "--partition-counts", "--executor-counts", "--budgets", "--max-iter", "--seed"),
+        "time a sweep under several settings, adding to the times of earlier submissions",
+        *("--k-start", "--n-values", "--partition-counts", "--budgets", "--max-iter", "--seed"),
     )
+    add(
+        "fit",
+        models.run_fit_model,
+        "fit and save one k-means model",
+        *("--k", "--max-iter", "--partitions", "--seed"),
+    )
+    add("label", models.run_label_files, "label points by a saved model", "--model", "--partitions")
+    add("merge-clusters", _merge_clusters, "reduce a Parquet clustering", "--dimension")
     load_options = ("--partitions", "--strict")
     add("load-reviews", loading.load_review_files, "load review files", *load_options)
     add("load-clustering", loading.load_clustered_files, "load a clustering", "--k", *load_options)
@@ -131,6 +140,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(MAX_ROWS_SHOWN, truncate=60)
 
 
+def _top_products(spark: SparkSession, **arguments: object) -> None:
+    """Print the whole list, with its ids uncut."""
+    top = run_top_products(spark, **arguments)
+    print(*top.columns, sep="\t")
+    for row in top.orderBy("position").toLocalIterator():
+        print(*row, sep="\t")
+
+
 def _run_query(
     spark: SparkSession, name: str, data_dir: str, output: str, file_format: str
 ) -> DataFrame:
@@ -154,11 +171,14 @@ def _resumable_sweep(
     )
 
 
+def _merge_clusters(spark: SparkSession, path: str, output: str, dimension: int) -> DataFrame:
+    return run_merge_clusters(sound_clustering(spark.read.parquet(path), dimension), output)
+
+
 def _watch_reviews(spark: SparkSession, path: str, output: str, interval: str | None) -> None:
     ReviewIngest(spark, output).start(stream_lines(spark, path), interval).awaitTermination()
 
 
 def _locate(spark: SparkSession, folder: str, superseded: bool) -> None:
-    table = StoredTable(spark, folder)
-    for path in table.superseded_paths() if superseded else table.paths():
+    for path in (superseded_paths if superseded else published_paths)(spark, folder):
         print(path)

@@ -5,7 +5,7 @@ converted once, each Arrow batch becoming one row that holds a matrix, and those
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,7 +16,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from asterism.arguments import require_partition_count
 from asterism.frames import cached
 from asterism.functions.geometry import as_columns
 
@@ -68,16 +67,22 @@ class PointBlocks:
         cells, values = (column.to_numpy() for column in partials.toArrow().columns)
         return np.bincount(cells, values, size).reshape(shape).astype(float)
 
-    def draw(self, probability: Callable[[Block], np.ndarray], *seed: int) -> list[np.ndarray]:
-        """One scan: collect each point with its probability. Their sum must be small."""
+    def draw(
+        self, chances: Sequence[Callable[[Block], np.ndarray]], *seed: int
+    ) -> list[list[np.ndarray]]:
+        """One scan: an independent sample for each function of chances, whose sum must be small."""
 
         def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _read_blocks(batches):
-                kept = block.random(*seed).random(len(block.copies)) < probability(block)
-                if kept.any():
-                    yield pa.record_batch({"point": block.points[:, kept].T.tolist()})
+                random = block.random(*seed)
+                for number, chance in enumerate(chances):
+                    kept = random.random(len(block.copies)) < chance(block)
+                    if points := block.points[:, kept].T.tolist():
+                        yield pa.record_batch({"number": [number] * len(points), "point": points})
 
-        return list(self.frame.mapInArrow(drawn, "point array<double>").toArrow()[0].to_numpy())
+        table = self.frame.mapInArrow(drawn, "number bigint, point array<double>").toArrow()
+        numbers, points = (column.to_numpy() for column in table.columns)
+        return [list(points[numbers == number]) for number in range(len(chances))]
 
 
 def blocks_for_one_scan(points: DataFrame) -> PointBlocks:
@@ -88,23 +93,21 @@ def blocks_for_one_scan(points: DataFrame) -> PointBlocks:
 
 @contextmanager
 def cached_blocks(
-    points: DataFrame, copies_col: str | None = None, num_partitions: int | None = None
+    points: DataFrame, copies_col: str | None = None, keep_partitions: bool = False
 ) -> Iterator[PointBlocks]:
     """Pack and cache ``points`` for the length of a ``with`` block.
 
-    ``copies_col`` lets one row stand for several equal points.
+    ``copies_col`` lets one row stand for several equal points. The number of tasks per scan
+    follows the number of points, unless the caller has chosen it and asks to ``keep_partitions``.
     """
-    require_partition_count(num_partitions)
     rows = points.select("features", *([copies_col] if copies_col else []))
-    if num_partitions:
-        rows = rows.repartition(num_partitions)
     with cached(rows.mapInArrow(_pack, _SCHEMA)) as frame:
         sizes = frame.selectExpr("nvl(sum(n_rows), 0)", "nvl(sum(n_points), 0)")
         n_rows, n_points = sizes.first()
         blocks = PointBlocks(frame, n_points, frame.rdd.getNumPartitions())
         worthwhile = max(1, n_rows // MIN_ROWS_PER_TASK)
         wanted = min(worthwhile, points.sparkSession.sparkContext.defaultParallelism)
-        if num_partitions:
+        if keep_partitions:
             yield blocks
         elif 2 * blocks.n_tasks > wanted:
             yield blocks.on_tasks(worthwhile)

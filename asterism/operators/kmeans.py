@@ -8,18 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asterism.arguments import require_at_least
-from asterism.frames import collect_at_most, local_frame
+from asterism.frames import broadcast_if_held, hold, local_frame
 from asterism.operators.blocks import PointBlocks, cached_blocks
 from asterism.operators.distances import measure
 from asterism.operators.lloyd import Tally, run_lloyd, trace_lloyd
 from asterism.operators.sampling import DEFAULT_SEED
-from asterism.operators.seeding import seed_centers
+from asterism.operators.seeding import independent_starts, seed_centers
 
 DEFAULT_MAX_ITER = 20
 # A fit ends once moving the centres would save no more than this share of the cost.
 FIT_TOLERANCE = 1e-4
-# Centres that are being fitted travel with every task, which limits how many there can be.
-MAX_CENTERS = 10_000
 
 MODEL_SCHEMA = "cluster_id int, center array<double>, cluster_size bigint, cost double"
 
@@ -39,14 +37,13 @@ class Centers(NamedTuple):
 
 
 def collect_centers(model: DataFrame) -> Centers:
-    """Collect a model in order to move its centres."""
-    table = collect_at_most(model.select("cluster_id", "center"), MAX_CENTERS, "centres")
-    return Centers.of(table.to_pylist())
+    """Collect a model in order to move its centres. Its size follows k, not the data."""
+    return Centers.of(model.select("cluster_id", "center").toArrow().to_pylist())
 
 
 def collect_center_sets(models: DataFrame) -> dict[int, Centers]:
     """Collect several models that are told apart by a column ``k``, in ascending order of it."""
-    table = collect_at_most(models.select("k", "cluster_id", "center"), MAX_CENTERS, "centres")
+    table = models.select("k", "cluster_id", "center").toArrow()
     rows_by_k: dict[int, list[dict]] = {}
     for row in table.sort_by("k").to_pylist():
         rows_by_k.setdefault(row["k"], []).append(row)
@@ -66,13 +63,22 @@ def fit_models(
     max_iter: int = DEFAULT_MAX_ITER,
     seed: int = DEFAULT_SEED,
 ) -> list[Tally]:
-    """Seed and fit one model for each entry of ``ks``, all in the same scans."""
+    """Seed and fit one model for each entry of ``ks``, in shared scans."""
     require_at_least(0, max_iter=max_iter)
-    if sum(ks) > MAX_CENTERS:
-        raise ValueError(f"more than {MAX_CENTERS} centres")
     return run_lloyd(blocks, seed_centers(blocks, ks, seed), max_iter, FIT_TOLERANCE)
 
 
+def fit_restarts(
+    blocks: PointBlocks,
+    k: int,
+    n_runs: int,
+    max_iter: int = DEFAULT_MAX_ITER,
+    seed: int = DEFAULT_SEED,
+) -> list[Tally]:
+    """Fit ``k`` centres ``n_runs`` times in shared scans, each from a random start of its own."""
+    return run_lloyd(blocks, independent_starts(blocks, k, n_runs, seed), max_iter, FIT_TOLERANCE)
+
+
 def fit_kmeans(
     points: DataFrame, k: int, max_iter: int = DEFAULT_MAX_ITER, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -119,11 +125,9 @@ def assign_clusters(points: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def with_centers(labelled: DataFrame, model: DataFrame) -> DataFrame:
-    """Add the ``center`` of each row's ``cluster_id``, from a model small enough to be fitted."""
-    ids, coordinates = collect_centers(model)
-    rows = zip(ids, coordinates.tolist(), strict=True)
-    centers = local_frame(labelled.sparkSession, rows, "cluster_id int, center array<double>")
-    return labelled.join(F.broadcast(centers), "cluster_id", "left")
+    """Add the ``center`` of each row's ``cluster_id``, from a model of any size."""
+    centers = hold(model.select("cluster_id", "center"))
+    return labelled.join(broadcast_if_held(centers), "cluster_id", "left")
 
 
 def fit_on_sample(

@@ -1,8 +1,8 @@
 """Lloyd's algorithm (Lloyd, 1982) for several sets of centres at once.
 
 An iteration gives each point to its nearest centre, the first on a tie, then moves each centre to
-the mean of its points; a centre without points stays. It is one scan of the cached points however
-many sets of centres are being fitted, and returns only a few sums per centre.
+the mean of its points; a centre without points stays. It is one scan of the cached points for as
+many sets of centres as fit in a broadcast, and returns only a few sums per centre.
 
 Spark ML's ``KMeans`` can neither start from given centres nor share scans between fits, and warm
 starts, restarts and sweeps over k all need one or the other.
@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from asterism import frames
 from asterism.arguments import require_at_least
 from asterism.functions.geometry import Targets
 from asterism.operators.blocks import Block, PointBlocks
@@ -76,35 +77,33 @@ def tally_block(block: Block, centers: np.ndarray, slots: np.ndarray) -> np.ndar
     return np.column_stack([np.bincount(slots, copies * of, len(centers)) for of in amounts])
 
 
+def scan_groups(center_sets: Sequence[np.ndarray]) -> list[list[int]]:
+    """The numbers of the sets, in groups that fit in one broadcast. A larger set goes alone."""
+    groups, room = [], 0
+    for index, centers in enumerate(center_sets):
+        if not groups or centers.nbytes > room:
+            groups.append([])
+            room = frames.MAX_BROADCAST_BYTES
+        groups[-1].append(index)
+        room -= centers.nbytes
+    return groups
+
+
 def tally(
     blocks: PointBlocks,
     center_sets: Sequence[np.ndarray],
     rates: Sequence[np.ndarray] | None = None,
     seed: int = 0,
 ) -> list[Tally]:
-    """Tally every set of centres in one scan.
+    """Tally every set of centres, in one scan for each of their :func:`scan_groups`.
 
     With ``rates``, one probability per centre, only a Poisson sample of each cluster is tallied.
     """
-
-    def summand(block: Block) -> np.ndarray:
-        totals = []
-        for index, centers in enumerate(center_sets):
-            if len(centers):
-                slots, counted = Targets(centers).nearest(block.points), block
-                if rates is not None:
-                    drawn = block.random(seed, index, 1).binomial(block.copies, rates[index][slots])
-                    counted = block._replace(copies=drawn)
-                totals.append(tally_block(counted, centers, slots))
-        return np.vstack(totals)
-
-    ends = np.cumsum([0, *map(len, center_sets)])
-    shape = (int(ends[-1]), 2 + max((centers.shape[1] for centers in center_sets), default=0))
-    totals = blocks.total(summand, shape) if ends[-1] else np.zeros(shape)
-    return [
-        Tally.of(centers, totals[start : start + len(centers), : 2 + centers.shape[1]])
-        for centers, start in zip(center_sets, ends[:-1], strict=True)
-    ]
+    tallies = []
+    for group in scan_groups(center_sets):
+        sets = {index: center_sets[index] for index in group}
+        tallies += _tally_together(blocks, sets, rates and {at: rates[at] for at in group}, seed)
+    return tallies
 
 
 def run_lloyd(
@@ -142,6 +141,29 @@ def trace_lloyd(blocks: PointBlocks, start: np.ndarray, max_iter: int) -> Iterat
         current, n_changed = _move(blocks, current)
 
 
+def _tally_together(
+    blocks: PointBlocks, sets: dict[int, np.ndarray], rates: dict[int, np.ndarray] | None, seed: int
+) -> list[Tally]:
+    def summand(block: Block) -> np.ndarray:
+        totals = []
+        for index, centers in sets.items():
+            if len(centers):
+                slots, counted = Targets(centers).nearest(block.points), block
+                if rates is not None:
+                    drawn = block.random(seed, index, 1).binomial(block.copies, rates[index][slots])
+                    counted = block._replace(copies=drawn)
+                totals.append(tally_block(counted, centers, slots))
+        return np.vstack(totals)
+
+    ends = np.cumsum([0, *map(len, sets.values())])
+    shape = (int(ends[-1]), 2 + max(centers.shape[1] for centers in sets.values()))
+    totals = blocks.total(summand, shape) if ends[-1] else np.zeros(shape)
+    return [
+        Tally.of(centers, totals[start : start + len(centers), : 2 + centers.shape[1]])
+        for centers, start in zip(sets.values(), ends[:-1], strict=True)
+    ]
+
+
 def _move(blocks: PointBlocks, before: Tally) -> tuple[Tally, int]:
     """The next tally, and how many points changed cluster.
 

@@ -65,7 +65,11 @@ def leading_scores(reviews: DataFrame, n: int, extremes: DataFrame | None = None
     length = min(n * SHORTLIST_PER_PRODUCT, MAX_SHORTLIST)
     shortlist = stats.orderBy(F.desc("peak")).limit(length).toArrow()
     listed = F.broadcast(reviews.sparkSession.createDataFrame(shortlist, stats.schema))
-    scores = product_scores(with_norm_rating(ratings.join(listed, "user_id")))
+    # Stored ratings are indexed by user, and a filter that reaches the scan makes use of that.
+    of_listed = ratings
+    if extremes is not None:
+        of_listed = ratings.where(F.col("user_id").isin(shortlist["user_id"].to_pylist()))
+    scores = product_scores(with_norm_rating(of_listed.join(listed, "user_id")))
     if shortlist.num_rows < length:
         return scores
     certain = hold(scores.where(_compared_score() > min(shortlist["peak"].to_pylist())))

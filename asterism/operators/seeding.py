@@ -6,7 +6,7 @@ Trying several picks on the pool costs nothing beside a scan, and avoids most po
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import count
 
 import numpy as np
@@ -29,37 +29,55 @@ POOL_ITERATIONS = 4
 def seed_centers(
     blocks: PointBlocks, ks: Sequence[int], seed: int, steps: int = 2
 ) -> list[np.ndarray]:
-    """Independently picked centres for each k; fewer only if there are fewer distinct points."""
+    """Centres for each k from one pool; fewer only if there are fewer distinct points."""
     require_at_least(1, k=min(ks), steps=steps)
     require_at_least(0, seed=seed)
     if not blocks.n_points:
         return [np.empty((0, 0)) for _ in ks]
-    pool = _candidate_pool(blocks, max(ks), seed, steps)
+    (pool,) = _candidate_pools(blocks, max(ks), 1, seed, steps)
     return [_best_pick(pool, k, np.random.default_rng([seed, at])) for at, k in enumerate(ks)]
 
 
-def _candidate_pool(blocks: PointBlocks, k: int, seed: int, steps: int) -> Tally:
-    """Draw for ``steps`` steps, and on until there are k candidates or no other points."""
+def independent_starts(
+    blocks: PointBlocks, k: int, n_starts: int, seed: int, steps: int = 2
+) -> list[np.ndarray]:
+    """Starts for restarts: each is one plain pick from a pool of its own. Only scans are shared."""
+    require_at_least(1, k=k, n_starts=n_starts, steps=steps)
+    require_at_least(0, seed=seed)
+    if not blocks.n_points:
+        return [np.empty((0, 0))] * n_starts
+    return [
+        _pick(pool.centers, pool.sizes, k, np.random.default_rng([seed, at]))
+        for at, pool in enumerate(_candidate_pools(blocks, k, n_starts, seed, steps))
+    ]
+
+
+def _candidate_pools(
+    blocks: PointBlocks, k: int, n_pools: int, seed: int, steps: int
+) -> list[Tally]:
+    """Draw for ``steps`` steps, and on until a pool has k candidates or no other points."""
     draws = max(MIN_DRAWS, OVERSAMPLING * k)
-    candidates, pool = [], None
+    pools: list[Tally | None] = [None] * n_pools
+    growing: dict[int, list[np.ndarray]] = {at: [] for at in range(n_pools)}
     for step in count(1):
-        candidates += _draw(blocks, pool, draws, seed, step)
-        if not candidates:
-            continue
-        (pool,) = tally(blocks, [np.unique(candidates, axis=0)])
-        if not math.isfinite(pool.cost):
-            raise OverflowError("squared distances exceed the range of a double; rescale first")
-        if pool.cost == 0 or (step >= steps and pool.n_clusters >= k):
-            return pool
-
-
-def _draw(
-    blocks: PointBlocks, pool: Tally | None, draws: int, seed: int, step: int
-) -> list[np.ndarray]:
-    """About ``draws`` points: uniformly at first, then by squared distance to the pool."""
+        chances = [_chance(pools[at], draws, blocks.n_points) for at in growing]
+        for at, points in zip(growing, blocks.draw(chances, seed, step), strict=True):
+            growing[at] += points
+        found = {at: np.unique(points, axis=0) for at, points in growing.items() if points}
+        for at, pool in zip(found, tally(blocks, list(found.values())), strict=True):
+            if not math.isfinite(pool.cost):
+                raise OverflowError("squared distances exceed the range of a double; rescale first")
+            pools[at] = pool
+            if pool.cost == 0 or (step >= steps and pool.n_clusters >= k):
+                del growing[at]
+        if not growing:
+            return pools
+
+
+def _chance(pool: Tally | None, draws: int, n_points: int) -> Callable[[Block], np.ndarray]:
+    """Chances that give about ``draws`` points: uniform at first, then by distance to the pool."""
     if pool is None:
-        rate = draws / blocks.n_points
-        return blocks.draw(lambda block: block.copies * rate, seed, step)
+        return lambda block: block.copies * (draws / n_points)
 
     targets, rate = Targets(pool.centers), draws / pool.cost
 
@@ -67,7 +85,7 @@ def _draw(
         distances = targets.distance_to(block.points, targets.nearest(block.points))
         return block.copies * distances * rate
 
-    return blocks.draw(probability, seed, step)
+    return probability
 
 
 def _best_pick(pool: Tally, k: int, random: np.random.Generator) -> np.ndarray:

@@ -7,13 +7,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asterism.arguments import require_at_least, require_one_of
+from asterism.arguments import require_at_least, require_one_of, require_partition_count
 from asterism.frames import local_frame
 from asterism.functions.geometry import Targets
 from asterism.operators.blocks import Block, PointBlocks, cached_blocks
 from asterism.operators.diagnostics import with_is_best
 from asterism.operators.kmeans import DEFAULT_MAX_ITER, collect_center_sets, fit_models
-from asterism.operators.lloyd import Tally, tally
+from asterism.operators.lloyd import Tally, scan_groups, tally
 from asterism.operators.sampling import DEFAULT_SEED, budget_per_cluster
 from asterism.operators.silhouette import DENOMINATORS
 from asterism.timing import Stopwatch
@@ -72,12 +72,8 @@ def model_silhouettes(
         _Scorer(sample, sizes if denominator == "expected" else sample.sizes)
         for sample, sizes in zip(samples, expected, strict=True)
     ]
-
-    def summand(block: Block) -> np.ndarray:
-        return np.reshape([scorer.total_and_count(block) for scorer in scorers], (-1, 2))
-
-    totals = blocks.total(summand, (len(scorers), 2))
-    return [total / count if count else None for total, count in totals.tolist()]
+    groups = scan_groups([fit.centers for fit in fits])
+    return [mean for group in groups for mean in _means(blocks, [scorers[at] for at in group])]
 
 
 def best_index(silhouettes: Sequence[float | None]) -> int:
@@ -119,7 +115,9 @@ def kmeans_sweep(
     Each estimate samples about ``budget // k`` points per cluster.
     """
     ks = sweep_range(k_start, n_values, max_iter, budget, seed)
-    with cached_blocks(points, num_partitions=num_partitions) as blocks:
+    require_partition_count(num_partitions)
+    dealt = points.select("features").repartition(num_partitions) if num_partitions else points
+    with cached_blocks(dealt, keep_partitions=bool(num_partitions)) as blocks:
         rows = sweep_blocks(blocks, ks, max_iter, budget, seed)
     return local_frame(points.sparkSession, rows, SWEEP_SCHEMA)
 
@@ -177,3 +175,11 @@ class _Scorer:
         own = self.cluster_of_center[self.centers.nearest(block.points)]
         scores = self.clusters.silhouettes(block.points, own)
         return np.nansum(scores * block.copies), (own >= 0) @ block.copies
+
+
+def _means(blocks: PointBlocks, scorers: Sequence[_Scorer]) -> list[float | None]:
+    def summand(block: Block) -> np.ndarray:
+        return np.array([scorer.total_and_count(block) for scorer in scorers])
+
+    totals = blocks.total(summand, (len(scorers), 2))
+    return [total / count if count else None for total, count in totals.tolist()]

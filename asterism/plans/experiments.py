@@ -4,14 +4,13 @@ Every configuration runs by itself, because its time is part of the result.
 """
 
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asterism.arguments import require_at_least
 from asterism.frames import hold, local_frame
-from asterism.operators.blocks import PointBlocks, cached_blocks
+from asterism.operators.blocks import PointBlocks
 from asterism.operators.kmeans import DEFAULT_MAX_ITER, fit_models
 from asterism.operators.moments import summarize_sample, summarize_whole
 from asterism.operators.sampling import (
@@ -20,10 +19,11 @@ from asterism.operators.sampling import (
     sample_at_rates,
     with_probability,
 )
-from asterism.operators.selection import model_silhouettes
+from asterism.operators.selection import model_silhouettes, sweep_range
 from asterism.operators.silhouette import mean_silhouette, point_silhouettes
-from asterism.sources import text
-from asterism.sources.stored import write_result
+from asterism.plans.sweeps import read_point_files
+from asterism.sources.results import write_result
+from asterism.sources.stored import StoredTable
 from asterism.timing import Stopwatch
 
 _ACCURACY_SCHEMA = (
@@ -31,8 +31,9 @@ _ACCURACY_SCHEMA = (
     " full_silhouette double, approx_ms bigint"
 )
 _SCALABILITY_SCHEMA = (
-    "num_partitions int, executors int, k int, n_points bigint, read_ms bigint,"
-    " clustering_ms bigint, budget int, silhouette double, silhouette_ms bigint"
+    "application_id string, executors int, parallelism int, num_partitions int, n_points bigint,"
+    " n_rejected bigint, read_ms bigint, k int, clustering_ms bigint, budget int,"
+    " silhouette double, silhouette_ms bigint"
 )
 
 
@@ -67,41 +68,39 @@ def run_scalability_experiment(
     spark: SparkSession,
     path: str,
     output: str,
-    k: int,
+    k_start: int,
+    n_values: int,
     partition_counts: Sequence[int],
-    executor_counts: Sequence[int],
     budgets: Sequence[int],
     max_iter: int = DEFAULT_MAX_ITER,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Publish the times to read, cluster and score point files, for each combination of settings.
+    """Time the sweep over point files for each partition count, k and sample budget.
 
-    A running application cannot portably change its number of executors. An executor count is
-    therefore imposed by running clustering and scoring on only as many tasks as that many
-    executors have cores. Reading always uses the whole application.
+    The rows record the executors and default parallelism that this application has, and are
+    appended to ``<output>/times``. Submit the job once per executor count to compare those.
+    Returns the rows of all submissions so far.
     """
-    require_at_least(2, k=k)
-    require_at_least(1, partitions=min(partition_counts), executors=min(executor_counts))
-    require_at_least(k, budget=min(budgets))
-    dimension = text.commonest_dimension(text.parse_point_lines(text.read_lines(spark, path)))
+    ks = sweep_range(k_start, n_values, max_iter, min(budgets), seed)
+    require_at_least(1, partitions=min(partition_counts))
 
     rows = []
     for num_partitions in partition_counts:
-        with ExitStack() as stack:
-            with Stopwatch() as reading:
-                parsed = text.parse_point_lines(text.read_lines(spark, path, num_partitions))
-                points = text.accepted(text.with_one_dimension(parsed, dimension))
-                blocks = stack.enter_context(cached_blocks(points, num_partitions=num_partitions))
-            for executors in executor_counts:
-                limited = blocks.on_tasks(executors * cores_per_executor(spark))
-                setting = (num_partitions, executors, k, blocks.n_points, reading.milliseconds)
-                rows += [(*setting, *row) for row in _time_fit(limited, k, budgets, max_iter, seed)]
-    return write_result(local_frame(spark, rows, _SCALABILITY_SCHEMA), output, "csv")
-
-
-def cores_per_executor(spark: SparkSession) -> int:
-    """The configured number, or 1, so that in local mode each thread counts as an executor."""
-    return int(spark.conf.get("spark.executor.cores", "1"))
+        with read_point_files(spark, path, output, num_partitions) as (load, blocks, read_ms):
+            setting = (*_resources(spark), num_partitions, load.n_loaded, load.n_rejected, read_ms)
+            for k in ks:
+                times = _time_fit(blocks, k, budgets, max_iter, seed)
+                rows += [(*setting, k, *row) for row in times]
+    table = StoredTable(spark, f"{output}/times", _SCALABILITY_SCHEMA)
+    table.append(local_frame(spark, rows, _SCALABILITY_SCHEMA))
+    return table.read()
+
+
+def _resources(spark: SparkSession) -> tuple[str, int, int]:
+    """The application's id, executors and parallelism. Local mode has a single executor."""
+    context = spark.sparkContext
+    n_processes = len(context._jsc.sc().statusTracker().getExecutorInfos())
+    return context.applicationId, max(1, n_processes - 1), context.defaultParallelism
 
 
 def _time_fit(

@@ -11,7 +11,7 @@ from asterism.frames import local_frame, materialize
 from asterism.functions.validity import is_sound_member
 from asterism.operators.points import sound_clustering
 from asterism.operators.products import max_normalized_ratings
-from asterism.sources.stored import write_result
+from asterism.sources.results import result_path, write_result
 from asterism.sources.text import format_clustered_lines
 
 logger = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ class ClusteringExport:
 def export_product_scores(
     reviews: DataFrame, output: str, file_formats: Sequence[str]
 ) -> dict[str, DataFrame]:
-    """Publish every product's score in ``<output>/<format>``; returns each copy as read back."""
+    """Publish every product's score in ``<output>/<format>/current``, and read each back."""
     scores = materialize(max_normalized_ratings(reviews))
     return {name: write_result(scores, f"{output}/{name}", name) for name in file_formats}
 
@@ -46,4 +46,4 @@ def export_clustering(points: DataFrame, dimension: int, output: str) -> Cluster
     summary = local_frame(points.sparkSession, [counts], "n_written bigint, n_left_out bigint")
     write_result(summary, f"{output}/summary", "json")
     logger.info("wrote %d points and left out %d rows", *counts)
-    return ClusteringExport(f"{output}/lines", *counts)
+    return ClusteringExport(result_path(f"{output}/lines"), *counts)

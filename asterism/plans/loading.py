@@ -4,22 +4,25 @@ Each job publishes ``<output>/table`` and ``<output>/quarantine``, whose rows ad
 read. In ``strict`` mode a bad line fails the job: the quarantine is published to show why, and the
 table stays as it was.
 
-The text is scanned twice, first for the bad lines and then for the good ones. Parsing again costs
-less than caching the parsed lines, and needs no room on the executors.
+The text is shuffled at most once and parsed once. Both tables are written from a cache of the typed
+rows, which keeps the text of bad lines only.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from statistics import mode
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asterism.frames import materialize
+from asterism.arguments import require_partition_count
+from asterism.frames import cached
 from asterism.sources import text
-from asterism.sources.stored import write_result
+from asterism.sources.results import write_result
 
 logger = logging.getLogger(__name__)
 
@@ -49,7 +52,8 @@ def load_review_files(
 ) -> Load:
     """Load ``product,user,rating,timestamp`` lines."""
     parsed = text.parse_review_lines(text.read_lines(spark, path, num_partitions))
-    return _publish(_screen(parsed), text.REVIEW_COLUMNS, output, strict)
+    with _screened(parsed, text.REVIEW_COLUMNS) as screening:
+        return _publish(screening, output, strict)
 
 
 def load_clustered_files(
@@ -61,8 +65,10 @@ def load_clustered_files(
     strict: bool = False,
 ) -> Load:
     """Load ``x1,...,xd,cluster`` lines of the commonest dimension, with clusters in 0..k-1."""
-    parsed = text.parse_clustered_lines(text.read_lines(spark, path, num_partitions), k)
-    return _publish(_screen_points(parsed), text.CLUSTERING_COLUMNS, output, strict)
+    require_partition_count(num_partitions)
+    lines, parse = text.read_lines(spark, path), partial(text.parse_clustered_lines, k=k)
+    with _screened_points(lines, parse, text.CLUSTERING_COLUMNS, num_partitions) as screening:
+        return _publish(screening, output, strict)
 
 
 def load_point_files(
@@ -71,50 +77,76 @@ def load_point_files(
     output: str,
     num_partitions: int | None = None,
     strict: bool = False,
+    dimension: int | None = None,
 ) -> Load:
-    """Load plain or gzipped ``x1 x2 ... xd`` lines of the commonest dimension."""
-    parsed = text.parse_point_lines(text.read_lines(spark, path, num_partitions))
-    return _publish(_screen_points(parsed), text.POINT_COLUMNS, output, strict)
+    """Load plain or gzipped ``x1 x2 ... xd`` lines of the given dimension, or the commonest."""
+    with loading_point_files(spark, path, output, num_partitions, strict, dimension) as (load, _):
+        return load
 
 
-class _Screening(NamedTuple):
-    """The outcome of the first scan."""
+@contextmanager
+def loading_point_files(
+    spark: SparkSession,
+    path: str,
+    output: str,
+    num_partitions: int | None = None,
+    strict: bool = False,
+    dimension: int | None = None,
+) -> Iterator[tuple[Load, DataFrame]]:
+    """:func:`load_point_files`, and within the block also the points as they are partitioned."""
+    require_partition_count(num_partitions)
+    lines, parse = text.read_lines(spark, path), text.parse_point_lines
+    with _screened_points(lines, parse, text.POINT_COLUMNS, num_partitions, dimension) as screening:
+        yield _publish(screening, output, strict), screening.valid
 
-    parsed: DataFrame
+
+class _Screening(NamedTuple):
+    valid: DataFrame
     rejects: DataFrame
     n_valid: int
     n_rejected: int
     n_wrong_dimension: int
 
 
-def _screen(parsed: DataFrame) -> _Screening:
-    counts = Observation()
-    observed = parsed.observe(
-        counts,
-        F.expr("count_if(reason IS NULL) AS n_valid"),
-        F.expr("count(reason) AS n_rejected"),
-        F.expr("count_if(reason = 'wrong_dimension') AS n_wrong_dimension"),
-    )
-    return _Screening(parsed, materialize(text.rejected(observed)), **counts.get)
-
-
-def _screen_points(parsed: DataFrame) -> _Screening:
+@contextmanager
+def _screened(parsed: DataFrame, columns: Sequence[str]) -> Iterator[_Screening]:
+    if_bad = (f"if(reason IS NULL, NULL, {name}) AS {name}" for name in ("file_name", "raw_line"))
+    with cached(parsed.selectExpr(*columns, "reason", *if_bad)) as rows:
+        counts = rows.selectExpr(
+            "count_if(reason IS NULL)", "count(reason)", "count_if(reason = 'wrong_dimension')"
+        )
+        yield _Screening(text.accepted(rows).select(*columns), text.rejected(rows), *counts.first())
+
+
+@contextmanager
+def _screened_points(
+    lines: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    columns: Sequence[str],
+    num_partitions: int | None,
+    dimension: int | None = None,
+) -> Iterator[_Screening]:
     """Screen for the commonest dimension, which is nearly always that of the first valid lines.
 
-    An absolute majority proves that guess right. Only without one are all dimensions counted.
+    They are read before the shuffle, and an absolute majority proves the guess right. Only without
+    one are all dimensions counted and the text read again.
     """
-    first = text.accepted(parsed).select(F.size("features")).head(_LINES_FOR_GUESS)
-    screening = _screen(text.with_one_dimension(parsed, mode(first)[0] if first else 1))
-    if not first or screening.n_valid > screening.n_wrong_dimension:
-        return screening
-    return _screen(text.with_one_dimension(parsed))
-
-
-def _publish(screening: _Screening, columns: Sequence[str], output: str, strict: bool) -> Load:
-    parsed, rejects, n_valid, n_rejected, _ = screening
+    parsed = parse(lines.repartition(num_partitions) if num_partitions else lines)
+    sizes = text.accepted(parse(lines)).select(F.size("features"))
+    first = [] if dimension else sizes.head(_LINES_FOR_GUESS)
+    guess = mode(first)[0] if first else dimension or 1
+    with _screened(text.with_one_dimension(parsed, guess), columns) as screening:
+        if not first or screening.n_valid > screening.n_wrong_dimension:
+            yield screening
+            return
+    with _screened(text.with_one_dimension(parsed), columns) as screening:
+        yield screening
+
+
+def _publish(screening: _Screening, output: str, strict: bool) -> Load:
+    valid, rejects, n_valid, n_rejected, _ = screening
     logger.info("read %d lines, of which %d are malformed", n_valid + n_rejected, n_rejected)
     quarantine = write_result(rejects, f"{output}/quarantine")
     if strict and n_rejected:
         raise MalformedInputError(f"{n_rejected} malformed lines; see {output}/quarantine")
-    table = write_result(text.accepted(parsed).select(*columns), f"{output}/table")
-    return Load(table, quarantine, n_valid, n_rejected)
+    return Load(write_result(valid, f"{output}/table"), quarantine, n_valid, n_rejected)

@@ -6,10 +6,17 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asterism.operators.products import max_normalized_ratings
-from asterism.operators.ratings import usable_reviews
+from asterism.frames import materialize_sized
+from asterism.operators.products import product_scores
+from asterism.operators.ratings import (
+    attach_user_stats,
+    usable_reviews,
+    with_avg_rating,
+    with_norm_rating,
+)
+from asterism.plans.rating_history import RATING_TOTALS, RatingHistory
 from asterism.sources.archive import delivery_folders
-from asterism.sources.stored import StoredTable, keep_greatest
+from asterism.sources.stored import Combine, StoredTable, keep_greatest
 from asterism.sources.tables import SCHEMAS
 
 logger = logging.getLogger(__name__)
@@ -24,7 +31,8 @@ def user_stats_table(spark: SparkSession, folder: str) -> StoredTable:
         "user_id string, rating_sum double, rating_count bigint, avg_rating double,"
         " first_batch_no int, last_batch_no int"
     )
-    return StoredTable(spark, folder, schema, _combine_user_stats)
+    span = {"first_batch_no": "min(first_batch_no)", "last_batch_no": "max(last_batch_no)"}
+    return StoredTable(spark, folder, schema, Combine(["user_id"], RATING_TOTALS | span))
 
 
 def merge_user_stats(table: StoredTable, deliveries: Mapping[int, DataFrame]) -> list[int]:
@@ -83,20 +91,24 @@ def run_merge_deliveries(spark: SparkSession, path: str, output: str) -> None:
 def product_scores_table(spark: SparkSession, output: str) -> StoredTable:
     """The scores that :func:`refresh_product_scores` maintains under ``output``."""
     schema = "product_id string, max_norm_rating double, batch_no int"
-    return StoredTable(spark, f"{output}/scores", schema, keep_greatest(["product_id"], "batch_no"))
+    newest = keep_greatest(["product_id"], "batch_no", "max_norm_rating")
+    return StoredTable(spark, f"{output}/scores", schema, newest)
 
 
 def store_product_scores(reviews: DataFrame, delivery: int, output: str) -> None:
     """Store every product's score as of ``delivery``, unless that has been done."""
-    scores = _scores_as_of(reviews, delivery).withColumn("batch_no", F.lit(delivery))
-    product_scores_table(reviews.sparkSession, output).replace(scores, delivery)
+    history = _history_up_to(reviews, delivery, output)
+    scores = _scores(history.ratings.read(combined=False), history.users.read())
+    table = product_scores_table(reviews.sparkSession, output)
+    table.replace(scores.withColumn("batch_no", F.lit(delivery)), delivery)
 
 
 def refresh_product_scores(reviews: DataFrame, delivery: int, output: str) -> DataFrame:
     """Bring the stored scores up to ``delivery``; returns the changes, as published in ``changes``.
 
     A new review moves its user's mean, and with it the score of every product that the user ever
-    rated, so ``reviews`` must hold the earlier deliveries too. Only changed products are written.
+    rated. Only those products are scored again, from the stored history, and only the changed
+    ones are written. Of ``reviews``, just the deliveries since the last refresh are read.
     """
     spark = reviews.sparkSession
     table = product_scores_table(spark, output)
@@ -105,7 +117,9 @@ def refresh_product_scores(reviews: DataFrame, delivery: int, output: str) -> Da
 
     old, new = F.col("old_score"), F.col("new_score")
     before = table.read().selectExpr("product_id", "max_norm_rating AS old_score")
-    after = _scores_as_of(reviews, delivery).withColumnRenamed("max_norm_rating", "new_score")
+    history = _history_up_to(reviews, delivery, output)
+    rescored = _scores_moved_by(_unseen_by(table, reviews, delivery), history)
+    after = rescored.withColumnRenamed("max_norm_rating", "new_score")
     direction = F.when(old.isNull(), "new").when(new > old, "up").otherwise("down")
     changes = (
         before.join(after, "product_id", "right")
@@ -134,15 +148,27 @@ def _merge_new(
     return new
 
 
-def _combine_user_stats(stats: DataFrame) -> DataFrame:
-    return stats.groupBy("user_id").agg(
-        F.expr("sum(rating_sum) AS rating_sum"),
-        F.expr("sum(rating_count) AS rating_count"),
-        F.expr("sum(rating_sum) / sum(rating_count) AS avg_rating"),
-        F.expr("min(first_batch_no) AS first_batch_no"),
-        F.expr("max(last_batch_no) AS last_batch_no"),
-    )
+def _unseen_by(table: StoredTable, reviews: DataFrame, delivery: int) -> DataFrame:
+    due = reviews.where(F.col("batch_no") <= delivery)
+    return due.where(F.col("batch_no") > max(table.labels())) if table.labels() else due
+
+
+def _history_up_to(reviews: DataFrame, delivery: int, output: str) -> RatingHistory:
+    history = RatingHistory(reviews.sparkSession, output)
+    history.add_ratings(_unseen_by(history.ratings, reviews, delivery), delivery)
+    history.add_users(_unseen_by(history.users, reviews, delivery), delivery)
+    return history
+
+
+def _scores_moved_by(arrived: DataFrame, history: RatingHistory) -> DataFrame:
+    def sharing(key: str, rows: DataFrame, others: DataFrame) -> DataFrame:
+        return rows.join(materialize_sized(others.select(key).distinct()).joinable, key, "semi")
+
+    ratings = history.ratings.read(combined=False)
+    affected = sharing("product_id", ratings, sharing("user_id", ratings, arrived))
+    return _scores(affected, sharing("user_id", history.users.read(), affected))
 
 
-def _scores_as_of(reviews: DataFrame, delivery: int) -> DataFrame:
-    return max_normalized_ratings(reviews.where(F.col("batch_no") <= delivery))
+def _scores(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    means = with_avg_rating(users).select("user_id", "rating_count", "avg_rating")
+    return product_scores(with_norm_rating(attach_user_stats(ratings, means)))

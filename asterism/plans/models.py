@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from asterism.arguments import require_at_least
-from asterism.frames import hold, local_frame
+from asterism.frames import cached, hold, local_frame
 from asterism.operators.blocks import cached_blocks
 from asterism.operators.kmeans import (
     DEFAULT_MAX_ITER,
@@ -12,11 +12,14 @@ from asterism.operators.kmeans import (
     assign_clusters,
     fit_kmeans,
     fit_models,
+    fit_restarts,
     model_frame,
     with_centers,
 )
 from asterism.operators.sampling import DEFAULT_SEED
-from asterism.sources.stored import read_result, write_result
+from asterism.plans.loading import load_point_files
+from asterism.sources.results import read_result, write_result
+from asterism.sources.text import format_clustered_lines
 
 _RUNS_SCHEMA = (
     "run_no int, n_points bigint, centers array<array<double>>, cost double, is_best boolean"
@@ -56,7 +59,7 @@ def train_with_restarts(
     require_at_least(1, k=k, n_runs=n_runs)
     spark = points.sparkSession
     with cached_blocks(points) as blocks:
-        fits = fit_models(blocks, [k] * n_runs, max_iter, seed)
+        fits = fit_restarts(blocks, k, n_runs, max_iter, seed)
     best = min(fits, key=lambda fit: fit.cost)
     write_result(model_frame(spark, best), model_folder)
     rows = [
@@ -77,6 +80,45 @@ def label_points(points: DataFrame, model_folder: str, output: str) -> DataFrame
     return with_centers(write_result(assign_clusters(points, model), output), model)
 
 
+def run_fit_model(
+    spark: SparkSession,
+    path: str,
+    output: str,
+    k: int,
+    max_iter: int = DEFAULT_MAX_ITER,
+    num_partitions: int | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Fit ``k`` centres to plain or gzipped point files, as :func:`train_model` does.
+
+    Publishes under ``output``: ``input`` (the typed points and the quarantine) and ``model``.
+    """
+    require_at_least(1, k=k)
+    require_at_least(0, max_iter=max_iter, seed=seed)
+    load = load_point_files(spark, path, f"{output}/input", num_partitions)
+    return train_model(load.table, k, f"{output}/model", max_iter, seed)
+
+
+def run_label_files(
+    spark: SparkSession, path: str, output: str, model: str, num_partitions: int | None = None
+) -> DataFrame:
+    """Label point files with what :func:`run_fit_model` published under the folder ``model``.
+
+    Lines of another dimension than the model's are set aside. Publishes under ``output``:
+    ``input``, ``clustering`` as text that the silhouette report reads, and ``clusters``, the size
+    and cost of each cluster that got points, which is also returned.
+    """
+    centers = load_model(spark, f"{model}/model")
+    dimension = centers.agg(F.max(F.size("center"))).first()[0]
+    load = load_point_files(spark, path, f"{output}/input", num_partitions, dimension=dimension)
+    with cached(assign_clusters(load.table, centers)) as labelled:
+        write_result(format_clustered_lines(labelled), f"{output}/clustering", "text")
+        totals = labelled.groupBy("cluster_id").agg(
+            F.count("*").alias("cluster_size"), F.sum("sq_distance").alias("cost")
+        )
+        return write_result(totals, f"{output}/clusters")
+
+
 def recluster(
     clustering: DataFrame, k: int, max_iter: int = DEFAULT_MAX_ITER, seed: int = DEFAULT_SEED
 ) -> DataFrame:

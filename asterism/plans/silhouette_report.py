@@ -9,7 +9,7 @@ from asterism.operators.moments import summarize_sample
 from asterism.operators.sampling import DEFAULT_SEED, sample_at_rates, sampling_rates
 from asterism.operators.silhouette import mean_silhouette, point_silhouettes
 from asterism.plans.loading import load_clustered_files
-from asterism.sources.stored import write_result
+from asterism.sources.results import write_result
 from asterism.timing import Stopwatch
 
 _SCHEMA = (

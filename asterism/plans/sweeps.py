@@ -21,8 +21,9 @@ from asterism.operators.selection import (
     sweep_blocks,
     sweep_range,
 )
-from asterism.plans.loading import load_point_files
-from asterism.sources.stored import StoredTable, write_result
+from asterism.plans.loading import Load, loading_point_files
+from asterism.sources.results import write_result
+from asterism.sources.stored import StoredTable
 from asterism.sources.text import format_clustered_lines
 from asterism.timing import Stopwatch
 
@@ -46,7 +47,7 @@ def run_kmeans_sweep(
     ``input``, ``summary`` (line counts and reading time), and ``sweep`` as JSON.
     """
     ks = sweep_range(k_start, n_values, max_iter, budget, seed)
-    with _read_point_files(spark, path, output, num_partitions) as (_, blocks):
+    with read_point_files(spark, path, output, num_partitions) as (_, blocks, _):
         rows = sweep_blocks(blocks, ks, max_iter, budget, seed)
     return write_result(local_frame(spark, rows, SWEEP_SCHEMA), f"{output}/sweep", "json")
 
@@ -69,7 +70,7 @@ def run_choose_k(
     ``models`` (every k) and ``clustering``, the winner as text that the silhouette report reads.
     """
     ks = sweep_range(k_start, n_values, max_iter, budget, seed)
-    with _read_point_files(spark, path, output, num_partitions) as (points, blocks):
+    with read_point_files(spark, path, output, num_partitions) as (load, blocks, _):
         fits = fit_models(blocks, ks, max_iter, seed)
         sample_sizes = [budget_per_cluster(budget, k) for k in ks]
         silhouettes = model_silhouettes(blocks, fits, sample_sizes, "realized", seed)
@@ -77,7 +78,7 @@ def run_choose_k(
     write_result(models_frame(spark, ks, fits, silhouettes), f"{output}/models")
     best = best_index(silhouettes)
     winner = model_frame(spark, fits[best])
-    lines = format_clustered_lines(assign_clusters(points, winner))
+    lines = format_clustered_lines(assign_clusters(load.table, winner))
     write_result(lines, f"{output}/clustering", "text")
     return winner.drop("cost").withColumns(
         {
@@ -119,16 +120,17 @@ def run_resumable_sweep(
 
 
 @contextmanager
-def _read_point_files(
+def read_point_files(
     spark: SparkSession, path: str, output: str, num_partitions: int | None
-) -> Iterator[tuple[DataFrame, PointBlocks]]:
-    """Load and cache the points, and publish how long that took."""
+) -> Iterator[tuple[Load, PointBlocks, int]]:
+    """Load and cache the points; also gives, and publishes, the milliseconds that this took."""
+    loading = loading_point_files(spark, path, f"{output}/input", num_partitions)
     with ExitStack() as stack:
-        with Stopwatch() as reading:
-            load = load_point_files(spark, path, f"{output}/input", num_partitions)
-            blocks = stack.enter_context(cached_blocks(load.table, num_partitions=num_partitions))
+        with Stopwatch() as reading, loading as (load, points):
+            packed = cached_blocks(points, keep_partitions=bool(num_partitions))
+            blocks = stack.enter_context(packed)
         row = (load.n_loaded, load.n_rejected, reading.milliseconds)
         summary = local_frame(spark, [row], "n_points bigint, n_rejected bigint, read_ms bigint")
         write_result(summary, f"{output}/summary", "json")
         logger.info("read %d points and rejected %d lines in %d ms", *row)
-        yield load.table, blocks
+        yield load, blocks, reading.milliseconds

@@ -7,7 +7,7 @@ from asterism.frames import local_frame
 from asterism.operators.products import best_products, product_scores
 from asterism.operators.ratings import normalize_ratings
 from asterism.plans.loading import load_review_files
-from asterism.sources.stored import write_result
+from asterism.sources.results import write_result
 
 
 def run_top_products(

@@ -1,19 +1,26 @@
 """The whole jobs and experiments, run on the input tables into a fresh working folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from asterism.plans import experiments, sweeps
+from asterism.plans import experiments, models, sweeps
 from asterism.plans import silhouette_report as report
+from asterism.plans.merge_clusters import run_merge_clusters
 from asterism.plans.top_products import run_top_products
 from asterism.queries import definitions as sql
 from asterism.queries import inputs
+from asterism.sources.archive import restore_text_files
 from asterism.sources.folders import work_folder
+from asterism.sources.tables import read_table
+
+_SWEEP = {"max_iter": 20, "budget": 3000}
 
 
 def top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best products, all the way from the review files."""
     files = inputs.text_files(spark, data_dir, "review_lines")
-    return run_top_products(spark, files, work_folder(spark, "top-products"), n=10)
+    output = work_folder(spark, "top-products")
+    return run_top_products(spark, files, output, n=10, num_partitions=_partitions(spark))
 
 
 TOP_PRODUCTS_JOB_SQL = f"WITH {sql.REVIEW_LINES}, {sql.NORMALIZED} {sql.TOP_TEN}"
@@ -23,7 +30,9 @@ def silhouette_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silhouette report for the files of clustered points, at about 500 points per cluster."""
     files = inputs.text_files(spark, data_dir, "clustered_lines")
     output = work_folder(spark, "silhouette-report")
-    return report.run_silhouette_report(spark, files, output, inputs.PICKUP_CLUSTERS, t=500)
+    return report.run_silhouette_report(
+        spark, files, output, inputs.PICKUP_CLUSTERS, t=500, num_partitions=_partitions(spark)
+    )
 
 
 def silhouette_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +45,7 @@ def kmeans_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits, estimated silhouettes and times for 5 to 7 clusters of the point files."""
     files, output = inputs.text_files(spark, data_dir, "point_lines"), work_folder(spark, "sweep")
     return sweeps.run_kmeans_sweep(
-        spark, files, output, k_start=5, n_values=3, max_iter=20, budget=3000
+        spark, files, output, k_start=5, n_values=3, num_partitions=_partitions(spark), **_SWEEP
     )
 
 
@@ -44,10 +53,36 @@ def choose_k_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres of the best of 2 to 8 clusters of the point files."""
     files, output = inputs.text_files(spark, data_dir, "point_lines"), work_folder(spark, "choice")
     return sweeps.run_choose_k(
-        spark, files, output, k_start=2, n_values=7, max_iter=20, budget=3000
+        spark, files, output, k_start=2, n_values=7, num_partitions=_partitions(spark), **_SWEEP
+    )
+
+
+def fit_and_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six centres fitted to the plain point files, and how the gzipped files fall among them."""
+    lines, is_new = read_table(spark, data_dir, "point_lines"), F.col("file_name").endswith(".gz")
+    training, new = (restore_text_files(lines.where(chosen)) for chosen in (~is_new, is_new))
+    saved, output = work_folder(spark, "model"), work_folder(spark, "labelled")
+    model = models.run_fit_model(spark, training, saved, k=6, max_iter=20)
+    labelled = models.run_label_files(spark, new, output, saved, _partitions(spark))
+    n_new = labelled.agg(F.sum("cluster_size")).first()[0] or 0
+    arrivals = labelled.toDF("cluster_id", "new_size", "new_cost")
+    return model.join(arrivals, "cluster_id", "left").selectExpr(
+        "cluster_id",
+        "center",
+        "cluster_size AS train_size",
+        "nvl(new_size, 0) AS new_size",
+        "cost AS train_cost",
+        "nvl(new_cost, 0) AS new_cost",
+        "n_points AS n_train",
+        f"{n_new}L AS n_new",
     )
 
 
+def merge_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stage of merging the high-dimensional clusters down to two, and which is best."""
+    return run_merge_clusters(inputs.wide_clustering(spark, data_dir), work_folder(spark, "merged"))
+
+
 def silhouette_accuracy_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the estimates of both pickup clusterings approach the exact value as samples grow."""
     clusterings = {
@@ -59,15 +94,18 @@ def silhouette_accuracy_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sweep_scalability_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sweep step's times on half and all executors, at two partition counts and two budgets."""
-    cores = spark.sparkContext.defaultParallelism
-    executors = max(2, cores // experiments.cores_per_executor(spark))
+    """The times of a sweep over 5 to 7 clusters here, at two partition counts and two budgets."""
     return experiments.run_scalability_experiment(
         spark,
         inputs.text_files(spark, data_dir, "point_lines"),
         work_folder(spark, "scalability"),
-        k=5,
-        partition_counts=[cores, 2 * cores],
-        executor_counts=[executors // 2, executors],
+        k_start=5,
+        n_values=3,
+        partition_counts=[_partitions(spark), 2 * _partitions(spark)],
         budgets=[1000, 10_000],
     )
+
+
+def _partitions(spark: SparkSession) -> int:
+    """One for every core of the cluster, since gzipped files cannot be split."""
+    return spark.sparkContext.defaultParallelism

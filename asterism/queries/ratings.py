@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asterism.operators import bias, deliveries, products, ratings, segments
+from asterism.operators import backtest, bias, deliveries, products, ratings, segments
 from asterism.queries import definitions as sql
 from asterism.queries import inputs
 from asterism.sources.tables import read_table
@@ -143,6 +143,34 @@ SELECT *, rank() OVER (ORDER BY round(raw_rating, 9) DESC) AS raw_rank,
 FROM rated"""
 
 
+def product_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the product scores known before each delivery predict its normalized ratings."""
+    return backtest.backtest_product_scores(inputs.reviews(spark, data_dir))
+
+
+def _correlation_sql(score: str) -> str:
+    vary = " AND ".join(f"count(DISTINCT round({side}, 9)) > 1" for side in ("normalized", score))
+    return f"if({vary}, corr(normalized, {score}), NULL) AS {score}_corr"
+
+
+PRODUCT_SCORE_BACKTEST_SQL = f"""
+WITH {sql.COUNTED},
+deliveries AS (SELECT batch_no, count(*) AS n_reviews FROM counted GROUP BY ALL),
+history AS (
+    SELECT d.batch_no, user_id, product_id, rating,
+           avg(rating) OVER (PARTITION BY d.batch_no, user_id) AS mean
+    FROM deliveries d JOIN counted c ON c.batch_no < d.batch_no),
+means AS (SELECT DISTINCT batch_no, user_id, mean FROM history),
+scores AS (
+    SELECT batch_no, product_id, max(rating - mean) AS max_score, avg(rating - mean) AS mean_score
+    FROM history GROUP BY ALL),
+tested AS (
+    SELECT *, rating - mean AS normalized FROM counted NATURAL JOIN means NATURAL JOIN scores)
+SELECT batch_no, n_reviews, count(normalized) AS n_tested,
+       {_correlation_sql("max_score")}, {_correlation_sql("mean_score")}
+FROM deliveries LEFT JOIN tested USING (batch_no) GROUP BY batch_no, n_reviews"""
+
+
 def user_product_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product ratings after ten alternating fits of user leniency and product quality."""
     return bias.fit_product_effects(inputs.reviews(spark, data_dir), iterations=10)

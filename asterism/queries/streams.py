@@ -10,6 +10,8 @@ from asterism.sources.tables import read_table
 from asterism.streaming import clusters, reviews
 from asterism.streaming.replay import DEFAULT_WAVES, replay_deliveries, replay_text_files
 
+_PICKUP_SHAPE = inputs.PICKUP_DIMENSION, inputs.PICKUP_CLUSTERS
+
 
 def stream_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user statistics after all review files have been ingested."""
@@ -60,8 +62,8 @@ FROM counted WHERE ts BETWEEN 0 AND 4102444799 GROUP BY ALL"""
 
 def stream_cluster_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, centroid and scatter of each pickup cluster after the last delivery."""
-    job = clusters.ClusterMoments(spark, work_folder(spark, "moments"))
-    replay_deliveries(inputs.pickups(spark, data_dir), F.col("batch_no"), job.start)
+    job = clusters.ClusterMoments(spark, work_folder(spark, "moments"), *_PICKUP_SHAPE)
+    replay_deliveries(read_table(spark, data_dir, "pickups"), F.col("batch_no"), job.start)
     return job.moments.read()
 
 
@@ -72,10 +74,10 @@ SELECT cluster_id, cluster_size, centroid, sum(sq_distance) AS scatter FROM cent
 
 def stream_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """About 20 points of each high-dimensional cluster, kept while the clusters grew."""
-    job = clusters.StratifiedSample(spark, work_folder(spark, "sample"), t=20)
+    job = clusters.StratifiedSample(spark, work_folder(spark, "sample"), 20, inputs.WIDE_DIMENSION)
     # This table records no order of arrival, so its rows are dealt out evenly.
     delivery = F.pmod(F.xxhash64("point_id"), DEFAULT_WAVES)
-    replay_deliveries(inputs.wide_clustering(spark, data_dir), delivery, job.start)
+    replay_deliveries(read_table(spark, data_dir, "wide_points"), delivery, job.start)
     return job.sample.read()
 
 
@@ -104,9 +106,10 @@ FROM labels_0 GROUP BY ALL"""
 
 def stream_silhouette_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each later delivery of pickups fits the clusters of the first."""
-    pickups, delivery = inputs.pickups(spark, data_dir), F.col("batch_no")
-    is_first = delivery == pickups.agg(F.min(delivery)).first()[0]
-    job = clusters.SilhouetteDrift(pickups.where(is_first), work_folder(spark, "drift"))
+    pickups, delivery = read_table(spark, data_dir, "pickups"), F.col("batch_no")
+    is_first = delivery == inputs.pickups(spark, data_dir).agg(F.min(delivery)).first()[0]
+    output = work_folder(spark, "drift")
+    job = clusters.SilhouetteDrift(pickups.where(is_first), output, *_PICKUP_SHAPE)
     replay_deliveries(pickups.where(~is_first), delivery, job.start)
     return job.drift.read()
 
@@ -130,6 +133,6 @@ FROM scored GROUP BY ALL"""
 def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six stored centres after following every delivery of points."""
     start = inputs.start_centers(spark, data_dir, 6)
-    job = clusters.StreamingKMeans(start, work_folder(spark, "kmeans"))
-    replay_deliveries(inputs.feature_points(spark, data_dir), F.col("batch_no"), job.start)
-    return job.model.read()
+    job = clusters.StreamingKMeans(start, work_folder(spark, "kmeans"), inputs.FEATURE_DIMENSION)
+    replay_deliveries(read_table(spark, data_dir, "feature_points"), F.col("batch_no"), job.start)
+    return job.model.read().drop("batch_id")

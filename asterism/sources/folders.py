@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -61,6 +62,20 @@ def create_marker(spark: SparkSession, file: str) -> None:
     file_system.create(path, False).close()
 
 
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Create a small text file."""
+    file_system, path = _locate(spark, file)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    """The content of a small text file."""
+    file_system, path = _locate(spark, file)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Move a file or folder to a path that does not exist yet."""
     file_system, source_path = _locate(spark, source)

@@ -23,9 +23,18 @@ _CSV_DIALECT = {
 }
 
 
-def write_files(rows: DataFrame, path: str, file_format: str) -> None:
-    """Write ``rows`` to a folder that does not exist yet. Local rows make a single file."""
+def write_files(
+    rows: DataFrame, path: str, file_format: str, lookup_col: str | None = None
+) -> None:
+    """Write ``rows`` to a folder that does not exist yet. Local rows make a single file.
+
+    Each value of a ``lookup_col`` is kept in few row groups, which a Bloom filter points out.
+    """
     options = {"csv": _CSV_DIALECT, "parquet": PARQUET_OPTIONS}.get(file_format, {})
+    if lookup_col:
+        rows = rows.hint("rebalance", lookup_col).sortWithinPartitions(lookup_col)
+        switches = ("adaptive.enabled", f"enabled#{lookup_col}")
+        options = options | {f"parquet.bloom.filter.{switch}": True for switch in switches}
     if rows.isLocal():
         rows = rows.coalesce(1)
     rows.write.format(file_format).options(**options).save(path)

@@ -1,4 +1,4 @@
-"""Results that are published in one step and updated exactly once.
+"""Tables that are updated exactly once per delivery or micro-batch.
 
 Every write goes to a new subfolder and counts only once an empty file of the same name exists in
 ``_commits``. A job that stops halfway therefore leaves the last complete table readable, and the
@@ -6,8 +6,9 @@ names in ``_commits`` record which deliveries or micro-batches have been applied
 writer at a time. Nothing is ever deleted: see :meth:`StoredTable.superseded_paths`.
 """
 
+import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from asterism.arguments import require_one_of
-from asterism.frames import local_frame
+from asterism.frames import local_frame, measured
+from asterism.operators.skew import with_join_hint
 from asterism.sources import folders
-from asterism.sources.formats import FILE_FORMATS, read_files, write_files
+from asterism.sources.formats import read_files, write_files
 
 # A table up to this size is rewritten by every merge.
 SMALL_TABLE_BYTES = 1 << 20
@@ -29,6 +30,31 @@ MAX_PENDING_SHARE = 0.5
 _WHOLE, _ADDED, _CHANGES = "whole", "added", "changes"
 
 
+class Combine(NamedTuple):
+    """How rows with the same ``keys`` become one: by an aggregate in SQL for each other column.
+
+    The result must be the same however the rows are grouped into calls.
+    """
+
+    keys: Sequence[str]
+    aggregates: dict[str, str]
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        named = (F.expr(sql).alias(name) for name, sql in self.aggregates.items())
+        return rows.groupBy(*self.keys).agg(*named).select(*rows.columns)
+
+    def into(self, table: DataFrame, changes: DataFrame) -> DataFrame:
+        """Combine only the keys that occur in the stored ``changes``; other rows pass through."""
+        touched = measured(changes.select(F.struct(*self.keys).alias("_touched")))
+        on = with_join_hint(touched), F.struct(*self.keys) == F.col("_touched")
+        return table.join(*on, "anti").union(self(table.join(*on, "semi").unionByName(changes)))
+
+
+def keep_greatest(keys: Sequence[str], *order: str) -> Combine:
+    """An upsert: per key, the row that is greatest in ``order``, which names all other columns."""
+    return Combine(keys, {name: f"max(struct({', '.join(order)})).{name}" for name in order})
+
+
 class _Commit(NamedTuple):
     path: str
     kind: str
@@ -40,18 +66,16 @@ class StoredTable:
     """A table in ``folder``.
 
     Writes take a ``label``, such as a delivery number. A write whose label is already recorded
-    does nothing and returns ``False``. ``combine`` reduces rows with the same key to one, and must
-    give the same result however the rows are grouped into calls; only :meth:`merge` needs it.
+    does nothing and returns ``False``. Only :meth:`merge` needs ``combine``; it is stored with the
+    changes, so readers need not know it. With ``lookup_col``, files are sorted and indexed so that
+    reading a few values of that column skips the rest.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType | str | None = None
-    combine: Callable[[DataFrame], DataFrame] | None = None
-    file_format: str = "parquet"
-
-    def __post_init__(self) -> None:
-        require_one_of(FILE_FORMATS, file_format=self.file_format)
+    combine: Combine | None = None
+    lookup_col: str | None = None
 
     def labels(self) -> list[int]:
         """The labels of all finished writes, oldest first."""
@@ -74,12 +98,12 @@ class StoredTable:
         commits = self._current()
         if not commits:
             return local_frame(self.spark, [], self.schema)
-        rows = self._read([commit.path for commit in commits])
-        if not combined or all(commit.kind != _CHANGES for commit in commits):
-            return rows
-        if self.combine is None:
-            raise ValueError(f"{self.folder} has pending changes; read it through its job's table")
-        return self.combine(rows)
+        paths = [commit.path for commit in commits]
+        changes = [commit.path for commit in commits if commit.kind == _CHANGES]
+        if not combined or not changes:
+            return self._read(paths)
+        combine = Combine(*json.loads(folders.read_text(self.spark, f"{changes[-1]}/_combine")))
+        return combine.into(self._read(paths[:1]), self._read(paths[1:]))
 
     def read_label(self, label: int) -> DataFrame:
         """What the write with this label stored."""
@@ -101,7 +125,7 @@ class StoredTable:
         large table wait beside it, combined on reading, until they are worth a rewrite.
         """
         if self.combine is None:
-            raise ValueError("merging needs a combine function")
+            raise ValueError("merging needs a rule to combine rows by")
         paths = self.paths()
         if not paths:
             return self.replace(self.combine(changes), label)
@@ -111,7 +135,7 @@ class StoredTable:
         return self.replace(self.combine(self._read(paths).unionByName(changes)), label)
 
     def _read(self, paths: list[str]) -> DataFrame:
-        return read_files(self.spark, paths, self.file_format, self.schema)
+        return read_files(self.spark, paths, "parquet", self.schema)
 
     def _write(self, rows: DataFrame, label: int | None, kind: str) -> bool:
         commits = self._commits()
@@ -119,7 +143,10 @@ class StoredTable:
             return False
         tag = "run" if label is None else label
         name = f"{len(commits) + 1:08d}_{kind}_{tag}_{uuid.uuid4().hex[:8]}"
-        write_files(rows, f"{self.folder}/{name}", self.file_format)
+        write_files(rows, f"{self.folder}/{name}", "parquet", self.lookup_col)
+        if kind == _CHANGES:
+            rule = json.dumps(self.combine)
+            folders.write_text(self.spark, f"{self.folder}/{name}/_combine", rule)
         folders.create_marker(self.spark, f"{self.folder}/_commits/{name}")
         return True
 
@@ -135,34 +162,3 @@ class StoredTable:
             label = None if tag == "run" else int(tag)
             commits.append(_Commit(f"{self.folder}/{name}", kind, label))
         return commits
-
-
-def keep_greatest(keys: Sequence[str], *order: str) -> Callable[[DataFrame], DataFrame]:
-    """A ``combine`` for upserts: per key, the row that is greatest in ``order``, nulls lowest."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        others = [name for name in rows.columns if name not in (*keys, *order)]
-        greatest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("row"))
-        return greatest.select(*(name if name in keys else f"row.{name}" for name in rows.columns))
-
-    return combine
-
-
-def write_result(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
-    """Publish ``rows`` in place of any earlier result in ``folder``, and return them as stored."""
-    table = StoredTable(rows.sparkSession, folder, rows.schema, file_format=file_format)
-    table.replace(rows)
-    return table.read()
-
-
-def read_result(
-    spark: SparkSession,
-    folder: str,
-    file_format: str = "parquet",
-    schema: StructType | str | None = None,
-) -> DataFrame:
-    """The result last published in ``folder``."""
-    table = StoredTable(spark, folder, schema, file_format=file_format)
-    if not table.paths():
-        raise FileNotFoundError(f"nothing has been published in {folder}")
-    return table.read()

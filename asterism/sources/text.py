@@ -25,8 +25,6 @@ from asterism.functions.parsing import (
 )
 from asterism.functions.validity import STARS, has_cluster_id
 from asterism.functions.vectors import is_finite
-from asterism.sources.folders import is_folder
-from asterism.sources.stored import StoredTable
 
 REVIEW_COLUMNS = ("product_id", "user_id", "rating", "ts")
 CLUSTERING_COLUMNS = ("features", "cluster_id")
@@ -41,9 +39,8 @@ def read_lines(spark: SparkSession, path: str, num_partitions: int | None = None
     give ``num_partitions`` if there are few of them.
     """
     require_partition_count(num_partitions)
-    published = StoredTable(spark, path).paths() if is_folder(spark, path) else []
     try:
-        lines = _named_lines(spark.read.text(published or path, recursiveFileLookup=True))
+        lines = _named_lines(spark.read.text(path, recursiveFileLookup=True))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -1,22 +1,26 @@
 """Streaming jobs on points.
 
 A job is created for an output folder and exposes its stored tables as attributes. ``start`` takes
-the input stream, which must hold sound points only unless it is text; starting again on the same
-folder resumes with no row lost or counted twice.
+the raw input stream and leaves out the rows that are not ``dimension`` finite numbers, or that lack
+a cluster in 0..k-1 where one is needed. Starting again on the same folder resumes with no row lost
+or counted twice.
 """
 
+from itertools import repeat
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from asterism.arguments import require_at_least
-from asterism.frames import cached, collect_at_most, hold, local_frame
+from asterism.frames import cached, hold, local_frame
 from asterism.operators.blocks import blocks_for_one_scan
 from asterism.operators.deliveries import delivery_numbers
-from asterism.operators.kmeans import MAX_CENTERS, Centers, assign_clusters
+from asterism.operators.kmeans import Centers, assign_clusters
 from asterism.operators.lloyd import Tally, tally
 from asterism.operators.moments import assemble_moments, axis_moments, summarize_whole
+from asterism.operators.points import sound_clustering, sound_points
 from asterism.operators.sampling import (
     DEFAULT_SEED,
     cluster_sizes,
@@ -25,7 +29,7 @@ from asterism.operators.sampling import (
 )
 from asterism.operators.silhouette import point_silhouettes, silhouette_totals
 from asterism.sources import text
-from asterism.sources.stored import StoredTable, keep_greatest
+from asterism.sources.stored import Combine, StoredTable, keep_greatest
 from asterism.streaming.sink import start_aggregation, start_stream
 
 
@@ -35,14 +39,16 @@ class ClusterMoments:
     The state is a running mean and variance per cluster and axis.
     """
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        self.output = output
+    def __init__(
+        self, spark: SparkSession, output: str, dimension: int, k: int | None = None
+    ) -> None:
+        self.output, self.dimension, self.k = output, dimension, k
         schema = "cluster_id int, cluster_size bigint, centroid array<double>, scatter double"
         self.moments = StoredTable(spark, f"{output}/moments", schema)
 
     def start(self, clustering: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of labelled points."""
-        axes = axis_moments(clustering)
+        axes = axis_moments(sound_clustering(clustering, self.dimension, self.k))
         return start_aggregation(axes, self.apply, self.output, interval, "complete")
 
     def apply(self, axes: DataFrame, batch_id: int) -> bool:
@@ -57,18 +63,28 @@ class StratifiedSample:
     never returns. The old sample and the new points are thus all that a micro-batch has to look at.
     """
 
-    def __init__(self, spark: SparkSession, output: str, t: int, seed: int = DEFAULT_SEED) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        t: int,
+        dimension: int,
+        k: int | None = None,
+        seed: int = DEFAULT_SEED,
+    ) -> None:
         require_at_least(1, t=t)
-        self.output, self.t, self.seed = output, t, seed
+        self.output, self.t, self.dimension, self.k, self.seed = output, t, dimension, k, seed
+        add_up = Combine(["cluster_id"], {"cluster_size": "sum(cluster_size)"})
         self.sizes = StoredTable(
-            spark, f"{output}/sizes", "cluster_id int, cluster_size bigint", _add_sizes
+            spark, f"{output}/sizes", "cluster_id int, cluster_size bigint", add_up
         )
         schema = "point_id bigint, cluster_id int, features array<double>, cluster_size bigint"
         self.sample = StoredTable(spark, f"{output}/sample", schema)
 
     def start(self, clustering: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of labelled points with a ``point_id``."""
-        points = clustering.select("point_id", "cluster_id", "features")
+        sound = sound_clustering(clustering, self.dimension, self.k)
+        points = sound.select("point_id", "cluster_id", "features")
         return start_stream(points, self.apply, self.output, interval)
 
     def apply(self, points: DataFrame, batch_id: int) -> None:
@@ -91,7 +107,9 @@ class PointFileLabeller:
             spark, f"{output}/points", "features array<double>, cluster_id int, sq_distance double"
         )
         schema = "cluster_id int, cluster_size bigint, cost double, max_sq_distance double"
-        self.clusters = StoredTable(spark, f"{output}/clusters", schema, _add_costs)
+        sums = {"cluster_size": "sum(cluster_size)", "cost": "sum(cost)"}
+        add_up = Combine(["cluster_id"], sums | {"max_sq_distance": "max(max_sq_distance)"})
+        self.clusters = StoredTable(spark, f"{output}/clusters", schema, add_up)
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of ``file_name`` and ``raw_line``."""
@@ -118,10 +136,12 @@ class SilhouetteDrift:
     A falling mean or a rising number of negative scores shows that a cluster no longer fits.
     """
 
-    def __init__(self, baseline: DataFrame, output: str) -> None:
+    def __init__(
+        self, baseline: DataFrame, output: str, dimension: int, k: int | None = None
+    ) -> None:
         spark = baseline.sparkSession
-        self.output = output
-        summary = summarize_whole(baseline)
+        self.output, self.dimension, self.k = output, dimension, k
+        summary = summarize_whole(sound_clustering(baseline, dimension, k))
         # The label makes the first baseline the one that every restart scores against.
         self.baseline = StoredTable(spark, f"{output}/baseline", summary.schema)
         self.baseline.replace(summary, label=0)
@@ -130,12 +150,13 @@ class SilhouetteDrift:
             f"{output}/drift",
             "batch_no int, cluster_id int, n_points bigint, mean_silhouette double,"
             " n_negative bigint",
-            keep_greatest(["batch_no", "cluster_id"], "n_points"),
+            keep_greatest(["batch_no", "cluster_id"], "n_points", "mean_silhouette", "n_negative"),
         )
 
     def start(self, clustering: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of labelled points with a ``batch_no``."""
-        scored = point_silhouettes(clustering, self.baseline.read())
+        sound = sound_clustering(clustering, self.dimension, self.k)
+        scored = point_silhouettes(sound, self.baseline.read())
         drift = scored.groupBy("batch_no", "cluster_id").agg(*silhouette_totals())
         return start_aggregation(drift, self.drift.merge, self.output, interval, "update")
 
@@ -144,50 +165,49 @@ class StreamingKMeans:
     """Moves k-means centres with each delivery, seeing every point only once.
 
     A delivery's points join their nearest centres, then each centre becomes the mean of all points
-    that ever joined it. Deliveries must arrive whole and in ascending ``batch_no``; a micro-batch
-    may hold several, and the model is stored after each.
+    that ever joined it. A micro-batch may hold several deliveries, and the model is stored after
+    each, with that micro-batch's id. Deliveries must arrive whole and in ascending ``batch_no``:
+    the stream fails at new rows for one that is closed.
     """
 
-    _SCHEMA = "cluster_id int, center array<double>, n_points bigint"
+    _SCHEMA = "cluster_id int, center array<double>, n_points bigint, batch_id bigint"
 
-    def __init__(self, start: DataFrame, output: str) -> None:
-        self.output = output
+    def __init__(self, start: DataFrame, output: str, dimension: int) -> None:
+        self.output, self.dimension = output, dimension
         self.model = StoredTable(start.sparkSession, f"{output}/model", self._SCHEMA)
         if not self.model.paths():
-            self.model.replace(start.selectExpr("cluster_id", "center", "0L AS n_points"))
+            centers = sound_points(start, dimension, "center").select("cluster_id", "center")
+            self.model.replace(centers.selectExpr("*", "0L AS n_points", "-1L AS batch_id"))
 
     def start(self, points: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of points with a ``batch_no``."""
-        needed = points.select("batch_no", "features")
+        needed = sound_points(points, self.dimension).select("batch_no", "features")
         return start_stream(needed, self.apply, self.output, interval)
 
-    def apply(self, points: DataFrame, _batch_id: int) -> None:
-        """Apply those deliveries of a micro-batch that the stored model has not seen."""
-        stored = collect_at_most(self.model.read(), MAX_CENTERS, "centres").sort_by("cluster_id")
+    def apply(self, points: DataFrame, batch_id: int) -> None:
+        """Apply the deliveries of a micro-batch, but for those that an earlier try at it stored."""
+        stored = self.model.read().toArrow().sort_by("cluster_id")
         ids, centers = Centers.of(stored.to_pylist())
         sizes = stored["n_points"].to_numpy()
         with cached(points):
-            for number in sorted(set(delivery_numbers(points)) - set(self.model.labels())):
+            for number in self._open_deliveries(delivery_numbers(points), batch_id):
                 blocks = blocks_for_one_scan(points.where(f"batch_no = {number}"))
                 centers, sizes = _absorb(*tally(blocks, [centers]), sizes)
-                rows = zip(ids, centers.tolist(), sizes.tolist(), strict=True)
+                rows = zip(ids, centers.tolist(), sizes.tolist(), repeat(batch_id))
                 self.model.replace(local_frame(self.model.spark, rows, self._SCHEMA), number)
 
+    def _open_deliveries(self, numbers: list[int], batch_id: int) -> list[int]:
+        applied = self.model.labels()
+        closed = [number for number in numbers if applied and number <= max(applied)]
+        by_another = F.col("batch_id") != batch_id
+        for number in closed:
+            if number not in applied or self.model.read_label(number).where(by_another).head(1):
+                raise ValueError(f"new points arrived for delivery {number}, which is closed")
+        return numbers[len(closed) :]
+
 
 def _absorb(arrived: Tally, earlier_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Move each centre toward its new points by their share of all its points."""
     sizes = earlier_sizes + arrived.sizes
     shares = (arrived.sizes / sizes.clip(min=1))[:, None]
     return (1 - shares) * arrived.centers + shares * arrived.means, sizes
-
-
-def _add_sizes(sizes: DataFrame) -> DataFrame:
-    return sizes.groupBy("cluster_id").agg(F.sum("cluster_size").alias("cluster_size"))
-
-
-def _add_costs(clusters: DataFrame) -> DataFrame:
-    return clusters.groupBy("cluster_id").agg(
-        F.sum("cluster_size").alias("cluster_size"),
-        F.sum("cost").alias("cost"),
-        F.max("max_sq_distance").alias("max_sq_distance"),
-    )

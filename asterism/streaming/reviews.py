@@ -5,13 +5,14 @@ the input stream; starting again on the same folder resumes with no row lost or
 Reviews are never dropped for being late, so there are no watermarks.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from asterism.arguments import require_at_least
+from asterism.frames import Sized, cached_sized
 from asterism.functions.scores import utc_day
-from asterism.operators.products import best_products, leading_scores, user_extremes
+from asterism.operators.products import best_products, leading_scores
 from asterism.operators.ratings import (
     rating_totals,
     usable_reviews,
@@ -19,8 +20,9 @@ from asterism.operators.ratings import (
     with_norm_rating,
 )
 from asterism.operators.skew import lookup_join
+from asterism.plans.rating_history import RATING_TOTALS, RatingHistory
 from asterism.sources import text
-from asterism.sources.stored import StoredTable, keep_greatest
+from asterism.sources.stored import Combine, StoredTable, keep_greatest
 from asterism.streaming.sink import start_aggregation, start_stream
 
 _REVIEW_SCHEMA = "product_id string, user_id string, rating double, ts bigint"
@@ -50,23 +52,14 @@ class ReviewIngest:
 class TopProducts:
     """Republishes the ``n`` best products after each micro-batch.
 
-    A new review moves its user's mean, so any earlier score can fall or rise and no rating can be
-    forgotten. Ratings are only appended, though. The users' totals tell whose ratings can reach the
-    top, and those are picked out by a scan, without shuffling the history.
+    A new review moves its user's mean, so any earlier score can fall or rise. The users' totals
+    tell whose ratings can reach the top, and only those users are looked up in the history.
     """
 
     def __init__(self, spark: SparkSession, output: str, n: int) -> None:
         require_at_least(1, n=n)
         self.output, self.n = output, n
-        self.ratings = StoredTable(
-            spark, f"{output}/ratings", "product_id string, user_id string, rating double"
-        )
-        self.users = StoredTable(
-            spark,
-            f"{output}/users",
-            "user_id string, rating_sum double, rating_count bigint, max_rating double",
-            _combine_extremes,
-        )
+        self.history = RatingHistory(spark, output)
         self.top = StoredTable(
             spark, f"{output}/top", "position int, product_id string, max_norm_rating double"
         )
@@ -78,9 +71,10 @@ class TopProducts:
 
     def apply(self, ratings: DataFrame, batch_id: int) -> None:
         """Store one micro-batch."""
-        self.ratings.append(ratings, batch_id)
-        self.users.merge(user_extremes(self.ratings.read_label(batch_id)), batch_id)
-        scores = leading_scores(self.ratings.read(), self.n, self.users.read())
+        self.history.add_ratings(ratings, batch_id)
+        self.history.add_users(ratings, batch_id)
+        stored = self.history.ratings.read(combined=False)
+        scores = leading_scores(stored, self.n, self.history.users.read())
         self.top.replace(best_products(scores, self.n), batch_id)
 
 
@@ -105,24 +99,30 @@ class NormalizedReviews:
 
         The statistics move last, so a repeated micro-batch is normalized by the same history.
         """
-        self.normalized.append(self._normalize(reviews), batch_id)
-        self.user_stats.merge(_as_user_stats(self.normalized.read_label(batch_id)), batch_id)
-
-    def _normalize(self, reviews: DataFrame) -> DataFrame:
-        arrived = reviews.groupBy("user_id", "batch_no").agg(*rating_totals())
-        history = self.user_stats.read(combined=False).drop("avg_rating")
+        keys = ["user_id", "batch_no"]
+        with (
+            cached_sized(reviews.groupBy(*keys).agg(*rating_totals())) as arrived,
+            cached_sized(self._running_totals(arrived)) as totals,
+        ):
+            joined = lookup_join(reviews, totals, keys, "n_arrived", ["product_id"])
+            columns = [*reviews.columns, "rating_count", "norm_rating"]
+            self.normalized.append(with_norm_rating(joined).select(*columns), batch_id)
+            self.user_stats.merge(with_avg_rating(arrived.frame.drop("batch_no")), batch_id)
+
+    def _running_totals(self, arrived: Sized) -> DataFrame:
+        """The mean of each user in the micro-batch as of each delivery. No other user moves."""
+        stored = self.user_stats.read(combined=False).drop("avg_rating")
+        history = stored.join(arrived.joinable, "user_id", "semi")
         # A user's window holds one row per delivery, after the history, which has no batch_no.
         so_far = Window.partitionBy("user_id").orderBy(F.asc_nulls_first("batch_no"))
-        totals = history.unionByName(arrived, allowMissingColumns=True).select(
+        totals = arrived.frame.unionByName(history, allowMissingColumns=True).select(
             "user_id",
             "batch_no",
             F.col("rating_count").alias("n_arrived"),
             F.sum("rating_sum").over(so_far).alias("rating_sum"),
             F.sum("rating_count").over(so_far).alias("rating_count"),
         )
-        keys = ["user_id", "batch_no"]
-        joined = lookup_join(reviews, with_avg_rating(totals), keys, "n_arrived", ["product_id"])
-        return with_norm_rating(joined).select(*reviews.columns, "rating_count", "norm_rating")
+        return with_avg_rating(totals.where("batch_no IS NOT NULL")).drop("rating_sum")
 
 
 class DailyRatings:
@@ -138,7 +138,9 @@ class DailyRatings:
             f"{output}/days",
             "review_day date, n_reviews bigint, avg_rating double, first_batch_no int,"
             " last_batch_no int",
-            keep_greatest(["review_day"], "n_reviews"),
+            keep_greatest(
+                ["review_day"], "n_reviews", "avg_rating", "first_batch_no", "last_batch_no"
+            ),
         )
 
     def start(self, reviews: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -159,23 +161,11 @@ class DailyRatings:
 
 
 def _user_stats_table(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/user_stats", _USER_STATS_SCHEMA, _combine_user_stats)
+    add_up = Combine(["user_id"], RATING_TOTALS)
+    return StoredTable(spark, f"{output}/user_stats", _USER_STATS_SCHEMA, add_up)
 
 
 def _as_user_stats(reviews: DataFrame) -> DataFrame:
     return reviews.selectExpr(
         "user_id", "rating AS rating_sum", "1L AS rating_count", "rating AS avg_rating"
     )
-
-
-def _summed_totals() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("rating_sum", "rating_count")]
-
-
-def _combine_user_stats(stats: DataFrame) -> DataFrame:
-    return with_avg_rating(stats.groupBy("user_id").agg(*_summed_totals()))
-
-
-def _combine_extremes(extremes: DataFrame) -> DataFrame:
-    highest = F.max("max_rating").alias("max_rating")
-    return extremes.groupBy("user_id").agg(*_summed_totals(), highest)

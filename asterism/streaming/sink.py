@@ -1,8 +1,6 @@
 """Starting a stream whose micro-batches update stored tables."""
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,9 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 # Aggregations keep one state store per this many cores, and at least two.
 CORES_PER_STATE_STORE = 4
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_SETTING_LOCK = threading.Lock()
-
 
 def start_stream(
     stream: DataFrame,
@@ -48,7 +43,8 @@ def start_aggregation(
 
     ``write`` tells whether it stored the micro-batch or skipped it as a repeat. Every state store
     writes files in every micro-batch, so these few totals get far fewer of them than the shuffle
-    partitions that the session has for whole tables.
+    partitions that the session has for whole tables. For that the query runs in a copy of the
+    session, so it is not among the caller's ``spark.streams``.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -56,19 +52,16 @@ def start_aggregation(
             # Spark's state only advances when the micro-batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    spark = totals.sparkSession
-    n_stores = max(2, spark.sparkContext.defaultParallelism // CORES_PER_STATE_STORE)
-    with _shuffle_partitions(spark, n_stores):
-        return start_stream(totals, apply_batch, output, interval, output_mode)
+    apart = _in_own_session(totals)
+    n_stores = max(2, apart.sparkSession.sparkContext.defaultParallelism // CORES_PER_STATE_STORE)
+    apart.sparkSession.conf.set("spark.sql.shuffle.partitions", n_stores)
+    return start_stream(apart, apply_batch, output, interval, output_mode)
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, n: int) -> Iterator[None]:
-    """Change the setting just long enough for a starting query to copy it."""
-    with _SETTING_LOCK:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, n)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+def _in_own_session(frame: DataFrame) -> DataFrame:
+    """The same plan in a copy of its session, whose settings can change without affecting it."""
+    spark = frame.sparkSession
+    copy = spark._jsparkSession.cloneSession()
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    moved = datasets.ofRows(copy, frame._jdf.logicalPlan())
+    return DataFrame(moved, SparkSession(spark.sparkContext, copy))

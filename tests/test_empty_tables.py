@@ -22,7 +22,7 @@ ROW_COUNTS = {
     "silhouette_report": 1,
     "silhouette_report_job": 1,
     "silhouette_seed_spread": 10,
-    "sweep_scalability_table": 8,
+    "sweep_scalability_table": 12,
     "validate_clustering": 10,
 }
 

@@ -10,7 +10,7 @@ from asterism.frames import local_frame
 from asterism.plans import exports, loading
 from asterism.sources import text
 from asterism.sources.archive import restore_text_files
-from asterism.sources.stored import read_result
+from asterism.sources.results import read_result
 from tests.comparison import assert_same_rows
 
 

@@ -1,17 +1,22 @@
 """The whole jobs: what they return, what they publish and what they refuse."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 
 from asterism import cli
-from asterism.plans import maintenance, sweeps
+from asterism.frames import local_frame
+from asterism.plans import experiments, maintenance, sweeps
+from asterism.plans.merge_clusters import run_merge_clusters
 from asterism.plans.silhouette_report import run_silhouette_report
 from asterism.plans.top_products import run_top_products
 from asterism.queries import inputs, jobs
 from asterism.queries.clusters import CLUSTER_SIZES_SQL
 from asterism.queries.kmeans import KMEANS_SWEEP_RESUME_SQL
 from asterism.queries.maintenance import MERGE_USER_STATS_SQL, UPSERT_LATEST_REVIEWS_SQL
-from asterism.sources.stored import StoredTable, read_result
+from asterism.sources.results import read_result
+from asterism.sources.stored import StoredTable
 from asterism.sources.tables import read_table
 from asterism.sources.text import read_clustered_points
 from tests import brute_force
@@ -98,7 +103,9 @@ def test_a_sweep_resumes_past_a_half_written_k(spark, odd_dir, tmp_path):
 
 def test_scalability_table_has_a_row_per_setting(spark, odd_dir):
     rows = jobs.sweep_scalability_table(spark, odd_dir).collect()
-    assert len({(row.num_partitions, row.executors, row.budget) for row in rows}) == len(rows) == 8
+    n_lines = read_table(spark, odd_dir, "point_lines").count()
+    assert len({(row.num_partitions, row.k, row.budget) for row in rows}) == len(rows) == 12
+    assert {(row.executors, row.n_points + row.n_rejected) for row in rows} == {(1, n_lines)}
     assert len({row.n_points for row in rows}) == 1
     assert all(min(row.read_ms, row.clustering_ms, row.silhouette_ms) > 0 for row in rows)
     assert all(0.5 < row.silhouette <= 1 for row in rows)
@@ -155,10 +162,68 @@ def test_delivery_folders_are_merged_as_they_appear(spark, odd_dir, tmp_path):
     latest = maintenance.latest_reviews_table(spark, f"{tmp_path}/latest_reviews")
     assert_matches_sql(stats.read(), MERGE_USER_STATS_SQL, odd_dir)
     assert_matches_sql(latest.read(), UPSERT_LATEST_REVIEWS_SQL, odd_dir)
-    with pytest.raises(ValueError, match="pending changes"):
-        read_result(spark, stats.folder)
+    assert len(stats.paths()) > 1 and len(latest.paths()) > 1
+    assert_matches_sql(read_result(spark, stats.folder), MERGE_USER_STATS_SQL, odd_dir)
+    assert_matches_sql(read_result(spark, latest.folder), UPSERT_LATEST_REVIEWS_SQL, odd_dir)
 
 
 def test_a_ready_made_query_is_published(spark, odd_dir, tmp_path):
     cli.main(["query", "cluster_sizes", odd_dir, str(tmp_path)])
     assert_matches_sql(read_result(spark, str(tmp_path)), CLUSTER_SIZES_SQL, odd_dir)
+
+
+def test_each_scalability_submission_adds_its_rows(spark, point_files, tmp_path):
+    for n_rows in (1, 2):
+        arguments = (spark, point_files, str(tmp_path), 2, 1, [2], [100])
+        assert experiments.run_scalability_experiment(*arguments).count() == n_rows
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_command_line_prints_every_listed_product_uncut(tmp_path, capsys):
+    products = [f"{'long' * 20}{number:03d}" for number in range(150)]
+    (tmp_path / "reviews.csv").write_text("".join(f"{product},U,5\n" for product in products))
+    cli.main(["top-products", f"{tmp_path}/reviews.csv", f"{tmp_path}/output", "--top", "130"])
+    lines = capsys.readouterr().out.splitlines()[1:]
+    assert [line.split("\t")[1] for line in lines] == products[:130]
+
+
+def test_a_saved_model_labels_other_files_of_its_dimension(spark, tmp_path):
+    (tmp_path / "train.txt").write_text("0 0\n0 2\n10 0\n10 2\n")
+    # Most of the new lines deliberately have another dimension.
+    (tmp_path / "new.txt").write_text("1 1\n9 1\n1\n2\n3\n")
+    cli.main(["fit", f"{tmp_path}/train.txt", f"{tmp_path}/saved", "--k", "2"])
+    cli.main(["label", f"{tmp_path}/new.txt", f"{tmp_path}/out", "--model", f"{tmp_path}/saved"])
+    centers = dict(row[:2] for row in read_result(spark, f"{tmp_path}/saved/model").collect())
+    written = read_clustered_points(spark, f"{tmp_path}/out/clustering").collect()
+    assert [(row.features, centers[row.cluster_id]) for row in written] == [
+        ([1, 1], [0, 1]),
+        ([9, 1], [10, 1]),
+    ]
+    assert read_result(spark, f"{tmp_path}/out/input/quarantine").count() == 3
+
+
+def test_merging_equals_trying_every_pair_at_every_stage(spark, tmp_path):
+    random = np.random.default_rng(0)
+    labels = np.repeat([-3, 2, 5, *range(10, 22)], [2, 1, 3, *random.integers(1, 9, 12)])
+    points = random.normal(size=(len(labels), 3)) + 9 * (labels % 3)[:, None]
+    points[:6] = 0
+    rows = zip(points.tolist(), labels.tolist(), strict=True)
+    clustering = local_frame(spark, rows, "features array<double>, cluster_id int")
+    stages = run_merge_clusters(clustering, str(tmp_path)).collect()
+
+    def cost(of):
+        return sum(points[of == one].var(axis=0).sum() * sum(of == one) for one in np.unique(of))
+
+    assert [stage.n_clusters for stage in stages] == list(range(15, 1, -1))
+    pair = (None, None)
+    for stage in stages:
+        assert (stage.kept_id, stage.merged_id) == pair
+        assert stage.cost == pytest.approx(cost(labels))
+        assert stage.silhouette == pytest.approx(brute_force.silhouettes(points, labels).mean())
+        assert stage.is_best == (stage.silhouette == max(row.silhouette for row in stages))
+        if stage.is_best:
+            written = read_result(spark, f"{tmp_path}/points").collect()
+            assert sorted(written) == sorted(zip(points.tolist(), labels.tolist(), strict=True))
+        pairs = combinations(np.unique(labels), 2)
+        pair = min(pairs, key=lambda two: cost(np.where(labels == two[1], two[0], labels)))
+        labels = np.where(labels == pair[1], pair[0], labels)

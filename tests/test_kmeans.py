@@ -7,8 +7,9 @@ import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 
+from asterism import frames
 from asterism.frames import local_frame
-from asterism.operators import kmeans, selection, silhouette
+from asterism.operators import kmeans, seeding, selection, silhouette
 from asterism.operators.blocks import cached_blocks
 from asterism.queries import inputs
 from asterism.queries import kmeans as queries
@@ -86,7 +87,8 @@ def test_counted_copies_act_like_repeated_rows(spark):
 
 
 def test_a_fit_goes_on_unchanged_when_the_cached_points_are_lost(spark, odd_dir):
-    with cached_blocks(inputs.feature_points(spark, odd_dir), num_partitions=3) as blocks:
+    dealt = inputs.feature_points(spark, odd_dir).repartition(3)
+    with cached_blocks(dealt, keep_partitions=True) as blocks:
         (before,) = kmeans.fit_models(blocks, [4])
         spark.catalog.clearCache()
         (after,) = kmeans.fit_models(blocks, [4])
@@ -197,3 +199,28 @@ def test_users_are_segmented_under_the_best_k(spark, odd_dir):
     assert best_k == 2 + np.argmax(silhouettes)
     assert max(silhouettes) == pytest.approx(brute_force.silhouettes(profiles, labels).mean())
     assert brute_force.next_saving(profiles, centers) < 0.02
+
+
+def test_restarts_begin_apart_and_can_end_apart(spark, data_dir):
+    with cached_blocks(inputs.feature_points(spark, data_dir)) as blocks:
+        starts = seeding.independent_starts(blocks, k=6, n_starts=5, seed=42)
+    assert len({frozenset(map(tuple, start)) for start in starts}) == 5
+
+    evenly = np.random.default_rng(0).random((600, 1, 2)).tolist()
+    with cached_blocks(local_frame(spark, evenly, "features array<double>")) as blocks:
+        assert len({round(fit.cost, 6) for fit in kmeans.fit_restarts(blocks, 12, 5)}) == 5
+
+
+def test_a_sweep_gives_the_same_in_groups_of_centres(spark, odd_dir, monkeypatch):
+    points = inputs.feature_points(spark, odd_dir)
+    together = selection.fit_and_score(points, range(2, 6), max_iter=2).collect()
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 330)
+    assert selection.fit_and_score(points, range(2, 6), max_iter=2).collect() == together
+
+
+def test_the_number_of_centres_is_not_capped(spark):
+    points = on_a_line(spark, range(30))
+    assert selection.fit_and_score(points, range(1000, 1011)).count() == 11
+    model = model_of(spark, {x: x for x in range(12_000)})
+    labelled = kmeans.with_centers(kmeans.assign_clusters(points, model), model)
+    assert all(row.center == row.features for row in labelled.collect())

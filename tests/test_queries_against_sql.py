@@ -36,6 +36,9 @@ WITH_OTHER_PLANS_WHEN_HUGE = [
     "point_silhouettes",
     "misplaced_points",
     "lloyd_from_centers",
+    "product_score_backtest",
+    "refresh_product_scores",
+    "stream_top_products",
     "stream_normalized_reviews",
     "stream_silhouette_drift",
 ]

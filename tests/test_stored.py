@@ -2,16 +2,19 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from asterism import frames
 from asterism.frames import hold, local_frame, materialize
 from asterism.operators.products import max_normalized_ratings
 from asterism.plans import maintenance
 from asterism.queries import inputs
 from asterism.queries.maintenance import UPSERT_LATEST_REVIEWS_SQL
 from asterism.sources import folders, stored
-from asterism.sources.stored import StoredTable, keep_greatest, read_result, write_result
+from asterism.sources.results import read_result, result_path, superseded_paths, write_result
+from asterism.sources.stored import StoredTable, keep_greatest
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.failures import Stopped, stopping_at
 from tests.odd_tables import ODD_IDS
@@ -84,12 +87,16 @@ def test_upserts_may_come_in_any_order(spark, odd_dir, tmp_path):
     assert_matches_sql(table.read(), UPSERT_LATEST_REVIEWS_SQL, odd_dir)
 
 
-def test_a_refresh_survives_a_stop_and_changes_nothing_when_repeated(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("commit", [2, 4])
+def test_a_refresh_survives_a_stop_and_changes_nothing_when_repeated(
+    spark, odd_dir, tmp_path, commit
+):
     reviews, output = inputs.reviews(spark, odd_dir), str(tmp_path)
     maintenance.store_product_scores(reviews, 4, output)
-    with stopping_at(commit=2), pytest.raises(Stopped):
+    with stopping_at(commit), pytest.raises(Stopped):
         maintenance.refresh_product_scores(reviews, 9, output)
-    changes = maintenance.refresh_product_scores(reviews, 9, output).collect()
+    # The earlier deliveries are not needed again.
+    changes = maintenance.refresh_product_scores(reviews.where("batch_no > 4"), 9, output).collect()
     scores = maintenance.product_scores_table(spark, output)
     expected = max_normalized_ratings(reviews).collect()
     assert_same_rows(scores.read().drop("batch_no").collect(), expected)
@@ -115,3 +122,42 @@ def test_a_cluster_must_name_its_shared_folder():
 @pytest.mark.usefixtures("as_if_huge")
 def test_only_what_passes_the_size_check_is_collected(spark):
     assert [hold(spark.range(n)).isLocal() for n in (2, 10, 100)] == [True, True, False]
+
+
+def test_a_short_but_wide_summary_is_not_collected(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 1 << 20)
+    for length, is_local in ((100, True), (100_000, False)):
+        summary = spark.range(3).select(F.array_repeat("id", length).alias("center"))
+        assert hold(summary).isLocal() == is_local
+
+
+def test_a_long_summary_is_computed_once(spark):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    assert hold(spark.range(10_000).mapInArrow(counted, "id bigint")).count() == 10_000
+    assert n_computed.value == 10_000
+
+
+def test_plain_readers_see_only_the_latest_run(spark, tmp_path):
+    table, lines = f"{tmp_path}/table", f"{tmp_path}/lines"
+    for rows in (spark.range(5), spark.range(6), spark.range(7, 9)):
+        write_result(rows, table)
+        write_result(rows.selectExpr("string(id)"), lines, "text")
+    assert sorted(pq.read_table(table)["id"].to_pylist()) == [7, 8]
+    assert sorted(spark.read.parquet(result_path(table)).collect()) == [(7,), (8,)]
+    assert spark.read.text(result_path(lines)).count() == 2
+    assert spark.read.text(lines, recursiveFileLookup=True).count() == 2
+    assert [spark.read.parquet(path).count() for path in superseded_paths(spark, table)] == [5, 6]
+
+
+def test_a_failed_run_leaves_the_result_intact(spark, tmp_path):
+    write_result(spark.range(2), str(tmp_path))
+    with pytest.raises(Exception, match="made to fail"):
+        failing = spark.range(2).selectExpr("bigint(raise_error('made to fail')) AS id")
+        write_result(failing, str(tmp_path))
+    assert read_result(spark, str(tmp_path)).count() == 2

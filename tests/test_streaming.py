@@ -1,9 +1,14 @@
 """Streams lose no row and count none twice when they are stopped between two writes."""
 
+from pathlib import Path
+from unittest import mock
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.conf import RuntimeConfig
 
+from asterism.frames import local_frame
 from asterism.queries import inputs
 from asterism.queries import streams as queries
 from asterism.sources.text import stream_lines
@@ -88,3 +93,45 @@ def test_a_running_ingest_picks_up_new_files(spark, tmp_path):
     assert job.user_stats.read().collect() == [("U", 7.0, 2, 3.5)]
     assert job.reviews.read().count() == 2
     assert [row.reason for row in job.quarantine.read().collect()] == ["too_few_fields"]
+
+
+def test_new_points_for_a_closed_delivery_fail_but_a_replay_does_not(spark, tmp_path):
+    def delivery(number, value):
+        return local_frame(spark, [(number, [value])], "batch_no int, features array<double>")
+
+    start = local_frame(spark, [(0, [0.0])], "cluster_id int, center array<double>")
+    job = clusters.StreamingKMeans(start, str(tmp_path), dimension=1)
+    for _ in range(2):
+        job.apply(delivery(5, 2.0), batch_id=0)
+    for number in (5, 4):
+        with pytest.raises(ValueError, match=f"delivery {number}, which is closed"):
+            job.apply(delivery(number, 8.0).union(delivery(6, 8.0)), batch_id=1)
+    assert job.model.read().select("center", "n_points").collect() == [([2.0], 1)]
+
+
+def test_one_review_moves_no_other_user_and_leaves_no_table_behind(spark, odd_dir, tmp_path):
+    job, earlier = reviews.NormalizedReviews(spark, str(tmp_path)), inputs.reviews(spark, odd_dir)
+    job.apply(earlier, batch_id=0)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    tables, sizes, join = set(shared.iterdir()), [], reviews.lookup_join
+
+    def measuring_join(rows, lookup, *arguments):
+        sizes.append(lookup.frame.count())
+        return join(rows, lookup, *arguments)
+
+    review = local_frame(spark, [("P", earlier.first().user_id, 5.0, 0, 99)], earlier.schema)
+    with mock.patch.object(reviews, "lookup_join", measuring_join):
+        job.apply(review, batch_id=1)
+    assert sizes == [1] and set(shared.iterdir()) == tables
+
+
+def test_starting_an_aggregation_leaves_the_callers_settings_alone(spark, odd_dir):
+    seen, set_setting = [], RuntimeConfig.set
+
+    def watched(settings, key, value):
+        set_setting(settings, key, value)
+        seen.append(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    with mock.patch.object(RuntimeConfig, "set", watched):
+        queries.stream_daily_ratings(spark, odd_dir)
+    assert set(seen) == {"8"}
