@@ -93,8 +93,8 @@ class CharacterModel(NamedTuple):
 def cross_entropies(models: list[CharacterModel], grams: Grams) -> np.ndarray:
     """Bits per character, for each text and model; 0 for a text without letters."""
     levels = [
-        [np.unique(_hashes(grams.distinct[:, first:end]), return_inverse=True) for end in (-1, None)]
-        for first in reversed(range(grams.distinct.shape[1]))
+        [np.unique(_hashes(part), return_inverse=True) for part in (suffix[:, :-1], suffix)]
+        for suffix in (grams.distinct[:, -n:] for n in range(1, grams.distinct.shape[1] + 1))
     ]
     bits = []
     for model in models:

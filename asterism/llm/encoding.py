@@ -47,7 +47,7 @@ class Encoder:
             starts = offsets[:-1]
             joins[:-1] = (data[starts] == ord(" ")) & ~follows_any(data, starts, self.blanks)
             joins[::_WORDS_PER_CALL] = False
-        runs = [self._ids(str(data[start:end], "utf-8")) for start, end in pairwise(offsets[~joins])]
+        runs = [self._ids(str(data[at:end], "utf-8")) for at, end in pairwise(offsets[~joins])]
         ids = np.concatenate([np.empty(0, np.uint32), *runs])
         if joins.any():
             cuts = np.searchsorted(offsets_of(self.token_bytes[ids]), offsets)

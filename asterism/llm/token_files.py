@@ -116,7 +116,8 @@ def _read_parts(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             reader = TokenReader(source)
             for first, end in pairwise(run_offsets(reader.doc_offsets[:-1] // READ_IDS).tolist()):
                 offsets = reader.doc_offsets[first : end + 1]
-                buffers = map(pa.py_buffer, [4 * (offsets - offsets[0]), reader.ids(*offsets[[0, -1]])])
+                unpacked = reader.ids(offsets[0], offsets[-1])
+                buffers = pa.py_buffer(4 * (offsets - offsets[0])), pa.py_buffer(unpacked)
                 ids = pa.Array.from_buffers(pa.large_binary(), end - first, [None, *buffers])
                 yield pa.record_batch(
                     {

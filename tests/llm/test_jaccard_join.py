@@ -54,7 +54,8 @@ def texts():
     made = [*ODD_TEXTS, None, "x"]
     for length in (8, 12, 40, 190, 200, 235, 290, 440):
         base = prose(rng, length)
-        made += [base, base, *(edited(rng, base, rng.randint(1, 1 + length // 25)) for _ in range(8))]
+        made += [base, base]
+        made += [edited(rng, base, rng.randint(1, 1 + length // 25)) for _ in range(8)]
         made += [f"{base} {prose(rng, (length - 4) // 4 + more)}" for more in (0, 1)]
     popular, passage, long = prose(rng, 120), prose(rng, 60), prose(rng, 60_000)
     made += [edited(rng, popular, rng.randint(0, 6)) for _ in range(150)]
@@ -83,17 +84,19 @@ def test_the_index_misses_no_partner_even_with_half_the_segments(percent):
     scheme.n_segments[0] = scheme.max_differences(sets.sizes.max()) // 2 + 1
     zeros = np.zeros(len(made), int)
     index = PartitionIndex(scheme, sets, zeros, zeros, zeros == 0)
-    found = [(a, b) for a in range(len(made)) for b in index.verify(a, index.candidates(a)) if a < b]
-    assert found and found == brute_force_links(made, 1, percent)
+    found = [(a, b) for a in range(len(made)) for b in index.verify(a, index.candidates(a))]
+    assert [(a, b) for a, b in found if a < b] == brute_force_links(made, 1, percent)
 
 
-def test_join_equals_brute_force_with_split_tiles_and_salts(spark, texts, tiny_tiles, no_broadcasts):
-    assert_same_rows(jaccard_join(frame(spark, enumerate(texts))).collect(), brute_force_join(texts))
+def test_join_equals_brute_force_with_tiles_and_salts(spark, texts, tiny_tiles, no_broadcasts):
+    found = jaccard_join(frame(spark, enumerate(texts)))
+    assert_same_rows(found.collect(), brute_force_join(texts))
 
 
 def test_sets_with_too_few_filled_segments_lose_no_link(spark, texts, monkeypatch):
     monkeypatch.setattr(shingles, "_HEADROOM", 0)
-    assert_same_rows(jaccard_join(frame(spark, enumerate(texts))).collect(), brute_force_join(texts))
+    found = jaccard_join(frame(spark, enumerate(texts)))
+    assert_same_rows(found.collect(), brute_force_join(texts))
 
 
 def test_one_row_of_each_group_stays_unchanged(spark, texts, tiny_tiles):
@@ -107,13 +110,9 @@ def test_one_row_of_each_group_stays_unchanged(spark, texts, tiny_tiles):
 
 def test_null_and_repeated_ids(spark):
     rows = [(None, "a b"), (7, "A  b"), (7, "c"), (7, "c"), (None, "d"), (None, None), (2, "")]
-    assert_same_rows(
-        jaccard_join(frame(spark, rows)).collect(),
-        [
-            *[(None, 1, 7, 1), (7, 1, 7, 1), (7, 1, 7, 1), (7, 1, 7, 1)],
-            *[(None, 1, None, 0), (None, 0, None, 0), (2, 0, 2, 0)],
-        ],
-    )
+    expected = [(None, 1, 7, 1), *[(7, 1, 7, 1)] * 3]
+    expected += [(None, 1, None, 0), (None, 0, None, 0), (2, 0, 2, 0)]
+    assert_same_rows(jaccard_join(frame(spark, rows)).collect(), expected)
 
 
 def test_components_of_chains_stars_and_loops(spark):
@@ -122,6 +121,5 @@ def test_components_of_chains_stars_and_loops(spark):
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600)), (700, 700)]
     roots = connected_components(local_frame(spark, edges + edges[:5], "a long, b long")).frame
     expected = least_reachable({node for edge in edges for node in edge}, edges)
-    assert_same_rows(
-        roots.select("node", "root").collect(), [one for one in expected.items() if one[0] != one[1]]
-    )
+    hooked = [(node, root) for node, root in expected.items() if node != root]
+    assert_same_rows(roots.select("node", "root").collect(), hooked)

@@ -36,7 +36,8 @@ def labelled(rng, n_each):
 def identifier(spark):
     rows = labelled(random.Random(12), 150)
     rows += [(None, "zzz", None), (1, None, "blank"), (2, "12 34", "digits"), rows[0]]
-    return train_language_identifier(with_clashing(frame(spark, rows, ", lang string"), "n", "draw"))
+    docs = with_clashing(frame(spark, rows, ", lang string"), "n", "draw")
+    return train_language_identifier(docs)
 
 
 def test_cross_entropy_equals_the_textbook_recursion():

@@ -100,7 +100,7 @@ def test_the_distribution_after_any_context_sums_to_one(training):
     for context in [(START, START), ("of", "the"), ("w1", "w2"), (RARE, RARE), ("a", "the")]:
         grams = [(*context, word) for word in [*model.frequent, RARE]]
         assert sum(map(model.probability, grams)) == pytest.approx(1)
-        assert sum(model.probability(gram, one_byte) for gram in grams) == pytest.approx(1, abs=0.04)
+        assert abs(sum(model.probability(gram, one_byte) for gram in grams) - 1) <= 0.04
 
 
 @pytest.mark.parametrize(("shard_tokens", "frequent_words"), [(10**6, 10**6), (500, 15)])

@@ -81,7 +81,7 @@ def test_any_range_is_read_across_blocks(monkeypatch):
         TokenReader(pa.BufferReader(content[:-1]))
 
 
-def test_odd_rows_round_trip_in_id_order(spark, tmp_path, tokenizer_path, library_ids, small_slices):
+def test_odd_rows_round_trip_in_order(spark, tmp_path, tokenizer_path, library_ids, small_slices):
     rng = random.Random(8)
     texts = [*ODD_TEXTS, prose(rng, 100_000), *(prose(rng, 100) for _ in range(30))]
     rows = [*zip(rng.sample(range(-50, 50), len(texts)), texts), (None, "b"), *[(77, "twice")] * 2]

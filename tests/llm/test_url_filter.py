@@ -39,10 +39,11 @@ def labelled_urls(spark, seed):
     """Unwanted URLs have random hosts, many parameters, or just a domain with a bad record."""
     rng, rows = random.Random(seed), []
     for _ in range(1500):
-        kind, site = rng.randrange(6), rng.choice(["news", "wiki", "shop"])
-        host = {0: f"{rng.getrandbits(60):x}.example", 1: "mews.example"}.get(kind, f"{site}.example")
+        kind, usual = rng.randrange(6), rng.choice(["news", "wiki", "shop"])
+        site = {0: f"{rng.getrandbits(60):x}", 1: "mews"}.get(kind, usual)
         query = "&".join(f"p{n}=a" for n in range(rng.randint(4, 7) if kind == 2 else kind % 2))
-        rows.append((f"https://{host}/{'a/' * rng.randrange(4)}{rng.randrange(99)}?{query}", kind < 3))
+        path = f"{'a/' * rng.randrange(4)}{rng.randrange(99)}"
+        rows.append((f"https://{site}.example/{path}?{query}", kind < 3))
     return local_frame(spark, rows, "url string, unwanted boolean")
 
 
