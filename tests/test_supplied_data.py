@@ -40,7 +40,7 @@ def line_points(spark, larger_data_dir):
         (kmeans.recluster_pickups, inputs.pickups, sum, 0.2),
     ],
 )
-def test_a_fit_costs_a_small_share_of_one_centre(spark, larger_data_dir, query, table, total, share):
+def test_a_fit_costs_far_less_than_one_centre(spark, larger_data_dir, query, table, total, share):
     (points,) = brute_force.columns(table(spark, larger_data_dir), "features")
     (costs,) = brute_force.columns(query(spark, larger_data_dir), "cost")
     assert total(costs) < share * scatter(points)
