@@ -1,7 +1,7 @@
 """Intermediate results: computing them once, and collecting them only behind a size check."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from typing import NamedTuple
 
@@ -56,11 +56,25 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` into the shared folder, which cuts its lineage and outlives executors."""
+def with_settings(frame: DataFrame, settings: Mapping[str, str | int]) -> DataFrame:
+    """The same plan in a copy of its session, so that the settings affect no other query."""
+    spark = frame.sparkSession
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(copy._jsparkSession, frame._jdf.logicalPlan()), copy)
+
+
+def materialize(frame: DataFrame, settings: Mapping[str, str | int] | None = None) -> DataFrame:
+    """Compute ``frame`` into the shared folder, which cuts its lineage and outlives executors.
+
+    Any Spark ``settings`` hold for this computation only.
+    """
     spark = frame.sparkSession
     path = work_folder(spark, "intermediate")
-    frame.write.options(**PARQUET_OPTIONS).parquet(path)
+    computed = with_settings(frame, settings) if settings else frame
+    computed.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

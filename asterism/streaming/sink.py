@@ -2,9 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from asterism.frames import with_settings
+
 # Aggregations keep one state store per this many cores, and at least two.
 CORES_PER_STATE_STORE = 4
 
@@ -52,16 +54,6 @@ def start_aggregation(
             # Spark's state only advances when the micro-batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    apart = _in_own_session(totals)
-    n_stores = max(2, apart.sparkSession.sparkContext.defaultParallelism // CORES_PER_STATE_STORE)
-    apart.sparkSession.conf.set("spark.sql.shuffle.partitions", n_stores)
+    n_stores = max(2, totals.sparkSession.sparkContext.defaultParallelism // CORES_PER_STATE_STORE)
+    apart = with_settings(totals, {"spark.sql.shuffle.partitions": n_stores})
     return start_stream(apart, apply_batch, output, interval, output_mode)
-
-
-def _in_own_session(frame: DataFrame) -> DataFrame:
-    """The same plan in a copy of its session, whose settings can change without affecting it."""
-    spark = frame.sparkSession
-    copy = spark._jsparkSession.cloneSession()
-    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
-    moved = datasets.ofRows(copy, frame._jdf.logicalPlan())
-    return DataFrame(moved, SparkSession(spark.sparkContext, copy))
