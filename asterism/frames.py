@@ -6,6 +6,7 @@ from contextlib import contextmanager, nullcontext
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -49,6 +50,9 @@ def local_frame(
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` cached for the length of a ``with`` block. Lost partitions are recomputed."""
+    if frame.storageLevel != StorageLevel.NONE:
+        yield frame
+        return
     frame.persist()
     try:
         yield frame
@@ -149,7 +153,7 @@ def _as_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
 def _collect_or_store(summary: DataFrame, max_bytes: int) -> pa.Table | Sized:
     """The collected rows if they fit in ``max_bytes``, else a stored copy. Computes them once."""
     is_narrow = F.expr(_row_bytes_sql(summary)) <= max_bytes // PROBE_ROWS
-    with nullcontext() if summary.isLocal() or summary.is_cached else cached(summary):
+    with nullcontext() if summary.isLocal() else cached(summary):
         narrow_rows = summary.select(F.when(is_narrow, F.struct("*")))
         head = [row for (row,) in narrow_rows.head(PROBE_ROWS + 1)]
         if len(head) <= PROBE_ROWS and None not in head:
