@@ -22,6 +22,7 @@ from asterism.llm.apportionment import capped_shares, sainte_lague
 from asterism.llm.columns import clean_text, row_key, unused_name
 from asterism.llm.texts import count_words, text_function
 from asterism.operators.ranking import running_totals
+from asterism.operators.skew import shuffle_partitions
 
 # Weights are given per source, so the sources are job parameters. This bounds their broadcast.
 MAX_SOURCES = 100_000
@@ -203,7 +204,7 @@ def _shard_quotas(sources: DataFrame, shard_blocks: int) -> DataFrame:
     seats = (
         sources.where("n_blocks > 0")
         .selectExpr("*", f"explode(sequence(0L, n_blocks - 1, {shard_blocks})) AS lot")
-        .repartition("source_no", "lot")
+        .repartition(shuffle_partitions(sources), "source_no", "lot")
         .selectExpr("*", f"explode(sequence(lot, least(lot + {shard_blocks}, n_blocks) - 1)) seat")
         .withColumn("inverse", (2 * F.col("seat") + 1) / F.col("target"))
         .withColumns({"band": F.floor(F.col("inverse") / width), "mix": F.lit(0)})

@@ -35,7 +35,9 @@ _POSTINGS = "set_id long, band long, list_id long, n_segments long"
 def shared_segments(texts: DataFrame, scheme: PartitionScheme, n_shingles: int) -> DataFrame:
     """``(set_id, band, list_id, n_segments)``: how many of a set's segments are on each list."""
     n_buckets = max(MIN_BUCKETS, math.ceil(n_shingles / SHINGLES_PER_BUCKET))
-    blocks = texts.mapInArrow(partial(_deal_subsets, scheme, n_buckets), _BLOCKS)
+    # In a fixed order, a task that runs again finds the same subsets hot as its lost attempt did.
+    ordered = texts.sortWithinPartitions(F.xxhash64("text"))
+    blocks = ordered.mapInArrow(partial(_deal_subsets, scheme, n_buckets), _BLOCKS)
     postings = blocks.groupBy("bucket").applyInArrow(_shared_in_bucket, _POSTINGS)
     return postings.groupBy("set_id", "band", "list_id").agg(F.expr("sum(n_segments) n_segments"))
 
