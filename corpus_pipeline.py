@@ -3,8 +3,15 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables. All
 but the last return the columns that they were given, whatever their names. An empty table passes
 through every stage.
+
+As a program, it writes the token files to a folder of your choice::
+
+    python corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +22,7 @@ from asterism.llm.mixing import mixed_documents, plan_mix
 from asterism.llm.queries import cycling_weights, write_and_check_tokens
 from asterism.llm.repetition import drop_repetitive
 from asterism.llm.tables import read_table
+from asterism.session import create_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +71,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how much it wrote."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token files")
+    arguments = parser.parse_args(argv)
+    mixed = _apply(STAGES[:-1], create_session("corpus-pipeline"), arguments.tables)
+    written = write_and_check_tokens(mixed, arguments.output)
+    written.selectExpr("count(*) AS n_documents", "sum(n_tokens) AS n_tokens").show()
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main()
