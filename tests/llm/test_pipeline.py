@@ -7,6 +7,7 @@ from itertools import accumulate
 import corpus_pipeline
 from asterism.frames import local_frame, materialize
 from asterism.llm.tables import SCHEMAS
+from asterism.llm.token_files import read_token_files
 from tests.llm.corpora import ODD_TEXTS, edited, prose, with_clashing, words_of
 
 
@@ -51,3 +52,9 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     for name in ("documents", "benchmark"):
         write_table(spark, tmp_path, name, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_program_writes_token_files_where_it_is_told(spark, data_dir, tmp_path, capsys):
+    corpus_pipeline.main([data_dir, str(tmp_path)])
+    total = sum(row.n_tokens for row in read_token_files(spark, str(tmp_path)).collect())
+    assert total > 0 and str(total) in capsys.readouterr().out
