@@ -6,22 +6,22 @@ from pyspark.sql import functions as F
 from asterism.frames import Sized, materialize, materialize_sized
 
 
-def connected_components(edges: DataFrame) -> Sized:
+def connected_components(edges: DataFrame, known: Sized | None = None) -> Sized:
     """``(node, root)`` for each node of the two-column ``edges`` that is not its component's least.
 
     A step hooks every node under its least smaller neighbour, compresses the paths by pointer
     jumping, and rewrites the edges between the roots. Any two steps at least halve the nodes that
     still have an edge. Neighbours are reduced by partial aggregates and never gathered, so a node
     may have any degree, and every step is stored, so a lost executor repeats little.
+
+    ``known`` is an earlier result to add the edges to.
     """
-    edges = _between_roots(edges.toDF("high", "low"))
-    forests = []
+    edges, forests = edges.toDF("high", "low"), [known] if known else []
+    edges = _contract(edges, known) if known else _between_roots(edges)
     while not forests or not edges.isEmpty():
         hooks = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
         forests.append(_compress_paths(materialize_sized(hooks)))
-        for end in ("high", "low"):
-            edges = with_root(edges, forests[-1], end, end)
-        edges = materialize(_between_roots(edges).distinct())
+        edges = _contract(edges, forests[-1])
 
     roots = forests.pop()
     for earlier in reversed(forests):
@@ -37,6 +37,12 @@ def with_root(rows: DataFrame, roots: Sized, node_col: str, root_col: str) -> Da
     return joined.withColumn(root_col, F.coalesce("_root", node_col)).drop("_root")
 
 
+def _contract(edges: DataFrame, roots: Sized) -> DataFrame:
+    for end in ("high", "low"):
+        edges = with_root(edges, roots, end, end)
+    return materialize(_between_roots(edges).distinct())
+
+
 def _between_roots(edges: DataFrame) -> DataFrame:
     ordered = edges.selectExpr("greatest(high, low) AS high", "least(high, low) AS low")
     return ordered.where("high <> low")
