@@ -127,7 +127,7 @@ class _Corpus:
 
     def all_links(self) -> DataFrame:
         """A spanning forest of the links between sets, with counts in which each link is once."""
-        return self._compare(self.residents.withColumn("rank", F.col("set_id")))
+        return self._compare(self.residents)
 
     def components(self) -> Sized:
         """The components of the sets, found without comparing a large group with itself.
@@ -135,7 +135,7 @@ class _Corpus:
         Where a home fills several tiles, the residents of the first visit them all. That unites
         most of a large group, which then ranks highest and stays at home.
         """
-        crowded = self.residents.where("n_parts > 1").withColumn("rank", F.lit(0))
+        crowded = self.residents.where("n_parts > 1")
         if crowded.isEmpty():
             return connected_components(self.all_links().drop("n_links"))
 
@@ -144,10 +144,9 @@ class _Corpus:
         roots = connected_components(early.drop("n_links"))
         sizes = materialize_sized(roots.frame.groupBy("root").count())
         rooted = with_root(self.residents, roots, "set_id", "root")
-        rank = F.expr("shiftleft(floor(log2(nvl(count, 0) + 1)), 56) + shiftrightunsigned(root, 8)")
+        rank = F.coalesce((1 << 62) + _rank("count", "root"), "rank")
         ranked = materialize(rooted.join(sizes.joinable, "root", "left").withColumn("rank", rank))
-        later = self._compare(ranked).drop("n_links")
-        return connected_components(later.union(roots.frame.select("node", "root")))
+        return connected_components(self._compare(ranked).drop("n_links"), roots)
 
     def grouped_sets(self, roots: Sized) -> DataFrame:
         """``(set_id, n_rows, leader)`` for the sets whose component has more than one row."""
@@ -181,12 +180,15 @@ class _Corpus:
             lookup_join(possible, holders, ["list_id"], "n_holders", ["set_id"])
             .withColumn("is_probed", F.sum("n_segments").over(longest_first) > F.col("spare"))
             .withColumn("home", F.min(F.when(leads_on, F.col("anchor"))).over(of_set))
+            .withColumn("longest", F.max(F.when(leads_on, F.col("n_holders"))).over(of_set))
             .where("home IS NOT NULL")
-            .select(*_IN_BAND, "load", "spare", "home", "list_id", "is_probed")
+            .select(*_IN_BAND, "load", "spare", "home", "longest", "list_id", "is_probed")
         )
 
     def _assign_tiles(self) -> DataFrame:
-        residents = self.lists.select(*_IN_BAND, "load", "spare", "home").distinct()
+        # Of two sets, the one with the shorter lists does the probing, as it has less to visit.
+        rank = _rank("longest", "set_id").alias("rank")
+        residents = self.lists.select(*_IN_BAND, "load", "spare", "home", rank).distinct()
         homes = residents.groupBy("band", "home").agg(
             F.count("*").alias("n_sets"), _shares_of_load().alias("n_parts")
         )
@@ -234,6 +236,11 @@ def _tile() -> Column:
     return F.xxhash64("band", "home", "part")
 
 
+def _rank(count_col: str, id_col: str) -> Column:
+    """A number below 2^62 that orders by the magnitude of a count, and then by a hashed id."""
+    return F.shiftleft(F.floor(F.log2(count_col)), 56) + F.shiftrightunsigned(id_col, 8)
+
+
 def _shares_of_load() -> Column:
     return F.ceil(F.sum("load") / TILE_LOAD)
 
