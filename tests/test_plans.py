@@ -1,12 +1,16 @@
 """The physical plans keep the properties that let the jobs scale."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from asterism import frames
 from asterism.operators import skew
+from asterism.plans import sweeps
+from asterism.plans.rating_history import RatingHistory
 from asterism.queries import clusters, files, kmeans, ratings, silhouettes
+from asterism.sources import formats, stored
 from tests.comparison import assert_matches_sql
 
 
@@ -73,3 +77,48 @@ def test_filters_and_column_choices_reach_the_scan(spark, data_dir):
 def test_monthly_lists_are_cut_before_a_month_is_brought_together(spark, data_dir):
     plan = plan_of(ratings.top_products_by_month(spark, data_dir))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
+
+
+def test_best_reviews_are_found_in_one_pass_over_the_joined_reviews(spark, data_dir):
+    plan = plan_of(ratings.max_normalized_ratings(spark, data_dir))
+    assert len(re.findall(r"\w+Join", plan)) == 1 and "partial_min" in plan
+
+
+def test_reading_pending_changes_neither_sorts_nor_shuffles_the_other_rows(spark, tmp_path):
+    table = stored.StoredTable(spark, str(tmp_path), combine=stored.keep_greatest(["id"], "value"))
+    with mock.patch.object(stored, "SMALL_TABLE_BYTES", 0):
+        for label, n in enumerate([5000, 3]):
+            table.merge(spark.range(n).selectExpr("id", f"{label} AS value"), label)
+    untouched, _, changed = plan_of(table.read()).partition("Aggregate")
+    assert "LeftAnti" in untouched and "LeftSemi" in changed
+    assert "Sort " not in untouched and "ShuffleQueryStage" not in untouched
+
+
+def test_looking_up_a_few_users_skips_most_of_the_rating_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(formats.PARQUET_OPTIONS, "parquet.block.size", 20_000)
+    history = RatingHistory(spark, str(tmp_path))
+    columns = "string(id % 7) AS product_id", "md5(string(id)) AS user_id", "5D AS rating"
+    reviews = spark.range(100_000).selectExpr(*columns)
+    history.add_ratings(reviews, label=0)
+    ratings = history.ratings.read()
+    found = ratings.where(ratings.user_id.isin([row.user_id for row in reviews.head(20)]))
+    assert len(found.collect()) == 20
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 30_000
+
+
+def test_point_files_are_shuffled_once_on_their_way_into_a_sweep(spark, tmp_path):
+    (tmp_path / "points.txt").write_text("1 2\n" * 1234)
+    context = spark.sparkContext
+    context.setJobGroup(str(tmp_path), "load")
+    try:
+        with sweeps.read_point_files(spark, f"{tmp_path}/points.txt", f"{tmp_path}/out", 3) as read:
+            assert read[1].n_tasks == 3
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(tmp_path)))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    assert 1234 <= sum(store.lastStageAttempt(one).shuffleWriteRecords() for one in stages) < 1300
