@@ -62,10 +62,14 @@ WITH texts AS (
 windows AS (
     SELECT id::VARCHAR AS item, w[i : i + 12] AS run
     FROM texts, generate_series(1, greatest(len(w) - 12, 1)) s(i) WHERE is_item AND len(w) > 0),
+words AS (
+    SELECT id, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM texts WHERE NOT is_item),
 runs AS (
-    SELECT id, i, w[i : i + n - 1] AS run
-    FROM texts, (SELECT DISTINCT len(run) AS n FROM windows), range(1, len(w) - n + 2) s(i)
-    WHERE NOT is_item),
+    SELECT id, i, ahead[:n] AS run
+    FROM (SELECT *, list(word) OVER (
+              PARTITION BY id ORDER BY i ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
+          FROM words),
+         (SELECT DISTINCT len(run) AS n FROM windows)),
 hits AS (
     SELECT id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item)) AS items
     FROM (SELECT id, item, unnest(range(i, i + len(run))) AS word FROM runs NATURAL JOIN windows)
@@ -83,14 +87,17 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEAR_DUPLICATE_GROUPS_SQL = rf"""
-WITH RECURSIVE words AS (
+WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all({_LOWER_SQL}, '[^\x20\x09-\x0D]+') AS w FROM documents),
+words AS (SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM texts),
+shingles AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS n
+    FROM (SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle FROM words
+          WINDOW five AS (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+          QUALIFY i = 1 OR count(*) OVER five = 5)),
 sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(w[i : i + 4], ' ')
-        FOR i IN generate_series(1, greatest(len(w) - 4, least(len(w), 1)))]) AS s
-    FROM words),
-shingles AS (SELECT doc_id, len(s) AS n, unnest(s) AS shingle FROM sets),
+    SELECT doc_id, count(n) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id),
 links AS MATERIALIZED (
     SELECT a.doc_id, b.doc_id AS other FROM shingles a JOIN shingles b USING (shingle)
     WHERE a.doc_id <> b.doc_id GROUP BY a.doc_id, b.doc_id, a.n, b.n
@@ -98,7 +105,7 @@ links AS MATERIALIZED (
 reach AS (
     SELECT doc_id, doc_id AS other FROM sets
     UNION SELECT reach.doc_id, links.other FROM reach JOIN links ON reach.other = links.doc_id)
-SELECT doc_id, len(s) AS n_shingles,
+SELECT doc_id, n_shingles,
        (SELECT min(other) FROM reach WHERE reach.doc_id = sets.doc_id) AS component_id,
        (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
 FROM sets"""
