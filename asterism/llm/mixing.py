@@ -26,6 +26,9 @@ from asterism.operators.skew import shuffle_partitions
 
 # Weights are given per source, so the sources are job parameters. This bounds their broadcast.
 MAX_SOURCES = 100_000
+# By default, blocks are short enough for the average source to get this many, up to a limit.
+BLOCKS_PER_SOURCE = 1024
+MAX_BLOCK_WORDS = 2048
 # About this many documents of a source are put in order by one window.
 DOCS_PER_WINDOW = 100_000
 MIN_WINDOWS = 256
@@ -61,7 +64,7 @@ def plan_mix(
     weights: Weights | Callable[[list[str | None]], Weights],
     total_words: int | None = None,
     max_epochs: int = 3,
-    block_words: int = 128,
+    block_words: int | None = None,
     shard_blocks: int = 8192,
     seed: int = 0,
     id_col: str = "doc_id",
@@ -72,15 +75,16 @@ def plan_mix(
 
     ``weights`` maps sources to weights, or makes that map from the sources in code point order.
     A target stops at ``max_epochs`` times its source's size, and the excess is reshared by weight.
-    Each source comes within about a block of its target. The result depends only on the rows and
-    the ``seed``, and tied quotients go to the earlier source.
+    Each source comes within about a block of its target, which by default is a thousandth of the
+    average target or less. The result depends only on the rows and the ``seed``, and tied
+    quotients go to the earlier source.
 
     Words are separated by ASCII white space; a null or wordless text has size 0 and is not taken.
     The null source is a source, and sorts last. A source without a weight is not taken. Repeated
     rows are separate documents. Other columns are ignored.
     """
-    require_at_least(1, max_epochs=max_epochs, block_words=block_words, shard_blocks=shard_blocks)
-    require_at_least(0, total_words=total_words or 0)
+    require_at_least(1, max_epochs=max_epochs, shard_blocks=shard_blocks)
+    require_at_least(0, total_words=total_words or 0, block_words=block_words or 0)
     size = text_function(lambda texts: {"size": count_words(texts)}, "size long")
     rows = materialize(
         docs.select(
@@ -90,7 +94,7 @@ def plan_mix(
             size(clean_text(text_col))["size"].alias("size"),
         )
     )
-    sources = _apportion(rows, weights, total_words, max_epochs, block_words)
+    sources, block_words = _apportion(rows, weights, total_words, max_epochs, block_words)
     lined_up = materialize(_line_up(rows, sources, seed))
     quotas = materialize(_shard_quotas(sources, shard_blocks))
     chosen = _select_blocks(lined_up, max_epochs, block_words, seed)
@@ -150,8 +154,8 @@ def _apportion(
     weights: Weights | Callable[[list[str | None]], Weights],
     total_words: int | None,
     max_epochs: int,
-    block_words: int,
-) -> DataFrame:
+    block_words: int | None,
+) -> tuple[DataFrame, int]:
     totals = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n_docs"))
     found = collect_at_most(totals, MAX_SOURCES, "sources").sort_by("source").to_pydict()
     names, sizes = found["source"], found["size"]
@@ -162,15 +166,19 @@ def _apportion(
     exact = [Fraction(given.get(name, 0)) for name in names]
     total = sum(sizes) if total_words is None else total_words
     targets = capped_shares(total, exact, [max_epochs * size for size in sizes])
-    # The targets are the votes, so that a source at its ceiling lasts until the final shard.
-    n_blocks = sainte_lague(
-        round(Fraction(sum(targets), block_words)),
-        targets,
-        [math.ceil(Fraction(max_epochs * size, block_words)) for size in sizes],
+    fitting = sum(targets) // (BLOCKS_PER_SOURCE * max(len(names), 1))
+    block_words = block_words or min(max(fitting, 1), MAX_BLOCK_WORDS)
+    ceilings = [math.ceil(Fraction(max_epochs * size, block_words)) for size in sizes]
+    # A source that is used up ends in a short block, which takes a whole seat.
+    n_seats = sum(
+        ceiling if target == max_epochs * size else target / block_words
+        for size, target, ceiling in zip(sizes, targets, ceilings, strict=True)
     )
+    n_blocks = sainte_lague(round(n_seats), exact, ceilings)
     n_windows = [max(MIN_WINDOWS, n_docs // DOCS_PER_WINDOW) for n_docs in found["n_docs"]]
     columns = names, range(len(names)), map(float, exact), sizes, map(float, targets), n_blocks
-    return local_frame(rows.sparkSession, zip(*columns, n_windows, strict=True), _SOURCES)
+    sources = local_frame(rows.sparkSession, zip(*columns, n_windows, strict=True), _SOURCES)
+    return sources, block_words
 
 
 def _line_up(rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
@@ -198,6 +206,7 @@ def _line_up(rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
 def _shard_quotas(sources: DataFrame, shard_blocks: int) -> DataFrame:
     """Rank all seats by quotient. A source's seats in a shard are ``n_blocks`` from ``first_seat``.
 
+    Here the targets are the votes, so that a source at its ceiling lasts until the final shard.
     The seats are ranked in bands of the inverse quotient that each hold about a shard of them.
     """
     width = 2 * shard_blocks / (sum(source.target for source in sources.collect()) or 1)

@@ -114,3 +114,10 @@ def test_unweighted_sources_are_left_out_and_bad_weights_refused(docs):
     assert dict(taken.collect()) == {"big": 1200, "B": 400}
     with pytest.raises(ValueError, match="weights"):
         plan_mix(docs, {"big": -1})
+
+
+def test_default_blocks_suit_a_tiny_corpus_and_a_tiny_source(spark):
+    for n_words, expected in ((4, {"a": 2, "b": 4}), (60_000, {"a": 59_996, "b": 6})):
+        docs = frame(spark, [(1, "word " * n_words, "a"), (2, "two words", "b")], ", source string")
+        taken = dict(plan_mix(docs, cycling_weights).documents.select("source", "taken").collect())
+        assert taken == pytest.approx(expected, rel=0.001)
