@@ -1,6 +1,8 @@
 """Removing repeated and nearly repeated lines from a corpus, in DataFrame operations only."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from asterism.frames import Sized, materialize, materialize_sized
@@ -47,9 +49,16 @@ def deduplicate_lines(
         .where(F.btrim("line", F.lit(" \t\v\f\r")) != "")
         .withColumn("line_id", F.xxhash64("line"))
     )
-    occurrences = materialize(lines.drop("line"))
-    linker = _Linker(lines.select("line_id", "line"), occurrences, scheme, min_percent)
-    removed = _removed_lines(with_root(occurrences, linker.components(), "line_id", "component"))
+    members = _bucket_members(lines.select("line_id", "line"), scheme)
+    involved = materialize_sized(members.selectExpr("line_id", "true AS is_involved").distinct())
+    occurrences = materialize(
+        lines.join(involved.joinable, "line_id", "left")
+        .withColumn("line", F.when(F.col("is_involved"), F.col("line")))
+        .drop("is_involved")
+    )
+    texts = materialize(_distinct(occurrences.select("line_id", "line").dropna()))
+    roots = _Linker(members, texts, scheme, min_percent).components()
+    removed = _removed_lines(with_root(occurrences.drop("line"), roots, "line_id", "component"))
 
     key, gone = unused_name(docs, "row_key"), unused_name(docs, "gone")
     keyed = docs.withColumn(key, row_key(id_col, text_col))
@@ -65,9 +74,20 @@ def deduplicate_lines(
     ).drop(key, gone)
 
 
+def _bucket_members(lines: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """``(line_id, bucket, n)`` for the buckets of ``n`` > 1 distinct lines."""
+    entries = scheme.buckets(_distinct(lines))
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    return materialize(lookup_join(entries, shared, ["bucket"], "n", ["line_id"]))
+
+
 def _without_lines(text: Column, numbers: Column) -> Column:
-    kept = F.filter(F.split(text, "\n"), lambda _, number: ~F.array_contains(numbers, number))
-    return F.array_join(kept, "\n")
+    def others(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    # As the one element of an array, the text is split once and not for every line.
+    return F.transform(F.array(F.split(text, "\n")), others)[0]
 
 
 def _removed_lines(occurrences: DataFrame) -> DataFrame:
@@ -83,65 +103,66 @@ def _removed_lines(occurrences: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
 class _Linker:
     """Connects every two similar lines that share a bucket, without listing a bucket's pairs.
 
-    Each member is first compared with its bucket's least line. That settles nearly all buckets.
-    Where several components remain, the members outside the largest are compared with the rest.
+    Each member is first compared with its bucket's most central line, which settles most buckets.
+    Where several components remain, the members outside the largest are compared with the rest:
+    first each with its likeliest partner, then with all that are still in another component.
     """
 
-    def __init__(
-        self, lines: DataFrame, occurrences: DataFrame, scheme: MinHashScheme, min_percent: int
-    ) -> None:
-        self.scheme, self.min_percent = scheme, min_percent
-        signatures = self._signatures(lines, occurrences)
-        entries = signatures.selectExpr("line_id", "explode(buckets) AS bucket").dropna()
-        shared = entries.groupBy("bucket").count().where("count > 1")
-        self.members = materialize(lookup_join(entries, shared, ["bucket"], "count", ["line_id"]))
-        involved = materialize_sized(self.members.select("line_id").distinct())
-        self.texts = materialize(_distinct(lines.join(involved.joinable, "line_id", "semi")))
+    members: DataFrame
+    texts: DataFrame
+    scheme: MinHashScheme
+    min_percent: int
 
     def components(self) -> Sized:
-        anchors = self.members.groupBy("bucket").agg(
-            F.min("line_id").alias("other_id"), F.count("*").alias("n")
+        n_mates = F.sum("n").over(Window.partitionBy("line_id"))
+        anchors = (
+            self.members.withColumn("n_mates", n_mates)
+            .groupBy("bucket", "n")
+            .agg(F.expr("max(struct(n_mates, line_id)).line_id AS other_id"))
         )
-        anchored = lookup_join(self.members, anchors, ["bucket"], "n", ["line_id"])
+        anchored = lookup_join(self.members.drop("n"), anchors, ["bucket"], "n", ["line_id"])
         others = anchored.where("line_id <> other_id")
         roots = connected_components(self._verify(others))
 
         open_members = with_root(others.where("n > 2"), roots, "line_id", "root")
-        more = self._verify(self._remaining_pairs(open_members.select("bucket", "line_id", "root")))
-        if more.isEmpty():
+        pairs = materialize(self._remaining_pairs(open_members.select("bucket", "line_id", "root")))
+        likeliest = pairs.groupBy("line_id").agg(F.expr("min(struct(gap, other_id)) AS best"))
+        likeliest = likeliest.select("line_id", "best.other_id")
+        roots = self._unite(roots, likeliest)
+
+        rest = pairs.join(likeliest, ["line_id", "other_id"], "anti")
+        rest = with_root(with_root(rest, roots, "line_id", "root"), roots, "other_id", "other_root")
+        return self._unite(roots, rest.where("root <> other_root"))
+
+    def _unite(self, roots: Sized, candidates: DataFrame) -> Sized:
+        if candidates.isEmpty():
             return roots
-        return connected_components(more.union(roots.frame.select("node", "root")))
-
-    def _signatures(self, lines: DataFrame, occurrences: DataFrame) -> DataFrame:
-        scheme, line = self.scheme, F.col("line")
-        signatures = materialize(scheme.signatures(_distinct(lines), scheme.n_positions(line)))
-        # A line that repeats itself has fewer shingles than its length promises, and leaves cells
-        # empty. Such lines are thrown again, further, by their true number of shingles.
-        filled = signatures.where(F.col("n_buckets") >= 0.7 * scheme.bands)
-        sparse = materialize_sized(
-            occurrences.select("line_id").distinct().join(filled, "line_id", "anti")
-        )
-        again = _distinct(lines.join(sparse.joinable, "line_id", "semi"))
-        n_distinct = F.size(F.array_distinct(scheme.shingles(line)))
-        return filled.union(materialize(scheme.signatures(again, n_distinct / 3)))
+        return connected_components(self._verify(candidates), roots)
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
         """The distinct pairs ``(line_id, other_id)`` whose exact similarity is high enough."""
-        paired = (
-            candidates.select("line_id", "other_id")
-            .distinct()
-            .join(self.texts.toDF("other_id", "other"), "other_id")
-            .join(self.texts, "line_id")
+        pairs = materialize(candidates.select("line_id", "other_id").distinct())
+        ends = materialize_sized(pairs.select(F.explode(F.array("*")).alias("line_id")).distinct())
+        texts = self.texts.join(ends.joinable, "line_id", "semi")
+        sides = (
+            pairs.join(texts.toDF("other_id", "other"), "other_id")
+            .join(texts.toDF("line_id", "one").hint("merge"), "line_id")
+            .selectExpr("line_id", "other_id", "posexplode(array(one, other)) AS (side, line)")
+        )
+        one, other = (
+            F.array_distinct(F.flatten(F.collect_list(F.expr(f"if(side = {side}, hashes, NULL)"))))
+            for side in (0, 1)
         )
-        one, other = (F.array_distinct(self.scheme.shingles(F.col(x))) for x in ("line", "other"))
-        shared, total = F.size(F.array_intersect(one, other)), F.size(one) + F.size(other)
-        sizes = computed_once(shared.alias("shared"), total.alias("total"))
         return materialize(
-            paired.select("line_id", "other_id", sizes)
-            .where(f"100L * shared >= {self.min_percent}L * (total - shared)")
+            self.scheme.hash_rows(sides, "line_id", "other_id", "side")
+            .groupBy("line_id", "other_id")
+            .agg(one.alias("one"), other.alias("other"))
+            .select("*", computed_once(F.expr("size(array_intersect(one, other)) AS shared")))
+            .where(f"100L * shared >= {self.min_percent}L * (size(one) - shared + size(other))")
             .select("line_id", "other_id")
         )
 
@@ -157,36 +178,39 @@ class _Linker:
             .withColumn("n_blocks", F.ceil(F.col("n") / MEMBERS_PER_BLOCK))
             .selectExpr("bucket", "line_id", "root", "root = main_root AS in_main", "n_blocks")
         )
-        sketched = materialize(
-            unsettled.join(self._bitmaps(self.texts.join(unsettled, "line_id", "semi")), "line_id")
-        )
+        listed = unsettled.groupBy("line_id").agg(F.collect_list("bucket").alias("buckets"))
+        bitmaps = self._bitmaps(self.texts.join(listed, "line_id", "semi"))
+        sketched = materialize(unsettled.join(listed, "line_id").join(bitmaps, "line_id"))
         outsiders = sketched.where("NOT in_main").selectExpr(
             "bucket", "explode(sequence(0L, n_blocks - 1)) AS block", "struct(*) AS one"
         )
         everyone = sketched.selectExpr(
             "bucket", "pmod(line_id, n_blocks) AS block", "struct(*) AS other"
         )
+        # Every bit in which two bitmaps differ is a shingle that only one of the lines has. A pair
+        # that may be similar is given out by the first of its buckets alone.
+        gap = " + ".join(f"bit_count(one.w{at} ^ other.w{at})" for at in range(BITMAP_WORDS))
+        percent = self.min_percent
         return (
             outsiders.join(everyone, ["bucket", "block"])
-            .where(F.expr("other.in_main OR one.root < other.root") & self._may_be_similar())
-            .selectExpr("one.line_id", "other.line_id AS other_id")
+            .where("other.in_main OR one.root < other.root")
+            .where(f"{100 + percent} * ({gap}) <= {100 - percent} * (one.size + other.size)")
+            .where("one.bucket = array_min(array_intersect(one.buckets, other.buckets))")
+            .selectExpr("one.line_id", "other.line_id AS other_id", f"{gap} AS gap")
         )
 
     def _bitmaps(self, lines: DataFrame) -> DataFrame:
-        bits = self.scheme.shingle_hashes(lines, "line_id").selectExpr(
+        """Each shingle flips one bit, so the shingles that two lines share cancel out."""
+        rows = self.scheme.hash_rows(lines.repartition("line_id"), "line_id")
+        sets = rows.groupBy("line_id").agg(F.expr("flatten(collect_list(hashes)) AS hashes"))
+        bits = sets.selectExpr("line_id", "explode(array_distinct(hashes)) AS hash").selectExpr(
             "line_id",
             f"pmod(shiftright(hash, 6), {BITMAP_WORDS}) AS word",
             "shiftleft(1L, int(hash & 63)) AS bit",
         )
-        words = (F.expr(f"bit_or(if(word = {at}, bit, 0L)) AS w{at}") for at in range(BITMAP_WORDS))
+        words = (F.expr(f"bit_xor(if(word = {at}, bit, 0L)) w{at}") for at in range(BITMAP_WORDS))
         return bits.groupBy("line_id").agg(F.count("*").alias("size"), *words)
 
-    def _may_be_similar(self) -> Column:
-        """Every bit in which two bitmaps differ is a shingle that only one of the lines has."""
-        bits = " + ".join(f"bit_count(one.w{at} ^ other.w{at})" for at in range(BITMAP_WORDS))
-        allowed = (100 - self.min_percent) * F.expr("one.size + other.size")
-        return (100 + self.min_percent) * F.expr(bits) <= allowed
-
 
 def _distinct(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["line_id"])

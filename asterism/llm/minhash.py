@@ -1,31 +1,39 @@
 """MinHash bands of character shingles, in DataFrame operations only.
 
-Evaluating forty permutations for every shingle is what makes MinHash slow in SQL. Here each shingle
-is thrown into one random cell of the signature per turn, and a cell keeps its least value, earlier
-turns first (Dahlgaard, Knudsen and Thorup, 2017). Two lines agree on a cell with the probability of
-their Jaccard similarity. Only the few lowest throws per cell can be a minimum, so the rest are
-filtered out before the aggregate, and a line costs about the same whatever its length.
+Evaluating forty permutations for every shingle is what makes MinHash slow in SQL. Here there is one
+permutation, whose range is cut into a bin per band, and a band is the few least hashes of its bin.
+A bin that has too few borrows from the next, round the circle (Li, Owen and Zhang, 2012;
+Shrivastava and Li, 2014). Two lines agree on a band if those least hashes of their union are all
+shared, which happens with about their Jaccard similarity to the power of the band's length.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asterism.arguments import require_at_least
+from asterism.frames import materialize
 
-# The throws expected per cell. A cell stays empty with a chance of exp(-THROWS_PER_CELL).
-THROWS_PER_CELL = 4
+# Whole sets are gathered this many hashes to a row. More would not be compiled well by the JVM.
+HASHES_PER_ROW = 16
+# Hashes far up in their bin cannot be among its least. Beyond this many times what a band needs,
+# they are left out before they are gathered and sorted.
+HASH_SURPLUS = 2.5
+# A task gathers the hashes of this many lines in memory, some 3 kB each, before it sorts instead.
+LINES_IN_MEMORY = 50_000
 
-_TURN = 1 << 32
+_BIN = 1 << 40
 
 
 @dataclass(frozen=True)
 class MinHashScheme:
     """Shingles of ``shingle_chars`` characters, and ``bands`` bands of ``rows`` minima each.
 
-    With the defaults, a pair shares a band with a chance of 0.99 at a similarity of 0.8, and of
-    0.9999 at 0.9. Raise ``rows`` and ``bands`` together if unrelated lines collide too often.
+    A line too short for a shingle is its own. With the defaults, a pair shares a band with a
+    chance of 0.99 at a similarity of 0.8. Raise ``rows`` and ``bands`` together if unrelated lines
+    collide too often.
     """
 
     shingle_chars: int = 8
@@ -35,54 +43,64 @@ class MinHashScheme:
     def __post_init__(self) -> None:
         require_at_least(1, shingle_chars=self.shingle_chars, bands=self.bands, rows=self.rows)
 
-    def shingles(self, line: Column) -> Column:
-        """A line's shingles, repeats included. A line too short for one is its own shingle."""
-        pattern = rf"(?s)(?=(.{{{self.shingle_chars}}}|\A.+))"
-        return F.regexp_extract_all(line, F.lit(pattern))
-
-    def n_positions(self, line: Column) -> Column:
-        """The size of :meth:`shingles`."""
-        return F.greatest(F.length(line) - self.shingle_chars + 1, F.lit(1))
-
-    def shingle_hashes(self, lines: DataFrame, *kept: str) -> DataFrame:
-        """A row with the ``kept`` columns and a ``hash`` for each shingle of each ``line``."""
-        # In UTF-32 a shingle lies at a known byte, where a string would be walked from its start.
-        last, width = 4 * self.n_positions(F.col("line")) - 3, 4 * self.shingle_chars
-        return (
-            lines.select(*kept, F.encode("line", "UTF-32").alias("wide"), last.alias("last"))
-            .selectExpr(*kept, "wide", "explode(sequence(1, last, 4)) AS first")
-            .selectExpr(*kept, f"xxhash64(substring(wide, first, {width})) AS hash")
-        )
-
-    def signatures(self, lines: DataFrame, n_shingles: Column) -> DataFrame:
-        """``(line_id, buckets, n_buckets)``: a hash of each band, or null if a cell stayed empty.
-
-        ``n_shingles`` sets how far the throws go, and never changes a minimum. If it overstates
-        the distinct shingles, fewer bands are complete. Nothing is shuffled if ``lines`` is
-        partitioned by ``line_id``.
-        """
-        cells = self.bands * self.rows
-        limit = F.ceil(F.lit(THROWS_PER_CELL * cells * _TURN) / n_shingles)
-        turns = lines.withColumn("bound", limit).selectExpr(
-            "*", f"explode(sequence(0L, bound - 1, {_TURN}L)) AS turn"
+    def hash_rows(self, lines: DataFrame, *kept: str) -> DataFrame:
+        """Rows of the ``kept`` columns and ``hashes``, which together cover all of ``line``."""
+        hashes = (self._hash(f"least(at + {4 * step}, last)") for step in range(HASHES_PER_ROW))
+        steps = self._steps(lines, kept, HASHES_PER_ROW)
+        return steps.selectExpr(*kept, f"array({', '.join(hashes)}) AS hashes")
+
+    def buckets(self, lines: DataFrame) -> DataFrame:
+        """A stored ``(line_id, bucket)`` per band. Lines partitioned by id are not shuffled."""
+        edges = [f"{band * _BIN}L" for band in range(self.bands)]
+        starts = ", ".join(
+            f"int(array_position(marked, {edge}) - {band + 1}) % size(circle)"
+            for band, edge in enumerate(edges)
         )
-        throws = (
-            self.shingle_hashes(turns, "line_id", "bound", "turn")
-            .selectExpr("line_id", "bound", "turn", "xxhash64(hash, turn) AS throw")
+        # Few shingles give few different bands. All of those count, so no similar line is missed.
+        is_short, every = f"size(circle) <= {2 * self.bands}", "sequence(0, size(circle) - 1)"
+        entries = (
+            self._circles(lines)
+            .selectExpr("*", f"sort_array(circle || array({', '.join(edges)})) AS marked")
             .selectExpr(
                 "line_id",
-                "bound",
-                "turn + shiftrightunsigned(throw, 32) AS value",
-                f"int(shiftright((throw & {_TURN - 1}L) * {cells}, 32)) AS cell",
+                f"circle || slice(circle, 1, {self.rows}) AS lap",
+                f"if({is_short}, {every}, array_distinct(array({starts}))) AS starts",
             )
-            .where("value < bound")
+            .selectExpr("line_id", "lap", "explode_outer(starts) AS start")
+            .selectExpr("line_id", f"xxhash64(slice(lap, start + 1, {self.rows})) AS bucket")
         )
-        minima = [f"min(if(cell % {self.rows} = {row}, value, NULL))" for row in range(self.rows)]
-        is_complete = " AND ".join(f"{minimum} IS NOT NULL" for minimum in minima)
-        bands = throws.groupBy("line_id", F.expr(f"cell div {self.rows} AS band")).agg(
-            F.expr(f"if({is_complete}, xxhash64({', '.join(minima)}), NULL) AS bucket")
+        setting = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+        return materialize(entries, {setting: LINES_IN_MEMORY})
+
+    def _circles(self, lines: DataFrame) -> DataFrame:
+        """Each line's hashes that lie low in their bins, in order."""
+        # A line that repeats itself has fewer shingles than its length promises, and needs all.
+        probes = (f"int(length(bytes) * {share}D)" for share in (0.25, 0.5, 0.75, 1))
+        repeats = " + ".join(
+            f"int(contains(substring(bytes, 1, {end} - 1), substring(bytes, {end} - 15, 16)))"
+            for end in probes
         )
-        buckets = ", ".join(f"max(if(band = {band}, bucket, NULL))" for band in range(self.bands))
-        return bands.groupBy("line_id").agg(
-            F.expr(f"array({buckets}) AS buckets"), F.count("bucket").alias("n_buckets")
+        wanted = int(HASH_SURPLUS * self.rows * self.bands)
+        bounded = lines.selectExpr("*", f"{self._n} AS n", "binary(line) AS bytes").selectExpr(
+            "*", f"if(n <= {wanted} OR {repeats} > 1, {_BIN}L, {wanted * _BIN}L div n) AS bound"
         )
+        return (
+            self._steps(bounded, ["line_id", "bound"], 1)
+            .selectExpr("line_id", "bound", f"{self._hash('at')} AS hash")
+            .where(f"hash & {_BIN - 1}L < bound")
+            .selectExpr("line_id", f"pmod(hash, {self.bands * _BIN}L) AS place")
+            .groupBy("line_id")
+            .agg(F.sort_array(F.array_distinct(F.collect_list("place"))).alias("circle"))
+        )
+
+    def _steps(self, lines: DataFrame, kept: Sequence[str], stride: int) -> DataFrame:
+        """In UTF-32 a shingle lies ``at`` a known byte, where a string would have to be walked."""
+        wide = lines.selectExpr(*kept, "encode(line, 'UTF-32') wide", f"4 * {self._n} - 3 AS last")
+        return wide.selectExpr("*", f"explode(sequence(1, last, {4 * stride})) AS at")
+
+    def _hash(self, at: str) -> str:
+        return f"xxhash64(substring(wide, {at}, {4 * self.shingle_chars}))"
+
+    @property
+    def _n(self) -> str:
+        return f"greatest(length(line) - {self.shingle_chars - 1}, 1)"

@@ -40,21 +40,32 @@ def brute_force_dedup(rows):
             if words_of(line) and roots[line] in seen:
                 removed.append(number)
             seen.add(roots[line])
-        kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
+        kept = "\n".join(lines[number] for number in sorted(set(range(len(lines))) - set(removed)))
         results[doc_id, text] = doc_id, text and kept, len(lines), removed
     return [results[row] for row in rows]
 
 
+def test_shingles_are_whole_characters(spark):
+    lines = ["a", "12345678", "short 🙂", "🙂é漢 of any\rkind 🙂🙂\u2028."]
+    rows = MinHashScheme().hash_rows(local_frame(spark, zip(lines), "line string"), "line")
+    spelled = [(line, shingle) for line in lines for shingle in shingles_of(line)]
+    hashed = local_frame(spark, spelled, "line string, shingle string")
+    assert_same_rows(
+        rows.select("line", F.explode("hashes")).distinct().collect(),
+        hashed.select("line", F.xxhash64(F.encode("shingle", "UTF-32"))).collect(),
+    )
+
+
 def test_the_default_bands_recall_99_percent_at_the_threshold(spark):
     rng = random.Random(15)
     lines = []
     for pair in range(3000):
-        n_shingles = rng.choice([10, 45, 200, 900])
+        n_shingles = rng.choice([10, 25, 45, 200, 900])
         line = "".join(rng.choices("abcdefghé🙂 ", k=n_shingles + 7))
         lines += [(2 * pair, line), (2 * pair + 1, line[: -n_shingles // 5])]
-    scheme, table = MinHashScheme(), local_frame(spark, lines, "line_id long, line string")
-    signatures = scheme.signatures(table, scheme.n_positions(F.col("line")))
-    buckets = {row.line_id: set(row.buckets) - {None} for row in signatures.collect()}
+    entries = MinHashScheme().buckets(local_frame(spark, lines, "line_id long, line string"))
+    listed = entries.groupBy("line_id").agg(F.collect_set("bucket")).collect()
+    buckets = {line_id: set(found) for line_id, found in listed}
     assert sum(bool(buckets[n] & buckets[n + 1]) for n in range(0, 6000, 2)) > 0.985 * 3000
     assert not any(buckets[n] & buckets[n + 2] for n in range(5998))
 
@@ -69,6 +80,7 @@ def test_with_sure_bands_the_result_equals_brute_force(spark, monkeypatch, no_br
     texts = ["\n".join(rng.sample(pool, rng.randint(1, 6))) for _ in range(120)]
     long = prose(rng, 20_000)
     texts += [*ODD_TEXTS, long, edited(rng, long, 30), "ha " * 900, "ha " * 9, "é🙂" * 9 + "\r"]
+    texts += ["again\n" * 100_000]
     rows = [*enumerate(texts), (None, f"{pool[0]}\nits own"), (5, texts[5])]
 
     docs = with_clashing(frame(spark, rows), "line", "_gone", "n_lines", "root")
