@@ -3,6 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
+_BLOCK = 1 << 14
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row begins, and lastly where the final row ends."""
@@ -37,6 +39,23 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+def sorted_sets(
+    values: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sort one or more disjoint ranges in place; give their distinct values, and the offsets."""
+    bounds = zip(starts.tolist(), (starts + lengths).tolist(), strict=True)
+    parts = [values[start:end] for start, end in bounds]
+    for part in parts:
+        part.sort()
+    found = np.concatenate(parts)
+    offsets = offsets_of(lengths)
+    is_first = np.ones(len(found) + 1, bool)
+    is_first[1:-1] = found[1:] != found[:-1]
+    is_first[offsets] = True
+    repeats = np.flatnonzero(~is_first)
+    return found[is_first[:-1]], offsets - np.searchsorted(repeats, offsets)
+
+
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted value in the sorted ``keys``, or -1."""
     if not len(keys):
@@ -81,3 +100,17 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def extend_hash(hashes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """The hashes of sequences, after one more symbol is appended to each."""
     return scramble(hashes) ^ symbols.astype(np.uint64, copy=False)
+
+
+def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every run of ``width`` symbols."""
+    hashes = np.empty(len(symbols) - width + 1, np.uint64)
+    # Each block stays in the processor's cache through all the steps.
+    for start in range(0, len(hashes), _BLOCK):
+        block = symbols[start : start + _BLOCK + width - 1].astype(np.uint64)
+        rolling = block[: len(block) - width + 1].copy()
+        for step in range(1, width):
+            rolling *= np.uint64(0x9E3779B97F4A7C15)
+            rolling += block[step : step + len(rolling)]
+        hashes[start : start + _BLOCK] = scramble(rolling)
+    return hashes

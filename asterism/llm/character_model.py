@@ -5,10 +5,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from asterism.llm import arrays
-from asterism.llm.texts import text_bytes
+from asterism.llm.texts import code_points
 
 _SPACE = ord(" ")
 # What a character that a language has never shown falls back to: about one in all letters.
@@ -37,9 +36,9 @@ def character_grams(texts: pa.Array, order: int, folding: np.ndarray) -> Grams:
 
     A text without a letter has none. The first n-grams of a text begin with spaces.
     """
-    utf32 = str(text_bytes(texts)[0], "utf-8").encode("utf-32-le")
-    starts = arrays.offsets_of(pc.utf8_length(texts).to_numpy())[:-1]
-    folded = np.insert(folding[np.frombuffer(utf32, "<u4")], np.repeat(starts, order), _SPACE)
+    points, offsets = code_points(texts)
+    starts = offsets[:-1]
+    folded = np.insert(folding[points], np.repeat(starts, order), _SPACE)
     padding = arrays.ranges(starts + order * np.arange(len(texts)), np.full(len(texts), order))
 
     is_scored = folded != _SPACE

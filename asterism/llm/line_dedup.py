@@ -1,22 +1,32 @@
-"""Removing repeated and nearly repeated lines from a corpus, in DataFrame operations only."""
+"""Removing repeated and nearly repeated lines from a corpus.
 
+Only the lines that share a MinHash band with a different line are shuffled as text.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from asterism.frames import Sized, materialize, materialize_sized
-from asterism.functions.barrier import computed_once
+from asterism.llm import arrays
 from asterism.llm.columns import clean_text, row_key, unused_name
 from asterism.llm.components import connected_components, with_root
-from asterism.llm.minhash import MinHashScheme
+from asterism.llm.minhash import BITMAP_WORDS, MinHashScheme
+from asterism.llm.texts import Fields, text_slices, with_text_fields
 from asterism.operators.skew import lookup_join
 
 DEFAULT_SCHEME = MinHashScheme()
 # A task compares an outsider with about this many members of a bucket.
 MEMBERS_PER_BLOCK = 256
-# The size in 64-bit words of the shingle bitmap that rules out a pair before it becomes a row.
-BITMAP_WORDS = 32
+# A task counts the buckets of about this many lines.
+LINES_PER_TASK = 100_000
+MIN_TASKS = 32
 
 
 def deduplicate_lines(
@@ -76,11 +86,39 @@ def deduplicate_lines(
 
 def _bucket_members(lines: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """``(line_id, bucket, n)`` for the buckets of ``n`` > 1 distinct lines."""
-    entries = scheme.buckets(_distinct(lines))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    signed = with_text_fields(
+        lines, "line", lambda texts: {"buckets": scheme.buckets(texts)}, "buckets array<long>"
+    )
+    signatures = materialize(_distinct(signed.drop("line")))
+    # Nearly all buckets have one line. They are counted as packed arrays and never become rows.
+    deal = partial(_deal_buckets, max(MIN_TASKS, signatures.count() // LINES_PER_TASK))
+    shared = (
+        signatures.select("buckets")
+        .mapInArrow(deal, "task long, buckets array<long>, counts array<long>")
+        .groupBy("task")
+        .applyInArrow(_shared_buckets, "bucket long, n long")
+    )
+    entries = signatures.selectExpr("line_id", "explode(buckets) AS bucket")
     return materialize(lookup_join(entries, shared, ["bucket"], "n", ["line_id"]))
 
 
+def _deal_buckets(n_tasks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        buckets, counts = np.unique(batch["buckets"].flatten().to_numpy(), return_counts=True)
+        tasks = (buckets >> 32) * n_tasks >> 32
+        cuts = arrays.run_offsets(tasks).astype(np.int32)
+        lists = (pa.ListArray.from_arrays(cuts, values) for values in (buckets, counts))
+        yield pa.record_batch([tasks[cuts[:-1]], *lists], ["task", "buckets", "counts"])
+
+
+def _shared_buckets(parts: pa.Table) -> pa.Table:
+    buckets, counts = (pc.list_flatten(parts[name]).to_numpy() for name in ("buckets", "counts"))
+    order = np.argsort(buckets)
+    runs = arrays.run_offsets(buckets[order])
+    totals = {"bucket": buckets[order[runs[:-1]]], "n": arrays.row_sums(counts[order], runs)}
+    return pa.table(totals).filter(totals["n"] > 1)
+
+
 def _without_lines(text: Column, numbers: Column) -> Column:
     def others(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
@@ -148,21 +186,18 @@ class _Linker:
         pairs = materialize(candidates.select("line_id", "other_id").distinct())
         ends = materialize_sized(pairs.select(F.explode(F.array("*")).alias("line_id")).distinct())
         texts = self.texts.join(ends.joinable, "line_id", "semi")
-        sides = (
-            pairs.join(texts.toDF("other_id", "other"), "other_id")
-            .join(texts.toDF("line_id", "one").hint("merge"), "line_id")
-            .selectExpr("line_id", "other_id", "posexplode(array(one, other)) AS (side, line)")
-        )
-        one, other = (
-            F.array_distinct(F.flatten(F.collect_list(F.expr(f"if(side = {side}, hashes, NULL)"))))
-            for side in (0, 1)
-        )
+        scheme, min_percent = self.scheme, self.min_percent
+
+        @F.arrow_udf("boolean")
+        def is_similar(ones: pa.Array, others: pa.Array) -> pa.Array:
+            slices = text_slices(ones, others)
+            parts = (scheme.are_similar(ones[rows], others[rows], min_percent) for rows in slices)
+            return pa.array(np.concatenate([np.empty(0, bool), *parts]))
+
         return materialize(
-            self.scheme.hash_rows(sides, "line_id", "other_id", "side")
-            .groupBy("line_id", "other_id")
-            .agg(one.alias("one"), other.alias("other"))
-            .select("*", computed_once(F.expr("size(array_intersect(one, other)) AS shared")))
-            .where(f"100L * shared >= {self.min_percent}L * (size(one) - shared + size(other))")
+            pairs.join(texts.toDF("other_id", "other"), "other_id")
+            .join(texts, "line_id")
+            .where(is_similar("line", "other"))
             .select("line_id", "other_id")
         )
 
@@ -179,8 +214,10 @@ class _Linker:
             .selectExpr("bucket", "line_id", "root", "root = main_root AS in_main", "n_blocks")
         )
         listed = unsettled.groupBy("line_id").agg(F.collect_list("bucket").alias("buckets"))
-        bitmaps = self._bitmaps(self.texts.join(listed, "line_id", "semi"))
-        sketched = materialize(unsettled.join(listed, "line_id").join(bitmaps, "line_id"))
+        schema = ", ".join(["size long", *(f"w{at} long" for at in range(BITMAP_WORDS))])
+        sketch = partial(_sketch, self.scheme)
+        bitmaps = with_text_fields(self.texts.join(listed, "line_id"), "line", sketch, schema)
+        sketched = materialize(unsettled.join(bitmaps.drop("line"), "line_id"))
         outsiders = sketched.where("NOT in_main").selectExpr(
             "bucket", "explode(sequence(0L, n_blocks - 1)) AS block", "struct(*) AS one"
         )
@@ -199,17 +236,10 @@ class _Linker:
             .selectExpr("one.line_id", "other.line_id AS other_id", f"{gap} AS gap")
         )
 
-    def _bitmaps(self, lines: DataFrame) -> DataFrame:
-        """Each shingle flips one bit, so the shingles that two lines share cancel out."""
-        rows = self.scheme.hash_rows(lines.repartition("line_id"), "line_id")
-        sets = rows.groupBy("line_id").agg(F.expr("flatten(collect_list(hashes)) AS hashes"))
-        bits = sets.selectExpr("line_id", "explode(array_distinct(hashes)) AS hash").selectExpr(
-            "line_id",
-            f"pmod(shiftright(hash, 6), {BITMAP_WORDS}) AS word",
-            "shiftleft(1L, int(hash & 63)) AS bit",
-        )
-        words = (F.expr(f"bit_xor(if(word = {at}, bit, 0L)) w{at}") for at in range(BITMAP_WORDS))
-        return bits.groupBy("line_id").agg(F.count("*").alias("size"), *words)
+
+def _sketch(scheme: MinHashScheme, lines: pa.Array) -> Fields:
+    sizes, bitmaps = scheme.bitmaps(lines)
+    return {"size": sizes} | {f"w{at}": words for at, words in enumerate(bitmaps.T)}
 
 
 def _distinct(lines: DataFrame) -> DataFrame:

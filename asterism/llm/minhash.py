@@ -1,30 +1,24 @@
-"""MinHash bands of character shingles, in DataFrame operations only.
+"""Character-shingle sets of lines: their MinHash bands, their bitmaps and their exact overlap.
 
-Evaluating forty permutations for every shingle is what makes MinHash slow in SQL. Here there is one
-permutation, whose range is cut into a bin per band, and a band is the few least hashes of its bin.
-A bin that has too few borrows from the next, round the circle (Li, Owen and Zhang, 2012;
+There is one permutation, whose range is cut into a bin per band, and a band is the few least hashes
+of its bin. A bin that has too few borrows from the next, as on a circle (Li, Owen and Zhang, 2012;
 Shrivastava and Li, 2014). Two lines agree on a band if those least hashes of their union are all
 shared, which happens with about their Jaccard similarity to the power of the band's length.
+
+This work per character runs on Arrow batches. In SQL functions it costs several times as much.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
 
 from asterism.arguments import require_at_least
-from asterism.frames import materialize
-
-# Whole sets are gathered this many hashes to a row. More would not be compiled well by the JVM.
-HASHES_PER_ROW = 16
-# Hashes far up in their bin cannot be among its least. Beyond this many times what a band needs,
-# they are left out before they are gathered and sorted.
-HASH_SURPLUS = 2.5
-# A task gathers the hashes of this many lines in memory, some 3 kB each, before it sorts instead.
-LINES_IN_MEMORY = 50_000
+from asterism.llm import arrays
+from asterism.llm.texts import code_points
 
-_BIN = 1 << 40
+# The size in 64-bit words of the bitmap that bounds how much two lines differ.
+BITMAP_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -43,64 +37,53 @@ class MinHashScheme:
     def __post_init__(self) -> None:
         require_at_least(1, shingle_chars=self.shingle_chars, bands=self.bands, rows=self.rows)
 
-    def hash_rows(self, lines: DataFrame, *kept: str) -> DataFrame:
-        """Rows of the ``kept`` columns and ``hashes``, which together cover all of ``line``."""
-        hashes = (self._hash(f"least(at + {4 * step}, last)") for step in range(HASHES_PER_ROW))
-        steps = self._steps(lines, kept, HASHES_PER_ROW)
-        return steps.selectExpr(*kept, f"array({', '.join(hashes)}) AS hashes")
-
-    def buckets(self, lines: DataFrame) -> DataFrame:
-        """A stored ``(line_id, bucket)`` per band. Lines partitioned by id are not shuffled."""
-        edges = [f"{band * _BIN}L" for band in range(self.bands)]
-        starts = ", ".join(
-            f"int(array_position(marked, {edge}) - {band + 1}) % size(circle)"
-            for band, edge in enumerate(edges)
-        )
+    def sets(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted distinct shingle hashes of all lines, and the offsets of each line's."""
+        points, offsets = code_points(lines)
+        width, lengths = self.shingle_chars, np.diff(offsets)
+        # Zeros, which no character becomes, complete the shingle of a short line.
+        missing = np.maximum(width - lengths, 0)
+        padded = np.insert(points + 1, np.repeat(offsets[1:], missing), 0)
+        starts = arrays.offsets_of(lengths + missing)[:-1]
+        hashes = arrays.window_hashes(padded, width)
+        return arrays.sorted_sets(hashes, starts, lengths + missing - width + 1)
+
+    def buckets(self, lines: pa.Array) -> pa.ListArray:
+        """The hash of each distinct band of each line."""
+        hashes, offsets = self.sets(lines)
+        sizes = np.diff(offsets)
+        bins = (hashes >> np.uint64(32)) * np.uint64(self.bands) >> np.uint64(32)
+        opens_band = np.ones(len(hashes), bool)
+        opens_band[1:] = bins[1:] != bins[:-1]
         # Few shingles give few different bands. All of those count, so no similar line is missed.
-        is_short, every = f"size(circle) <= {2 * self.bands}", "sequence(0, size(circle) - 1)"
-        entries = (
-            self._circles(lines)
-            .selectExpr("*", f"sort_array(circle || array({', '.join(edges)})) AS marked")
-            .selectExpr(
-                "line_id",
-                f"circle || slice(circle, 1, {self.rows}) AS lap",
-                f"if({is_short}, {every}, array_distinct(array({starts}))) AS starts",
-            )
-            .selectExpr("line_id", "lap", "explode_outer(starts) AS start")
-            .selectExpr("line_id", f"xxhash64(slice(lap, start + 1, {self.rows})) AS bucket")
-        )
-        setting = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
-        return materialize(entries, {setting: LINES_IN_MEMORY})
-
-    def _circles(self, lines: DataFrame) -> DataFrame:
-        """Each line's hashes that lie low in their bins, in order."""
-        # A line that repeats itself has fewer shingles than its length promises, and needs all.
-        probes = (f"int(length(bytes) * {share}D)" for share in (0.25, 0.5, 0.75, 1))
-        repeats = " + ".join(
-            f"int(contains(substring(bytes, 1, {end} - 1), substring(bytes, {end} - 15, 16)))"
-            for end in probes
-        )
-        wanted = int(HASH_SURPLUS * self.rows * self.bands)
-        bounded = lines.selectExpr("*", f"{self._n} AS n", "binary(line) AS bytes").selectExpr(
-            "*", f"if(n <= {wanted} OR {repeats} > 1, {_BIN}L, {wanted * _BIN}L div n) AS bound"
-        )
-        return (
-            self._steps(bounded, ["line_id", "bound"], 1)
-            .selectExpr("line_id", "bound", f"{self._hash('at')} AS hash")
-            .where(f"hash & {_BIN - 1}L < bound")
-            .selectExpr("line_id", f"pmod(hash, {self.bands * _BIN}L) AS place")
-            .groupBy("line_id")
-            .agg(F.sort_array(F.array_distinct(F.collect_list("place"))).alias("circle"))
-        )
-
-    def _steps(self, lines: DataFrame, kept: Sequence[str], stride: int) -> DataFrame:
-        """In UTF-32 a shingle lies ``at`` a known byte, where a string would have to be walked."""
-        wide = lines.selectExpr(*kept, "encode(line, 'UTF-32') wide", f"4 * {self._n} - 3 AS last")
-        return wide.selectExpr("*", f"explode(sequence(1, last, {4 * stride})) AS at")
-
-    def _hash(self, at: str) -> str:
-        return f"xxhash64(substring(wide, {at}, {4 * self.shingle_chars}))"
-
-    @property
-    def _n(self) -> str:
-        return f"greatest(length(line) - {self.shingle_chars - 1}, 1)"
+        opens_band[arrays.ranges(offsets[:-1], np.where(sizes <= 2 * self.bands, sizes, 1))] = True
+
+        firsts = np.flatnonzero(opens_band)
+        cuts = np.searchsorted(firsts, offsets)
+        origins, sizes = (np.repeat(of_line, np.diff(cuts)) for of_line in (offsets[:-1], sizes))
+        keys = hashes[firsts]
+        for step in range(1, self.rows):
+            keys = arrays.extend_hash(keys, hashes[origins + (firsts - origins + step) % sizes])
+        return pa.ListArray.from_arrays(cuts.astype(np.int32), keys.view(np.int64))
+
+    def bitmaps(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each line's number of shingles, and ``BITMAP_WORDS`` words in which each flips one bit.
+
+        The shingles that two lines share cancel out, so every bit in which their bitmaps differ
+        stands for a shingle that only one of them has.
+        """
+        hashes, offsets = self.sets(lines)
+        words, bits = np.divmod((hashes % np.uint64(64 * BITMAP_WORDS)).view(np.int64), 64)
+        bitmaps = np.zeros(len(lines) * BITMAP_WORDS, np.int64)
+        np.bitwise_xor.at(bitmaps, arrays.row_numbers(offsets) * BITMAP_WORDS + words, 1 << bits)
+        return np.diff(offsets), bitmaps.reshape(-1, BITMAP_WORDS)
+
+    def are_similar(self, ones: pa.Array, others: pa.Array, min_percent: int) -> np.ndarray:
+        """Whether each pair of lines has at least ``min_percent`` of its shingles in common."""
+        sides = (np.split(hashes, cuts[1:-1]) for hashes, cuts in map(self.sets, (ones, others)))
+        counts = [
+            (len(np.intersect1d(one, other, assume_unique=True)), len(one) + len(other))
+            for one, other in zip(*sides, strict=True)
+        ]
+        shared, total = np.array(counts).T
+        return 100 * shared >= min_percent * (total - shared)

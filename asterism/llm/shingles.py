@@ -32,18 +32,10 @@ class ShingleSets(NamedTuple):
         words = split_words(pc.ascii_lower(texts))
         hashes, lengths = words.distinct_hashes()[words.codes], np.diff(words.offsets)
         # Zeros after each text complete the shingle of a short one.
-        padded = np.insert(hashes, np.repeat(words.offsets[1:], n - 1), 0)
-        shingles = padded
-        for step in range(1, n):
-            shingles = arrays.extend_hash(shingles[:-1], padded[step:])
+        padded = np.insert(hashes, np.repeat(words.offsets[1:], n), 0)
+        starts = words.offsets[:-1] + n * np.arange(len(texts))
         counts = np.maximum(lengths - n + 1, lengths > 0)
-        starts = words.offsets[:-1] + (n - 1) * np.arange(len(texts))
-        tokens = np.concatenate(
-            [np.sort(shingles[at : at + count]) for at, count in zip(starts, counts, strict=True)]
-        )
-        offsets = arrays.offsets_of(counts)
-        distinct = arrays.run_offsets(tokens, arrays.row_numbers(offsets))[:-1]
-        return cls(tokens[distinct], np.searchsorted(distinct, offsets))
+        return cls(*arrays.sorted_sets(arrays.window_hashes(padded, n), starts, counts))
 
     @property
     def sizes(self) -> np.ndarray:

@@ -6,6 +6,7 @@ from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of texts that are not null, and the offsets that cut them into texts."""
+    utf32 = str(text_bytes(texts)[0], "utf-8").encode("utf-32-le")
+    return np.frombuffer(utf32, "<u4"), offsets_of(pc.utf8_length(texts).to_numpy())
+
+
 def is_any_of(data: np.ndarray, members: bytes) -> np.ndarray:
     """Which bytes are among ``members``."""
     table = bytes(value in members for value in range(256))
@@ -74,9 +81,9 @@ def count_words(texts: pa.Array) -> np.ndarray:
     return row_sums(in_word & ~joined[:-1], text_offsets)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a column into runs of whole texts of about ``SLICE_BYTES``."""
-    _, offsets = text_bytes(texts)
+def text_slices(*columns: pa.Array) -> Iterator[slice]:
+    """Cut one or more columns of texts into runs of whole rows of about ``SLICE_BYTES``."""
+    offsets = sum(text_bytes(texts)[1] for texts in columns)
     cuts = run_offsets(offsets[:-1] // SLICE_BYTES)
     return (slice(start, stop) for start, stop in pairwise(cuts.tolist()))
 

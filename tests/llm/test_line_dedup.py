@@ -3,10 +3,10 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
-from asterism.frames import local_frame
 from asterism.llm import line_dedup
 from asterism.llm.line_dedup import deduplicate_lines
 from asterism.llm.minhash import MinHashScheme
@@ -45,27 +45,27 @@ def brute_force_dedup(rows):
     return [results[row] for row in rows]
 
 
-def test_shingles_are_whole_characters(spark):
-    lines = ["a", "12345678", "short 🙂", "🙂é漢 of any\rkind 🙂🙂\u2028."]
-    rows = MinHashScheme().hash_rows(local_frame(spark, zip(lines), "line string"), "line")
-    spelled = [(line, shingle) for line in lines for shingle in shingles_of(line)]
-    hashed = local_frame(spark, spelled, "line string, shingle string")
-    assert_same_rows(
-        rows.select("line", F.explode("hashes")).distinct().collect(),
-        hashed.select("line", F.xxhash64(F.encode("shingle", "UTF-32"))).collect(),
-    )
+def test_sets_bitmaps_and_overlaps_are_those_of_whole_characters():
+    lines = ["a", "a\x00", "12345678", "short 🙂", "ha " * 30, "🙂é漢 of any\rkind 🙂🙂\u2028."]
+    lines += [lines[-1] + "+123"[:n] for n in range(1, 5)]
+    scheme, sets = MinHashScheme(), list(map(shingles_of, lines))
+    sizes, bitmaps = scheme.bitmaps(pa.array(lines))
+    assert sizes.tolist() == list(map(len, sets))
+    for a, b in combinations(range(len(lines)), 2):
+        differing = np.bitwise_count((bitmaps[a] ^ bitmaps[b]).view(np.uint64)).sum()
+        assert 0 < differing <= len(sets[a] ^ sets[b])
+        (is_similar,) = scheme.are_similar(pa.array([lines[a]]), pa.array([lines[b]]), 80)
+        assert is_similar == (5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]))
 
 
-def test_the_default_bands_recall_99_percent_at_the_threshold(spark):
+def test_the_default_bands_recall_99_percent_at_the_threshold():
     rng = random.Random(15)
     lines = []
-    for pair in range(3000):
+    for _ in range(3000):
         n_shingles = rng.choice([10, 25, 45, 200, 900])
         line = "".join(rng.choices("abcdefghé🙂 ", k=n_shingles + 7))
-        lines += [(2 * pair, line), (2 * pair + 1, line[: -n_shingles // 5])]
-    entries = MinHashScheme().buckets(local_frame(spark, lines, "line_id long, line string"))
-    listed = entries.groupBy("line_id").agg(F.collect_set("bucket")).collect()
-    buckets = {line_id: set(found) for line_id, found in listed}
+        lines += [line, line[: -n_shingles // 5]]
+    buckets = list(map(set, MinHashScheme().buckets(pa.array(lines)).to_pylist()))
     assert sum(bool(buckets[n] & buckets[n + 1]) for n in range(0, 6000, 2)) > 0.985 * 3000
     assert not any(buckets[n] & buckets[n + 2] for n in range(5998))
 
