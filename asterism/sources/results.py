@@ -1,8 +1,8 @@
 """Plain results: ordinary files at ``<folder>/current``, which any tool can read.
 
-A run writes beside the result and renames its files into place when they are complete, so a failed
-run leaves the previous result intact. That one is kept in ``<folder>/_superseded``, which readers
-of Spark and PyArrow skip. Nothing is deleted, and a folder has one writer at a time.
+A run writes beside the result, so a failed write leaves the previous result in place. When the new
+files are complete, that one is renamed into ``<folder>/_superseded``, which Spark and PyArrow skip,
+and then the new one to ``current``. Nothing is deleted, and a folder has one writer at a time.
 """
 
 import uuid
