@@ -94,6 +94,7 @@ class BenchmarkIndex:
         self.owners = np.repeat(ids.indices.to_numpy(), n_windows)[order]
         distinct = order[self.owner_offsets[:-1]]
         starts, self.lengths = starts[distinct], lengths[distinct]
+        self.stand_ins = _first_with_equal_owners(self.owners, self.owner_offsets)
 
         # The shortest pattern limits every shift, so short ones get searches of their own.
         classes = np.log2(self.lengths).astype(int)
@@ -125,7 +126,7 @@ class BenchmarkIndex:
                 yield np.stack([rows, positions, members[found]])[:, in_one_text]
 
     def _items_found(self, rows: np.ndarray, patterns: np.ndarray, n_rows: int) -> pa.ListArray:
-        rows, patterns = np.divmod(np.unique(rows << 32 | patterns), 1 << 32)
+        rows, patterns = np.divmod(np.unique(rows << 32 | self.stand_ins[patterns]), 1 << 32)
         firsts = self.owner_offsets[patterns]
         counts = self.owner_offsets[patterns + 1] - firsts
         owners = self.owners[arrays.ranges(firsts, counts)]
@@ -134,6 +135,15 @@ class BenchmarkIndex:
         return pa.ListArray.from_arrays(cuts, self.item_ids.take(items))
 
 
+def _first_with_equal_owners(owners: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One pattern for all those of a shared prompt, so that its owners are listed once per text."""
+    patterns, firsts = np.arange(len(offsets) - 1), {}
+    for pattern in np.flatnonzero(np.diff(offsets) > 1):
+        listed = owners[offsets[pattern] : offsets[pattern + 1]].tobytes()
+        patterns[pattern] = firsts.setdefault(listed, pattern)
+    return patterns
+
+
 def _words(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts), SEPARATORS)
 

@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +13,7 @@ from hypothesis import strategies as st
 from asterism.frames import local_frame
 from asterism.llm import decontamination
 from asterism.llm.arrays import offsets_of
-from asterism.llm.decontamination import drop_contaminated, find_contamination
+from asterism.llm.decontamination import BenchmarkIndex, drop_contaminated, find_contamination
 from asterism.llm.wu_manber import WuManber
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, frame, prose, with_clashing
 
@@ -93,6 +95,20 @@ def test_five_percent_contaminate_and_other_columns_stay(spark):
     assert find_contamination(docs, items).first().hit_spans == [(247, 260)]
 
 
+def test_a_prompt_that_all_items_share_takes_little_memory():
+    prompt = prose(random.Random(5), 200)
+    ids = [f"{n:03}" for n in range(500)]
+    index = BenchmarkIndex(pa.table({"item_id": ids, "text": [f"{prompt} q{n}" for n in ids]}), 13)
+    tracemalloc.start()
+    try:
+        found = index.hits(pa.array([prompt] * 100))["item_ids"]
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.to_pylist() == [ids] * 100
+    assert peak_bytes < 20 << 20
+
+
 def test_empty_tables(spark):
     (row,) = find_contamination(frame(spark, [(1, "a b")]), benchmark(spark, [])).collect()
     assert (row.n_words, row.n_hit, row.item_ids, row.contaminated) == (2, 0, [], False)
