@@ -20,7 +20,7 @@ from asterism.arguments import require_at_least
 from asterism.frames import collect_at_most, local_frame, materialize, materialize_sized
 from asterism.llm.apportionment import capped_shares, sainte_lague
 from asterism.llm.columns import clean_text, row_key, unused_name
-from asterism.llm.texts import count_words, text_function
+from asterism.llm.texts import WHITESPACE, count_words, text_function
 from asterism.operators.ranking import running_totals
 from asterism.operators.skew import shuffle_partitions
 
@@ -51,12 +51,16 @@ class Mix(NamedTuple):
     * ``pieces``: what each ``shard`` takes of a document in an ``epoch``: ``n_words`` from
       ``first_word``.
     * ``documents``: every input row with ``size``, ``source_size``, ``target`` and ``taken``.
+    * ``stretches``: the runs of neighbouring rows that are taken from a ``source``, from
+      ``first_key`` to ``last_key`` in the order that the ``seed`` gives.
     """
 
     sources: DataFrame
     quotas: DataFrame
     pieces: DataFrame
     documents: DataFrame
+    stretches: DataFrame
+    seed: int
 
 
 def plan_mix(
@@ -90,12 +94,12 @@ def plan_mix(
         docs.select(
             F.col(id_col).alias("doc_id"),
             F.col(source_col).cast("string").alias("source"),
-            _mix_key(id_col, text_col, source_col).alias("row_key"),
+            _mix_key(id_col, text_col, source_col, seed).alias("row_key"),
             size(clean_text(text_col))["size"].alias("size"),
         )
     )
     sources, block_words = _apportion(rows, weights, total_words, max_epochs, block_words)
-    lined_up = materialize(_line_up(rows, sources, seed))
+    lined_up = materialize(_line_up(rows, sources))
     quotas = materialize(_shard_quotas(sources, shard_blocks))
     chosen = _select_blocks(lined_up, max_epochs, block_words, seed)
     pieces = _deal_to_shards(chosen, quotas, shard_blocks)
@@ -104,6 +108,9 @@ def plan_mix(
     taken = pieces.groupBy(*place).agg(F.sum("n_words").alias("taken"))
     worded = lined_up.where("size > 0").join(taken, place, "left")
     documents = worded.unionByName(lined_up.where("size = 0"), allowMissingColumns=True)
+    stretches = chosen.groupBy("source", "epoch", "lap", "run").agg(
+        F.min("row_key").alias("first_key"), F.max("row_key").alias("last_key")
+    )
     return Mix(
         sources.drop("source_no", "n_windows"),
         quotas.select("shard", "source", "n_blocks"),
@@ -111,6 +118,8 @@ def plan_mix(
         documents.selectExpr(
             "doc_id", "size", "source_size", "target", "nvl(taken, 0) AS taken", "source"
         ),
+        stretches.select("source", "first_key", "last_key"),
+        seed,
     )
 
 
@@ -124,15 +133,38 @@ def mixed_documents(
     """The rows that a mix planned for ``docs`` takes, once for each epoch that takes them.
 
     A text that is taken only in part is cut to those words, in two rows if a gap is left between
-    them. The other columns are unchanged. Of rows that agree in id, text and source, any one
-    stands for all.
+    them. The other columns are unchanged. Of rows that agree in id, text and source, any one may
+    stand for another.
+
+    A row's key tells which stretches it lies in, so texts stay in their partitions. Only the few
+    at the ends of a stretch are shuffled.
     """
+    key, stretch = unused_name(docs, "row_key"), unused_name(docs, "stretch")
+    keyed = docs.withColumn(key, _mix_key(id_col, text_col, source_col, mix.seed))
+    # A source has at most three stretches in an epoch, which bounds both broadcasts.
+    stretches = materialize(mix.stretches)
+    ends = F.broadcast(stretches.select(F.explode(F.array("first_key", "last_key")).alias(key)))
+    is_inside = (
+        F.col(source_col).cast("string").eqNullSafe(F.col(stretch)["source"])
+        & F.col(key).between(F.col(stretch)["first_key"], F.col(stretch)["last_key"])
+        & (F.btrim(F.col(text_col), F.lit(WHITESPACE.decode())) != "")
+    )
+    whole = keyed.join(ends, key, "anti").join(
+        F.broadcast(stretches.select(F.struct("*").alias(stretch))), is_inside
+    )
+    at_ends = keyed.join(ends, key, "semi").dropDuplicates([key])
+    end_pieces = mix.pieces.join(ends.toDF("row_key"), "row_key", "semi")
+    return whole.drop(stretch).union(_cut_to_pieces(at_ends, end_pieces, key, text_col)).drop(key)
+
+
+def _cut_to_pieces(keyed: DataFrame, pieces: DataFrame, key: str, text_col: str) -> DataFrame:
+    """A row for each run of words that an epoch takes of a document."""
     in_order = Window.partitionBy("source", "start", "epoch").orderBy("first_word")
     # Pieces that follow on one another have skipped equally many words.
     skipped = F.col("first_word") + F.col("n_words") - F.sum("n_words").over(in_order)
-    key, cut = unused_name(docs, "row_key"), unused_name(docs, "cut")
+    cut = unused_name(keyed, "cut")
     cuts = materialize_sized(
-        mix.pieces.withColumn("skipped", skipped)
+        pieces.withColumn("skipped", skipped)
         .groupBy("source", "start", "epoch", "skipped", "size", F.col("row_key").alias(key))
         .agg(F.expr(f"struct(min(first_word) AS first, sum(n_words) AS n, size) AS {cut}"))
         .select(key, cut)
@@ -141,12 +173,12 @@ def mixed_documents(
     first, n_words = (F.col(cut)[name].cast("int") for name in ("first", "n"))
     part = F.array_join(F.slice(F.split(trimmed, _BEFORE_WORD), first + 1, n_words), "")
     text = F.when(n_words == F.col(cut)["size"], F.col(text_col)).otherwise(part)
-    keyed = docs.withColumn(key, _mix_key(id_col, text_col, source_col)).dropDuplicates([key])
-    return keyed.join(cuts.joinable, key).withColumn(text_col, text).drop(key, cut)
+    return keyed.join(cuts.joinable, key).withColumn(text_col, text).drop(cut)
 
 
-def _mix_key(id_col: str, text_col: str, source_col: str) -> Column:
-    return F.xxhash64(row_key(id_col, text_col), F.col(source_col))
+def _mix_key(id_col: str, text_col: str, source_col: str, seed: int) -> Column:
+    """A hash that finds a row again, and by which a source's rows are lined up."""
+    return F.xxhash64(F.lit(seed), row_key(id_col, text_col), F.col(source_col))
 
 
 def _apportion(
@@ -181,20 +213,18 @@ def _apportion(
     return sources, block_words
 
 
-def _line_up(rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+def _line_up(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Add ``start``: the words before the document in its source's seeded order."""
     named = F.broadcast(sources.withColumnRenamed("source", "name"))
-    drawn = (
-        rows.join(named, F.col("source").eqNullSafe(F.col("name")))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "row_key"))
-        .withColumn("window", F.pmod("draw", "n_windows"))
+    drawn = rows.join(named, F.col("source").eqNullSafe(F.col("name"))).withColumn(
+        "window", F.shiftright(F.shiftright("row_key", 32) * F.col("n_windows"), 32)
     )
     keys = ["source_no", "window"]
     windows = materialize(drawn.groupBy(*keys).agg(F.sum("size").alias("words")))
     earlier = running_totals(windows, ["source_no"], "window", ["words"]).selectExpr(
         *keys, "running_words - words AS earlier"
     )
-    so_far = Window.partitionBy(*keys).orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys).orderBy("row_key").rowsBetween(Window.unboundedPreceding, 0)
     return (
         drawn.withColumn("within", F.sum("size").over(so_far) - F.col("size"))
         .join(earlier, keys)
@@ -253,6 +283,7 @@ def _select_blocks(lined_up: DataFrame, max_epochs: int, block_words: int, seed:
         .where("seat < n_blocks")
         .selectExpr(
             *("doc_id", "row_key", "source", "source_no", "start", "size", "epoch", "seat"),
+            "lap",
             "block - seat AS run",
             f"greatest(block * {block_words} - begin, 0) AS first_word",
             f"least((block + 1) * {block_words} - begin, size) AS end_word",

@@ -7,7 +7,9 @@ from fractions import Fraction
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from asterism.frames import materialize
 from asterism.llm.apportionment import capped_shares, sainte_lague
 from asterism.llm.mixing import mixed_documents, plan_mix
 from asterism.llm.queries import cycling_weights
@@ -100,6 +102,27 @@ def test_the_mixed_rows_hold_exactly_the_words_taken(docs, mix, rows):
     assert taken == Counter(dict(mix.documents.groupBy("doc_id").sum("taken").collect()))
 
 
+@pytest.mark.parametrize(("seed", "block_words", "total_words"), [(1, 1, 900), (2, 700, 50_000)])
+def test_only_the_texts_at_the_ends_of_stretches_move(spark, seed, block_words, total_words):
+    rng = random.Random(seed)
+    sources = ["a", "a", "b", None]
+    rows = [(n, prose(rng, rng.randrange(40)) + " ", sources[n % 4]) for n in range(1000)]
+    docs = frame(spark, rows + rows[:100] * 2, ", source string")
+    docs = materialize(docs).withColumn("partition", F.spark_partition_id())
+    mix = plan_mix(docs, cycling_weights, total_words, block_words=block_words, seed=seed)
+    n_stretches = Counter(stretch.source for stretch in mix.stretches.collect())
+    assert max(n_stretches.values()) <= 3 * 3
+
+    taken, moved = Counter(), set()
+    for row in mixed_documents(docs, mix).withColumn("now", F.spark_partition_id()).collect():
+        assert words_of(row.text)
+        taken[row.doc_id] += len(words_of(row.text))
+        if row.now != row.partition:
+            moved.add(row.doc_id)
+    assert taken == Counter(dict(mix.documents.groupBy("doc_id").sum("taken").collect()))
+    assert len(moved) <= 2 * n_stretches.total()
+
+
 def test_only_the_seed_changes_a_mix(docs, mix):
     def planned(seed):
         settings = {"block_words": BLOCK, "shard_blocks": SHARD, "seed": seed}
