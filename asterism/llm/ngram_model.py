@@ -155,7 +155,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batch["text"]):
             words = lower_words(batch["text"][rows])
             tally.add(words.distinct_hashes().view(np.int64), np.bincount(words.codes))
-        yield pa.record_batch(list(tally.drain()), ["hash", "count"])
+            if len(tally) > MAX_UNMERGED // 2:
+                yield pa.record_batch(list(tally.drain()), ["hash", "count"])
+    yield pa.record_batch(list(tally.drain()), ["hash", "count"])
 
 
 def _count_trigrams(
@@ -237,6 +239,9 @@ class _Tally:
         self.parts: list[tuple[np.ndarray, np.ndarray]] = []
         self.n_unmerged = 0
 
+    def __len__(self) -> int:
+        return sum(len(keys) for keys, _ in self.parts)
+
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
         self.parts.append((keys, counts))
         self.n_unmerged += len(keys)

@@ -15,6 +15,7 @@ from asterism.llm.ngram_model import train_ngram_model
 from asterism.llm.ngram_scoring import score_documents
 from asterism.llm.repetition import measure_repetition
 from asterism.llm.tables import read_table
+from asterism.llm.texts import use_small_batches
 from asterism.llm.token_counts import UnigramVocabulary, count_tokens
 from asterism.llm.token_files import read_token_files, write_token_files
 from asterism.llm.url_filter import (
@@ -42,7 +43,7 @@ _LOWER_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowerc
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 13-word windows of the benchmark, and of which items."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = _documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     digest = F.sha2(F.array_join("item_ids", ","), 256)
     return find_contamination(docs, benchmark).select(
         "doc_id",
@@ -83,7 +84,7 @@ FROM texts LEFT JOIN hits USING (id) WHERE NOT is_item"""
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group and links, at a Jaccard similarity of 0.8 on five-word shingles."""
-    return jaccard_join(read_table(spark, data_dir, "documents"))
+    return jaccard_join(_documents(spark, data_dir))
 
 
 NEAR_DUPLICATE_GROUPS_SQL = rf"""
@@ -114,18 +115,18 @@ FROM sets"""
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens under unigram segmentation with 32,000 scored pieces."""
     vocabulary = UnigramVocabulary.from_sentencepiece(tokenizer_file(PIECE_VOCABULARY))
-    counted = count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
+    counted = count_tokens(_documents(spark, data_dir), vocabulary)
     return counted.select("doc_id", "n_tokens")
 
 
 def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents written as bit-packed token files, with each one's place and checksum."""
-    return write_and_check_tokens(read_table(spark, data_dir, "documents"))
+    return write_and_check_tokens(_documents(spark, data_dir))
 
 
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document repeats itself, and whether it is kept."""
-    measured = measure_repetition(read_table(spark, data_dir, "documents"))
+    measured = measure_repetition(_documents(spark, data_dir))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     failed = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed"
     return measured.selectExpr("doc_id", *counts, failed, "kept", "repeat_chars", "longest_repeat")
@@ -133,12 +134,12 @@ def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when the sources are weighted 1, 2, 3 in turn."""
-    return plan_mix(read_table(spark, data_dir, "documents"), cycling_weights).documents
+    return plan_mix(_documents(spark, data_dir), cycling_weights).documents
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of nine tenths of the corpus."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 10)
+    docs, held_out = _documents(spark, data_dir), _in_fold(0, 10)
     model = train_ngram_model(docs.where(~held_out), work_folder(spark, "ngram-model"))
     return score_documents(docs, model).select(
         "doc_id",
@@ -153,7 +154,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learned from the labels of three quarters of them."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
+    docs, held_out = _documents(spark, data_dir), _in_fold(2, 4)
     identifier = train_language_identifier(docs.where(~held_out))
     return identify_language(docs.select("doc_id", "text"), identifier).select(
         "doc_id",
@@ -167,7 +168,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that equal or resemble an earlier line of the corpus."""
-    cleaned = deduplicate_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cleaned = deduplicate_lines(_documents(spark, data_dir).select("doc_id", "text"))
     return cleaned.selectExpr("doc_id", "n_lines", "size(removed_lines) AS n_removed", "text")
 
 
@@ -199,6 +200,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_table(spark, data_dir, "documents")
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether the checksum of the id, as text, has this remainder. False for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

@@ -19,6 +19,7 @@ from asterism.llm.columns import clean_text, unused_name
 WHITESPACE = b" \t\n\v\f\r"
 # A task works on about this much text at once. Only a single longer text needs more memory.
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Fields = Mapping[str, np.ndarray | pa.Array]
 Built = TypeVar("Built")
@@ -45,6 +46,16 @@ class Words(NamedTuple):
         return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a slice at a time, unless it names a batch size of its own.
+
+    Spark's default batch of texts takes tens of megabytes, and each task holds several copies of
+    it outside the executor's heap. The size has no effect on any result.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of texts that are not null, and the offsets that cut them into texts."""
     _, offset_buffer, data_buffer = (large := texts.cast(pa.large_string())).buffers()

@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 from asterism.llm.texts import Words, text_bytes
 
 # What one Python worker remembers. When it is full, the words that it met last are forgotten.
-MAX_CACHE_BYTES = 64 << 20
+# Adding words copies the cache, so it takes a few times this much memory.
+MAX_CACHE_BYTES = 16 << 20
 
 
 class WordCache:

@@ -4,9 +4,12 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow as pa
+
 import corpus_pipeline
 from asterism.frames import local_frame, materialize
 from asterism.llm.tables import SCHEMAS
+from asterism.llm.texts import BATCH_BYTES_SETTING, SLICE_BYTES, use_small_batches
 from asterism.llm.token_files import read_token_files
 from tests.llm.corpora import ODD_TEXTS, edited, prose, with_clashing, words_of
 
@@ -48,6 +51,21 @@ def test_each_stage_removes_its_cases_and_keeps_the_rest(spark, tmp_path):
     assert [row.start for row in tokens] == [0, *accumulate(row.n_tokens for row in tokens[:-1])]
 
 
+def test_texts_reach_python_a_slice_at_a_time_unless_the_session_says_otherwise(spark):
+    def sizes(batches):
+        return (pa.record_batch({"n_bytes": [batch.nbytes]}) for batch in batches)
+
+    def largest_batch(session):
+        use_small_batches(session)
+        texts = session.range(2000, numPartitions=1).selectExpr("rpad(id, 10000) AS text")
+        return max(row.n_bytes for row in texts.mapInArrow(sizes, "n_bytes long").collect())
+
+    session = spark.newSession()
+    assert largest_batch(session) < 1.1 * SLICE_BYTES
+    session.conf.set(BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+    assert largest_batch(session) > 3 * SLICE_BYTES
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     for name in ("documents", "benchmark"):
         write_table(spark, tmp_path, name, [])
