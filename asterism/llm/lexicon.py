@@ -1,7 +1,7 @@
 """The bounded part of an n-gram model, which every task holds: its frequent words.
 
-Frequent words have ids. All others share the id ``RARE`` inside n-grams, and keep their exact
-counts in the shards, so that a rare word's probability is that of ``RARE`` times its own share.
+They route trigrams to shards, and travel as short ids where other words travel as hashes. Which
+words are among them has no effect on any score.
 """
 
 from typing import NamedTuple
@@ -11,11 +11,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from asterism.llm import arrays
-from asterism.llm.ngram_trie import ID_BITS, ID_MASK, trigram_keys
+from asterism.llm.ngrams import Ngrams
 from asterism.llm.texts import Words, split_words
 
+# RARE stands in no n-gram. It names the stretch of shards over which the rare words are spread.
 START, END, RARE, FIRST_WORD = range(4)
-MAX_WORDS = (1 << ID_BITS) - FIRST_WORD
+# The most frequent words that fit in a broadcast, at 16 bytes each.
+MAX_WORDS = (1 << 21) - FIRST_WORD
 # Added to the count of every token in the unigram distribution, and of one unknown token.
 PSEUDO_COUNT = 0.1
 
@@ -29,15 +31,6 @@ class Totals(NamedTuple):
     n_shards: int
 
 
-class Trigrams(NamedTuple):
-    """One key per token of some texts, and the hashes of the rare words, each with its text."""
-
-    keys: np.ndarray
-    rows: np.ndarray
-    rare_hashes: np.ndarray
-    rare_rows: np.ndarray
-
-
 def lower_words(texts: pa.Array) -> Words:
     """The model's words: separated by ASCII white space, with A-Z lower-cased."""
     return split_words(pc.ascii_lower(texts))
@@ -52,12 +45,9 @@ class Lexicon:
         self.hashes = hashes[self.by_hash]
 
         n_rare = n_tokens - n_docs - int(counts.sum())
-        rare_types = n_types - bool(n_docs) - len(counts)
-        self.counts = np.concatenate([[0, n_docs, n_rare], counts])
-        self.rare_mass = n_rare + PSEUDO_COUNT * (rare_types + 1)
-        masses = self.counts + PSEUDO_COUNT
-        masses[RARE] = self.rare_mass
-        self.unigram = masses / (n_tokens + PSEUDO_COUNT * (n_types + 1))
+        self.counts = np.concatenate([[0, n_docs, 0], counts])
+        self.first_rare = len(self.counts)
+        self.mass = n_tokens + PSEUDO_COUNT * (n_types + 1)
 
         # Words lie side by side on a line, as wide as they are frequent, and shards are equal
         # stretches of it. A word too frequent for one shard is split by the word before it.
@@ -65,13 +55,18 @@ class Lexicon:
         self.places = arrays.offsets_of(self.widths)
         self.stretch = -(-int(self.places[-1]) // self.n_shards)
 
-    def trigrams(self, texts: pa.Array) -> Trigrams:
-        """Every word of the texts, and each text's end, with the two tokens before it."""
+    def unigram(self, counts: np.ndarray) -> np.ndarray:
+        """The probabilities of tokens that occurred so often in training."""
+        return (counts + PSEUDO_COUNT) / self.mass
+
+    def trigrams(self, texts: pa.Array) -> tuple[Ngrams, np.ndarray]:
+        """Every word and each text's end with the two tokens before it, and the text of each."""
         words = lower_words(texts)
         hashes = words.distinct_hashes().view(np.int64)
         order = np.argsort(hashes)
         slots = arrays.find_sorted(self.hashes, hashes[order])
-        ids = np.full(len(hashes), RARE)
+        ids, rare = np.empty(len(hashes), np.int64), order[slots < 0]
+        ids[rare] = self.first_rare + np.arange(len(rare))
         ids[order[slots >= 0]] = FIRST_WORD + self.by_hash[slots[slots >= 0]]
         ids = ids[words.codes]
 
@@ -81,18 +76,23 @@ class Lexicon:
         v[offsets[:-1]] = START
         u = np.roll(v, 1)
         u[offsets[:-1]] = START
-        rows, rare_hashes = arrays.row_numbers(offsets), hashes[words.codes[ids == RARE]]
-        return Trigrams(trigram_keys(u, v, w), rows, rare_hashes, rows[w == RARE])
-
-    def shards_of(self, keys: np.ndarray) -> np.ndarray:
-        """The shard of each trigram. Trigrams with one context share it."""
-        v = keys >> 2 * ID_BITS
-        draws = (arrays.scramble(keys >> ID_BITS & ID_MASK) >> np.uint64(1)).view(np.int64)
-        return (self.places[v] + draws % self.widths[v]) // self.stretch
+        trigrams = Ngrams(np.stack([v, u, w]), hashes[rare], self.first_rare)
+        return trigrams, arrays.row_numbers(offsets)
+
+    def shards_of(self, trigrams: Ngrams) -> np.ndarray:
+        """The shard of each trigram. Those with one context share it, or with one rare ``v``."""
+        runs = arrays.run_offsets(*trigrams.ids[:2])
+        v, u = trigrams.ids[:2].take(runs[:-1], axis=1)
+        is_rare = v >= self.first_rare
+        v, seeds = np.where(is_rare, RARE, v), np.where(is_rare, v, u)
+        at = np.flatnonzero(seeds >= self.first_rare)
+        seeds[at] = trigrams.rare[seeds[at] - self.first_rare]
+        draws = (arrays.scramble(seeds) >> np.uint64(1)).view(np.int64)
+        return np.repeat((self.places[v] + draws % self.widths[v]) // self.stretch, np.diff(runs))
 
     def shared_words(self, shard: int) -> list[int]:
         """The words, two at most, that lie partly in this shard and partly in others."""
         edges = self.stretch * np.array([shard, shard + 1])
         edges = edges[edges < self.places[-1]]
         words = np.searchsorted(self.places, edges, "right") - 1
-        return np.unique(words[self.places[words] < edges]).tolist()
+        return np.unique(words[(self.places[words] < edges) & (words != RARE)]).tolist()

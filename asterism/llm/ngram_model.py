@@ -1,9 +1,11 @@
 """Training a Kneser-Ney trigram model of any size into sharded Elias-Fano tries.
 
 One pass counts the words. A second counts the trigrams of each slice of text and sends them to
-their shards, where they become trie files. No n-gram is pruned. A model folder holds::
+their shards, where they become trie files. No n-gram is pruned, and no two words share an id.
+A model folder holds::
 
-    tries/      one file per shard, and one for the bigrams of each word that spans shards
+    tries/      one file per shard, and one for the bigrams of each word that spans shards;
+                beside each, the counts of any of its rare words that occur more than once
     words/      the hashes and counts of the frequent words
     shards/     the files of each shard
     totals/     the size of the corpus; written last
@@ -21,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asterism.arguments import require_at_least
-from asterism.frames import local_frame, materialize
-from asterism.llm import arrays, binary_files, ngram_trie, parcels
+from asterism.frames import Sized, local_frame, materialize, measured
+from asterism.llm import arrays, binary_files, ngram_trie
 from asterism.llm.columns import clean_text
 from asterism.llm.lexicon import MAX_WORDS, Lexicon, Totals, lower_words
-from asterism.llm.ngram_trie import ID_BITS, ID_MASK
+from asterism.llm.ngrams import Ngrams
 from asterism.llm.texts import once_per_worker, text_slices
 from asterism.sources.folders import qualified
 
@@ -34,7 +36,8 @@ MAX_UNMERGED = 1 << 20
 
 _WORDS = "hash long, count long"
 _TOTALS = "n_docs long, n_tokens long, n_types long, n_shards long"
-_SHARDS = "shard long, file string, word_files map<long, string>"
+_FILES = "struct<trie: string, counts: string>"
+_SHARDS = f"shard long, files {_FILES}, word_files map<long, {_FILES}>"
 _BUILT = "shard long, file string, shared_words map<long, binary>"
 
 
@@ -74,9 +77,9 @@ def train_ngram_model(
 ) -> NgramModel:
     """Train on all texts and write the model to the new ``folder``.
 
-    Tokens are the lower-cased words of a text and then its end. Up to ``frequent_words`` words
-    that occur twice or more get ids; :mod:`asterism.llm.lexicon` tells how the others are counted.
-    ``shard_tokens`` bounds the memory of a task, and has no effect on any score.
+    Tokens are the lower-cased words of a text and then its end. Every task holds a list of up to
+    ``frequent_words`` words, by which it spreads trigrams evenly over shards of about
+    ``shard_tokens`` tokens. Neither number has an effect on any score.
 
     A null or empty text is just its end, and repeated rows count each time. An empty table gives a
     model in which every token is unknown. Other columns are ignored.
@@ -87,53 +90,46 @@ def train_ngram_model(
     spark = docs.sparkSession
     folder = qualified(spark, folder)
     texts = docs.select(clean_text(text_col).alias("text"))
-    model = NgramModel(spark, folder, _write_words(texts, folder, frequent_words, shard_tokens))
+    totals, repeated_rare = _write_words(texts, folder, frequent_words, shard_tokens)
+    model = NgramModel(spark, folder, totals)
 
     lexicon = model.lexicon()
     counts = texts.mapInArrow(partial(_count_trigrams, lexicon), "shard long, parcel binary")
     # An empty parcel for each shard gives it a file even if no n-gram falls to it.
-    blank = F.lit(seal_keys(*np.empty((4, 0), np.int64)))
+    nothing = np.empty(0, np.int64)
+    blank = F.lit(Ngrams(nothing.reshape(3, 0), nothing, 0).seal(nothing))
     counts = counts.union(spark.range(model.totals.n_shards).select("id", blank))
-    build = partial(_build_shard, lexicon, f"{folder}/tries", discount)
-    built = materialize(_reduce_parcels(counts, "shard", build, _BUILT))
+    tries = f"{folder}/tries"
+    build = partial(_build_shard, lexicon, tries, discount)
+    built = materialize(_reduce_parcels(counts, "shard", lexicon, build, _BUILT))
 
     parts = built.selectExpr("shard", "explode(shared_words) AS (word, parcel)")
-    build = partial(_build_word, f"{folder}/tries", discount)
+    build = partial(_build_word, tries, discount)
+    words = materialize(_reduce_parcels(parts, "word", lexicon, build, "word long, file string"))
     word_files = (
         parts.drop("parcel")
-        .join(_reduce_parcels(parts, "word", build, "word long, name string"), "word")
+        .join(_with_counts(words, "word", repeated_rare, tries), "word")
         .groupBy("shard")
-        .agg(F.expr("map_from_entries(collect_list(struct(word, name))) AS word_files"))
+        .agg(F.expr("map_from_entries(collect_list(struct(word, files))) AS word_files"))
     )
-    built.drop("shared_words").join(word_files, "shard", "left").write.parquet(f"{folder}/shards")
+    shards = _with_counts(built, "shard", repeated_rare, tries)
+    shards.join(word_files, "shard", "left").write.parquet(f"{folder}/shards")
     local_frame(spark, [model.totals], _TOTALS).write.parquet(f"{folder}/totals")
     return model
 
 
-def by_shard(
-    key_shards: np.ndarray, rare_shards: np.ndarray
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each shard that occurs, with its positions in the two arrays in rising order."""
-    shards = np.concatenate([key_shards, rare_shards])
+def seal_by_shard(lexicon: Lexicon, trigrams: Ngrams, values: np.ndarray) -> dict[int, bytes]:
+    """Sorted trigrams and a value for each, as one parcel for each shard that gets any."""
+    shards = lexicon.shards_of(trigrams)
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    for start, stop in pairwise(arrays.run_offsets(shards[order])):
-        positions = order[start:stop]
-        cut = np.searchsorted(positions, len(key_shards))
-        yield int(shards[positions[0]]), positions[:cut], positions[cut:] - len(key_shards)
+    routes = (order[start:stop] for start, stop in pairwise(arrays.run_offsets(shards[order])))
+    return {int(shards[at[0]]): trigrams.take(at).seal(values[at]) for at in routes}
 
 
-def seal_keys(keys: np.ndarray, *columns: np.ndarray) -> bytes:
-    """A parcel of sorted n-gram keys and other arrays. Contexts are stored as differences."""
-    return parcels.seal(np.diff(keys >> ID_BITS, prepend=0), keys & ID_MASK, *columns)
-
-
-def unseal_keys(parcel: bytes) -> list[np.ndarray]:
-    """The arrays given to :func:`seal_keys`."""
-    steps, words, *columns = parcels.unseal(parcel)
-    return [np.cumsum(steps) << ID_BITS | words, *columns]
-
-
-def _write_words(texts: DataFrame, folder: str, frequent_words: int, shard_tokens: int) -> Totals:
+def _write_words(
+    texts: DataFrame, folder: str, frequent_words: int, shard_tokens: int
+) -> tuple[Totals, Sized]:
+    """Write the frequent words. Returns the totals, and the other words that occur repeatedly."""
     partial_counts = texts.mapInArrow(_count_words, _WORDS)
     words = materialize(partial_counts.groupBy("hash").agg(F.sum("count").alias("count")))
     # Each distinct count stands for a word or more, so the highest ones settle the threshold.
@@ -146,7 +142,8 @@ def _write_words(texts: DataFrame, folder: str, frequent_words: int, shard_token
     n_docs = texts.count()
     n_words, n_types = words.selectExpr("nvl(sum(count), 0)", "count(*)").first()
     n_shards = max(1, math.ceil((n_words + n_docs) / shard_tokens))
-    return Totals(n_docs, n_words + n_docs, n_types + bool(n_docs), n_shards)
+    totals = Totals(n_docs, n_words + n_docs, n_types + bool(n_docs), n_shards)
+    return totals, measured(words.where(~is_frequent).where("count > 1"))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,71 +162,104 @@ def _count_trigrams(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["text"]):
-            found = lexicon().trigrams(batch["text"][rows])
-            keys, counts = np.unique(found.keys, return_counts=True)
-            rare, rare_counts = np.unique(found.rare_hashes, return_counts=True)
-            routes = by_shard(lexicon().shards_of(keys), rare % lexicon().n_shards)
-            sealed = {
-                shard: seal_keys(keys[at], counts[at], rare[rare_at], rare_counts[rare_at])
-                for shard, at, rare_at in routes
-            }
+            trigrams, _ = lexicon().trigrams(batch["text"][rows])
+            order, runs = trigrams.sorted_runs()
+            sealed = seal_by_shard(lexicon(), trigrams.take(order[runs[:-1]]), np.diff(runs))
             yield pa.record_batch({"shard": list(sealed), "parcel": list(sealed.values())})
 
 
 def _reduce_parcels(
     rows: DataFrame,
     key_col: str,
-    reduce: Callable[[int, Iterable[list[np.ndarray]]], pa.RecordBatch],
+    lexicon: Callable[[], Lexicon],
+    reduce: Callable[[int, Ngrams, np.ndarray], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
-    """Stream each key's parcels through ``reduce``, so that they are never all in memory."""
+    """Give ``reduce`` the summed counts of each key's parcels, which are never all in memory."""
 
     def apply(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        contents = (unseal_keys(parcel.as_py()) for batch in batches for parcel in batch["parcel"])
-        yield reduce(key[0].as_py(), contents)
+        sealed = (parcel.as_py() for batch in batches for parcel in batch["parcel"])
+        contents = (Ngrams.unseal(parcel, lexicon().first_rare) for parcel in sealed)
+        yield reduce(key[0].as_py(), *_sum_counts(contents))
 
     return rows.groupBy(key_col).applyInArrow(apply, schema)
 
 
+def _sum_counts(contents: Iterable[tuple[Ngrams, np.ndarray]]) -> tuple[Ngrams, np.ndarray]:
+    """The sorted distinct n-grams of one or more lists, and their totals."""
+    parts, n_unmerged = [], 0
+
+    def drain() -> tuple[Ngrams, np.ndarray]:
+        ngrams = Ngrams.concatenate([part for part, _ in parts])
+        counts = np.concatenate([part for _, part in parts])
+        parts.clear()
+        order, runs = ngrams.sorted_runs()
+        return ngrams.take(order[runs[:-1]]), arrays.row_sums(counts[order], runs)
+
+    for ngrams, counts in contents:
+        if n_unmerged > MAX_UNMERGED:
+            parts, n_unmerged = [drain()], 0
+        parts.append((ngrams, counts))
+        n_unmerged += len(counts)
+    return drain()
+
+
 def _build_shard(
     lexicon: Callable[[], Lexicon],
     folder: str,
     discount: float,
     shard: int,
-    contents: Iterable[list[np.ndarray]],
+    trigrams: Ngrams,
+    counts: np.ndarray,
 ) -> pa.RecordBatch:
-    tally, rare = _Tally(), _Tally()
-    for keys, counts, rare_hashes, rare_counts in contents:
-        tally.add(keys, counts)
-        rare.add(rare_hashes, rare_counts)
-    trigrams, counts = tally.drain()
-    bigrams, continuations = ngram_trie.continuation_counts(trigrams)
+    bigrams, positions = ngram_trie.bigrams_of(trigrams)
+    continuations = np.bincount(positions)
     sections = ngram_trie.bigram_sections(bigrams, continuations, discount)
-    sections |= ngram_trie.trigram_sections(trigrams, counts, bigrams, discount)
-    sections |= ngram_trie.rare_word_sections(*rare.drain())
+    sections |= ngram_trie.trigram_sections(trigrams, counts, positions, discount)
     name = binary_files.new_name(f"shard-{shard}", "trie")
     ngram_trie.write_trie(f"{folder}/{name}", sections)
 
-    words = bigrams >> ID_BITS
-    shared = [
-        (word, seal_keys(bigrams[words == word], continuations[words == word]))
-        for word in lexicon().shared_words(shard)
-    ]
+    shared = []
+    for word in lexicon().shared_words(shard):
+        at = np.flatnonzero(bigrams.ids[0] == word)
+        shared.append((word, bigrams.take(at).seal(continuations[at])))
     as_map = pa.array([shared], pa.map_(pa.int64(), pa.binary()))
     return pa.record_batch({"shard": [shard], "file": [name], "shared_words": as_map})
 
 
 def _build_word(
-    folder: str, discount: float, word: int, contents: Iterable[list[np.ndarray]]
+    folder: str, discount: float, word: int, bigrams: Ngrams, counts: np.ndarray
 ) -> pa.RecordBatch:
-    tally = _Tally()
-    for bigrams, continuations in contents:
-        tally.add(bigrams, continuations)
     name = binary_files.new_name(f"word-{word}", "trie")
-    ngram_trie.write_trie(f"{folder}/{name}", ngram_trie.bigram_sections(*tally.drain(), discount))
-    return pa.record_batch({"word": [word], "name": [name]})
+    ngram_trie.write_trie(f"{folder}/{name}", ngram_trie.bigram_sections(bigrams, counts, discount))
+    return pa.record_batch({"word": [word], "file": [name]})
+
+
+def _with_counts(tries: DataFrame, key_col: str, words: Sized, folder: str) -> DataFrame:
+    """Write the counts of those ``words`` that each trie holds, and name both its ``files``."""
+
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            hashes = ngram_trie.Trie(f"{folder}/{row['file']}").rare
+            yield pa.record_batch({key_col: np.full(len(hashes), row[key_col]), "hash": hashes})
+
+    def write(key: tuple[pa.Scalar, ...], found: pa.Table) -> pa.Table:
+        name = binary_files.new_name(f"{key_col}-{key[0]}", "counts")
+        columns = found.select(["hash", "count"]).sort_by("hash").columns
+        sections = ngram_trie.rare_word_sections(*(column.to_numpy() for column in columns))
+        ngram_trie.write_trie(f"{folder}/{name}", sections)
+        return pa.table({key_col: [key[0].as_py()], "counts": [name]})
+
+    names = tries.select(key_col, "file")
+    # Left to their size, the few names would all be read by one task.
+    n_tasks = int(tries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = names.repartition(n_tasks, key_col).mapInArrow(list_words, f"{key_col} long, hash long")
+    counted = held.join(words.joinable, "hash").groupBy(key_col)
+    written = counted.applyInArrow(write, f"{key_col} long, counts string")
+    files = "struct(file AS trie, counts) AS files"
+    return names.join(written, key_col, "left").selectExpr(key_col, files)
 
 
 class _Tally:

@@ -2,6 +2,10 @@
 
 Each slice of text sends every shard one parcel with its trigrams. The shard answers with a sum per
 document, and the answers meet again by slice.
+
+A token's probability is ``p(w)`` times its lift, ``p(w | u, v) / p(w)``. The lift depends on the
+count of ``w`` only if it followed ``v`` in training, and then the shard has that count. The factor
+``p(w)`` of a rare word comes from its own shard, which gets the next trigram.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -16,9 +20,10 @@ from pyspark.sql import functions as F
 
 from asterism.llm import arrays, parcels
 from asterism.llm.columns import ids_and_texts
-from asterism.llm.lexicon import PSEUDO_COUNT, RARE, Lexicon
-from asterism.llm.ngram_model import NgramModel, by_shard, seal_keys, unseal_keys
-from asterism.llm.ngram_trie import ID_BITS, ID_MASK, Trie
+from asterism.llm.lexicon import Lexicon
+from asterism.llm.ngram_model import NgramModel, seal_by_shard
+from asterism.llm.ngram_trie import Trie
+from asterism.llm.ngrams import Ngrams
 from asterism.llm.texts import text_slices
 
 # A task answers about this many bytes of parcels at once.
@@ -26,7 +31,7 @@ ANSWER_BYTES = 1 << 19
 # The list of shards takes some 200 bytes for each. Up to this many, it is broadcast.
 MAX_BROADCAST_SHARDS = 100_000
 
-# Negative log10 probabilities add up as whole multiples of these, so that order cannot matter.
+# Logarithms of probabilities and lifts add up as whole multiples of these, so order cannot matter.
 _UNIGRAM_UNIT, _TRIGRAM_UNIT = 2.0**-32, 2.0**-12
 
 _ROSTER = "array<struct<doc_id: long, n_tokens: long, n_known: long, cost: long>>"
@@ -61,8 +66,8 @@ def score_documents(
     return answers.groupBy("slice").applyInArrow(_add_up, _SCORES)
 
 
-def _costs(probabilities: np.ndarray, unit: float) -> np.ndarray:
-    return np.rint(np.log10(probabilities) / -unit).astype(np.int64).clip(min=0)
+def _costs(probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(probabilities) / -_UNIGRAM_UNIT).astype(np.int64).clip(min=0)
 
 
 def _sums_by(rows: np.ndarray, values: np.ndarray, n_rows: int) -> np.ndarray:
@@ -83,20 +88,17 @@ def _ask(
 
 def _questions(lexicon: Lexicon, slice_id: int, docs: pa.RecordBatch) -> pa.RecordBatch:
     """One row per shard. The first carries the roster: all that is known without the shards."""
-    keys, rows, rare, rare_rows = lexicon.trigrams(docs["text"])
-    ids = keys & ID_MASK
+    trigrams, rows = lexicon.trigrams(docs["text"])
+    is_frequent = trigrams.ids[-1] < lexicon.first_rare
+    counts, frequent_rows = lexicon.counts[trigrams.ids[-1][is_frequent]], rows[is_frequent]
     roster = {
         "doc_id": docs["doc_id"],
         "n_tokens": np.bincount(rows),
-        "n_known": _sums_by(rows, (ids != RARE) & (lexicon.counts[ids] > 0), len(docs)),
-        "cost": _sums_by(rows, _costs(lexicon.unigram[ids], _UNIGRAM_UNIT), len(docs)),
-    }
-    order = np.argsort(keys)
-    keys, rows = keys[order], rows[order]
-    sealed = {
-        shard: seal_keys(keys[at], rows[at], rare[rare_at], rare_rows[rare_at])
-        for shard, at, rare_at in by_shard(lexicon.shards_of(keys), rare % lexicon.n_shards)
+        "n_known": _sums_by(frequent_rows, counts > 0, len(docs)),
+        "cost": _sums_by(frequent_rows, _costs(lexicon.unigram(counts)), len(docs)),
     }
+    order, _ = trigrams.sorted_runs()
+    sealed = seal_by_shard(lexicon, trigrams.take(order), rows[order])
     cuts = np.array([0] + [len(docs)] * len(sealed), np.int32)
     entries = pa.StructArray.from_arrays(list(roster.values()), list(roster))
     return pa.record_batch(
@@ -117,13 +119,29 @@ def _answer(
         lots = arrays.offsets_of(pc.binary_length(batch["parcel"]).to_numpy())[:-1] // ANSWER_BYTES
         for start, stop in pairwise(arrays.run_offsets(batch["shard"].to_numpy(), lots).tolist()):
             lot = batch[start:stop]
-            (files,) = lot.select(["shard", "file", "word_files"])[:1].to_pylist()
+            (files,) = lot.select(["shard", "files", "word_files"])[:1].to_pylist()
             if shard is None or shard.number != files["shard"]:
                 shard = _Shard(lexicon(), folder, *files.values())
-            sums = shard.answer([unseal_keys(parcel) for parcel in lot["parcel"].to_pylist()])
+            sums = shard.answer(lot["parcel"].to_pylist())
             yield pa.record_batch({"slice": lot["slice"], "parcel": sums, "roster": lot["roster"]})
 
 
+class _CountedTrie(Trie):
+    """A trie, and the counts of its rare words. Those that ``counts`` omits occurred once."""
+
+    def __init__(self, folder: str, trie: str, counts: str | None) -> None:
+        super().__init__(f"{folder}/{trie}")
+        self.repeated = Trie(f"{folder}/{counts}") if counts else None
+
+    def look_up(self, trigrams: Ngrams) -> tuple[np.ndarray, np.ndarray]:
+        """The trigrams in this trie's ids, and the count of each rare word; 0 if absent."""
+        slots = arrays.find_sorted(self.rare, trigrams.rare)
+        counts = (slots >= 0).astype(np.int64)
+        if self.repeated:
+            counts = np.maximum(counts, self.repeated.rare_word_counts(trigrams.rare))
+        return trigrams.renumbered(np.where(slots < 0, len(self.rare), slots)), counts
+
+
 class _Shard:
     """A shard's trie, and the whole bigram lists of the words that it shares with others."""
 
@@ -132,55 +150,69 @@ class _Shard:
         lexicon: Lexicon,
         folder: str,
         number: int,
-        file: str,
-        word_files: Sequence[tuple[int, str]] | None,
+        files: dict[str, str | None],
+        word_files: Sequence[tuple[int, dict[str, str | None]]] | None,
     ) -> None:
         self.lexicon, self.number = lexicon, number
-        self.trie = Trie(f"{folder}/{file}")
-        self.word_tries = {word: Trie(f"{folder}/{name}") for word, name in word_files or ()}
-
-    def answer(self, questions: list[list[np.ndarray]]) -> list[bytes]:
-        keys, rows, rare, rare_rows = zip(*questions, strict=True)
-        distinct, inverse = np.unique(np.concatenate(keys), return_inverse=True)
-        costs = _costs(self._probabilities(distinct), _TRIGRAM_UNIT)[inverse]
-        counts = self.trie.rare_word_counts(np.concatenate(rare))
-        costs, counts = (
-            np.split(values, np.cumsum([len(part) for part in parts[:-1]], dtype=np.int64))
-            for values, parts in ((costs, keys), (counts, rare))
-        )
-        return list(map(self._sum_up, rows, costs, rare_rows, counts))
-
-    def _probabilities(self, keys: np.ndarray) -> np.ndarray:
-        unigram = self.lexicon.unigram[keys & ID_MASK]
-        bigram, ranks = self.trie.bigram_step(keys, unigram)
+        self.trie = _CountedTrie(folder, **files)
+        self.word_tries = {word: _CountedTrie(folder, **names) for word, names in word_files or ()}
+
+    def answer(self, questions: list[bytes]) -> list[bytes]:
+        first_rare = self.lexicon.first_rare
+        parts, rows = zip(*(Ngrams.unseal(parcel, first_rare) for parcel in questions), strict=True)
+        distinct, inverse = Ngrams.concatenate(parts).distinct()
+        cuts = arrays.offsets_of([len(part) for part in rows])[1:-1]
+        lifts, counts = (np.split(values[inverse], cuts) for values in self._look_up(distinct))
+        return list(map(self._sum_up, parts, rows, lifts, counts))
+
+    def _look_up(self, trigrams: Ngrams) -> tuple[np.ndarray, np.ndarray]:
+        """The log10 lift of each trigram in whole units, and the count of its ``v``."""
+        v, _, w = trigrams.ids
+        ids, rare_counts = self.trie.look_up(trigrams)
+        unigram = self.lexicon.unigram(self._counts(w, rare_counts))
+        bigram, ranks = self.trie.bigram_step(ids, unigram)
         for word, trie in self.word_tries.items():
-            at = np.flatnonzero(keys >> 2 * ID_BITS == word)
-            bigram[at], _ = trie.bigram_step(keys[at], unigram[at])
-        return self.trie.trigram_step(keys, bigram, ranks)
+            at = np.flatnonzero(v == word)
+            word_ids, word_counts = trie.look_up(trigrams.take(at))
+            unigram[at] = self.lexicon.unigram(self._counts(w[at], word_counts))
+            bigram[at], _ = trie.bigram_step(word_ids, unigram[at])
+        # The one-byte terms must not add up to a probability above 1.
+        lifts = np.minimum(self.trie.trigram_step(ids, unigram, bigram, ranks), 1 / unigram)
+        units = np.rint(np.log10(lifts) / _TRIGRAM_UNIT).astype(np.int64)
+        return units, self._counts(v, rare_counts)
+
+    def _counts(self, ids: np.ndarray, rare_counts: np.ndarray) -> np.ndarray:
+        counts = self.lexicon.counts.take(ids, mode="clip")
+        at = np.flatnonzero(ids >= self.lexicon.first_rare)
+        counts[at] = rare_counts[ids[at] - self.lexicon.first_rare]
+        return counts
 
     def _sum_up(
-        self, rows: np.ndarray, costs: np.ndarray, rare_rows: np.ndarray, counts: np.ndarray
+        self, trigrams: Ngrams, rows: np.ndarray, lifts: np.ndarray, counts: np.ndarray
     ) -> bytes:
-        asked = np.flatnonzero(np.bincount(np.concatenate([rows, rare_rows])))
-        shares = _costs((counts + PSEUDO_COUNT) / self.lexicon.rare_mass, _UNIGRAM_UNIT)
-        parts = (rows, costs), (rare_rows, shares), (rare_rows, counts > 0)
-        sums = (_sums_by(at, values, asked[-1] + 1)[asked] for at, values in parts)
-        return parcels.seal(np.diff(asked, prepend=0), *sums)
+        asked = np.flatnonzero(np.bincount(rows))
+        rare = np.flatnonzero(trigrams.ids[0] >= trigrams.first_rare)
+        costs = _costs(self.lexicon.unigram(counts[rare]))
+        parts = (rows, lifts), (rows[rare], costs), (rows[rare], counts[rare] > 0)
+        lifts, *sums = (_sums_by(at, values, asked[-1] + 1)[asked] for at, values in parts)
+        # With the sign in the lowest bit, small negative sums take few bytes too.
+        return parcels.seal(np.diff(asked, prepend=0), lifts << 1 ^ lifts >> 63, *sums)
 
 
 def _add_up(answers: pa.Table) -> pa.Table:
     roster = pc.list_flatten(answers["roster"]).combine_chunks()
     totals = np.zeros((3, len(roster)), np.int64)
     for parcel in answers["parcel"].to_pylist():
-        steps, *sums = parcels.unseal(parcel)
-        totals[:, np.cumsum(steps)] += sums
-    trigram_costs, rare_costs, rare_known = totals
+        steps, lifts, *sums = parcels.unseal(parcel)
+        totals[:, np.cumsum(steps)] += [lifts >> 1 ^ -(lifts & 1), *sums]
+    lifts, rare_costs, rare_known = totals
+    base_scores = -(roster.field("cost").to_numpy() + rare_costs) * _UNIGRAM_UNIT
     return pa.table(
         {
             "doc_id": roster.field("doc_id"),
             "n_tokens": roster.field("n_tokens"),
             "n_known": roster.field("n_known").to_numpy() + rare_known,
-            "base_score": -(roster.field("cost").to_numpy() + rare_costs) * _UNIGRAM_UNIT,
-            "score": -trigram_costs * _TRIGRAM_UNIT - rare_costs * _UNIGRAM_UNIT,
+            "base_score": base_scores,
+            "score": (base_scores + lifts * _TRIGRAM_UNIT).clip(max=0),
         }
     )

@@ -8,6 +8,8 @@ For trigrams ``(u, v, w)``, the levels are::
 A trigram stores ``w`` relative to its context, as its rank among the successors of ``v``, which is
 far smaller than a word id. Nodes carry the terms of interpolated Kneser-Ney smoothing in one byte:
 ``p(w | context) = probability(context, w) + backoff(context) * p(w | shorter context)``.
+
+The ids of rare words are local to a file, which lists their hashes.
 """
 
 from collections.abc import Mapping
@@ -16,9 +18,7 @@ import numpy as np
 
 from asterism.llm import arrays, binary_files, elias_fano
 from asterism.llm.elias_fano import EliasFano
-
-ID_BITS = 21
-ID_MASK = (1 << ID_BITS) - 1
+from asterism.llm.ngrams import Ngrams
 
 # The 256 stored probabilities: from 1 down to 1e-16, in steps that are finest near 1.
 _DEPTH = 16
@@ -38,50 +38,44 @@ _VALUES = ("word_backoffs", "bigram_probabilities", "context_backoffs", "trigram
 _SECTIONS = (*_SEQUENCES, *_VALUES, "rare_hashes")
 
 
-def trigram_keys(u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
-    """One integer per trigram, which sorts by ``v``, then ``u``, then ``w``."""
-    return (v << ID_BITS | u) << ID_BITS | w
-
+def bigrams_of(trigrams: Ngrams) -> tuple[Ngrams, np.ndarray]:
+    """The sorted distinct bigrams ``(v, w)`` of trigrams, and the position of each trigram's."""
+    return trigrams._replace(ids=trigrams.ids[::2]).distinct()
 
-def continuation_counts(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted bigram keys ``(v, w)`` of distinct trigrams, and how many words precede each."""
-    return np.unique(_bigram_keys(trigrams), return_counts=True)
 
-
-def bigram_sections(
-    bigrams: np.ndarray, counts: np.ndarray, discount: float
-) -> dict[str, np.ndarray]:
-    """The word and bigram levels, from :func:`continuation_counts`."""
-    pointers = arrays.run_offsets(bigrams >> ID_BITS)
+def bigram_sections(bigrams: Ngrams, counts: np.ndarray, discount: float) -> dict[str, np.ndarray]:
+    """The word and bigram levels, from sorted distinct bigrams and how many words precede each."""
+    v, w = bigrams.ids
+    pointers = arrays.run_offsets(v)
     probabilities, backoffs = _smooth(counts, pointers, discount)
     return {
-        "words": elias_fano.encode(bigrams[pointers[:-1]] >> ID_BITS),
+        "rare_hashes": bigrams.rare.astype("<i8").view(np.uint8),
+        "words": elias_fano.encode(v[pointers[:-1]]),
         "word_backoffs": backoffs,
         "bigram_probabilities": probabilities,
-        **_level_sections("bigram", pointers, bigrams & ID_MASK),
+        **_level_sections("bigram", pointers, w),
     }
 
 
 def trigram_sections(
-    trigrams: np.ndarray, counts: np.ndarray, bigrams: np.ndarray, discount: float
+    trigrams: Ngrams, counts: np.ndarray, bigram_positions: np.ndarray, discount: float
 ) -> dict[str, np.ndarray]:
-    """The context and trigram levels, from sorted distinct trigram keys and their bigram keys."""
-    pointers = arrays.run_offsets(trigrams >> ID_BITS)
-    contexts = trigrams[pointers[:-1]] >> ID_BITS
+    """The context and trigram levels, from sorted distinct trigrams and :func:`bigrams_of`."""
+    v, u, _ = trigrams.ids
+    pointers, word_runs = arrays.run_offsets(v, u), arrays.run_offsets(v)
     probabilities, backoffs = _smooth(counts, pointers, discount)
-    first_bigrams = arrays.run_offsets(bigrams >> ID_BITS)[:-1]
-    ranks = np.searchsorted(bigrams, _bigram_keys(trigrams))
-    ranks -= np.repeat(first_bigrams, np.diff(arrays.run_offsets(trigrams >> 2 * ID_BITS)))
+    first_bigrams = np.minimum.reduceat(bigram_positions, word_runs[:-1])
+    ranks = bigram_positions - np.repeat(first_bigrams, np.diff(word_runs))
     return {
         "context_backoffs": backoffs,
         "trigram_probabilities": probabilities,
-        **_level_sections("context", arrays.run_offsets(contexts >> ID_BITS), contexts & ID_MASK),
+        **_level_sections("context", arrays.run_offsets(v[pointers[:-1]]), u[pointers[:-1]]),
         **_level_sections("trigram", pointers, ranks),
     }
 
 
 def rare_word_sections(hashes: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-    """The counts of the shard's words that have no id, by sorted hash."""
+    """The contents of a file that holds only the counts of some words, by sorted hash."""
     return {
         "rare_hashes": hashes.astype("<i8").view(np.uint8),
         "rare_totals": elias_fano.encode(arrays.offsets_of(counts)),
@@ -108,27 +102,33 @@ class Trie:
         self.sequences = {
             name: EliasFano(self.sections[name]) for name in _SEQUENCES if len(self.sections[name])
         }
+        self.rare = self.sections["rare_hashes"].view("<i8")
+
+    def bigram_step(self, ids: np.ndarray, unigram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``p(w | v) / p(w)`` of trigrams in this file's ids, and the rank of ``w`` after ``v``.
 
-    def bigram_step(self, keys: np.ndarray, unigram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``p(w | v)`` of trigrams given ``p(w)``, and the rank of ``w`` after ``v``."""
-        words = self._word_nodes(keys >> 2 * ID_BITS)
-        nodes, ranks = self._children("bigram", words, keys & ID_MASK)
+        ``unigram`` is ``p(w)``. It affects the ratio only where the file holds ``(v, w)``.
+        """
+        v, _, w = ids
+        words = self._word_nodes(v)
+        nodes, ranks = self._children("bigram", words, w)
         backoff = self._values("word_backoffs", words, 1.0)
-        return self._values("bigram_probabilities", nodes, 0.0) + backoff * unigram, ranks
-
-    def trigram_step(self, keys: np.ndarray, bigram: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-        """``p(w | u, v)``, given the results of :meth:`bigram_step`."""
-        runs = arrays.run_offsets(keys >> ID_BITS)
-        distinct = keys[runs[:-1]] >> ID_BITS
-        words = self._word_nodes(distinct >> ID_BITS)
-        contexts = np.repeat(self._children("context", words, distinct & ID_MASK)[0], np.diff(runs))
+        return self._values("bigram_probabilities", nodes, 0.0) / unigram + backoff, ranks
+
+    def trigram_step(
+        self, ids: np.ndarray, unigram: np.ndarray, bigram: np.ndarray, ranks: np.ndarray
+    ) -> np.ndarray:
+        """``p(w | u, v) / p(w)``, given the results of :meth:`bigram_step`."""
+        runs = arrays.run_offsets(*ids[:2])
+        v, u = ids[:2].take(runs[:-1], axis=1)
+        contexts = np.repeat(self._children("context", self._word_nodes(v), u)[0], np.diff(runs))
         nodes, _ = self._children("trigram", np.where(ranks < 0, -1, contexts), ranks)
         backoff = self._values("context_backoffs", contexts, 1.0)
-        return self._values("trigram_probabilities", nodes, 0.0) + backoff * bigram
+        return self._values("trigram_probabilities", nodes, 0.0) / unigram + backoff * bigram
 
     def rare_word_counts(self, hashes: np.ndarray) -> np.ndarray:
-        """How often each word without an id occurred in training."""
-        slots = arrays.find_sorted(self.sections["rare_hashes"].view("<i8"), hashes)
+        """The counts given to :func:`rare_word_sections`; 0 for any other word."""
+        slots = arrays.find_sorted(self.rare, hashes)
         counts, totals = np.zeros(len(hashes), np.int64), self.sequences["rare_totals"]
         counts[slots >= 0] = totals[slots[slots >= 0] + 1] - totals[slots[slots >= 0]]
         return counts

@@ -16,18 +16,15 @@ from asterism.llm.ngram_model import NgramModel, train_ngram_model
 from asterism.llm.ngram_scoring import score_documents
 from tests.llm.corpora import ODD_TEXTS, frame, prose, with_clashing, words_of
 
-START, END, RARE = " start", " end", " rare"
+START, END, UNKNOWN = " start", " end", " unknown"
 
 
 class DictionaryModel:
-    """Interpolated Kneser-Ney, with words below ``min_count`` in one class."""
+    """Interpolated Kneser-Ney, in which every word stands for itself."""
 
-    def __init__(self, texts, min_count=2):
+    def __init__(self, texts):
         self.counts = Counter(word for text in texts for word in [*words_of(text, True), END])
-        self.frequent = {END} | {word for word, n in self.counts.items() if n >= min_count}
         self.mass = self.counts.total() + 0.1 * (len(self.counts) + 1)
-        rare = [n for word, n in self.counts.items() if word not in self.frequent]
-        self.rare_mass = sum(rare) + 0.1 * (len(rare) + 1)
         self.grams = Counter(gram for text in texts for gram in self.trigrams(text))
         self.grams += Counter(gram[1:] for gram in self.grams)
         self.totals, self.types = Counter(), Counter(gram[:-1] for gram in self.grams)
@@ -35,13 +32,12 @@ class DictionaryModel:
             self.totals[gram[:-1]] += n
 
     def trigrams(self, text):
-        classes = [word if word in self.frequent else RARE for word in words_of(text, True)]
-        tokens = [START, START, *classes, END]
+        tokens = [START, START, *words_of(text, True), END]
         return zip(tokens, tokens[1:], tokens[2:])
 
     def probability(self, gram, stored=lambda value: value):
         if len(gram) == 1:
-            return (self.rare_mass if gram == (RARE,) else self.counts[gram[0]] + 0.1) / self.mass
+            return (self.counts[gram[0]] + 0.1) / self.mass
         lower, total = self.probability(gram[1:], stored), self.totals[gram[:-1]]
         if not total:
             return lower
@@ -52,12 +48,11 @@ class DictionaryModel:
         tokens = [*words_of(text, True), END]
         base = sum(math.log10((self.counts[word] + 0.1) / self.mass) for word in tokens)
         score = sum(math.log10(self.probability(gram, one_byte)) for gram in self.trigrams(text))
-        shares = [(self.counts[w] + 0.1) / self.rare_mass for w in tokens if w not in self.frequent]
         return (
             len(tokens),
             sum(word in self.counts for word in tokens),
             pytest.approx(base, rel=1e-9),
-            pytest.approx(score + sum(map(math.log10, shares)), abs=2**-13 * len(tokens) + 1e-6),
+            pytest.approx(score, abs=2**-13 * len(tokens) + 1e-6),
         )
 
 
@@ -97,8 +92,8 @@ def test_parcels_round_trip(columns):
 
 def test_the_distribution_after_any_context_sums_to_one(training):
     model = DictionaryModel(training)
-    for context in [(START, START), ("of", "the"), ("w1", "w2"), (RARE, RARE), ("a", "the")]:
-        grams = [(*context, word) for word in [*model.frequent, RARE]]
+    for context in [(START, START), ("of", "the"), ("w1", "w2"), (UNKNOWN, UNKNOWN), ("a", "the")]:
+        grams = [(*context, word) for word in [*model.counts, UNKNOWN]]
         assert sum(map(model.probability, grams)) == pytest.approx(1)
         assert abs(sum(model.probability(gram, one_byte) for gram in grams) - 1) <= 0.04
 
@@ -111,9 +106,7 @@ def test_scores_equal_the_dictionary_model_however_it_is_sharded(
     monkeypatch.setattr(ngram_scoring, "MAX_BROADCAST_SHARDS", 1)
     docs = frame(spark, enumerate(training))
     train_ngram_model(docs, str(tmp_path), frequent_words=frequent_words, shard_tokens=shard_tokens)
-    counts = Counter(word for text in training for word in words_of(text, True)).values()
-    min_count = next(n for n in range(2, 10**6) if sum(c >= n for c in counts) <= frequent_words)
-    expected = DictionaryModel(training, min_count)
+    expected = DictionaryModel(training)
 
     rng = random.Random(11)
     texts = dict(enumerate([*training[:40], prose(rng, 80, 2000), prose(rng, 60_000, 20)]))
@@ -125,6 +118,31 @@ def test_scores_equal_the_dictionary_model_however_it_is_sharded(
         assert tuple(scores) == expected.score(dict(rows)[doc_id])
 
 
+def test_scores_do_not_depend_on_which_words_are_frequent(spark, tmp_path, training, no_broadcasts):
+    docs = frame(spark, enumerate([*training, *["red fox runs", "blue owl flies"] * 5]))
+    texts = ["red fox runs", "red owl runs", "red unseen runs", *training[:40]]
+    found = []
+    for size in (1, 10**6):
+        model = train_ngram_model(docs, f"{tmp_path}/{size}", frequent_words=size, shard_tokens=900)
+        found.append(sorted(score_documents(frame(spark, enumerate(texts)), model).collect()))
+    assert found[0] == found[1]
+    seen, mixed, *_ = found[0]
+    assert seen.base_score == mixed.base_score and seen.score > mixed.score + 3
+
+
+def test_a_text_and_a_shard_may_hold_millions_of_different_words(spark, tmp_path):
+    words = [f"w{number}" for number in range(2**21 + 1000)]
+    docs = frame(spark, [(0, " ".join(words))])
+    model = train_ngram_model(docs, str(tmp_path), shard_tokens=10**7)
+    found = score_documents(docs, model).first()
+    # Every token occurs once, and is the only one ever to follow its context.
+    n_tokens = len(words) + 1
+    own, backoff, unigram = one_byte(0.25), one_byte(0.75), 1.1 / (1.1 * n_tokens + 0.1)
+    expected = math.log10(own + backoff * (own + backoff * unigram))
+    assert found.n_known == n_tokens
+    assert found.score / n_tokens == pytest.approx(expected, abs=2**-13)
+
+
 def test_a_model_of_nothing_knows_no_token(spark, tmp_path):
     model = train_ngram_model(frame(spark, []), str(tmp_path))
     assert score_documents(frame(spark, [(1, "a b")]), model).collect() == [(1, 3, 0, 0.0, 0.0)]
