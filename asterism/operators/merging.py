@@ -2,37 +2,52 @@
 
 Both follow from the clusters' moments, so the points are scanned twice however many merges there
 are: once for the moments, and once for the silhouettes of all the clusterings reached.
+
+Only the centroids of a small clustering are collected. Otherwise they stay in a table, which
+:mod:`asterism.operators.partners` searches on Spark.
 """
 
-from collections.abc import Iterator, Sequence
+import heapq
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from asterism.frames import hold
 from asterism.functions.geometry import Targets, as_columns, slices
 from asterism.operators.blocks import Block, blocks_for_one_scan
 from asterism.operators.moments import cluster_moments
+from asterism.operators.partners import mutual_merges, write_pieces
 
+# The search compares all pairs, so beyond this many clusters it always runs on Spark.
+MAX_LOCAL_CLUSTERS = 4096
 # Slices of points are this many times wider than usual, since each takes a step per merge.
 _SLICE_FACTOR = 16
 
 
 class Clusters(NamedTuple):
-    """The moments of each cluster, in ascending order of id."""
+    """The moments of each cluster, in ascending order of id.
+
+    ``centroids`` is a matrix if they are few and pass the size check, or else the table of moments.
+    """
 
     ids: np.ndarray
     sizes: np.ndarray
-    centroids: np.ndarray
+    centroids: np.ndarray | DataFrame
     scatters: np.ndarray
 
     @classmethod
     def of(cls, clustering: DataFrame) -> "Clusters":
-        """Aggregate and collect them. Like a k-means model, their size follows k, not the data."""
-        rows = cluster_moments(clustering).toArrow().sort_by("cluster_id")
+        """Aggregate them. Three numbers for each are always collected, as many as a merge has."""
+        moments = hold(cluster_moments(clustering))
+        rows = moments.select("cluster_id", "cluster_size", "scatter").toArrow()
+        ids, sizes, scatters = (column.to_numpy() for column in rows.sort_by("cluster_id").columns)
+        if not moments.isLocal() or len(ids) > MAX_LOCAL_CLUSTERS:
+            return cls(ids, sizes, moments, scatters)
+        rows = moments.toArrow().sort_by("cluster_id")
         centroids = as_columns(rows["centroid"].combine_chunks()) if len(rows) else np.empty((0, 0))
-        ids, sizes, scatters = rows.select(["cluster_id", "cluster_size", "scatter"]).columns
-        return cls(ids.to_numpy(), sizes.to_numpy(), centroids.T, scatters.to_numpy())
+        return cls(ids, sizes, centroids.T, scatters)
 
 
 class Merge(NamedTuple):
@@ -44,10 +59,37 @@ class Merge(NamedTuple):
 
 
 def ward_merges(clusters: Clusters) -> Iterator[Merge]:
-    """Merge the cheapest pair, the first on a tie, until two clusters remain.
-
-    Each cluster remembers only its cheapest later partner, so memory is linear in their number.
-    """
+    """Merge the cheapest pair, the first on a tie, until two clusters remain."""
+    if isinstance(clusters.centroids, np.ndarray):
+        return _local_merges(clusters)
+    positions = {cluster_id: at for at, cluster_id in enumerate(clusters.ids.tolist())}
+    found = mutual_merges(clusters.centroids, len(clusters.ids))
+    merges = [Merge(positions[kept], positions[merged], cost) for kept, merged, cost in found]
+    return _cheapest_first(merges, len(clusters.ids) - 2)
+
+
+def _cheapest_first(merges: Sequence[Merge], n_merges: int) -> Iterator[Merge]:
+    """Each time the cheapest merge, the first on a tie, whose two clusters have been formed."""
+    latest, followers, n_awaited = {}, {}, [0] * len(merges)
+    for at, (kept, merged, _) in enumerate(merges):
+        for part in (kept, merged):
+            if part in latest:
+                followers[latest[part]] = at
+                n_awaited[at] += 1
+        latest[kept] = at
+
+    ready = sorted((one.added_cost, one, at) for at, one in enumerate(merges) if not n_awaited[at])
+    for _ in range(n_merges):
+        _, merge, done = heapq.heappop(ready)
+        yield merge
+        if (at := followers.get(done)) is not None:
+            n_awaited[at] -= 1
+            if not n_awaited[at]:
+                heapq.heappush(ready, (merges[at].added_cost, merges[at], at))
+
+
+def _local_merges(clusters: Clusters) -> Iterator[Merge]:
+    """Each cluster remembers only its cheapest later partner, so memory is linear in k."""
     sizes, centroids = clusters.sizes.astype(float), clusters.centroids.copy()
     partners, costs = np.zeros(len(sizes), int), np.full(len(sizes), np.inf)
 
@@ -83,21 +125,36 @@ def merge_silhouettes(
     clustering: DataFrame, clusters: Clusters, merges: Sequence[Merge]
 ) -> np.ndarray:
     """The exact mean silhouette of two or more clusters as given, and after each merge."""
-    targets = Targets(clusters.centroids, offsets=clusters.scatters / clusters.sizes)
+    ids, sizes, means = clusters.ids, clusters.sizes, _mean_distances(clusters)
 
     def summand(block: Block) -> np.ndarray:
-        points, own = block.points[:-1], np.searchsorted(clusters.ids, block.points[-1])
-        parts = slices(len(own), max(1, len(clusters.ids) // _SLICE_FACTOR))
-        return sum(
-            _score_sums(targets.distances(points[:, part]), own[part], clusters.sizes, merges)
-            for part in parts
-        )
+        points, own = block.points[:-1], np.searchsorted(ids, block.points[-1])
+        parts = slices(len(own), max(1, len(ids) // _SLICE_FACTOR))
+        return sum(_score_sums(means(points[:, part]), own[part], sizes, merges) for part in parts)
 
     # The label travels as one more coordinate.
     labelled = clustering.selectExpr("array_append(features, double(cluster_id)) AS features")
     return blocks_for_one_scan(labelled).total(summand, (len(merges) + 1,)) / clusters.sizes.sum()
 
 
+def _mean_distances(clusters: Clusters) -> Callable[[np.ndarray], np.ndarray]:
+    """A function for tasks: the mean distance from some points to each cluster's points."""
+    ids, offsets = clusters.ids.astype(float), clusters.scatters / clusters.sizes
+    if isinstance(clusters.centroids, np.ndarray):
+        return Targets(clusters.centroids, offsets=offsets).distances
+    pieces = write_pieces(clusters.centroids)
+
+    def piece_by_piece(points: np.ndarray) -> np.ndarray:
+        means = np.empty((len(ids), points.shape[1]))
+        for piece in pieces:
+            piece_ids, _, centroids = piece.contents
+            at = np.searchsorted(ids, piece_ids)
+            means[at] = Targets(centroids, offsets=offsets[at]).distances(points)
+        return means
+
+    return piece_by_piece
+
+
 def _score_sums(
     means: np.ndarray, own: np.ndarray, sizes: np.ndarray, merges: Sequence[Merge]
 ) -> np.ndarray:

@@ -5,8 +5,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from asterism import cli
+from asterism import cli, frames
 from asterism.frames import local_frame
+from asterism.operators import merging
 from asterism.plans import experiments, maintenance, sweeps
 from asterism.plans.merge_clusters import run_merge_clusters
 from asterism.plans.silhouette_report import run_silhouette_report
@@ -227,3 +228,26 @@ def test_merging_equals_trying_every_pair_at_every_stage(spark, tmp_path):
         pairs = combinations(np.unique(labels), 2)
         pair = min(pairs, key=lambda two: cost(np.where(labels == two[1], two[0], labels)))
         labels = np.where(labels == pair[1], pair[0], labels)
+
+
+@pytest.mark.parametrize("has_ties", [False, True])
+def test_centroids_beyond_the_size_check_are_merged_alike_without_being_collected(
+    spark, tmp_path, monkeypatch, has_ties
+):
+    random = np.random.default_rng(1)
+    points, labels = random.normal(size=(60, 3)), random.integers(-4, 10, 60)
+    if has_ties:
+        points = np.array([[0], [0], [0], [0], [8], [9], [10], [11], [30], [31], [50], [50]], float)
+        labels = random.permutation(len(points)) - 4
+    rows = zip(points.tolist(), labels.tolist(), strict=True)
+    clustering = local_frame(spark, rows, "features array<double>, cluster_id int")
+    expected = run_merge_clusters(clustering, f"{tmp_path}/small").collect()
+
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 150)
+    batches_of_three = {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}
+    clustering = frames.with_settings(clustering, batches_of_three)
+    assert not isinstance(merging.Clusters.of(clustering).centroids, np.ndarray)
+    stages = run_merge_clusters(clustering, f"{tmp_path}/large").collect()
+    assert sorted(map(tuple, stages)) == [pytest.approx(tuple(row)) for row in sorted(expected)]
+    small, large = (read_result(spark, f"{tmp_path}/{run}/points") for run in ("small", "large"))
+    assert sorted(small.collect()) == sorted(large.collect())
