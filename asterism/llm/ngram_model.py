@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asterism.arguments import require_at_least
-from asterism.frames import Sized, local_frame, materialize, measured
+from asterism.frames import local_frame, materialize
 from asterism.llm import arrays, binary_files, ngram_trie
 from asterism.llm.columns import clean_text
 from asterism.llm.lexicon import MAX_WORDS, Lexicon, Totals, lower_words
@@ -128,7 +128,7 @@ def seal_by_shard(lexicon: Lexicon, trigrams: Ngrams, values: np.ndarray) -> dic
 
 def _write_words(
     texts: DataFrame, folder: str, frequent_words: int, shard_tokens: int
-) -> tuple[Totals, Sized]:
+) -> tuple[Totals, DataFrame]:
     """Write the frequent words. Returns the totals, and the other words that occur repeatedly."""
     partial_counts = texts.mapInArrow(_count_words, _WORDS)
     words = materialize(partial_counts.groupBy("hash").agg(F.sum("count").alias("count")))
@@ -143,7 +143,7 @@ def _write_words(
     n_words, n_types = words.selectExpr("nvl(sum(count), 0)", "count(*)").first()
     n_shards = max(1, math.ceil((n_words + n_docs) / shard_tokens))
     totals = Totals(n_docs, n_words + n_docs, n_types + bool(n_docs), n_shards)
-    return totals, measured(words.where(~is_frequent).where("count > 1"))
+    return totals, words.where(~is_frequent).where("count > 1")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,7 +237,7 @@ def _build_word(
     return pa.record_batch({"word": [word], "file": [name]})
 
 
-def _with_counts(tries: DataFrame, key_col: str, words: Sized, folder: str) -> DataFrame:
+def _with_counts(tries: DataFrame, key_col: str, words: DataFrame, folder: str) -> DataFrame:
     """Write the counts of those ``words`` that each trie holds, and name both its ``files``."""
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,7 +256,9 @@ def _with_counts(tries: DataFrame, key_col: str, words: Sized, folder: str) -> D
     # Left to their size, the few names would all be read by one task.
     n_tasks = int(tries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     held = names.repartition(n_tasks, key_col).mapInArrow(list_words, f"{key_col} long, hash long")
-    counted = held.join(words.joinable, "hash").groupBy(key_col)
+    # Both sides grow with the corpus. Without the hint, Spark would take the words of all tries to
+    # be as small as the list of their names, and collect them on the driver for a broadcast.
+    counted = held.join(words.hint("merge"), "hash").groupBy(key_col)
     written = counted.applyInArrow(write, f"{key_col} long, counts string")
     files = "struct(file AS trie, counts) AS files"
     return names.join(written, key_col, "left").selectExpr(key_col, files)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -130,6 +131,23 @@ def test_scores_do_not_depend_on_which_words_are_frequent(spark, tmp_path, train
     assert seen.base_score == mixed.base_score and seen.score > mixed.score + 3
 
 
+def test_a_large_vocabulary_is_not_broadcast_from_either_side(
+    spark, tmp_path, training, no_broadcasts, monkeypatch
+):
+    with_counts, joins = ngram_model._with_counts, set()
+
+    def watched(*arguments):
+        files = with_counts(*arguments)
+        files.collect()
+        plan = files._jdf.queryExecution().executedPlan().toString()
+        joins.update(re.findall(r"(\w+Join) \[hash#", plan))
+        return files
+
+    monkeypatch.setattr(ngram_model, "_with_counts", watched)
+    train_ngram_model(frame(spark, enumerate(training)), str(tmp_path), frequent_words=5)
+    assert joins == {"SortMergeJoin"}
+
+
 def test_a_text_and_a_shard_may_hold_millions_of_different_words(spark, tmp_path):
     words = [f"w{number}" for number in range(2**21 + 1000)]
     docs = frame(spark, [(0, " ".join(words))])
