@@ -2,21 +2,40 @@
 
 The model is ``rating = user's level + product's effect``. A single normalization takes a user who
 bought only good products for a lenient one; fitting levels and effects in turn corrects that.
+
+Users are dealt into blocks and products into shelves. A block and a shelf both list the products
+that they have in common in order of id, so they exchange plain arrays of numbers and no ids.
+
+A heavy user is a block alone, with a negative number. That user's reviews stay spread over the
+shelves, which send just their totals and get the level back.
 """
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
-from typing import NamedTuple
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from asterism import frames
 from asterism.arguments import require_at_least
+from asterism.operators import skew
 from asterism.operators.ratings import rating_totals
-from asterism.operators.skew import SALT, heavy_keys, repeat_per_salt, salt_rows, shuffle_partitions
 
+# The bytes of reviews in a block. Within these bounds, there are two blocks for each core.
 MIN_PARTITION_BYTES = 1 << 20
+MAX_PARTITION_BYTES = 64 << 20
+
+_BLOCKS = "block long, users array<int>, products array<int>, rating_sums array<double>"
+_SHELVES = (
+    "shelf long, product_ids array<string>, n_reviews array<long>, blocks array<long>, "
+    "starts array<long>, products array<int>, rating_sums array<double>, rating_counts array<long>"
+)
+_MESSAGES = "block long, shelf long, values array<double>"
+_EFFECTS = "shelf long, effects array<double>"
 
 
 def fit_product_effects(reviews: DataFrame, iterations: int) -> DataFrame:
@@ -25,66 +44,172 @@ def fit_product_effects(reviews: DataFrame, iterations: int) -> DataFrame:
     Effects start at 0. Each iteration first fits every user's level, then every product's effect,
     and stores the effects so that plans stay short and a failure repeats little.
 
-    The reviews are partitioned once by user, and once by product unless the effects are small
-    enough to broadcast. An iteration then shuffles only levels, effects and their partial sums.
+    The reviews are partitioned once. An iteration then shuffles one number each way for every
+    product and block that reviewed it, which is 16 bytes a review at most.
     """
     require_at_least(1, iterations=iterations)
-    pairs = frames.materialize_sized(reviews.groupBy("user_id", "product_id").agg(*rating_totals()))
-    overall_mean = pairs.frame.selectExpr("sum(rating_sum) / sum(rating_count)").first()[0]
-
-    with ExitStack() as caches:
-        by_user = caches.enter_context(_partition(pairs, "user_id"))
+    reviews = reviews.selectExpr("user_id", "product_id", "double(rating) AS rating")
+    overall_mean = reviews.agg(F.avg("rating")).first()[0]
+    n_parts = _count_blocks(reviews)
+    dealt = _deal(reviews.dropna(), n_parts)
+    by_block = dealt.where("block >= 0").groupBy("block")
+    by_shelf = dealt.groupBy("shelf", "block", "product_id").agg(*rating_totals()).groupBy("shelf")
+
+    def inboxes(messages: DataFrame, receiver: str, sender: str) -> DataFrame:
+        inbox = F.expr(f"sort_array(collect_list(struct({sender} AS sender, values))) AS inbox")
+        return messages.repartition(n_parts, receiver).groupBy(receiver).agg(inbox).hint("merge")
+
+    with (
+        _partition(by_block.applyInArrow(_pack_block, _BLOCKS), "block", n_parts) as blocks,
+        _partition(by_shelf.applyInArrow(_pack_shelf, _SHELVES), "shelf", n_parts) as shelves,
+    ):
+        fitted = shelves.withColumn("effects", F.expr("array_repeat(0D, size(n_reviews))"))
+        for _ in range(iterations):
+            sent = _map_rows(fitted.drop("product_ids"), _send_effects, _MESSAGES)
+            asked = inboxes(sent, "block", "shelf").join(blocks, "block", "left")
+            sums = inboxes(_map_rows(asked, _fit_levels, _MESSAGES), "shelf", "block")
+            answered = shelves.drop("product_ids").join(sums, "shelf")
+            effects = frames.materialize(_map_rows(answered, _fit_effects, _EFFECTS))
+            fitted = shelves.join(effects.repartition(n_parts, "shelf").hint("merge"), "shelf")
+
+        products = fitted.select(F.inline(F.arrays_zip("product_ids", "n_reviews", "effects")))
+        return frames.materialize(
+            products.select(
+                F.col("product_ids").cast(reviews.schema[1].dataType).alias("product_id"),
+                "n_reviews",
+                (F.col("effects") + F.lit(overall_mean)).alias("adjusted_rating"),
+            )
+        )
+
+
+def _count_blocks(reviews: DataFrame) -> int:
+    n_bytes = frames.measured(reviews).n_bytes
+    n_cores = reviews.sparkSession.sparkContext.defaultParallelism
+    n_wanted = min(2 * n_cores, 1 + n_bytes // MIN_PARTITION_BYTES)
+    return max(n_wanted, math.ceil(n_bytes / MAX_PARTITION_BYTES))
+
+
+def _deal(reviews: DataFrame, n_parts: int) -> DataFrame:
+    """Give each review the ``block`` of its user and the ``shelf`` of its product."""
+    heavy = reviews.groupBy("user_id").count().where(F.col("count") > skew.HEAVY_ROWS)
+    numbered = frames.materialize_sized(
+        heavy.selectExpr("user_id", "-1 - monotonically_increasing_id() AS block")
+    )
+    return reviews.join(skew.with_join_hint(numbered), "user_id", "left").selectExpr(
+        f"nvl(block, pmod(xxhash64(user_id), {n_parts})) AS block",
+        f"pmod(xxhash64(product_id), {n_parts}) AS shelf",
+        "user_id",
+        "string(product_id) AS product_id",
+        "rating",
+    )
 
-        def refit(with_effects: DataFrame) -> frames.Sized:
-            levels = _mean_residual(with_effects, "user_id")
-            return frames.materialize_sized(_mean_residual(by_user.attach(levels), "product_id"))
 
-        def attach_by_broadcast(effects: DataFrame) -> DataFrame:
-            return by_user.pairs.join(F.broadcast(effects), "product_id")
+@contextmanager
+def _partition(packed: DataFrame, key: str, n_parts: int) -> Iterator[DataFrame]:
+    """Cache rows in the order in which a merge join on ``key`` reads them."""
+    with frames.cached(packed.repartition(n_parts, key).sortWithinPartitions(key)) as laid_out:
+        # Spark makes use of a cached table's partitioning only once the table is filled.
+        laid_out.count()
+        yield laid_out
+
+
+def _pack_block(reviews: pa.Table) -> pa.Table:
+    """One row, with each review's user and the place of its product among the arriving effects."""
+    users, products = _ranks(reviews["user_id"]), _ranks(reviews["product_id"])
+    _, places = np.unique(reviews["shelf"].to_numpy() << 32 | products, return_inverse=True)
+    return pa.table(
+        {
+            "block": reviews["block"][:1],
+            "users": _lists(users),
+            "products": _lists(places.astype(np.int32)),
+            "rating_sums": _lists(np.bincount(users, reviews["rating"].to_numpy())),
+        }
+    )
 
-        effects = refit(by_user.pairs.withColumn("bias", F.lit(0.0)))
-        attach = attach_by_broadcast
-        if not effects.can_broadcast:
-            attach = caches.enter_context(_partition(pairs, "product_id")).attach
-        for _ in range(iterations - 1):
-            effects = refit(attach(effects.frame))
 
-    adjusted_rating = F.col("bias") + F.lit(overall_mean)
-    return effects.frame.select("product_id", "n_reviews", adjusted_rating.alias("adjusted_rating"))
+def _pack_shelf(totals: pa.Table) -> pa.Table:
+    """One row, with the products in order of id, and their rating totals block by block."""
+    totals = totals.append_column("product", pa.array(_ranks(totals["product_id"])))
+    totals = totals.sort_by([("block", "ascending"), ("product", "ascending")])
+    products, counts = totals["product"].to_numpy(), totals["rating_count"].to_numpy()
+    blocks, starts = np.unique(totals["block"].to_numpy(), return_index=True)
+    _, firsts = np.unique(products, return_index=True)
+    return pa.table(
+        {
+            "shelf": totals["shelf"][:1],
+            "product_ids": _lists(totals["product_id"].take(firsts).combine_chunks()),
+            "n_reviews": _lists(np.bincount(products, counts).astype(np.int64)),
+            "blocks": _lists(blocks),
+            "starts": _lists(starts),
+            "products": _lists(products),
+            "rating_sums": _lists(totals["rating_sum"].to_numpy()),
+            "rating_counts": _lists(counts),
+        }
+    )
 
 
-class _Partitioned(NamedTuple):
-    """User-product pairs that are cached in the order in which a merge join on ``key`` reads."""
+def _send_effects(shelf: pa.RecordBatch) -> pa.RecordBatch:
+    """For each block the effects of its products, and for a heavy user the residuals' totals."""
+    blocks, starts, products, effects = _arrays(shelf, "blocks", "starts", "products", "effects")
+    columns = effects[products], *_arrays(shelf, "rating_sums", "rating_counts")
+    by_block = zip(blocks, *(np.split(column, starts[1:]) for column in columns), strict=True)
+    parts = [
+        values if block >= 0 else [(sums - counts * values).sum(), counts.sum()]
+        for block, values, sums, counts in by_block
+    ]
+    values = pa.array(parts, pa.list_(pa.float64()))
+    senders = np.full(len(blocks), shelf["shelf"][0].as_py())
+    return pa.record_batch({"block": blocks, "shelf": senders, "values": values})
+
+
+def _fit_levels(block: pa.RecordBatch) -> pa.RecordBatch:
+    """Answer each effect with the sum of the new levels over the product's reviews in the block."""
+    number = block["block"][0].as_py()
+    shelves, messages = block["inbox"].flatten().flatten()
+    received = messages.flatten().to_numpy()
+    if number < 0:
+        residual, count = received.reshape(-1, 2).sum(axis=0)
+        values = _lists(np.full(len(shelves), residual / count), np.arange(len(shelves) + 1))
+    else:
+        users, products, sums = _arrays(block, "users", "products", "rating_sums")
+        levels = (sums - np.bincount(users, received[products])) / np.bincount(users)
+        offsets = messages.offsets.to_numpy()
+        values = _lists(np.bincount(products, levels[users]), offsets - offsets[0])
+    senders = np.full(len(shelves), number)
+    return pa.record_batch({"block": senders, "shelf": shelves, "values": values})
+
+
+def _fit_effects(shelf: pa.RecordBatch) -> pa.RecordBatch:
+    """Per product, the mean of the ratings less the levels of their users."""
+    starts, products, n_reviews = _arrays(shelf, "starts", "products", "n_reviews")
+    sums, counts = _arrays(shelf, "rating_sums", "rating_counts")
+    blocks, messages = shelf["inbox"].flatten().flatten()
+    by_block = zip(blocks.to_numpy(), messages, np.split(counts, starts[1:]), strict=True)
+    levels = [sent.values.to_numpy() * (n if block < 0 else 1) for block, sent, n in by_block]
+    effects = np.bincount(products, sums - np.concatenate(levels)) / n_reviews
+    return pa.record_batch({"shelf": shelf["shelf"], "effects": _lists(effects)})
+
+
+def _map_rows(
+    rows: DataFrame, apply: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    return rows.mapInArrow(
+        lambda batches: (apply(one.slice(at, 1)) for one in batches for at in range(len(one))),
+        schema,
+    )
 
-    pairs: DataFrame
-    key: str
-    heavy: DataFrame
 
-    def attach(self, biases: DataFrame) -> DataFrame:
-        keys = [self.key]
-        if SALT in self.pairs.columns:
-            biases, keys = repeat_per_salt(biases, self.heavy, keys), [self.key, SALT]
-        return self.pairs.join(biases.select(*keys, "bias").hint("merge"), keys)
+def _ranks(ids: pa.ChunkedArray) -> np.ndarray:
+    """The position of each id among the sorted distinct ones."""
+    encoded = ids.combine_chunks().dictionary_encode()
+    return (pc.rank(encoded.dictionary).to_numpy().astype(np.int32) - 1)[encoded.indices.to_numpy()]
 
 
-@contextmanager
-def _partition(stored: frames.Sized, key: str) -> Iterator[_Partitioned]:
-    pairs, keys = stored.frame, [key]
-    # Spark does not merge the small partitions of a cached table, as it does for other shuffles.
-    n_partitions = min(shuffle_partitions(pairs), 1 + stored.n_bytes // MIN_PARTITION_BYTES)
-    heavy = heavy_keys(pairs.groupBy(key).count(), keys, "count")
-    if not heavy.isEmpty():
-        pairs, keys = salt_rows(pairs, heavy, keys, ["user_id", "product_id"]), [key, SALT]
-    laid_out = pairs.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
-    with frames.cached(laid_out):
-        # Spark makes use of a cached table's partitioning only once the table is filled.
-        laid_out.count()
-        yield _Partitioned(laid_out, key, heavy)
+def _arrays(row: pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    return [row[name].flatten().to_numpy() for name in names]
 
 
-def _mean_residual(pairs: DataFrame, key: str) -> DataFrame:
-    """Per ``key``, the mean of the ratings less the ``bias`` of the other party to each review."""
-    return pairs.groupBy(key).agg(
-        F.expr("sum(rating_count) AS n_reviews"),
-        F.expr("sum(rating_sum - rating_count * bias) / sum(rating_count) AS bias"),
-    )
+def _lists(values: np.ndarray | pa.Array, offsets: np.ndarray | None = None) -> pa.ListArray:
+    """The values as one list, or as the lists into which ``offsets`` cuts them."""
+    cuts = [0, len(values)] if offsets is None else offsets
+    return pa.ListArray.from_arrays(np.asarray(cuts, np.int32), values)

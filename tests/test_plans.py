@@ -1,12 +1,13 @@
 """The physical plans keep the properties that let the jobs scale."""
 
 import re
+import uuid
 from unittest import mock
 
 import pytest
 
 from asterism import frames
-from asterism.operators import skew
+from asterism.operators import bias, skew
 from asterism.plans import sweeps
 from asterism.plans.rating_history import RatingHistory
 from asterism.queries import clusters, files, kmeans, ratings, silhouettes
@@ -122,3 +123,43 @@ def test_point_files_are_shuffled_once_on_their_way_into_a_sweep(spark, tmp_path
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(tmp_path)))
     stages = {stage for job in jobs for stage in job.stageIds}
     assert 1234 <= sum(store.lastStageAttempt(one).shuffleWriteRecords() for one in stages) < 1300
+
+
+def shuffled(spark, run):
+    """The bytes and the rows that all jobs of ``run`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        run()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    attempts = [store.lastStageAttempt(one) for one in stages]
+    return {
+        "bytes": sum(one.shuffleWriteBytes() for one in attempts),
+        "rows": sum(one.shuffleWriteRecords() for one in attempts),
+    }
+
+
+def sparse_reviews(spark, n_reviews, n_deliveries=1):
+    """Made-up reviews with long ids, about five for each user and ten for each product."""
+    return spark.range(n_reviews).selectExpr(
+        f"md5(string(pmod(xxhash64(id, 1), {n_reviews // 10}))) AS product_id",
+        f"md5(string(pmod(xxhash64(id, 2), {n_reviews // 5}))) AS user_id",
+        "double(1 + pmod(xxhash64(id, 3), 5)) AS rating",
+        f"int(id % {n_deliveries}) AS batch_no",
+    )
+
+
+def test_an_iteration_of_the_bias_fit_shuffles_two_numbers_a_review_at_most(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 10_000)
+    reviews = sparse_reviews(spark, 30_000)
+    short, long = (
+        shuffled(spark, lambda n=n: bias.fit_product_effects(reviews, n).collect())["bytes"]
+        for n in (1, 2)
+    )
+    assert 0 < long - short <= 16 * 30_000
