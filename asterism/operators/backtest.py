@@ -1,13 +1,15 @@
 """Testing whether product scores predict the ratings that arrive after them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from asterism.frames import materialize, materialize_sized
+from asterism.frames import broadcast_if_held, hold, materialize
 from asterism.functions.scores import billionths
 from asterism.operators.deliveries import delivery_numbers
 from asterism.operators.ratings import rating_totals
-from asterism.operators.skew import lookup_join
+from asterism.operators.skew import SALT, heavy_keys, lookup_join, salt_rows
+
+_SCORES = ("max_score", "mean_score")
 
 
 def backtest_product_scores(reviews: DataFrame) -> DataFrame:
@@ -18,47 +20,107 @@ def backtest_product_scores(reviews: DataFrame) -> DataFrame:
     normalized rating with the product's highest and with its mean normalized rating, which is null
     if either side is constant to nine decimals.
 
-    Every delivery moves the means, so each history is scored afresh, but all in the same plan.
+    Every delivery moves the means, so each history is scored afresh. A review is still shuffled
+    only once to its user and once to its product, and is repeated per delivery after that.
     """
     counts = materialize(reviews.groupBy("batch_no").agg(F.count("*").alias("n_reviews")))
-    deliveries = F.lit(delivery_numbers(counts)).cast("array<int>")
-    position = F.array_position(deliveries, F.col("batch_no")).cast("int")
-    later = F.explode(F.slice(deliveries, position + 1, F.size(deliveries)))
-    by_user, by_product = ["user_id", "batch_no"], ["product_id", "batch_no"]
+    deliveries = delivery_numbers(counts)
+    position = F.array_position(F.lit(deliveries).cast("array<int>"), F.col("batch_no")).cast("int")
+    ratings = reviews.select("user_id", "product_id", "rating", position.alias("position"))
 
-    ratings = materialize(
-        reviews.groupBy("product_id", *by_user).agg(*rating_totals(), F.expr("max(rating) AS top"))
+    means = _user_means(ratings, len(deliveries))
+    with_means = lookup_join(ratings, means, ["user_id"], "n_by_user", ["product_id"]).selectExpr(
+        "product_id",
+        "rating",
+        "position",
+        f"slice(means, position - first_position + 1, {len(deliveries)}) AS means",
     )
-    histories = ratings.withColumn("batch_no", later)
-    means = materialize_sized(
-        histories.groupBy(*by_user).agg(
-            F.expr("sum(rating_sum) / sum(rating_count) AS avg_rating"),
-            F.expr("sum(rating_count) AS n_by_user"),
+    heavy = heavy_keys(ratings.groupBy("product_id").count(), ["product_id"], "count")
+    outcomes = _outcomes(_scored_products(with_means.dropna(subset="product_id"), heavy))
+    joined = counts.withColumn("position", position).join(outcomes, "position", "left")
+    return joined.drop("position").fillna(0, ["n_tested"])
+
+
+def _user_means(ratings: DataFrame, n_deliveries: int) -> DataFrame:
+    """Each user's ``means`` before every delivery from ``first_position``, where it is null."""
+    in_order = Window.partitionBy("user_id").orderBy("position")
+    mean = F.sum("rating_sum").over(in_order) / F.sum("rating_count").over(in_order)
+    lasts = F.lead("position", 1, n_deliveries).over(in_order) - F.col("position")
+    steps = F.sort_array(F.collect_list(F.struct("position", "means")))
+    return (
+        ratings.groupBy("user_id", "position")
+        .agg(*rating_totals())
+        .withColumn("means", F.array_repeat(mean, lasts))
+        .groupBy("user_id")
+        .agg(
+            F.min("position").alias("first_position"),
+            F.concat(F.expr("array(double(NULL))"), F.flatten(steps["means"])).alias("means"),
+            F.sum("rating_count").alias("n_by_user"),
         )
     )
-    scores = (
-        lookup_join(histories, means, by_user, "n_by_user", ["product_id"])
-        .groupBy(*by_product)
-        .agg(
-            F.expr("max(top - avg_rating) AS max_score"),
-            F.expr("sum(rating_sum - rating_count * avg_rating) / sum(rating_count) AS mean_score"),
-            F.expr("sum(rating_count) AS n_of_product"),
+
+
+def _scored_products(ratings: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Per product, delivery and salt: the scores, and the moments of the ``n`` tested ratings."""
+    # Spark would drop a constant salt from the grouping alone, and then shuffle the groups again.
+    keys = ["product_id"] if heavy.isEmpty() else ["product_id", SALT]
+    normalized = (
+        salt_rows(ratings, heavy, ["product_id"], ["position", "means"])
+        .repartition(*keys)
+        .selectExpr(*keys, "rating", "position", "posexplode(means) AS (age, mean)")
+        .selectExpr(
+            *keys,
+            "position + age AS position",
+            "if(age = 0, rating - mean, NULL) AS tested",
+            "if(age > 0, rating - mean, NULL) AS past",
         )
     )
-    known_users = lookup_join(reviews, means, by_user, "n_by_user", ["product_id"])
-    normalized = F.col("rating") - F.col("avg_rating")
-    outcomes = (
-        lookup_join(known_users, scores, by_product, "n_of_product", ["user_id"])
-        .groupBy("batch_no")
+    shares = materialize(
+        normalized.groupBy(*keys, "position")
         .agg(
-            F.count("*").alias("n_tested"),
-            _correlation(normalized, F.col("max_score")).alias("max_score_corr"),
-            _correlation(normalized, F.col("mean_score")).alias("mean_score_corr"),
+            F.expr("count(past) AS n_past"),
+            F.expr("max(past) AS max_score"),
+            F.expr("sum(past) AS past_sum"),
+            F.expr("count(tested) AS n"),
+            F.expr("avg(tested) AS rating"),
+            F.expr("var_pop(tested) AS variance"),
+            F.expr("min(tested) AS lowest"),
+            F.expr("max(tested) AS highest"),
         )
+        .join(broadcast_if_held(heavy), "product_id", "left")
+        .withColumn("heavy_id", F.expr("if(n_salts IS NULL, NULL, product_id)"))
+        .where("heavy_id IS NOT NULL OR n > 0 AND n_past > 0")
+        .drop(*keys, "n_salts")
+    )
+    # Only the history of a heavy product lies in several shares.
+    salts = Window.partitionBy("heavy_id", "position")
+    totals = {"n_past": F.sum, "max_score": F.max, "past_sum": F.sum}
+    united = shares.where("heavy_id IS NOT NULL").withColumns(
+        {name: total(name).over(salts) for name, total in totals.items()}
+    )
+    return (
+        shares.where("heavy_id IS NULL")
+        .unionByName(united.where("n > 0 AND n_past > 0"))
+        .withColumn("mean_score", F.expr("past_sum / n_past"))
+    )
+
+
+def _outcomes(scored: DataFrame) -> DataFrame:
+    """The correlations per delivery. A first pass finds the means, so that no large sums cancel."""
+    sides = ("rating", *_SCORES)
+    averages = (F.expr(f"sum(n * {side}) / sum(n) AS avg_{side}") for side in sides)
+    centers = hold(scored.groupBy("position").agg(*averages))
+    return (
+        scored.join(broadcast_if_held(centers), "position")
+        .withColumns({f"{side}_gap": F.col(side) - F.col(f"avg_{side}") for side in sides})
+        .groupBy("position")
+        .agg(F.sum("n").alias("n_tested"), *map(_correlation, _SCORES))
     )
-    return counts.join(outcomes, "batch_no", "left").fillna(0, ["n_tested"])
 
 
-def _correlation(x: Column, y: Column) -> Column:
-    x_varies, y_varies = (billionths(F.min(side)) < billionths(F.max(side)) for side in (x, y))
-    return F.when(x_varies & y_varies, F.covar_pop(x, y) / (F.stddev_pop(x) * F.stddev_pop(y)))
+def _correlation(score: str) -> Column:
+    n, x, y = F.col("n"), F.col("rating_gap"), F.col(f"{score}_gap")
+    x_varies = billionths(F.min("lowest")) < billionths(F.max("highest"))
+    y_varies = billionths(F.min(score)) < billionths(F.max(score))
+    spread = F.sqrt(F.sum(n * (x * x + F.col("variance"))) * F.sum(n * y * y))
+    return F.when(x_varies & y_varies, F.sum(n * x * y) / spread).alias(f"{score}_corr")

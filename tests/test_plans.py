@@ -7,7 +7,7 @@ from unittest import mock
 import pytest
 
 from asterism import frames
-from asterism.operators import bias, skew
+from asterism.operators import backtest, bias, skew
 from asterism.plans import sweeps
 from asterism.plans.rating_history import RatingHistory
 from asterism.queries import clusters, files, kmeans, ratings, silhouettes
@@ -163,3 +163,11 @@ def test_an_iteration_of_the_bias_fit_shuffles_two_numbers_a_review_at_most(spar
         for n in (1, 2)
     )
     assert 0 < long - short <= 16 * 30_000
+
+
+def test_the_backtest_does_not_shuffle_a_review_once_per_delivery(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 10_000)
+    reviews = sparse_reviews(spark, 30_000, n_deliveries=24)
+    found = shuffled(spark, lambda: backtest.backtest_product_scores(reviews).collect())
+    # Two shuffles of the reviews, and four of totals that have a row per review at most.
+    assert 0 < found["rows"] <= 6 * 30_000
