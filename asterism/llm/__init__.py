@@ -1,7 +1,6 @@
 """Operators that prepare text for training language models.
 
-The rest of the library imports only ``binary_files``, which needs no optional dependency. The
-operators share these conventions:
+The rest of the library imports nothing from here. The operators share these conventions:
 
 * A null text counts as an empty one, and bytes that are not UTF-8 count as U+FFFD.
 * Texts are processed whole, however long they are.

@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 
 from asterism.arguments import require_at_least
 from asterism.frames import local_frame, materialize
-from asterism.llm import arrays, binary_files, ngram_trie
+from asterism.llm import arrays, ngram_trie
 from asterism.llm.columns import clean_text
 from asterism.llm.lexicon import MAX_WORDS, Lexicon, Totals, lower_words
 from asterism.llm.ngrams import Ngrams
 from asterism.llm.texts import once_per_worker, text_slices
+from asterism.sources import binary_files
 from asterism.sources.folders import qualified
 
 # Partial counts are merged whenever this many have piled up in a task.

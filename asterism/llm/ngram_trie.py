@@ -16,9 +16,10 @@ from collections.abc import Mapping
 
 import numpy as np
 
-from asterism.llm import arrays, binary_files, elias_fano
+from asterism.llm import arrays, elias_fano
 from asterism.llm.elias_fano import EliasFano
 from asterism.llm.ngrams import Ngrams
+from asterism.sources import binary_files
 
 # The 256 stored probabilities: from 1 down to 1e-16, in steps that are finest near 1.
 _DEPTH = 16

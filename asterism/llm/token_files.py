@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from asterism.arguments import require_at_least, require_partition_count
-from asterism.llm import binary_files
 from asterism.llm.arrays import run_offsets
 from asterism.llm.bit_packing import width_for
 from asterism.llm.columns import ids_and_texts
@@ -20,6 +19,7 @@ from asterism.llm.encoding import Encoder
 from asterism.llm.texts import once_per_worker, text_slices
 from asterism.llm.token_format import TokenReader, TokenWriter
 from asterism.operators.skew import shuffle_partitions
+from asterism.sources import binary_files
 from asterism.sources.folders import qualified
 
 # A reading task unpacks about this many ids at once.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from asterism.frames import materialize
 from asterism.functions.geometry import Targets, as_columns, slices
-from asterism.llm import binary_files
+from asterism.sources import binary_files
 from asterism.sources.folders import work_folder
 
 
