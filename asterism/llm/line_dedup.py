@@ -1,32 +1,28 @@
 """Removing repeated and nearly repeated lines from a corpus.
 
-Only the lines that share a MinHash band with a different line are shuffled as text.
+Everything is a DataFrame operation. The distinct lines are shuffled once to be signed, and again
+only if they share a MinHash band with a different line.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from asterism.frames import Sized, materialize, materialize_sized
-from asterism.llm import arrays
 from asterism.llm.columns import clean_text, row_key, unused_name
 from asterism.llm.components import connected_components, with_root
 from asterism.llm.minhash import BITMAP_WORDS, MinHashScheme
-from asterism.llm.texts import Fields, text_slices, with_text_fields
 from asterism.operators.skew import lookup_join
 
 DEFAULT_SCHEME = MinHashScheme()
 # A task compares an outsider with about this many members of a bucket.
 MEMBERS_PER_BLOCK = 256
-# A task counts the buckets of about this many lines.
-LINES_PER_TASK = 100_000
-MIN_TASKS = 32
+# Small partitions and a larger first-level hash map keep most bands of a task in that faster map.
+SIGNING_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": 20,
+}
 
 
 def deduplicate_lines(
@@ -86,39 +82,12 @@ def deduplicate_lines(
 
 def _bucket_members(lines: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """``(line_id, bucket, n)`` for the buckets of ``n`` > 1 distinct lines."""
-    signed = with_text_fields(
-        lines, "line", lambda texts: {"buckets": scheme.buckets(texts)}, "buckets array<long>"
-    )
-    signatures = materialize(_distinct(signed.drop("line")))
-    # Nearly all buckets have one line. They are counted as packed arrays and never become rows.
-    deal = partial(_deal_buckets, max(MIN_TASKS, signatures.count() // LINES_PER_TASK))
-    shared = (
-        signatures.select("buckets")
-        .mapInArrow(deal, "task long, buckets array<long>, counts array<long>")
-        .groupBy("task")
-        .applyInArrow(_shared_buckets, "bucket long, n long")
-    )
+    signatures = materialize(scheme.buckets(_distinct(lines)), SIGNING_SETTINGS)
     entries = signatures.selectExpr("line_id", "explode(buckets) AS bucket")
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     return materialize(lookup_join(entries, shared, ["bucket"], "n", ["line_id"]))
 
 
-def _deal_buckets(n_tasks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        buckets, counts = np.unique(batch["buckets"].flatten().to_numpy(), return_counts=True)
-        tasks = (buckets >> 32) * n_tasks >> 32
-        cuts = arrays.run_offsets(tasks).astype(np.int32)
-        lists = (pa.ListArray.from_arrays(cuts, values) for values in (buckets, counts))
-        yield pa.record_batch([tasks[cuts[:-1]], *lists], ["task", "buckets", "counts"])
-
-
-def _shared_buckets(parts: pa.Table) -> pa.Table:
-    buckets, counts = (pc.list_flatten(parts[name]).to_numpy() for name in ("buckets", "counts"))
-    order = np.argsort(buckets)
-    runs = arrays.run_offsets(buckets[order])
-    totals = {"bucket": buckets[order[runs[:-1]]], "n": arrays.row_sums(counts[order], runs)}
-    return pa.table(totals).filter(totals["n"] > 1)
-
-
 def _without_lines(text: Column, numbers: Column) -> Column:
     def others(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
@@ -186,20 +155,8 @@ class _Linker:
         pairs = materialize(candidates.select("line_id", "other_id").distinct())
         ends = materialize_sized(pairs.select(F.explode(F.array("*")).alias("line_id")).distinct())
         texts = self.texts.join(ends.joinable, "line_id", "semi")
-        scheme, min_percent = self.scheme, self.min_percent
-
-        @F.arrow_udf("boolean")
-        def is_similar(ones: pa.Array, others: pa.Array) -> pa.Array:
-            slices = text_slices(ones, others)
-            parts = (scheme.are_similar(ones[rows], others[rows], min_percent) for rows in slices)
-            return pa.array(np.concatenate([np.empty(0, bool), *parts]))
-
-        return materialize(
-            pairs.join(texts.toDF("other_id", "other"), "other_id")
-            .join(texts, "line_id")
-            .where(is_similar("line", "other"))
-            .select("line_id", "other_id")
-        )
+        both = pairs.join(texts.toDF("other_id", "other"), "other_id").join(texts, "line_id")
+        return materialize(self.scheme.similar(both, "line", "other", self.min_percent))
 
     def _remaining_pairs(self, members: DataFrame) -> DataFrame:
         groups = members.groupBy("bucket", "root").count()
@@ -214,33 +171,33 @@ class _Linker:
             .selectExpr("bucket", "line_id", "root", "root = main_root AS in_main", "n_blocks")
         )
         listed = unsettled.groupBy("line_id").agg(F.collect_list("bucket").alias("buckets"))
-        schema = ", ".join(["size long", *(f"w{at} long" for at in range(BITMAP_WORDS))])
-        sketch = partial(_sketch, self.scheme)
-        bitmaps = with_text_fields(self.texts.join(listed, "line_id"), "line", sketch, schema)
-        sketched = materialize(unsettled.join(bitmaps.drop("line"), "line_id"))
+        bitmaps = self.scheme.bitmaps(self.texts.join(listed, "line_id"))
+        sketched = materialize(unsettled.join(listed, "line_id").join(bitmaps, "line_id"))
+
+        # Flat columns that cannot be null keep the test of a pair short enough to be compiled.
+        def columns(side: str) -> list[str]:
+            numbers = ["size", *(f"w{at}" for at in range(BITMAP_WORDS))]
+            kept = [f"{name} AS {side}_{name}" for name in ("line_id", "root", "buckets")]
+            return kept + [f"nvl({name}, 0) AS {side}_{name}" for name in numbers]
+
         outsiders = sketched.where("NOT in_main").selectExpr(
-            "bucket", "explode(sequence(0L, n_blocks - 1)) AS block", "struct(*) AS one"
+            "bucket", "explode(sequence(0L, n_blocks - 1)) AS block", *columns("one")
         )
         everyone = sketched.selectExpr(
-            "bucket", "pmod(line_id, n_blocks) AS block", "struct(*) AS other"
+            "bucket", "pmod(line_id, n_blocks) AS block", "in_main", *columns("other")
         )
         # Every bit in which two bitmaps differ is a shingle that only one of the lines has. A pair
         # that may be similar is given out by the first of its buckets alone.
-        gap = " + ".join(f"bit_count(one.w{at} ^ other.w{at})" for at in range(BITMAP_WORDS))
+        gap = " + ".join(f"bit_count(one_w{at} ^ other_w{at})" for at in range(BITMAP_WORDS))
         percent = self.min_percent
         return (
             outsiders.join(everyone, ["bucket", "block"])
-            .where("other.in_main OR one.root < other.root")
-            .where(f"{100 + percent} * ({gap}) <= {100 - percent} * (one.size + other.size)")
-            .where("one.bucket = array_min(array_intersect(one.buckets, other.buckets))")
-            .selectExpr("one.line_id", "other.line_id AS other_id", f"{gap} AS gap")
+            .where("in_main OR one_root < other_root")
+            .where(f"{100 + percent} * ({gap}) <= {100 - percent} * (one_size + other_size)")
+            .where("bucket = array_min(array_intersect(one_buckets, other_buckets))")
+            .selectExpr("one_line_id AS line_id", "other_line_id AS other_id", f"{gap} AS gap")
         )
 
 
-def _sketch(scheme: MinHashScheme, lines: pa.Array) -> Fields:
-    sizes, bitmaps = scheme.bitmaps(lines)
-    return {"size": sizes} | {f"w{at}": words for at, words in enumerate(bitmaps.T)}
-
-
 def _distinct(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["line_id"])

@@ -1,25 +1,27 @@
 """Character-shingle sets of lines: their MinHash bands, their bitmaps and their exact overlap.
 
-There is one permutation, whose range is cut into a bin per band, and a band is the few least hashes
-of its bin. A bin that has too few borrows from the next, as on a circle (Li, Owen and Zhang, 2012;
-Shrivastava and Li, 2014). Two lines agree on a band if those least hashes of their union are all
-shared, which happens with about their Jaccard similarity to the power of the band's length.
+There is one permutation, which deals the shingles into cells, and a cell keeps its least hash. An
+empty cell borrows from the others in a fixed random order (Li, Owen and Zhang, 2012; Shrivastava,
+2017). Two lines agree on a cell with the probability of their Jaccard similarity.
 
-This work per character runs on Arrow batches. In SQL functions it costs several times as much.
+All of it is DataFrame operations, so the executors need no Python.
 """
 
+import random
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from asterism.arguments import require_at_least
-from asterism.llm import arrays
-from asterism.llm.texts import code_points
+from asterism.functions.barrier import computed_once
 
 # The size in 64-bit words of the bitmap that bounds how much two lines differ.
 BITMAP_WORDS = 32
 
+_EMPTY = f"{2**63 - 1}L"
+
 
 @dataclass(frozen=True)
 class MinHashScheme:
@@ -37,53 +39,91 @@ class MinHashScheme:
     def __post_init__(self) -> None:
         require_at_least(1, shingle_chars=self.shingle_chars, bands=self.bands, rows=self.rows)
 
-    def sets(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted distinct shingle hashes of all lines, and the offsets of each line's."""
-        points, offsets = code_points(lines)
-        width, lengths = self.shingle_chars, np.diff(offsets)
-        # Zeros, which no character becomes, complete the shingle of a short line.
-        missing = np.maximum(width - lengths, 0)
-        padded = np.insert(points + 1, np.repeat(offsets[1:], missing), 0)
-        starts = arrays.offsets_of(lengths + missing)[:-1]
-        hashes = arrays.window_hashes(padded, width)
-        return arrays.sorted_sets(hashes, starts, lengths + missing - width + 1)
-
-    def buckets(self, lines: pa.Array) -> pa.ListArray:
-        """The hash of each distinct band of each line."""
-        hashes, offsets = self.sets(lines)
-        sizes = np.diff(offsets)
-        bins = (hashes >> np.uint64(32)) * np.uint64(self.bands) >> np.uint64(32)
-        opens_band = np.ones(len(hashes), bool)
-        opens_band[1:] = bins[1:] != bins[:-1]
-        # Few shingles give few different bands. All of those count, so no similar line is missed.
-        opens_band[arrays.ranges(offsets[:-1], np.where(sizes <= 2 * self.bands, sizes, 1))] = True
-
-        firsts = np.flatnonzero(opens_band)
-        cuts = np.searchsorted(firsts, offsets)
-        origins, sizes = (np.repeat(of_line, np.diff(cuts)) for of_line in (offsets[:-1], sizes))
-        keys = hashes[firsts]
-        for step in range(1, self.rows):
-            keys = arrays.extend_hash(keys, hashes[origins + (firsts - origins + step) % sizes])
-        return pa.ListArray.from_arrays(cuts.astype(np.int32), keys.view(np.int64))
-
-    def bitmaps(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each line's number of shingles, and ``BITMAP_WORDS`` words in which each flips one bit.
+    def sets(self, line: Column) -> Column:
+        """The distinct shingle hashes of a line."""
+
+        def hashes(wide: Column) -> Column:
+            return F.transform(self._starts(wide), lambda start: self._hash(wide, start))
+
+        return F.array_distinct(_with_value(_wide(line), hashes))
+
+    def buckets(self, lines: DataFrame) -> DataFrame:
+        """``(line_id, buckets)``: the hash of each band of each ``line``.
+
+        Nothing is shuffled if ``lines`` is partitioned by ``line_id``.
+        """
+        rows, bands = range(self.rows), range(self.bands)
+        dealt = self._shingles(lines).selectExpr(
+            "*",
+            f"shiftright((hash & 65535) * {self.bands}, 16) AS band",
+            f"shiftright((shiftright(hash, 16) & 65535) * {self.rows}, 16) AS row",
+        )
+        minima = [F.expr(f"min(if(row = {row}, hash, {_EMPTY})) AS r{row}") for row in rows]
+        cells = {f"c{b}_{r}": f"min(if(band = {b}, r{r}, NULL))" for b in bands for r in rows}
+        signatures = (
+            dealt.groupBy("line_id", "band")
+            .agg(*minima)
+            .groupBy("line_id")
+            .agg(*(F.expr(f"nullif({least}, {_EMPTY}) AS {name}") for name, least in cells.items()))
+        )
+
+        def filled(cell: str) -> str:
+            draws = random.Random(cell)
+            return f"coalesce({cell}, {', '.join(sorted(cells, key=lambda _: draws.random()))})"
+
+        keys = (f"xxhash64({', '.join(filled(f'c{b}_{r}') for r in rows)})" for b in bands)
+        buckets = f"transform(array({', '.join(keys)}), (key, band) -> xxhash64(key, band))"
+        return signatures.selectExpr("line_id", f"{buckets} AS buckets")
+
+    def bitmaps(self, lines: DataFrame) -> DataFrame:
+        """Per ``line_id``: its ``size`` in shingles, and words ``w0, ...`` where each flips a bit.
 
         The shingles that two lines share cancel out, so every bit in which their bitmaps differ
         stands for a shingle that only one of them has.
         """
-        hashes, offsets = self.sets(lines)
-        words, bits = np.divmod((hashes % np.uint64(64 * BITMAP_WORDS)).view(np.int64), 64)
-        bitmaps = np.zeros(len(lines) * BITMAP_WORDS, np.int64)
-        np.bitwise_xor.at(bitmaps, arrays.row_numbers(offsets) * BITMAP_WORDS + words, 1 << bits)
-        return np.diff(offsets), bitmaps.reshape(-1, BITMAP_WORDS)
-
-    def are_similar(self, ones: pa.Array, others: pa.Array, min_percent: int) -> np.ndarray:
-        """Whether each pair of lines has at least ``min_percent`` of its shingles in common."""
-        sides = (np.split(hashes, cuts[1:-1]) for hashes, cuts in map(self.sets, (ones, others)))
-        counts = [
-            (len(np.intersect1d(one, other, assume_unique=True)), len(one) + len(other))
-            for one, other in zip(*sides, strict=True)
-        ]
-        shared, total = np.array(counts).T
-        return 100 * shared >= min_percent * (total - shared)
+        hashes = lines.select("line_id", F.explode(self.sets(F.col("line"))).alias("hash"))
+        bits = hashes.selectExpr(
+            "line_id",
+            f"pmod(shiftright(hash, 6), {BITMAP_WORDS}) AS word",
+            "shiftleft(1L, int(hash & 63)) AS bit",
+        )
+        words = (F.expr(f"bit_xor(if(word = {at}, bit, 0)) AS w{at}") for at in range(BITMAP_WORDS))
+        return bits.groupBy("line_id").agg(F.count("*").alias("size"), *words)
+
+    def similar(
+        self, pairs: DataFrame, one_col: str, other_col: str, min_percent: int
+    ) -> DataFrame:
+        """The other columns of the pairs that have ``min_percent`` of their shingles in common."""
+        sets = (self.sets(F.col(name)).alias(name) for name in (one_col, other_col))
+        total = F.size(one_col).cast("long") + F.size(other_col)
+        shared = F.size(F.array_intersect(one_col, other_col)).cast("long")
+        return (
+            pairs.select(*pairs.drop(one_col, other_col).columns, computed_once(*sets))
+            .where((100 + min_percent) * shared >= min_percent * total)
+            .drop(one_col, other_col)
+        )
+
+    def _shingles(self, lines: DataFrame) -> DataFrame:
+        wide = F.col("wide")
+        return (
+            lines.select("line_id", _wide(F.col("line")).alias("wide"))
+            .withColumn("start", F.explode(self._starts(wide)))
+            .select("line_id", self._hash(wide, F.col("start")).alias("hash"))
+        )
+
+    def _starts(self, wide: Column) -> Column:
+        last = F.greatest(F.length(wide) - 4 * self.shingle_chars + 1, F.lit(1))
+        return F.sequence(F.lit(1), last, F.lit(4))
+
+    def _hash(self, wide: Column, start: Column) -> Column:
+        return F.xxhash64(F.substring(wide, start, 4 * self.shingle_chars))
+
+
+def _wide(line: Column) -> Column:
+    """In UTF-32 a shingle lies at a known byte, where a string would be walked from its start."""
+    return F.encode(line, "UTF-32")
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """As the one element of an array, the value is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]

@@ -1,12 +1,14 @@
 """Line deduplication against comparing all pairs of lines."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from asterism.frames import local_frame
 from asterism.llm import line_dedup
 from asterism.llm.line_dedup import deduplicate_lines
 from asterism.llm.minhash import MinHashScheme
@@ -26,6 +28,10 @@ def shingles_of(line):
     return {line[at : at + 8] for at in range(max(len(line) - 7, 1))}
 
 
+def numbered(spark, lines):
+    return local_frame(spark, enumerate(lines), "line_id long, line string")
+
+
 def brute_force_dedup(rows):
     sets = {line: shingles_of(line) for _, text in rows for line in (text or "").split("\n")}
     links = [
@@ -45,27 +51,32 @@ def brute_force_dedup(rows):
     return [results[row] for row in rows]
 
 
-def test_sets_bitmaps_and_overlaps_are_those_of_whole_characters():
+def test_sets_bitmaps_and_overlaps_are_those_of_whole_characters(spark):
     lines = ["a", "a\x00", "12345678", "short 🙂", "ha " * 30, "🙂é漢 of any\rkind 🙂🙂\u2028."]
     lines += [lines[-1] + "+123"[:n] for n in range(1, 5)]
     scheme, sets = MinHashScheme(), list(map(shingles_of, lines))
-    sizes, bitmaps = scheme.bitmaps(pa.array(lines))
+    sketches = np.array(sorted(scheme.bitmaps(numbered(spark, lines)).collect()))
+    sizes, bitmaps = sketches[:, 1], sketches[:, 2:]
+    rows = [(a, b, lines[a], lines[b]) for a, b in combinations(range(len(lines)), 2)]
+    pairs = local_frame(spark, rows, "a int, b int, one string, other string")
+    similar = scheme.similar(pairs, "one", "other", 80).collect()
     assert sizes.tolist() == list(map(len, sets))
     for a, b in combinations(range(len(lines)), 2):
         differing = np.bitwise_count((bitmaps[a] ^ bitmaps[b]).view(np.uint64)).sum()
         assert 0 < differing <= len(sets[a] ^ sets[b])
-        (is_similar,) = scheme.are_similar(pa.array([lines[a]]), pa.array([lines[b]]), 80)
+        is_similar = (a, b) in similar
         assert is_similar == (5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]))
 
 
-def test_the_default_bands_recall_99_percent_at_the_threshold():
+def test_the_default_bands_recall_99_percent_at_the_threshold(spark):
     rng = random.Random(15)
     lines = []
     for _ in range(3000):
         n_shingles = rng.choice([10, 25, 45, 200, 900])
         line = "".join(rng.choices("abcdefghé🙂 ", k=n_shingles + 7))
         lines += [line, line[: -n_shingles // 5]]
-    buckets = list(map(set, MinHashScheme().buckets(pa.array(lines)).to_pylist()))
+    signatures = sorted(MinHashScheme().buckets(numbered(spark, lines)).collect())
+    buckets = [set(row.buckets) for row in signatures]
     assert sum(bool(buckets[n] & buckets[n + 1]) for n in range(0, 6000, 2)) > 0.985 * 3000
     assert not any(buckets[n] & buckets[n + 2] for n in range(5998))
 
@@ -92,6 +103,22 @@ def test_with_sure_bands_the_result_equals_brute_force(spark, monkeypatch, no_br
     )
 
 
+def test_no_step_runs_python_on_the_executors(spark, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def watched(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    line = prose(random.Random(17), 40)
+    found = deduplicate_lines(frame(spark, [(1, line), (2, f"{line}!\nits own")]))
+    assert sorted(found.select("doc_id", "text").collect()) == [(1, line), (2, "its own")]
+    assert plans
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert not re.findall("EvalPython|InArrow|InPandas", "".join(plans))
+
+
 def test_a_threshold_outside_its_range_is_refused(spark):
     with pytest.raises(ValueError, match="min_percent"):
         deduplicate_lines(frame(spark, []), min_percent=0)
